@@ -12,7 +12,7 @@ from gateclock.sources.scratch import materialize
 from gateclock.sources.store import Store, Table, Version, by_month
 
 STORED_FLIGHTS = Table(
-    "flights",
+    "corrected_flights",
     struct_of(**types_of(FLIGHTS), **types_of(RAW_CORRECTIONS, rules.PRECEDENCE), is_deleted=BooleanType()),
     divided_by=by_month,
 )

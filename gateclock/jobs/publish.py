@@ -13,7 +13,7 @@ from gateclock.operators.quality import collapse_repeats, with_version_counts
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, struct_of, types_of
 from gateclock.sources.store import Store, Table, by_month, month_part
 
-MONTHLY = Table("flights", FLIGHTS, divided_by=by_month)
+MONTHLY = Table("monthly_flights", FLIGHTS, divided_by=by_month)
 DISTINCT = Table("distinct_flights", struct_of(**types_of(FLIGHTS), num_copies=LongType()))
 
 

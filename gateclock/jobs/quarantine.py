@@ -10,7 +10,7 @@ from gateclock.sources.lines import is_csv, number_lines, read_lines
 from gateclock.sources.records import Records
 from gateclock.sources.store import Store, Table
 
-LOADED = Table("flights", FLIGHTS)
+LOADED = Table("checked_flights", FLIGHTS)
 QUARANTINE = Table("quarantine", FILE_LINES)
 BAD_FIELDS = Table("bad_fields", "file_name string, line_no long, column_name string, raw_value string, reason string")
 

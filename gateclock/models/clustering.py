@@ -18,10 +18,8 @@ SHARES = [f"{cause}_share" for cause in CAUSES]
 
 def cause_mix(flights: DataFrame, more_than: int = BUSY_FLIGHTS) -> DataFrame:
     """Each cause's share of the delay minutes of every busy origin that has any."""
-    minutes = flights.groupBy("origin").agg(
-        row_count().alias("num_flights"),
-        *(F.sum(F.greatest(F.col(column), F.lit(0))).alias(cause) for cause, column in CAUSES.items()),
-    )
+    lost = [F.sum(F.greatest(column, F.lit(0))).alias(cause) for cause, column in CAUSES.items()]
+    minutes = flights.dropna(subset=["origin"]).groupBy("origin").agg(row_count().alias("num_flights"), *lost)
     all_minutes = sum(F.col(cause) for cause in CAUSES)
     return minutes.where((F.col("num_flights") > more_than) & (all_minutes > 0)).select(
         "origin", *(ratio(cause, all_minutes).alias(share) for cause, share in zip(CAUSES, SHARES))

@@ -36,7 +36,7 @@ def _tile_correlator(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
         known = ~np.isnan(values)
         shared = (known.astype(float) @ known.T).astype(np.int64)
-        in_this_task = (tiles[:, None] != tiles) | (tiles.min() == tiles.max())
+        in_this_task = series["partner"].to_numpy()[:, None] == tiles
         a, b = np.nonzero(in_this_task & (codes[:, None] < codes) & (shared >= max(min_days, 1)))
         both = known[a] & known[b]
         correlation = pearson(np.where(both, values[a], np.nan), np.where(both, values[b], np.nan))

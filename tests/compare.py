@@ -1,6 +1,8 @@
 """Compare a DataFrame with expected rows or with a DuckDB statement."""
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -64,3 +66,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     found = result.toArrow()
     assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
     assert_rows(found, tuples(expected))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
