@@ -48,6 +48,11 @@ def as_timestamp(minute: Column | str) -> Column:
     return F.timestamp_seconds(as_column(minute) * 60)
 
 
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / (60 * MINUTES_PER_DAY)))
+
+
 def time_block(minute: Column | str, length: int = MINUTES_PER_DAY) -> Column:
     """The number of the fixed period that holds a minute: by default, of its UTC day."""
     return F.floor(as_column(minute) / length)

@@ -26,7 +26,9 @@ def _advance(scores: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     stays = F.col("origin") == F.col("dest")
     earlier = [F.max(F.when(stays, F.col(f"x{i}"))).alias(f"x{i}") for i in range(step + 1)]
     passed_on = (1 + F.sum(F.col("share") * F.col(f"x{step}"))).alias(f"x{step + 1}")
-    return edges.join(scores, "origin").groupBy(F.col("dest").alias("origin")).agg(*earlier, passed_on)
+    # The scores leave a step partitioned as the next one joins them, so a step is one shuffle and no broadcast.
+    joined = edges.join(scores.hint("shuffle_hash"), "origin")
+    return joined.groupBy(F.col("dest").alias("origin")).agg(*earlier, passed_on)
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[Column, float]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateclock.functions.measures import row_count
+from gateclock.functions.measures import total
 from gateclock.schema import FLIGHTS
 from gateclock.sources.lines import is_csv, list_files, read_lines
 from gateclock.sources.records import Records
@@ -18,14 +18,17 @@ def audit_folder(spark: SparkSession, folder: str, expected: Sequence[str] = tup
     files are never opened, and the others are read as plain text, so no content can stop the audit.
     """
     records = Records(read_lines(spark, folder))
-    surplus = F.size("fields") - F.size("names")
+    lines, surplus = F.col("count"), F.col("width") - F.size("names")
     counts = {
-        "num_records": row_count(),
-        "short_records": F.count_if(surplus < 0),
-        "long_records": F.count_if(surplus > 0),
+        "num_records": F.sum(lines) - 1,
+        "short_records": total(F.when(surplus < 0, lines)),
+        "long_records": total(F.when(surplus > 0, lines)),
     }
-    shapes = records.as_delivered().groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
-    described = records.headers.join(shapes, "file_name", "left").fillna(0, list(counts))
+    described = (
+        records.headers.join(records.widths(), "file_name")
+        .groupBy("file_name", "names")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
 
     declared = F.lit([name.lower() for name in expected])
     found = F.transform(F.array_compact("names"), lambda name: F.lower(name))

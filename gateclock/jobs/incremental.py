@@ -45,19 +45,24 @@ def _with_originals(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     return matched.select(*identity, F.nullif("original", "file_name").alias("duplicate_of"))
 
 
+def _names(listed: DataFrame) -> list[str]:
+    """File names from a folder's listing, which Spark holds in full anyway to plan a scan."""
+    return [row.file_name for row in listed.select("file_name").collect()]
+
+
 def load_new_files(folder: str, store: Store) -> int:
     """Append the records of unseen CSV files to `LOADED` and note the files in the `LEDGER`. Returns how many."""
-    ledger = store.read(LEDGER)
+    run, ledger = store.next_version(), store.read(LEDGER)
     unseen = list_files(store.spark, folder).where(is_csv()).join(ledger, "file_name", "left_anti")
-    if names := [row.file_name for row in unseen.collect()]:
-        run = store.next_version()
-        lines = read_lines(store.spark, folder, only=names)
-        arrivals = unseen.join(_fingerprints(number_lines(lines)), "file_name", "left").fillna("", ["fingerprint"])
-        entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), ledger))
-        fresh = lines.join(entries.dropna(subset=["duplicate_of"]), "file_name", "left_anti")
-        fields = Records(fresh).by_name(FLIGHTS.names, keep=["file_name"])
-        with store.commit(run) as version:
-            loaded = version.write(LOADED, type_flights(fields))
-            counts = loaded.groupBy("file_name").agg(row_count().alias("rows_loaded"))
-            version.write(LEDGER, entries.join(counts, "file_name", "left").fillna(0, ["rows_loaded"]))
+    if not (names := _names(unseen)):
+        return 0
+
+    lines = read_lines(store.spark, folder, only=names)
+    arrivals = unseen.join(_fingerprints(number_lines(lines)), "file_name", "left").fillna("", ["fingerprint"])
+    entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), ledger))
+    is_repeat = F.col("file_name").isin(_names(entries.dropna(subset=["duplicate_of"])))
+    fields = Records(lines.where(~is_repeat)).by_name(FLIGHTS.names, keep=["file_name"])
+    with store.commit(run) as version:
+        counts = version.write(LOADED, type_flights(fields)).groupBy("file_name").agg(row_count().alias("rows_loaded"))
+        version.write(LEDGER, entries.join(counts, "file_name", "left").fillna(0, ["rows_loaded"]))
     return len(names)

@@ -17,66 +17,71 @@ SIGNALS = ("depdelay", "arrdelay", "taxiout", "airtime", "crselapsedtime", "taxi
 _LEAST_SPREAD_MINUTES = 5
 
 
-def _norms(histogram: DataFrame, group: list[str], min_values: int) -> DataFrame:
-    """Per group, a struct of low, middle and high for each signal that has at least `min_values` values."""
-    marks = [percentile_of("value", percent).alias(name) for name, percent in (("low", 5), ("middle", 50), ("high", 95))]
-    return (
-        cumulate(histogram, [*group, "signal"], "value")
-        .where(F.col("size") >= min_values)
-        .groupBy(*group, "signal")
-        .agg(F.struct(*marks).alias("norm"))
-        .groupBy(*group)
-        .agg(F.struct(*(F.max(F.when(F.col("signal") == name, F.col("norm"))).alias(name) for name in SIGNALS)).alias("norms"))
+def _norms(histogram: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, its number of values and a `norm` of their median and the spreads below and above it."""
+    low, middle, high = (percentile_of("value", percent) for percent in (5, 50, 95))
+    least = F.lit(_LEAST_SPREAD_MINUTES)
+    norm = F.struct(
+        middle.alias("middle"),
+        F.greatest(middle - low, least).alias("below"),
+        F.greatest(high - middle, least).alias("above"),
     )
+    return cumulate(histogram, group, "value").groupBy(*group).agg(F.max("size").alias("size"), norm.alias("norm"))
 
 
-def _finding(signal: str) -> Column:
-    """A struct that leads with a signal's distance from normal; null if the record lacks the signal."""
-    norm = F.coalesce(F.col("norms")[signal], F.col("network_norms")[signal])
-    away = F.col(signal) - norm["middle"]
-    spread = F.when(away > 0, norm["high"] - norm["middle"]).otherwise(norm["middle"] - norm["low"])
-    return F.when(
-        away.isNotNull(),
-        F.struct(
-            (F.abs(away) / F.greatest(spread, F.lit(_LEAST_SPREAD_MINUTES))).alias("distance"),
-            F.lit(signal).alias("oddest_signal"),
-            F.col(signal).alias("observed_minutes"),
-            norm["middle"].alias("normal_minutes"),
-        ),
+def route_norms(measured: DataFrame, min_route_values: int) -> DataFrame:
+    """One row per `route` with <signal>_middle, _below and _above. Where values are few, the network's stand in."""
+    histogram = materialize(
+        measured.unpivot(list(ROUTE), list(SIGNALS), "signal", "value")
+        .dropna(subset=["value"])
+        .groupBy(*ROUTE, "signal", "value")
+        .count()
+    )
+    everywhere = histogram.groupBy("signal", "value").agg(F.sum("count").alias("count"))
+    one_per_signal = _norms(everywhere, ["signal"]).select("signal", F.col("norm").alias("network_norm"))
+    norm = F.when(F.col("size") >= min_route_values, F.col("norm")).otherwise(F.col("network_norm"))
+    return (
+        _norms(histogram, [*ROUTE, "signal"])
+        .join(F.broadcast(one_per_signal), "signal")
+        .select(F.struct(*ROUTE).alias("route"), "signal", norm.alias("norm"))
+        .groupBy("route")
+        .pivot("signal", list(SIGNALS))
+        .agg(*(F.max(f"norm.{part}").alias(part) for part in ("middle", "below", "above")))
     )
 
 
+def _distance(signal: str) -> Column:
+    away = F.col(signal) - F.col(f"{signal}_middle")
+    return F.greatest(away / F.col(f"{signal}_above"), -away / F.col(f"{signal}_below"))
+
+
 def score_unusual_flights(flights: DataFrame, min_route_values: int = 30) -> DataFrame:
     """Every record with its anomaly_rank, its anomaly_score and the signal that is furthest from normal.
 
-    The score is log2(1 + distance): 1 is the edge of the normal range, and each further point doubles the distance.
-    taxi_in is what remains of the time from gate to gate after taxiing out and flying, so it exposes times that
-    contradict each other. A route with too few values is held against the whole network.
+    The score is log2(1 + distance): 1 is the edge of the normal range, and each further point about doubles the
+    distance. taxi_in is what remains of the time from gate to gate after taxiing out and flying, so it exposes
+    times that contradict each other.
     """
     taxi_in = wide("crselapsedtime") + F.col("arrdelay") - F.col("depdelay") - F.col("taxiout") - F.col("airtime")
-    measured = flights.withColumn("taxi_in", taxi_in).select(*FLIGHT_KEY, *(wide(name).alias(name) for name in SIGNALS))
-    histogram = materialize(
-        measured.unpivot(list(ROUTE), list(SIGNALS), "signal", "value")
-        .dropna(subset=["value"])
-        .groupBy(*ROUTE, "signal", "value")
-        .count()
+    signals = (wide(name).alias(name) for name in SIGNALS)
+    measured = flights.withColumn("taxi_in", taxi_in).select(*FLIGHT_KEY, F.struct(*ROUTE).alias("route"), *signals)
+    furthest = F.array_max("distances")
+    oddest = (F.array_position("distances", furthest) - 1).cast("int")
+    scored = (
+        measured.join(materialize(route_norms(measured, min_route_values)), "route", "left")
+        .withColumn("distances", F.array(*map(_distance, SIGNALS)))
+        .withColumns({"points": F.floor(F.log2(1 + F.coalesce(furthest, F.lit(0))) * 1000), "oddest": oddest})
     )
-    network = materialize(_norms(histogram.groupBy("signal", "value").agg(F.sum("count").alias("count")), [], 1))
-    scored = materialize(
-        measured.join(materialize(_norms(histogram, list(ROUTE), min_route_values)), list(ROUTE), "left")
-        .withColumn("network_norms", network.scalar())
-        .select(*FLIGHT_KEY, F.greatest(*map(_finding, SIGNALS)).alias("oddest"))
-        .select(*FLIGHT_KEY, "oddest.*")
-        .withColumn("points", F.floor(F.log2(1 + F.coalesce("distance", F.lit(0))) * 1000))
+    explained = materialize(
+        scored.select(
+            "points",
+            *FLIGHT_KEY,
+            F.get(F.lit(list(SIGNALS)), "oddest").alias("oddest_signal"),
+            F.get(F.array(*SIGNALS), "oddest").alias("observed_minutes"),
+            F.get(F.array(*(f"{signal}_middle" for signal in SIGNALS)), "oddest").alias("normal_minutes"),
+        )
     )
-    # Scores are below 36 and have three decimals, so ranking their counts never sorts more than 36,000 rows.
+    # Scores are below 36 and have three decimals, so there are never more than 36,000 to rank and to broadcast.
     rank = F.sum("count").over(Window.orderBy(F.desc("points"))) - F.col("count") + 1
-    ranks = scored.groupBy("points").count().select("points", rank.alias("anomaly_rank"))
-    return scored.join(F.broadcast(ranks), "points").select(
-        "anomaly_rank",
-        (F.col("points") / 1000).alias("anomaly_score"),
-        *FLIGHT_KEY,
-        "oddest_signal",
-        "observed_minutes",
-        "normal_minutes",
-    )
+    ranks = explained.groupBy("points").count().select("points", rank.alias("anomaly_rank"))
+    return F.broadcast(ranks.withColumn("anomaly_score", F.col("points") / 1000)).join(explained, "points").drop("points")

@@ -166,12 +166,17 @@ def timely_restatements(corrections: DataFrame, within_days: int = 30) -> DataFr
 
 
 def match_restatements(restatements: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each of the `timely_restatements` beside every filed row with its key, or alone if there is none."""
-    filed = flights.select(*_KEY, F.lit(True).alias("is_matched"), F.col("arrdelay").alias("filed_arr_delay"))
-    return restatements.join(filed, _KEY, "left").select(
+    """Each of the `timely_restatements` beside every filed row with its key, or alone if there is none.
+
+    This is not written as an outer join, in which Spark could not split a flight that was filed very many times.
+    """
+    filed = flights.select(*_KEY, F.col("arrdelay").alias("filed_arr_delay"))
+    matched = materialize(restatements.join(filed, _KEY).withColumn("is_matched", F.lit(True)))
+    alone = restatements.join(matched.select("correction_id").distinct(), "correction_id", "left_anti")
+    return matched.unionByName(alone.withColumn("is_matched", F.lit(False)), allowMissingColumns=True).select(
         "flightdate",
         "correction_id",
-        F.col("is_matched").isNotNull().alias("is_matched"),
+        "is_matched",
         "filed_arr_delay",
         "new_arr_delay",
         (wide("new_arr_delay") - F.col("filed_arr_delay")).alias("delay_change"),

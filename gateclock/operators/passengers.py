@@ -1,48 +1,56 @@
 """What delays and cancellations mean for travellers: broken connections and waits for the next flight."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import as_timestamp, scheduled_departure, scheduled_minute_of_day, time_block
-from gateclock.functions.measures import is_cancelled, row_count, total, wide
+from gateclock.functions.measures import is_cancelled, row_count, wide
 from gateclock.operators.sequences import join_next
 from gateclock.schema import AIRLINE, ROUTE, SERVICE
+from gateclock.sources.scratch import materialize
 
 _TRANSFER = ["flightdate", AIRLINE, "airport", "sign", "far_end"]
+_SLOT = [*_TRANSFER, "leaves"]
 
 
-def _counted_twice(far_end: str) -> Column:
+def _at_airport(scheduled: DataFrame, airport: str, far_end: str) -> DataFrame:
     """Two rows per flight: one meets every flight and counts, one meets only the way back and is subtracted."""
     every = F.struct(F.lit(1).alias("sign"), F.lit("").alias("far_end"))
     way_back = F.struct(F.lit(-1).alias("sign"), F.col(far_end).alias("far_end"))
-    return F.inline(F.array(every, way_back))
+    return scheduled.select("*", F.col(airport).alias("airport"), F.inline(F.array(every, way_back)))
 
 
-def _arrivals(scheduled: DataFrame) -> DataFrame:
-    """The number of inbound flights per scheduled minute of arrival and outcome."""
-    return (
-        scheduled.where(F.col("crselapsedtime") > 0)
-        .select("*", F.col("dest").alias("airport"), _counted_twice("origin"))
-        .groupBy(*_TRANSFER, (F.col("leaves") + F.col("crselapsedtime")).alias("arrives"), "is_cancelled", "arrdelay")
+def _meet_slots(inbound: DataFrame, outbound: DataFrame, min_layover: int, max_layover: int) -> DataFrame:
+    """Each group of equal arrivals beside the totals of every departure minute that is a valid layover later."""
+    span = 2 * (max_layover - min_layover + 1)
+    arrives = (F.col("leaves") + F.col("crselapsedtime")).alias("arrives")
+    arrivals = (
+        inbound.groupBy(*_TRANSFER, arrives, "is_cancelled", "arrdelay")
         .agg(row_count().alias("inbound"))
+        .withColumn("block", time_block("arrives", span))
     )
-
-
-def _departure_slots(scheduled: DataFrame) -> DataFrame:
-    """One row per scheduled minute of departure, with the counts of its flights and a histogram of their delays."""
-    delay = F.when(~F.col("is_cancelled"), F.col("depdelay")).alias("delay")
-    return (
-        scheduled.select("*", F.col("origin").alias("airport"), _counted_twice("dest"))
-        .groupBy(*_TRANSFER, "leaves", "is_cancelled", delay)
-        .count()
-        .groupBy(*_TRANSFER, "leaves")
+    fed_by = F.sequence(*(time_block(F.col("leaves") - wait, span) for wait in (max_layover, min_layover)))
+    slots = (
+        outbound.groupBy(*_SLOT)
         .agg(
-            F.sum("count").alias("outbound"),
-            total(F.when(F.col("is_cancelled"), F.col("count"))).alias("outbound_cancelled"),
+            row_count().alias("outbound"),
+            F.count_if("is_cancelled").alias("outbound_cancelled"),
+            F.count("delay").alias("outbound_timed"),
             F.min("delay").alias("least_delay"),
-            F.collect_list(F.when(F.col("delay").isNotNull(), F.struct("delay", "count"))).alias("delays"),
+            F.max("delay").alias("most_delay"),
         )
+        .withColumn("block", F.explode(fed_by))
     )
+    met = arrivals.join(slots, [*_TRANSFER, "block"]).withColumn("layover", F.col("leaves") - F.col("arrives"))
+    return met.where(F.col("layover").between(min_layover, max_layover))
+
+
+def _settle_close_calls(close_calls: DataFrame, outbound: DataFrame) -> DataFrame:
+    """The connections `missed` by the arrivals `waiting` for a slot's flights to leave at least `delay` late."""
+    left = outbound.dropna(subset=["delay"]).groupBy(*_SLOT, "delay").count().join(close_calls, _SLOT, "left_semi")
+    sooner = Window.partitionBy(*_SLOT).orderBy("delay").rangeBetween(Window.unboundedPreceding, -1)
+    merged = close_calls.select(*_SLOT, "delay", "waiting").unionByName(left, allowMissingColumns=True)
+    return merged.select(AIRLINE, "airport", (F.col("waiting") * F.sum("count").over(sooner)).alias("missed"))
 
 
 def missed_connections(
@@ -53,31 +61,36 @@ def missed_connections(
     A connection leads onward, not back, after a scheduled layover in the given range. It breaks if either flight
     is cancelled or delays leave less than `min_transfer` minutes.
 
-    Connections grow with the square of a hub's traffic, so they are counted and never listed: equal arrivals are
-    merged, and each meets at most one departure slot per minute of the layover range.
+    Connections grow with the square of a hub's traffic, so they are counted and never listed. Equal arrivals are
+    merged and meet at most one slot of departures per minute of the layover range. Mostly a slot's flights are all
+    caught or all gone; the close calls in between are settled by a running count over the slot's delays.
     """
     scheduled = flights.withColumns({"leaves": scheduled_minute_of_day(), "is_cancelled": is_cancelled()}).dropna(
         subset=["flightdate", AIRLINE, *ROUTE, "leaves"]
     )
-    span = 2 * (max_layover - min_layover + 1)
-    feeding = F.sequence(*(time_block(F.col("leaves") - wait, span) for wait in (max_layover, min_layover)))
-    slots = _departure_slots(scheduled).withColumn("block", F.explode(feeding))
-    arrivals = _arrivals(scheduled).withColumn("block", time_block("arrives", span))
-
-    layover = F.col("leaves") - F.col("arrives")
-    needed_delay = wide("arrdelay") + min_transfer - layover
-    left_too_soon = F.aggregate(
-        "delays", wide(F.lit(0)), lambda gone, bar: gone + F.when(bar["delay"] < needed_delay, bar["count"]).otherwise(0)
-    )
-    unreachable = F.when(F.col("is_cancelled"), F.col("outbound")).otherwise(
-        F.col("outbound_cancelled") + F.when(F.col("least_delay") < needed_delay, left_too_soon).otherwise(0)
-    )
+    operates = ~F.col("is_cancelled")
+    inbound = _at_airport(scheduled.where(F.col("crselapsedtime") > 0), "dest", "origin")
+    outbound = _at_airport(scheduled, "origin", "dest").withColumn("delay", F.when(operates, wide("depdelay")))
+
+    needed = wide("arrdelay") + min_transfer - F.col("layover")
+    all_gone = F.when(F.col("most_delay") < needed, F.col("outbound_timed")).otherwise(0)
+    surely_missed = F.when(operates, F.col("outbound_cancelled") + all_gone).otherwise(F.col("outbound"))
+    is_close = operates & (F.col("least_delay") < needed) & (needed <= F.col("most_delay"))
+    detail = {name: F.col(name) for name in _SLOT if name not in (AIRLINE, "airport")} | {"delay": needed}
     weight = F.col("sign") * F.col("inbound")
+    counted = materialize(
+        _meet_slots(inbound, outbound, min_layover, max_layover)
+        .groupBy(AIRLINE, "airport", *(F.when(is_close, value).alias(name) for name, value in detail.items()))
+        .agg(
+            F.sum(weight * F.col("outbound")).alias("connections"),
+            F.sum(weight * surely_missed).alias("missed"),
+            F.sum(weight).alias("waiting"),
+        )
+    )
     return (
-        arrivals.join(slots, [*_TRANSFER, "block"])
-        .where(layover.between(min_layover, max_layover))
+        counted.unionByName(_settle_close_calls(counted.dropna(subset=["delay"]), outbound), allowMissingColumns=True)
         .groupBy(AIRLINE, "airport")
-        .agg(F.sum(weight * F.col("outbound")).alias("num_connections"), F.sum(weight * unreachable).alias("num_missed"))
+        .agg(F.sum("connections").alias("num_connections"), F.sum("missed").alias("num_missed"))
         .where(F.col("num_connections") > 0)
         .withColumn("miss_rate", F.col("num_missed") / F.col("num_connections"))
     )

@@ -33,7 +33,8 @@ def first_per_group(
     Spark applies the limit on both sides of the shuffle, so a hot group sends at most `k` rows from each task.
     """
     place = rank or "_place"
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    # A leading hash lets the sort tell groups apart by one number instead of comparing all their columns.
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(F.hash(*group), *group).orderBy(*order)))
     first = numbered.where(F.col(place) <= k)
     return first if rank else first.drop(place)
 

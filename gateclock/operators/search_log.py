@@ -23,6 +23,7 @@ FORM = ["by_date", "by_origin", "by_dest", "by_airline", "by_flight_number"]
 
 _DATE_AND_NUMBER = ["by_date", "by_flight_number"]
 _CODES = ["by_origin", "by_dest", "by_airline"]
+_SIEVE_SLOTS = 2**22
 
 
 def _as_forms(requests: DataFrame, *keep: str) -> DataFrame:
@@ -52,12 +53,21 @@ def _blank_each_subset(rows: DataFrame, criteria: Sequence[str]) -> DataFrame:
     return subsets.withColumns(blanked).drop("_subset")
 
 
+def _drop_unasked(rows: DataFrame, asked: DataFrame, criteria: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose values of `criteria` occur in no asked form.
+
+    Like a Bloom filter this may let a few through, which the exact join at the end ignores. What is broadcast is
+    at most `_SIEVE_SLOTS` integers, however long the log is.
+    """
+    slot = F.pmod(F.hash(*criteria), _SIEVE_SLOTS)
+    in_use = F.broadcast(asked.select(slot.alias("_slot")).distinct())
+    return rows.withColumn("_slot", slot).join(in_use, "_slot", "left_semi").drop("_slot")
+
+
 def _answer(rows: DataFrame, asked: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The matches of each asked form, shrunk by `reduce`, which must also accept its own output."""
-    forms = materialize(asked.select(*FORM).distinct())
-    dates_and_numbers = materialize(forms.select(*_DATE_AND_NUMBER).distinct())
-    rows = reduce(_blank_each_subset(rows, _DATE_AND_NUMBER).join(dates_and_numbers, _DATE_AND_NUMBER, "left_semi"))
-    return materialize(reduce(_blank_each_subset(rows, _CODES).join(forms, FORM, "left_semi")))
+    rows = reduce(_drop_unasked(_blank_each_subset(rows, _DATE_AND_NUMBER), asked, _DATE_AND_NUMBER))
+    return materialize(reduce(_drop_unasked(_blank_each_subset(rows, _CODES), asked, FORM)))
 
 
 def _with_match_counts(asked: DataFrame, flights: DataFrame) -> DataFrame:
@@ -126,6 +136,6 @@ def watch_notices(flights: DataFrame, watches: DataFrame) -> DataFrame:
     """A notice for every late or cancelled flight and each of the `standing_watches` that it meets."""
     notice = F.when(is_cancelled(), "cancelled").when(is_late(), "late")
     troubled = flights.where(notice.isNotNull()).select(*FLIGHT_KEY, "arrdelay", notice.alias("notice"), *_own_form())
-    watched = _blank_each_subset(troubled, ["by_date"]).join(watches, _DATE_AND_NUMBER, "left_semi")
-    matched = _blank_each_subset(watched, _CODES).join(watches, FORM)
+    watched = _drop_unasked(_blank_each_subset(troubled, ["by_date"]), watches, _DATE_AND_NUMBER)
+    matched = _drop_unasked(_blank_each_subset(watched, _CODES), watches, FORM).join(watches, FORM)
     return matched.select("request_id", *FLIGHT_KEY, "arrdelay", "notice")

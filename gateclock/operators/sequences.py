@@ -13,25 +13,23 @@ from gateclock.functions.clock import MINUTES_PER_DAY, time_block
 from gateclock.functions.measures import row_count
 from gateclock.sources.scratch import materialize
 
+_BLOCK_MINUTES = 30 * MINUTES_PER_DAY
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], minute: str, columns: Sequence[str], block_minutes: int = 30 * MINUTES_PER_DAY
-) -> DataFrame:
+
+def with_previous(rows: DataFrame, group: Sequence[str], minute: str, columns: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of `columns` from the group's preceding row, however long ago; null for the first.
 
-    A group has at most one row per minute.
+    A group has at most one row per minute. Only the first and last row of each block meet those of other blocks.
     """
-    inside = Window.partitionBy(*group, time_block(minute, block_minutes)).orderBy(minute)
-    linked = rows.withColumns(
-        {"previous": F.lag(F.struct(*columns)).over(inside), "_closes": F.lead(minute).over(inside).isNull()}
-    ).withColumn("_opens", F.col("previous").isNull())
-    across = Window.partitionBy(*group).orderBy(minute)
-    openers = (
-        linked.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", F.lag(F.struct(*columns)).over(across))
-        .where("_opens")
+    inside = Window.partitionBy(time_block(minute, _BLOCK_MINUTES), *group).orderBy(minute)
+    linked = (
+        rows.withColumn("_own", F.struct(*columns))
+        .withColumns({"previous": F.lag("_own").over(inside), "_closes": F.lead(minute).over(inside).isNull()})
+        .withColumn("_opens", F.col("previous").isNull())
     )
-    return linked.where(~F.col("_opens")).unionByName(openers).drop("_opens", "_closes")
+    across = Window.partitionBy(*group).orderBy(minute)
+    openers = linked.where("_opens OR _closes").withColumn("previous", F.lag("_own").over(across)).where("_opens")
+    return linked.where("NOT _opens").unionByName(openers).drop("_own", "_opens", "_closes")
 
 
 def with_nearby_total(rows: DataFrame, group: Sequence[str], minute: str, amount: str, reach: int) -> DataFrame:

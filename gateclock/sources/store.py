@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gateclock.functions.clock import flight_month
+from gateclock.functions.clock import flight_month, utc_date
 from gateclock.schema import no_rows
 from gateclock.sources import files
 
@@ -53,6 +53,11 @@ def by_month() -> Column:
     return F.coalesce(flight_month().cast("string"), F.lit(_UNDATED))
 
 
+def by_month_of(timestamp: str) -> Callable[[], Column]:
+    """Divides a table by the first day of the UTC month of a timestamp that is never null."""
+    return lambda: F.trunc(utc_date(timestamp), "month").cast("string")
+
+
 def month_part(day: datetime.date | None) -> str:
     """The part in which `by_month` puts the flights of a day."""
     return day.replace(day=1).isoformat() if day else _UNDATED

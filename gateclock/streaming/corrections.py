@@ -1,5 +1,7 @@
 """Process the correction feed as it arrives."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +12,12 @@ from gateclock.jobs.corrections import file_flights, merge_into_flights, without
 from gateclock.operators import corrections as rules
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHTS, RAW_CORRECTIONS, struct_of, types_of
 from gateclock.sources.scratch import materialize
-from gateclock.sources.store import Store, Table, Version, by_month
+from gateclock.sources.store import Store, Table, Version, by_month, by_month_of
 from gateclock.streaming.runner import FIRST_BATCH_VERSION, start_stream
 
 _JUDGED = struct_of(**types_of(RAW_CORRECTIONS), disposition=StringType(), lag_seconds=LongType())
-ACCEPTED = Table("accepted", _JUDGED, append=True)
-REJECTED = Table("rejected", _JUDGED, append=True)
+ACCEPTED = Table("accepted", _JUDGED, append=True, divided_by=by_month_of("received_at"))
+REJECTED = Table("rejected", _JUDGED, append=True, divided_by=by_month_of("received_at"))
 
 AIRLINE_KPIS = Table(
     "airline_kpis", f"{AIRLINE} string, total_flights long, cancelled_flights long, avg_arr_delay double"
@@ -40,24 +42,27 @@ _RECEIVED = Table(
 )
 
 
+def dispositions(store: Store, months: Collection[str] | None = None) -> DataFrame:
+    """What `take_in_corrections` did with each message, or with those first received in the named `months`."""
+    judged = store.read(ACCEPTED, months).unionByName(store.read(REJECTED, months))
+    return judged.select("correction_id", "disposition", "lag_seconds")
+
+
 def take_in_corrections(corrections: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each message once, with its disposition, to `ACCEPTED` or `REJECTED`.
 
-    A copy may come at any later time, so the state holds every id ever seen. On a large feed, run this with the
-    RocksDB state store, which keeps that state off the heap.
+    A copy may come at any later time, so streaming state would have to hold every id for ever. But it carries the
+    time of first receipt, which is why a batch need only be checked against the stored ids of those months.
     """
 
-    def append(fresh: DataFrame, version: Version) -> None:
-        judged = materialize(rules.with_disposition(fresh), store.spark)
-        version.write(ACCEPTED, judged.where(rules.rejection_reason().isNull()))
-        version.write(REJECTED, judged.where(rules.rejection_reason().isNotNull()))
-
-    return start_stream(corrections.dropDuplicates(["correction_id"]), store, append, every=every)
-
+    def append(batch: DataFrame, version: Version) -> None:
+        arrived = materialize(batch.distinct(), store.spark)
+        fresh = arrived.join(dispositions(store, ACCEPTED.parts_of(arrived)), "correction_id", "left_anti")
+        judged, is_valid = rules.with_disposition(fresh), rules.rejection_reason().isNull()
+        version.write(ACCEPTED, judged.where(is_valid))
+        version.write(REJECTED, judged.where(~is_valid))
 
-def dispositions(store: Store) -> DataFrame:
-    """What `take_in_corrections` did with each message."""
-    return store.read(ACCEPTED).unionByName(store.read(REJECTED)).select("correction_id", "disposition", "lag_seconds")
+    return start_stream(corrections, store, append, every=every)
 
 
 def _publish_airline_kpis(rewritten: DataFrame, months: list[str], store: Store, version: Version) -> None:
@@ -101,7 +106,6 @@ def match_feeds(flights: DataFrame, corrections: DataFrame, store: Store, every:
         months = version.parts(_RECEIVED)
         received = store.read(_RECEIVED, months).unionByName(arrived)
         restatements = materialize(received.where(~is_flight).drop("arrdelay").distinct())
-        restated = received.where(is_flight).join(restatements, list(FLIGHT_KEY), "left_semi")
-        version.write(MATCHES, rules.match_restatements(restatements, materialize(restated)), months)
+        version.write(MATCHES, rules.match_restatements(restatements, received.where(is_flight)), months)
 
     return start_stream(both, store, match, every=every)

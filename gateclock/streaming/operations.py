@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from gateclock.functions.clock import MINUTES_PER_DAY, as_timestamp, scheduled_departure, time_block
+from gateclock.functions.clock import as_timestamp, scheduled_departure, time_block
 from gateclock.functions.measures import is_cancelled, is_late, row_count
 from gateclock.operators.airports import CANCELLATION_CODES
 from gateclock.operators.rotations import aircraft_status
 from gateclock.operators.search_log import standing_watches, watch_notices
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, struct_of, types_of
 from gateclock.sources.scratch import materialize
-from gateclock.sources.store import Store, Table, Version
+from gateclock.sources.store import Store, Table, Version, by_month_of
 from gateclock.streaming.runner import start_stream, upsert
 
 _AIRCRAFT_PARTS = 4
 
 
-def _by_window_month() -> Column:
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / (60 * MINUTES_PER_DAY)))
-    return F.trunc(day, "month").cast("string")
-
-
 def _by_aircraft() -> Column:
     return F.pmod(F.xxhash64("tail_number"), _AIRCRAFT_PARTS).cast("string")
 
@@ -31,7 +26,7 @@ ALERTS = Table(
     "alerts",
     "origin string, window_start timestamp, window_end timestamp, num_flights long, late_flights long, "
     "max_dep_delay int",
-    divided_by=_by_window_month,
+    divided_by=by_month_of("window_start"),
 )
 WAVES = Table(
     "waves", "origin string, wave_start timestamp, wave_end timestamp, cancelled_flights long, weather_flights long"
