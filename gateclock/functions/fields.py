@@ -17,13 +17,18 @@ _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def split_fields(line: Column | str) -> Column:
-    """All fields of a line, however many. Quotes inside a field stay doubled until `parse_text`."""
+    """All fields of a line, however many. Quotes inside a field stay doubled until `unescape`."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
+def unescape(field: Column) -> Column:
+    """A field from `split_fields` as its sender meant it."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 def parse_text(field: Column) -> Column:
     """The text of a field, or null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(field != "", field)
 
 
 def is_decimal(field: Column | str) -> Column:

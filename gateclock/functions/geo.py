@@ -19,11 +19,15 @@ def great_circle_miles(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column
     return 2 * EARTH_RADIUS_MILES * F.asin(F.when(haversine > 1, 1.0).otherwise(F.sqrt(haversine)))
 
 
+def unit_vector(latitude: str, longitude: str) -> list[Column]:
+    """A position as the three coordinates of a point on the unit sphere."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
 def space_cell(latitude: str, longitude: str, miles: float) -> list[Column]:
     """The three indices of the cube with edges of `miles` that holds a position.
 
     Positions at most `miles` apart lie in the same or in touching cubes, also at the poles and the date line.
     """
-    lat, lon = F.radians(latitude), F.radians(longitude)
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(axis * (EARTH_RADIUS_MILES / miles)) for axis in axes]
+    return [F.floor(axis * (EARTH_RADIUS_MILES / miles)) for axis in unit_vector(latitude, longitude)]

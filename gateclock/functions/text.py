@@ -11,6 +11,11 @@ def normalize_code(code: Column | str) -> Column:
     return F.upper(code)
 
 
+def is_airport_code(code: Column | str) -> Column:
+    """Whether text is exactly three letters from A to Z."""
+    return as_column(code).rlike(r"\A[A-Z]{3}\z")
+
+
 def iso_date(day: Column | str) -> Column:
     """A date as yyyy-MM-dd."""
     return as_column(day).cast("date").cast("string")

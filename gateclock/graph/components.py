@@ -44,7 +44,10 @@ def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataF
         leaders = rename_node(earlier, "leader", leaders, network)
     members = Window.partitionBy(*network, "leader")
     return leaders.select(
-        *network, "node", F.min("node").over(members).alias("component"), row_count().over(members).alias("component_size")
+        *network,
+        "node",
+        F.min("node").over(members).alias("component"),
+        row_count().over(members).alias("component_size"),
     )
 
 

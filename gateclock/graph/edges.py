@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.measures import is_cancelled
+from gateclock.functions.rows import one_row_each
 from gateclock.schema import ROUTE
 
 
@@ -14,10 +15,10 @@ def operated(flights: DataFrame) -> DataFrame:
     return flights.where((F.col("origin") != F.col("dest")) & ~is_cancelled())
 
 
-def both_ways(routes: DataFrame, keep: Sequence[str]) -> DataFrame:
+def both_ways(routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each route as two rows of `node` and `neighbour`, one for each direction."""
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ROUTE, reversed(ROUTE))]
-    return routes.select(*keep, F.inline(F.array(*ways)))
+    ways = one_row_each({"node": F.col(start), "neighbour": F.col(end)} for start, end in (ROUTE, reversed(ROUTE)))
+    return routes.select(*keep, ways)
 
 
 def rename_node(rows: DataFrame, column: str, leaders: DataFrame, network: Sequence[str] = ()) -> DataFrame:

@@ -26,9 +26,7 @@ def _advance(scores: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     stays = F.col("origin") == F.col("dest")
     earlier = [F.max(F.when(stays, F.col(f"x{i}"))).alias(f"x{i}") for i in range(step + 1)]
     passed_on = (1 + F.sum(F.col("share") * F.col(f"x{step}"))).alias(f"x{step + 1}")
-    # The scores leave a step partitioned as the next one joins them, so a step is one shuffle and no broadcast.
-    joined = edges.join(scores.hint("shuffle_hash"), "origin")
-    return joined.groupBy(F.col("dest").alias("origin")).agg(*earlier, passed_on)
+    return edges.join(scores, "origin").groupBy(F.col("dest").alias("origin")).agg(*earlier, passed_on)
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[Column, float]:
@@ -60,7 +58,8 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float
         .groupBy(F.col("airport").alias("origin"))
         .agg(total(F.when(F.col("departs"), F.col("count"))).alias("departures"))
     )
-    shares = routes.join(airports, "origin").select(*ROUTE, (damping * F.col("count") / F.col("departures")).alias("share"))
+    share = damping * F.col("count") / F.col("departures")
+    shares = routes.join(airports, "origin").select(*ROUTE, share.alias("share"))
     loops = airports.select("origin", F.col("origin").alias("dest"), F.lit(0.0).alias("share"))
     edges = materialize(shares.unionByName(loops))
 

@@ -53,8 +53,8 @@ def earliest_arrival(flights: DataFrame, start: str, min_transfer: int = 45) ->
     direct = legs.where(F.col("origin") == start).groupBy(*place).agg(F.min("lands").alias("best"))
     reached = materialize(direct.withColumn("improved", F.lit(True)))
     while not (frontier := reached.where("improved")).isEmpty():
-        ready = frontier.select("flightdate", F.col("dest").alias("origin"), (F.col("best") + min_transfer).alias("ready"))
-        caught = legs.join(ready, ["flightdate", "origin"]).where(F.col("leaves") >= F.col("ready"))
+        landed = frontier.withColumnRenamed("dest", "origin")
+        caught = legs.join(landed, ["flightdate", "origin"]).where(F.col("leaves") >= F.col("best") + min_transfer)
         best = F.least(F.min("best"), F.min("lands"))
         reached = materialize(
             reached.unionByName(caught.select(*place, "lands"), allowMissingColumns=True)

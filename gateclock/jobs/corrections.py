@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, TimestampType
 
 from gateclock.functions.measures import ratio, row_count, total
-from gateclock.jobs.publish import gathered_by_month
 from gateclock.operators import corrections as rules
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, RAW_CORRECTIONS, ROUTE, struct_of, types_of
 from gateclock.sources.scratch import materialize
@@ -38,8 +37,7 @@ CURRENT_ROUTES = Table("routes", _ROUTE_COLUMNS)
 
 def file_flights(flights: DataFrame, version: Version) -> DataFrame:
     """Write flights as filed, untouched by any correction, and return the stored rows."""
-    filed = flights.withColumn("is_deleted", F.lit(False)).to(STORED_FLIGHTS.schema)
-    return version.write(STORED_FLIGHTS, gathered_by_month(filed))
+    return version.write(STORED_FLIGHTS, flights.withColumn("is_deleted", F.lit(False)).to(STORED_FLIGHTS.schema))
 
 
 def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -> tuple[DataFrame, list[str]]:

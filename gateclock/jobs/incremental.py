@@ -13,7 +13,7 @@ from gateclock.schema import FLIGHTS, struct_of, types_of
 from gateclock.sources.csv import type_flights
 from gateclock.sources.lines import is_csv, list_files, number_lines, read_lines
 from gateclock.sources.records import Records
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, short_lived
 from gateclock.sources.store import Store, Table
 
 LOADED = Table("flights", struct_of(**types_of(FLIGHTS), file_name=StringType()), append=True)
@@ -50,19 +50,21 @@ def _names(listed: DataFrame) -> list[str]:
     return [row.file_name for row in listed.select("file_name").collect()]
 
 
-def load_new_files(folder: str, store: Store) -> int:
-    """Append the records of unseen CSV files to `LOADED` and note the files in the `LEDGER`. Returns how many."""
-    run, ledger = store.next_version(), store.read(LEDGER)
-    unseen = list_files(store.spark, folder).where(is_csv()).join(ledger, "file_name", "left_anti")
-    if not (names := _names(unseen)):
-        return 0
-
-    lines = read_lines(store.spark, folder, only=names)
+def _load(unseen: DataFrame, lines: DataFrame, store: Store) -> None:
+    run = store.next_version()
     arrivals = unseen.join(_fingerprints(number_lines(lines)), "file_name", "left").fillna("", ["fingerprint"])
-    entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), ledger))
+    entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), store.read(LEDGER)))
     is_repeat = F.col("file_name").isin(_names(entries.dropna(subset=["duplicate_of"])))
     fields = Records(lines.where(~is_repeat)).by_name(FLIGHTS.names, keep=["file_name"])
     with store.commit(run) as version:
         counts = version.write(LOADED, type_flights(fields)).groupBy("file_name").agg(row_count().alias("rows_loaded"))
         version.write(LEDGER, entries.join(counts, "file_name", "left").fillna(0, ["rows_loaded"]))
+
+
+def load_new_files(folder: str, store: Store) -> int:
+    """Append the records of unseen CSV files to `LOADED` and note the files in the `LEDGER`. Returns how many."""
+    unseen = list_files(store.spark, folder).where(is_csv()).join(store.read(LEDGER), "file_name", "left_anti")
+    if names := _names(unseen):
+        with short_lived(store.spark):
+            _load(unseen, read_lines(store.spark, folder, only=names), store)
     return len(names)

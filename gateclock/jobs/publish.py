@@ -17,7 +17,7 @@ MONTHLY = Table("monthly_flights", FLIGHTS, divided_by=by_month)
 DISTINCT = Table("distinct_flights", struct_of(**types_of(FLIGHTS), num_copies=LongType()))
 
 
-def gathered_by_month(flights: DataFrame) -> DataFrame:
+def _gathered_by_month(flights: DataFrame) -> DataFrame:
     """Arrange rows so that a table by month gets few, large files. Spark splits a large month over many tasks."""
     return flights.withColumn("_month", flight_month()).hint("rebalance", "_month").drop("_month")
 
@@ -30,7 +30,7 @@ def publish_months(flights: DataFrame, store: Store, months: Collection[datetime
         parts = [month_part(month) for month in months]
         flights = flights.where(by_month().isin(parts))
     with store.commit() as version:
-        version.write(MONTHLY, gathered_by_month(flights), parts)
+        version.write(MONTHLY, _gathered_by_month(flights), parts)
 
 
 def read_months(store: Store, months: Collection[datetime.date | None] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.fields import is_decimal, parse_text, parse_whole_number
+from gateclock.functions.rows import one_row_each
 from gateclock.schema import FILE_LINES, FLIGHTS, MEASURES
 from gateclock.sources.csv import type_flights
 from gateclock.sources.lines import is_csv, number_lines, read_lines
@@ -20,10 +21,9 @@ _LINE = ["file_name", "line_no"]
 def bad_fields(records: Records) -> DataFrame:
     """Every measure that is 'not_a_number', or a number that is 'out_of_range' of 32 bits."""
     field = F.col("field")
-    named = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("field")) for name in MEASURES]
     return (
         records.by_name(MEASURES, keep=_LINE)
-        .select(*_LINE, F.inline(F.array(*named)))
+        .select(*_LINE, one_row_each({"column_name": name, "field": F.col(name)} for name in MEASURES))
         .where((field != "") & parse_whole_number(field).isNull())
         .select(
             *_LINE,

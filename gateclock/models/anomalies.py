@@ -83,5 +83,6 @@ def score_unusual_flights(flights: DataFrame, min_route_values: int = 30) -> Dat
     )
     # Scores are below 36 and have three decimals, so there are never more than 36,000 to rank and to broadcast.
     rank = F.sum("count").over(Window.orderBy(F.desc("points"))) - F.col("count") + 1
-    ranks = explained.groupBy("points").count().select("points", rank.alias("anomaly_rank"))
-    return F.broadcast(ranks.withColumn("anomaly_score", F.col("points") / 1000)).join(explained, "points").drop("points")
+    score = (F.col("points") / 1000).alias("anomaly_score")
+    ranks = explained.groupBy("points").count().select("points", rank.alias("anomaly_rank"), score)
+    return F.broadcast(ranks).join(explained, "points").drop("points")

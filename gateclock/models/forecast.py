@@ -48,7 +48,9 @@ def _coefficients(network: Mapping[datetime.date, int], first_day: datetime.date
         for age, day in enumerate(history, start=1)
     ]
     recent = sum(weight * network.get(day, 0) for weight, day in zip(weights, history))
-    expected = _usual_traffic(network, target.weekday(), first_day) * (_holiday_factor(network) if is_holiday(target) else 1)
+    expected = _usual_traffic(network, target.weekday(), first_day)
+    if is_holiday(target):
+        expected *= _holiday_factor(network)
     return [weight * expected / recent if recent else 0.0 for weight in weights]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import scheduled_hour
 from gateclock.functions.measures import cancelled_count, clamp, is_cancelled, is_late, row_count, wide
+from gateclock.functions.rows import one_row_each
 from gateclock.models.layered import Amount, Chance, Design, fit
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHT_NUMBER, ROUTE
 from gateclock.sources.scratch import materialize
@@ -82,7 +83,7 @@ def _with_day_before(flights: DataFrame) -> tuple[DataFrame, list[str]]:
     Each value is the logarithm, in coarse steps, of a rate over the ordinary one. Returns the new columns' names too.
     """
     scopes = {"origin": F.col("origin"), "dest": F.col("dest"), "airline": F.col(AIRLINE), "network": F.lit("")}
-    belongs_to = [F.struct(F.lit(name).alias("scope"), code.alias("code")) for name, code in scopes.items()]
+    belongs_to = one_row_each({"scope": name, "code": code} for name, code in scopes.items())
     trouble = {"cancelled": cancelled_count(), "late": F.count_if(is_late("depdelay"))}
 
     def excess(kind: str) -> Column:
@@ -91,14 +92,14 @@ def _with_day_before(flights: DataFrame) -> tuple[DataFrame, list[str]]:
         return (F.rint(F.log(rate / ordinary) * 4) / 4).alias(kind)
 
     days = materialize(
-        flights.select("flightdate", "cancelled", "depdelay", F.inline(F.array(*belongs_to)))
+        flights.select("flightdate", "cancelled", "depdelay", belongs_to)
         .groupBy("scope", "code", F.date_add("flightdate", 1).alias("next_day"))
         .agg(*map(excess, trouble))
     )
     added = []
     for name, code in scopes.items():
         columns = [f"{name}_{kind}_before" for kind in trouble]
-        before = days.where(F.col("scope") == name).select("code", "next_day", *trouble).toDF("code", "next_day", *columns)
+        before = days.where(F.col("scope") == name).drop("scope").toDF("code", "next_day", *columns)
         follows = (F.col("code") == code) & (F.col("next_day") == F.col("flightdate"))
         flights = flights.join(before, follows, "left").drop("code", "next_day")
         added += columns

@@ -1,10 +1,20 @@
 """How airlines and their scheduled services perform."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.clock import flight_month, month_number
-from gateclock.functions.measures import cancelled_count, is_cancelled, is_late, ratio, row_count, total, wide
+from gateclock.functions.clock import flight_month, month_number, scheduled_departure
+from gateclock.functions.measures import (
+    cancelled_count,
+    has_flight_key,
+    is_cancelled,
+    is_late,
+    ratio,
+    row_count,
+    total,
+    wide,
+)
+from gateclock.functions.rows import row_list
 from gateclock.schema import AIRLINE, CAUSES, SERVICE
 
 
@@ -24,19 +34,19 @@ def airline_scorecard(flights: DataFrame) -> DataFrame:
 
 def airline_cause_shares(flights: DataFrame) -> DataFrame:
     """Per airline, month and cause: the flights affected, the minutes lost and their share of all causes."""
-    per_cause = [
-        F.struct(
-            F.lit(label).alias("cause"),
-            F.count_if(F.col(column) > 0).alias("affected_flights"),
-            F.sum(column).alias("total_minutes"),
-            F.avg(column).alias("avg_minutes"),
-        )
+    per_cause = row_list(
+        {
+            "cause": label,
+            "affected_flights": F.count_if(F.col(column) > 0),
+            "total_minutes": F.sum(column),
+            "avg_minutes": F.avg(column),
+        }
         for label, column in CAUSES.items()
-    ]
+    )
     all_minutes = sum(total(column) for column in CAUSES.values())
     return (
         flights.groupBy(AIRLINE, flight_month())
-        .agg(F.array(*per_cause).alias("causes"), all_minutes.alias("all_minutes"))
+        .agg(per_cause.alias("causes"), all_minutes.alias("all_minutes"))
         .select(AIRLINE, "flight_month", F.inline("causes"), "all_minutes")
         .withColumn("cause_share", ratio("total_minutes", "all_minutes"))
         .drop("all_minutes")
@@ -58,6 +68,68 @@ def delay_recovery_by_distance(flights: DataFrame, band_miles: int = 250, last_b
     )
 
 
+def delay_change_attribution(flights: DataFrame) -> DataFrame:
+    """Why the mean arrival delay moved from one calendar month to the next, in minutes per airline.
+
+    performance_effect comes from the airline's own mean changing, and mix_effect from its share of the flights
+    changing while its mean differs from the network's. A month's effects add up to its network_change exactly.
+    """
+    timed = flights.dropna(subset=["flightdate", "arrdelay"])
+    monthly = timed.groupBy(flight_month(), AIRLINE).agg(row_count().alias("flights"), F.avg("arrdelay").alias("mean"))
+    month = Window.partitionBy("flight_month")
+    ages = {"then": 1, "now": 0}
+
+    def then_and_now(name: str) -> list[Column]:
+        return [F.max(F.when(F.col("age") == age, F.col(name))).alias(f"{name}_{when}") for when, age in ages.items()]
+
+    compared = (
+        monthly.withColumn("share", F.col("flights") / F.sum("flights").over(month))
+        .withColumn("age", F.explode(F.lit(list(ages.values()))))
+        .groupBy(F.add_months("flight_month", "age").alias("flight_month"), AIRLINE)
+        .agg(*then_and_now("share"), *then_and_now("mean"))
+        .fillna(0.0, ["share_then", "share_now"])
+        .withColumns({f"network_{when}": F.expr(f"sum(share_{when} * mean_{when})").over(month) for when in ages})
+        .dropna(subset=["network_then", "network_now"])
+    )
+    # An airline that flew in only one of the two months is taken to have had the same mean in the other.
+    then, now = F.coalesce("mean_then", "mean_now"), F.coalesce("mean_now", "mean_then")
+    above_network = (then + now - F.col("network_then") - F.col("network_now")) / 2
+    return compared.select(
+        "flight_month",
+        AIRLINE,
+        (F.col("network_now") - F.col("network_then")).alias("network_change"),
+        ((F.col("share_then") + F.col("share_now")) / 2 * (now - then)).alias("performance_effect"),
+        ((F.col("share_now") - F.col("share_then")) * above_network).alias("mix_effect"),
+    )
+
+
+def derive_timetable(flights: DataFrame, max_pause_days: int = 14) -> DataFrame:
+    """The timetable behind the flights: each period in which a service kept a departure time, and on which weekdays.
+
+    A period ends when that time goes unused for more than `max_pause_days`. weekdays is written as in printed
+    timetables, from '1234567' for daily to '1...5..' for Mondays and Fridays.
+    """
+    slot = [*SERVICE, "crsdeptime"]
+    days = Window.partitionBy(*slot).orderBy("flightdate")
+    resumes = F.datediff("flightdate", F.lag("flightdate").over(days)) > max_pause_days + 1
+    weekdays = [F.when(F.bool_or(F.weekday("flightdate") == day), str(day + 1)).otherwise(".") for day in range(7)]
+    return (
+        flights.where(has_flight_key() & scheduled_departure().isNotNull())
+        .groupBy(*slot, "flightdate")
+        .count()
+        .withColumn("resumes", resumes)
+        .withColumn("period", F.count_if("resumes").over(days))
+        .groupBy(*slot, "period")
+        .agg(
+            F.min("flightdate").alias("first_day"),
+            F.max("flightdate").alias("last_day"),
+            F.concat(*weekdays).alias("weekdays"),
+            F.sum("count").alias("num_flights"),
+        )
+        .drop("period")
+    )
+
+
 def chronically_delayed_flights(flights: DataFrame, min_flights: int = 10, badly_late: int = 30) -> DataFrame:
     """The months in which most flights of a service were cancelled or over `badly_late` minutes late.
 

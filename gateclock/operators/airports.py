@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import flight_month, scheduled_departure, scheduled_hour
 from gateclock.functions.measures import cancelled_count, is_cancelled, is_late, ratio, row_count, total
+from gateclock.functions.rows import one_row_each
 from gateclock.schema import AIRLINE, ROUTE
 
 # The cancellation codes of the US on-time reports.
@@ -13,8 +14,7 @@ CANCELLATION_CODES = {"carrier": "A", "weather": "B", "nas": "C", "security": "D
 
 def at_both_ends(routes: DataFrame) -> DataFrame:
     """Every row twice, with its origin and with its dest as `airport`. `departs` marks the former."""
-    ends = [F.struct(F.col(end).alias("airport"), F.lit(end == "origin").alias("departs")) for end in ROUTE]
-    return routes.select("*", F.inline(F.array(*ends)))
+    return routes.select("*", one_row_each({"airport": F.col(end), "departs": end == "origin"} for end in ROUTE))
 
 
 def airport_traffic(flights: DataFrame) -> DataFrame:

@@ -67,7 +67,11 @@ def schedule_padding(flights: DataFrame, unimpeded_percent: int = 10) -> DataFra
         flights.dropna(subset=[*ROUTE, AIRLINE])
         .where((planned > 0) & (actual > 0))
         .groupBy(*ROUTE, AIRLINE, actual.alias("actual"))
-        .agg(row_count().alias("count"), F.sum(planned).alias("planned"), F.count_if(actual > planned).alias("overruns"))
+        .agg(
+            row_count().alias("count"),
+            F.sum(planned).alias("planned"),
+            F.count_if(actual > planned).alias("overruns"),
+        )
     )
     unimpeded = percentile_of("actual", unimpeded_percent).over(Window.partitionBy(*ROUTE))
     flown = F.sum("count")

@@ -91,8 +91,8 @@ def route_map_arcs(flights: DataFrame, airports: DataFrame, tolerance_miles: flo
     )
 
 
-def _airports_within(airports: DataFrame, miles: float) -> DataFrame:
-    """The ordered pairs of positioned airports at most `miles` apart. Only those in touching cells are compared."""
+def airports_within(airports: DataFrame, miles: float) -> DataFrame:
+    """Each `airport` with every `alternate` at most `miles` away. Only those in touching cells are compared."""
     cell = ["x", "y", "z"]
     own = space_cell("airport_lat", "airport_lon", miles)
     steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=3)])
@@ -120,7 +120,7 @@ def alternate_airports(flights: DataFrame, airports: DataFrame, max_miles: float
     alternate_routes = routes.withColumnRenamed("airport", "alternate")
     alternate_delays = alternate_routes.groupBy("alternate").agg(mean_delay.alias("alternate_avg_dep_delay"))
     compared = (
-        _airports_within(airports, max_miles)
+        airports_within(airports, max_miles)
         .join(routes, "airport")
         .join(alternate_routes.select("alternate", "dest", F.lit(True).alias("shared")), ["alternate", "dest"], "left")
         .groupBy("airport", "alternate", "miles_apart")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import as_timestamp, scheduled_departure, scheduled_minute_of_day, time_block
 from gateclock.functions.measures import is_cancelled, row_count, wide
+from gateclock.functions.rows import one_row_each
 from gateclock.operators.sequences import join_next
 from gateclock.schema import AIRLINE, ROUTE, SERVICE
 from gateclock.sources.scratch import materialize
@@ -15,9 +16,8 @@ _SLOT = [*_TRANSFER, "leaves"]
 
 def _at_airport(scheduled: DataFrame, airport: str, far_end: str) -> DataFrame:
     """Two rows per flight: one meets every flight and counts, one meets only the way back and is subtracted."""
-    every = F.struct(F.lit(1).alias("sign"), F.lit("").alias("far_end"))
-    way_back = F.struct(F.lit(-1).alias("sign"), F.col(far_end).alias("far_end"))
-    return scheduled.select("*", F.col(airport).alias("airport"), F.inline(F.array(every, way_back)))
+    twice = one_row_each([{"sign": 1, "far_end": ""}, {"sign": -1, "far_end": F.col(far_end)}])
+    return scheduled.select("*", F.col(airport).alias("airport"), twice)
 
 
 def _meet_slots(inbound: DataFrame, outbound: DataFrame, min_layover: int, max_layover: int) -> DataFrame:

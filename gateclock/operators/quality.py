@@ -14,6 +14,8 @@ from gateclock.functions.measures import (
     whole_number,
     wide,
 )
+from gateclock.functions.rows import row_list
+from gateclock.functions.text import is_airport_code
 from gateclock.operators.airports import at_both_ends
 from gateclock.schema import AIRLINE, CAUSES, FLIGHT_KEY, MEASURES, ROUTE
 from gateclock.sources.scratch import materialize
@@ -60,12 +62,11 @@ def measure_profile(raw_flights: DataFrame) -> DataFrame:
 
 def plausibility_rules(year: int) -> dict[str, Column]:
     """Each rule's name, and the condition under which a flight reported for `year` breaks it."""
-    is_code = [F.col(end).rlike(r"\A[A-Z]{3}\z") for end in ROUTE]
     explained = sum(F.coalesce(wide(column), F.lit(0)) for column in CAUSES.values())
     cancelled, arrdelay = F.col("cancelled"), F.col("arrdelay")
     return {
         "missing_key": ~has_flight_key(),
-        "bad_code": ~is_code[0] | ~is_code[1],
+        "bad_code": ~is_airport_code("origin") | ~is_airport_code("dest"),
         "same_airport": F.col("origin") == F.col("dest"),
         f"outside_{year}": F.year("flightdate") != year,
         "bad_cancelled": cancelled.isNull() | ~cancelled.isin(0, 1),
@@ -78,11 +79,9 @@ def plausibility_rules(year: int) -> dict[str, Column]:
 
 def flight_quality_report(flights: DataFrame, year: int) -> DataFrame:
     """Per airline and plausibility rule, how many of its records break the rule."""
-    per_rule = [
-        F.struct(F.lit(name).alias("rule_name"), F.count_if(broken).alias("violations"))
-        for name, broken in plausibility_rules(year).items()
-    ]
-    counted = flights.groupBy(AIRLINE).agg(F.array(*per_rule).alias("rules"), row_count().alias("num_flights"))
+    rules = plausibility_rules(year)
+    per_rule = row_list({"rule_name": name, "violations": F.count_if(broken)} for name, broken in rules.items())
+    counted = flights.groupBy(AIRLINE).agg(per_rule.alias("rules"), row_count().alias("num_flights"))
     return counted.select(AIRLINE, F.inline("rules"), "num_flights")
 
 

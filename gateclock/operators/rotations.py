@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import as_timestamp, scheduled_departure, time_block
@@ -23,20 +23,50 @@ def _one_leg_per_departure(flights: DataFrame, preference: Sequence[str]) -> Dat
     return first_per_group(reported, ["minute", "tail_number"], ascending(*preference))
 
 
+def _with_inbound_leg(flights: DataFrame) -> DataFrame:
+    distinct = _one_leg_per_departure(flights, ["arrdelay", "depdelay", "origin", "dest", "crselapsedtime"])
+    return with_previous(distinct, ["tail_number"], "minute", ["minute", "dest", "crselapsedtime", "arrdelay"])
+
+
+def _scheduled_ground_minutes() -> Column:
+    return F.col("minute") - F.col("previous.minute") - F.col("previous.crselapsedtime")
+
+
+def _actual_ground_minutes() -> Column:
+    return _scheduled_ground_minutes() + F.col("depdelay") - F.col("previous.arrdelay")
+
+
 def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
     """The planned and actual ground time before each leg that leaves from where the aircraft last landed."""
-    distinct = _one_leg_per_departure(flights, ["arrdelay", "depdelay", "origin", "dest", "crselapsedtime"])
-    paired = with_previous(distinct, ["tail_number"], "minute", ["minute", "dest", "crselapsedtime", "arrdelay"])
-    planned = F.col("minute") - F.col("previous.minute") - F.col("previous.crselapsedtime")
-    return paired.where(F.col("origin") == F.col("previous.dest")).select(
+    turned = _with_inbound_leg(flights).where(F.col("origin") == F.col("previous.dest"))
+    return turned.select(
         "tail_number",
         as_timestamp("minute").alias("dep_time"),
         F.col("origin").alias("airport"),
         F.col("previous.arrdelay").alias("inbound_arr_delay"),
         "depdelay",
-        planned.alias("scheduled_ground_minutes"),
-        (planned + F.col("depdelay") - F.col("previous.arrdelay")).alias("actual_ground_minutes"),
+        _scheduled_ground_minutes().alias("scheduled_ground_minutes"),
+        _actual_ground_minutes().alias("actual_ground_minutes"),
+    )
+
+
+def rotation_breaks(flights: DataFrame) -> DataFrame:
+    """The legs that do not follow from the aircraft's leg before.
+
+    An 'overlap' leaves before that leg has arrived, which points to a wrong tail number or time. A leg from
+    'elsewhere' leaves from another airport, so a flight in between was not reported.
+    """
+    has_moved = F.col("origin") != F.col("previous.dest")
+    problem = F.when(_actual_ground_minutes() < 0, "overlap").when(has_moved, "elsewhere")
+    judged = _with_inbound_leg(flights).select(
+        "tail_number",
+        as_timestamp("minute").alias("dep_time"),
+        problem.alias("problem"),
+        F.col("previous.dest").alias("last_landed_at"),
+        "origin",
+        _actual_ground_minutes().alias("actual_ground_minutes"),
     )
+    return judged.dropna(subset=["problem"])
 
 
 def knock_on_delay_chains(flights: DataFrame) -> DataFrame:

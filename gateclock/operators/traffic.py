@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import actual_arrival, actual_departure, as_timestamp, time_block
 from gateclock.functions.measures import is_cancelled, ratio, row_count
+from gateclock.functions.rows import one_row_each
 from gateclock.operators.sequences import with_nearby_total
 from gateclock.schema import AIRLINE
 
@@ -36,9 +37,9 @@ def peak_flights_under_way(flights: DataFrame) -> DataFrame:
         .select(AIRLINE, actual_departure().alias("start"), actual_arrival().alias("end"))
         .where(F.col("end") > F.col("start"))
     )
-    events = [F.struct(F.col(at).alias("minute"), F.lit(step).alias("step")) for at, step in (("start", 1), ("end", -1))]
+    events = one_row_each([{"minute": F.col("start"), "step": 1}, {"minute": F.col("end"), "step": -1}])
     per_minute = (
-        spans.select(AIRLINE, F.inline(F.array(*events)))
+        spans.select(AIRLINE, events)
         .groupBy(AIRLINE, "minute")
         .agg(F.sum("step").alias("change"), F.bool_or(F.col("step") > 0).alias("has_start"))
         .withColumn("day", time_block("minute"))

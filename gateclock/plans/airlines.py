@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.operators import airlines
-from gateclock.plans.fragments import CANCELLED, HAS_KEY, MONTH, TYPED
+from gateclock.plans.fragments import CANCELLED, HAS_KEY, MONTH, SCHEDULED, TYPED
 from gateclock.schema import CAUSES, SERVICE
 from gateclock.sources import tables
 
@@ -78,3 +78,28 @@ streaks AS (
 )
 SELECT * EXCLUDE (running), max(running) AS streak_months FROM streaks GROUP BY ALL
 """
+
+
+def delay_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in mean arrival delay, split into every airline's performance and share of traffic."""
+    return airlines.delay_change_attribution(tables.flights(spark, data_dir))
+
+
+def derive_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable behind the flights: when each service kept which departure time, and on which weekdays."""
+    return airlines.derive_timetable(tables.raw_flights(spark, data_dir))
+
+
+_WEEKDAYS = " || ".join(f"CASE WHEN bool_or(isodow(flightdate) = {n}) THEN '{n}' ELSE '.' END" for n in range(1, 8))
+DERIVE_TIMETABLE_SQL = f"""
+WITH {SCHEDULED},
+paused AS (
+    SELECT *, flightdate - lag(flightdate) OVER (PARTITION BY {_SERVICE}, crsdeptime ORDER BY flightdate) - 1 AS pause
+    FROM scheduled WHERE {HAS_KEY}
+)
+SELECT {_SERVICE}, crsdeptime, min(flightdate) AS first_day, max(flightdate) AS last_day, {_WEEKDAYS} AS weekdays,
+       count(*) AS num_flights
+FROM (SELECT *, count(*) FILTER (pause > 14) OVER (PARTITION BY {_SERVICE}, crsdeptime ORDER BY flightdate) AS season
+      FROM paused)
+GROUP BY {_SERVICE}, crsdeptime, season
+"""

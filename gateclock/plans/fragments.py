@@ -36,6 +36,18 @@ corrected AS (
     SELECT {KEY}, {", ".join(MEASURES)}, correction_id FROM winners WHERE change_kind = 'upsert'
 )"""
 
+POSITIONS = """positions AS (
+    SELECT iata_code AS code, latitude AS lat, longitude AS lon FROM airports
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY latitude, longitude) = 1
+)"""
+
+# The distance between two rows a and b of positions.
+MILES = """2 * 3958.8 * asin(least(1, sqrt(
+    sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2
+)))"""
+
 # DuckDB upper-cases one character at a time, so the sharp s is spelled out first.
 FORMS = """forms AS (
     SELECT request_id, submitted_at, search_date AS by_date,

@@ -2,21 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gateclock.models import positions
 from gateclock.operators import maps, routes
-from gateclock.plans.fragments import CANCELLED, TYPED
+from gateclock.plans.fragments import CANCELLED, MILES, POSITIONS, TYPED
 from gateclock.sources import tables
 
-_POSITIONS = """positions AS (
-    SELECT iata_code AS code, latitude AS lat, longitude AS lon FROM airports
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY latitude, longitude) = 1
-)"""
-
-_MILES = """2 * 3958.8 * asin(least(1, sqrt(
-    sin(radians(b.lat - a.lat) / 2) ** 2
-    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2
-)))"""
-
 
 def count_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights from each origin, whether or not the lookup knows it."""
@@ -64,7 +54,7 @@ def departure_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEPARTURE_HEAT_GRID_SQL = f"""
-WITH {TYPED}, {_POSITIONS}
+WITH {TYPED}, {POSITIONS}
 SELECT (floor(lat / 2) * 2)::INTEGER AS cell_lat, (floor(lon / 2) * 2)::INTEGER AS cell_lon,
        count(DISTINCT origin) AS num_airports, count(*) AS num_flights, {CANCELLED} AS cancelled_flights,
        avg(depdelay) AS avg_dep_delay
@@ -78,10 +68,10 @@ def route_map_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_MAP_ARCS_SQL = f"""
-WITH {TYPED}, {_POSITIONS}
+WITH {TYPED}, {POSITIONS}
 SELECT origin, dest, a.lat AS origin_lat, a.lon AS origin_lon, b.lat AS dest_lat, b.lon AS dest_lon,
-       {_MILES} AS great_circle_miles, count(*) AS num_flights, avg(arrdelay) AS avg_arr_delay,
-       count(*) FILTER (abs(distance - {_MILES}) > 10) AS wrong_distances
+       {MILES} AS great_circle_miles, count(*) AS num_flights, avg(arrdelay) AS avg_arr_delay,
+       count(*) FILTER (abs(distance - {MILES}) > 10) AS wrong_distances
 FROM typed JOIN positions a ON origin = a.code JOIN positions b ON dest = b.code WHERE origin <> dest GROUP BY ALL
 """
 
@@ -92,13 +82,18 @@ def alternate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALTERNATE_AIRPORTS_SQL = f"""
-WITH {TYPED}, {_POSITIONS},
+WITH {TYPED}, {POSITIONS},
 origins AS (
     SELECT code, lat, lon, avg(depdelay) AS delay, list(DISTINCT dest) AS served
     FROM typed JOIN positions ON origin = code GROUP BY ALL
 )
-SELECT a.code AS airport, b.code AS alternate, {_MILES} AS miles_apart,
+SELECT a.code AS airport, b.code AS alternate, {MILES} AS miles_apart,
        list_count(list_intersect(a.served, b.served)) AS shared_destinations,
        a.delay AS avg_dep_delay, b.delay AS alternate_avg_dep_delay
 FROM origins a JOIN origins b ON a.code <> b.code WHERE miles_apart <= 100
 """
+
+
+def locate_missing_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates for the airports that the map drops, estimated from reported flight distances."""
+    return positions.locate_missing_airports(tables.flights(spark, data_dir), tables.airports(spark, data_dir))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.graph import communities, components, pagerank, paths
-from gateclock.plans.fragments import SCHEDULED, TYPED, moment
+from gateclock.graph import communities, components, pagerank, paths, storms
+from gateclock.plans.fragments import MILES, POSITIONS, SCHEDULED, TYPED, moment
 from gateclock.plans.settings import MAIN_HUB
 from gateclock.sources import tables
 
@@ -27,7 +27,9 @@ def fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEWEST_HOPS_SQL = f"""
 WITH RECURSIVE {TYPED},
-edges AS (SELECT DISTINCT reporting_airline, origin, dest FROM typed WHERE {_OPERATED} AND reporting_airline IS NOT NULL),
+edges AS (
+    SELECT DISTINCT reporting_airline, origin, dest FROM typed WHERE {_OPERATED} AND reporting_airline IS NOT NULL
+),
 paths(reporting_airline, origin, dest, hops) USING KEY (reporting_airline, origin, dest) AS (
     SELECT *, 1 FROM edges
     UNION
@@ -83,3 +85,32 @@ journeys AS (
 SELECT flightdate, dest AS airport, {moment("min(lands)")} AS arrival_time
 FROM journeys WHERE dest <> '{MAIN_HUB}' GROUP BY ALL
 """
+
+
+def weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms, traced from airports' bad-weather days that lie close in space and time."""
+    return storms.weather_events(tables.flights(spark, data_dir), tables.airports(spark, data_dir))
+
+
+WEATHER_EVENTS_SQL = f"""
+WITH RECURSIVE {TYPED}, {POSITIONS},
+bad AS (
+    SELECT flightdate || ' ' || origin AS node, origin, flightdate, lat, lon,
+           count(*) FILTER (cancelled = 1 AND cancellationcode = 'B' OR weatherdelay > 0) AS hit,
+           count(*) FILTER (cancelled = 1 AND cancellationcode = 'B') AS grounded
+    FROM typed LEFT JOIN positions ON origin = code WHERE node IS NOT NULL
+    GROUP BY ALL HAVING hit >= 2 AND 5 * hit >= count(*)
+),
+links AS (
+    SELECT a.node, b.node AS other FROM bad a JOIN bad b ON b.flightdate BETWEEN a.flightdate - 1 AND a.flightdate + 1
+    WHERE a.origin = b.origin OR (a.lat + b.lat IS NOT NULL AND {MILES} <= 250)
+),
+reachable AS (
+    SELECT * FROM links
+    UNION
+    SELECT reachable.node, links.other FROM reachable JOIN links ON reachable.other = links.node
+)
+SELECT event, min(flightdate) AS first_day, max(flightdate) AS last_day, count(DISTINCT origin) AS num_airports,
+       sum(hit)::BIGINT AS affected_flights, sum(grounded)::BIGINT AS cancelled_flights
+FROM bad JOIN (SELECT node, min(other) AS event FROM reachable GROUP BY node) USING (node) GROUP BY event
+"""

@@ -28,6 +28,25 @@ FROM legs WINDOW rotation AS (PARTITION BY tail_number ORDER BY due) QUALIFY ori
 """
 
 
+def rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs that overlap the aircraft's previous one or leave from another airport than it landed at."""
+    return rotations.rotation_breaks(tables.flights(spark, data_dir))
+
+
+ROTATION_BREAKS_SQL = f"""
+WITH {SCHEDULED}, {_legs("arrdelay, depdelay, origin, dest, crselapsedtime")},
+paired AS (
+    SELECT *, lag(dest) OVER rotation AS last_landed_at,
+           due + depdelay - lag(due + crselapsedtime + arrdelay) OVER rotation AS actual_ground_minutes
+    FROM legs WINDOW rotation AS (PARTITION BY tail_number ORDER BY due)
+)
+SELECT tail_number, {moment("due")} AS dep_time,
+       CASE WHEN actual_ground_minutes < 0 THEN 'overlap' WHEN origin <> last_landed_at THEN 'elsewhere' END AS problem,
+       last_landed_at, origin, actual_ground_minutes
+FROM paired WHERE problem IS NOT NULL
+"""
+
+
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-aircraft delay traced back to the leg that started it, with the total that each root caused."""
     return rotations.knock_on_delay_chains(tables.flights(spark, data_dir))

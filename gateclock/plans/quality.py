@@ -18,10 +18,10 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MEASURE_PROFILE_SQL = " UNION ALL ".join(
     f"""
-SELECT '{name}' AS column_name, count(*) - count(reported) AS num_null, count(reported) - count(whole) AS num_uncastable,
-       count(*) FILTER (reported <> whole) AS num_fractional, count(whole) AS num_values,
-       count(DISTINCT whole) AS num_distinct, min(whole) AS min_value, max(whole) AS max_value,
-       avg(whole) AS mean_value, stddev_samp(whole) AS stddev_value
+SELECT '{name}' AS column_name, count(*) - count(reported) AS num_null,
+       count(reported) - count(whole) AS num_uncastable, count(*) FILTER (reported <> whole) AS num_fractional,
+       count(whole) AS num_values, count(DISTINCT whole) AS num_distinct,
+       min(whole) AS min_value, max(whole) AS max_value, avg(whole) AS mean_value, stddev_samp(whole) AS stddev_value
 FROM (SELECT {name} AS reported, TRY_CAST(trunc({name}) AS INTEGER) AS whole FROM flights)"""
     for name in MEASURES
 )

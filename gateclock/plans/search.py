@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.functions import text
-from gateclock.operators import ranking, search, search_log
+from gateclock.operators import demand, ranking, search, search_log
 from gateclock.plans.fragments import FORMS, MEETS_CRITERION, MEETS_FORM, SHOWN, TYPED, in_utc
 from gateclock.plans.settings import OPENING_DAY, TYPED_SEARCH
 from gateclock.sources import tables
@@ -190,3 +190,33 @@ SELECT row_number() OVER (ORDER BY num_requests DESC, date_text, origin, dest, a
            AS popularity_rank, *
 FROM counted QUALIFY popularity_rank <= 100
 """
+
+
+def suggest_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text typed as an airport that is no served code, the code that was probably meant."""
+    return demand.suggest_airport_codes(tables.search_requests(spark, data_dir), tables.raw_flights(spark, data_dir))
+
+
+def unserved_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that travellers search for but nobody flies, with the best airport to change at."""
+    return demand.unserved_route_demand(tables.search_requests(spark, data_dir), tables.raw_flights(spark, data_dir))
+
+
+UNSERVED_ROUTE_DEMAND_SQL = f"""
+WITH {FORMS},
+routes AS (
+    SELECT origin, dest, count(*) AS flown FROM flights
+    WHERE regexp_full_match(origin, '[A-Z]{{3}}') AND regexp_full_match(dest, '[A-Z]{{3}}') GROUP BY ALL
+),
+wanted AS (
+    SELECT by_origin AS origin, by_dest AS dest, count(*) AS num_requests FROM forms
+    WHERE by_origin <> by_dest AND by_origin IN (SELECT origin FROM routes) AND by_dest IN (SELECT dest FROM routes)
+    GROUP BY ALL
+),
+one_stop AS (
+    SELECT a.origin, b.dest, a.dest AS via, least(a.flown, b.flown) AS via_flights
+    FROM routes a JOIN routes b ON a.dest = b.origin
+    QUALIFY row_number() OVER (PARTITION BY a.origin, b.dest ORDER BY via_flights DESC, via) = 1
+)
+SELECT * FROM wanted ANTI JOIN routes USING (origin, dest) LEFT JOIN one_stop USING (origin, dest)
+"""

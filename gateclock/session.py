@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets a longer method, as the parsing of all CSV columns in one can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -1,11 +1,14 @@
 """Working space for intermediate tables, in the shared folder that `spark.checkpoint.dir` names.
 
 What is written here survives the loss of any executor. Each working folder gets a fresh random name and is
-removed when the application ends.
+removed when the application ends, or earlier inside `short_lived`.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from gateclock.errors import StorageError
 from gateclock.sources import files
 from gateclock.sources.store import Store
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system, location = files.locate(spark, own_folder)
@@ -33,15 +38,34 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def working_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder."""
     folder = f"{_shared_root(spark)}/gateclock-{label}-{uuid.uuid4().hex}"
     files.make_folder(spark, folder)
     _remove_at_exit(spark, folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that this thread makes inside the block as soon as it ends.
+
+    A job that runs for long wraps each of its steps in this, so that its working space does not grow.
+    """
+    own_folders: list[str] = []
+    token = _made_in_block.set(own_folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for own_folder in own_folders:
+            system, location = files.locate(spark, own_folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def working_store(spark: SparkSession) -> Store:
-    """A new store that lasts as long as the application, for a job whose tables need not be kept."""
+    """A new store in a working folder, for a job whose tables need not be kept."""
     return Store(spark, working_folder(spark, "store"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gateclock.sources.scratch import short_lived
 from gateclock.sources.store import Store, Table, Version
 
 # Version 0 is left for what a job stores before its first batch.
@@ -30,7 +31,7 @@ def start_stream(
             # Spark still has to compute the batch, to bring the state of its aggregations up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(number) as version:
+        with short_lived(store.spark), store.commit(number) as version:
             write_batch(batch, version)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_checkpoint")

@@ -8,7 +8,8 @@ from tests.builders import write_files
 
 @pytest.fixture
 def folder(tmp_path):
-    return write_files(tmp_path / "in", {"a.csv": ["FlightDate,Origin,ArrDelay", "2013-01-01,AAA,12", "2013-01-02,BBB,NA"]})
+    lines = ["FlightDate,Origin,ArrDelay", "2013-01-01,AAA,12", "2013-01-02,BBB,NA"]
+    return write_files(tmp_path / "in", {"a.csv": lines})
 
 
 @pytest.mark.parametrize(

@@ -60,7 +60,8 @@ def test_intervals_agree_with_a_simulated_bootstrap(spark):
         ideal = np.percentile(rng.choice(values, (20_000, len(values))).mean(axis=1), [2.5, 97.5])
         error = values.std(ddof=1) / math.sqrt(len(values))
         assert (row.num_values, row.avg_arr_delay) == (len(values), pytest.approx(values.mean()))
-        assert [row.ci_low, row.ci_high] == pytest.approx(ideal, abs=error * (0.5 if row.origin == "one_outlier" else 0.2))
+        tolerance = error * (0.5 if row.origin == "one_outlier" else 0.2)
+        assert [row.ci_low, row.ci_high] == pytest.approx(ideal, abs=tolerance)
     assert set(route_delay_intervals(flights(spark, rows[::-1]).repartition(3)).collect()) == set(found)
 
 
@@ -99,7 +100,7 @@ def test_the_sample_has_exact_sizes_and_real_rows(spark, sample_dir):
 
 
 def test_every_row_is_equally_likely_also_among_copies(spark):
-    rows = spark.range(20_000).select(F.floor(F.col("id") / 10).alias("group"), F.least(F.col("id") % 10, F.lit(4)).alias("x"))
+    rows = spark.range(20_000).selectExpr("id DIV 10 AS group", "least(id % 10, 4) AS x")
     drawn = Counter(row.x for row in stratified_sample(rows, ["group"], one_in=5).collect())
     assert drawn.total() == 4000
     assert [drawn[x] for x in range(5)] == pytest.approx([400, 400, 400, 400, 2400], abs=80)

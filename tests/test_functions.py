@@ -57,8 +57,8 @@ def test_fields_written_as_csv_come_back_unchanged(spark, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
     lines = text.getvalue().split("\n")[:-1]
-    parsed = evaluate(spark, "string", lines, lambda line: F.transform(fields.split_fields(line), fields.parse_text))
-    assert parsed == [[field or None for field in record] for record in records]
+    parsed = evaluate(spark, "string", lines, lambda line: F.transform(fields.split_fields(line), fields.unescape))
+    assert parsed == records
 
 
 def test_only_real_iso_dates_are_dates(spark):

@@ -99,7 +99,8 @@ OLDER = [correction(4, at(3), number=1, arrdelay=99), correction(9, at(2), dest=
 
 def test_corrections_merge_alike_after_stops_repeats_and_late_losers(spark, store, stop_before_commit):
     def apply(messages):
-        merged = corrections.apply_corrections(flights(spark, FILED), frame(spark, "flight_corrections", messages), store)
+        feed = frame(spark, "flight_corrections", messages)
+        merged = corrections.apply_corrections(flights(spark, FILED), feed, store)
         return merged.select("flight_number_reporting_airline", "arrdelay", "tail_number", "correction_id")
 
     apply([])

@@ -30,7 +30,7 @@ def delivery(tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, delivery):
     loaded = load_flights(spark, delivery, extra_columns=["gate.no"])
     assert loaded.is_cached
-    assert loaded.dtypes == [(column.name, column.dataType.simpleString()) for column in FLIGHTS] + [("gate.no", "string")]
+    assert loaded.schema[:-1] == FLIGHTS and loaded.dtypes[-1] == ("gate.no", "string")
     assert_rows(
         loaded.select("flightdate", "origin", "arrdelay", "weatherdelay", "`gate.no`"),
         [

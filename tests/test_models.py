@@ -12,12 +12,13 @@ from gateclock.models.anomalies import score_unusual_flights
 from gateclock.models.clustering import SHARES, cluster_airports_by_cause
 from gateclock.models.effects import FACTORS, adjusted_delay_effects
 from gateclock.models.forecast import forecast_departures, is_holiday
+from gateclock.models.positions import locate_missing_airports
 from gateclock.models.punctuality import predict_arrival_delay, predict_cancellation, predict_late_arrival
 from gateclock.plans.settings import FORECAST_START, HOLD_OUT_DAY
 from gateclock.schema import CAUSES, FLIGHT_KEY
 from gateclock.sources import tables
 from tests.awkward import awkward_tables
-from tests.builders import day, flight, flights
+from tests.builders import airport, day, flight, flights, frame
 from tests.compare import assert_rows, tuples
 
 PREDICTORS = {
@@ -94,7 +95,7 @@ def test_the_forecast_beats_repeating_the_last_week(sample):
     found = forecast_departures(sample, FORECAST_START).collect()
     counts = {(origin, date): n for origin, date, n in sample.groupBy("origin", "flightdate").count().collect()}
     seen = {origin for origin, date in counts if origin is not None and date and date < FORECAST_START}
-    assert sorted((row.origin, row.flightdate) for row in found) == sorted(itertools.product(seen, map(day, range(338, 366))))
+    assert sorted(row[:2] for row in found) == sorted(itertools.product(seen, map(day, range(338, 366))))
     assert all(row.actual_flights == counts.get((row.origin, row.flightdate), 0) for row in found)
 
     last_week = [counts.get((row.origin, day(331 + (row.flightdate - FORECAST_START).days % 7)), 0) for row in found]
@@ -120,7 +121,7 @@ def test_effects_solve_the_ridge_equations(spark, sample, case):
         "no_variation": [flight(arrdelay=4), flight("CCC", arrdelay=4), flight()],
     }
     table = sample if case == "sample" else flights(spark, small[case])
-    used = table.select("arrdelay", *(F.col(column).alias(name) for name, column in FACTORS.items())).dropna().toPandas()
+    used = table.select("arrdelay", *FACTORS.values()).toDF("arrdelay", *FACTORS).dropna().toPandas()
     design = pd.get_dummies(used[list(FACTORS)], prefix_sep="=").astype(float)
     x, y = design.to_numpy(), used.arrdelay.to_numpy(float)
     exact = np.linalg.solve(x.T @ x + 100 * np.eye(x.shape[1]), x.T @ (y - y.mean()))
@@ -130,13 +131,35 @@ def test_effects_solve_the_ridge_equations(spark, sample, case):
     assert found == {term: pytest.approx(values, abs=1e-6) for term, values in zip(design.columns, figures)}
 
 
+def test_an_unlisted_airport_is_found_from_its_distances_despite_wrong_ones(spark):
+    def miles(a, b):
+        (lat_a, lon_a), (lat_b, lon_b) = np.radians([a, b])
+        cosine = np.sin(lat_a) * np.sin(lat_b) + np.cos(lat_a) * np.cos(lat_b) * np.cos(lon_a - lon_b)
+        return round(3958.8 * np.arccos(cosine))
+
+    known = {"A": (10, 170), "B": (35, -170), "C": (-5, -160), "D": (0, 10), "E": (0, 20), "F": (0, 30)}
+    hidden = {"LOST": ((20, 179.5), "ABC"), "TWO_RANGES": ((20, 160), "AB"), "MIRRORED": ((9, 20), "DEF")}
+    rows = [
+        flight(*route, distance=miles(position, known[other]))
+        for code, (position, others) in hidden.items()
+        for other in others
+        for route in ((code, other), (other, code))
+    ]
+    rows += [flight("LOST", "A", distance=distance) for distance in (9000, -5, None)] + [flight(None, "A", distance=9)]
+    lookup = [airport(code, *position) for code, position in known.items()] + [airport("LOST", 179.5, 20)]
+    (found,) = locate_missing_airports(flights(spark, rows), frame(spark, "airports", lookup)).collect()
+    assert (found.iata_code, found.num_neighbours) == ("LOST", 3) and found.misfit_miles < 1
+    assert (found.latitude, found.longitude) == pytest.approx((20, 179.5), abs=0.02)
+
+
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
 
 
 def airports_with(mixes):
     """101 flights for each mix of cause minutes, and origins that do not qualify."""
-    rows = [flight(None, carrierdelay=5)] * 101 + [flight("QUIET", nasdelay=5)] * 100 + [flight("EARLY", nasdelay=-5)] * 101
+    rows = [flight(None, carrierdelay=5)] * 101 + [flight("QUIET", nasdelay=5)] * 100
+    rows += [flight("EARLY", nasdelay=-5)] * 101
     for number, mix in enumerate(mixes):
         rows += [flight(f"A{number}", **dict(zip(CAUSES.values(), mix)))] + [flight(f"A{number}", nasdelay=-1)] * 100
     return rows
@@ -176,7 +199,8 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
         ordinary("FAR", 300, number=92, depdelay=0, taxiout=15, airtime=300, arrdelay=110),
         flight(dest="RARE", number=93, taxiout=90),
     ]
-    found = sorted(score_unusual_flights(flights(spark, [*rows, *planted, dict.fromkeys(flight())])).collect(), key=lambda row: row[0])
+    table = flights(spark, [*rows, *planted, dict.fromkeys(flight())])
+    found = score_unusual_flights(table).orderBy("anomaly_rank").collect()
     assert len(found) == 604
     assert [(row.anomaly_rank, row.flight_number_reporting_airline, row.oddest_signal) for row in found[:3]] == [
         (1, 91, "airtime"),

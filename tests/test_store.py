@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateclock.errors import StorageError
-from gateclock.sources.scratch import materialize, working_folder
+from gateclock.sources.scratch import materialize, short_lived, working_folder
 from gateclock.sources.store import Table
 from tests.compare import assert_rows
 
@@ -55,6 +55,14 @@ def test_working_tables_lie_in_the_sessions_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_short_lived_block_removes_only_the_folders_made_in_it(spark):
+    before = working_folder(spark, "kept")
+    with short_lived(spark):
+        inside = working_folder(spark, "brief")
+    after = working_folder(spark, "kept")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="Set spark.checkpoint.dir"):
