@@ -1,9 +1,11 @@
 """Publish cleaned flights as tables for later queries."""
 
 import datetime
+import functools
+import operator
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -22,13 +24,19 @@ def _gathered_by_month(flights: DataFrame) -> DataFrame:
     return flights.withColumn("_month", flight_month()).hint("rebalance", "_month").drop("_month")
 
 
+def _in_month(month: datetime.date | None) -> Column:
+    """A range of dates, which reaches the scan of the source as a computed month would not."""
+    day = F.col("flightdate")
+    return day.between(month.replace(day=1), F.last_day(F.lit(month))) if month else day.isNull()
+
+
 def publish_months(flights: DataFrame, store: Store, months: Collection[datetime.date | None] | None = None) -> None:
     """Replace the named `months` of the `MONTHLY` table, or all of it. The month None holds the undated rows."""
     if months is None:
         parts = store.parts(MONTHLY)
     else:
         parts = [month_part(month) for month in months]
-        flights = flights.where(by_month().isin(parts))
+        flights = flights.where(functools.reduce(operator.or_, map(_in_month, months), F.lit(False)))
     with store.commit() as version:
         version.write(MONTHLY, _gathered_by_month(flights), parts)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 PREVIEW_ROWS = 100
@@ -25,6 +25,11 @@ def top_k(rows: DataFrame, by: str, k: int = 10, tie_break: Sequence[str] = (),
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*") if rank else best
 
 
+def group_window(group: Sequence[str]) -> WindowSpec:
+    """A window per group. A leading hash lets its sort tell groups apart by one number instead of every column."""
+    return Window.partitionBy(F.hash(*group), *group)
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1, rank: str | None = None
 ) -> DataFrame:
@@ -33,8 +38,7 @@ def first_per_group(
     Spark applies the limit on both sides of the shuffle, so a hot group sends at most `k` rows from each task.
     """
     place = rank or "_place"
-    # A leading hash lets the sort tell groups apart by one number instead of comparing all their columns.
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(F.hash(*group), *group).orderBy(*order)))
+    numbered = rows.withColumn(place, F.row_number().over(group_window(group).orderBy(*order)))
     first = numbered.where(F.col(place) <= k)
     return first if rank else first.drop(place)
 

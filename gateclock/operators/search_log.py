@@ -6,14 +6,14 @@ is ever compared with a flight it does not match. Blanking is done in two steps.
 asked for are dropped and the rest is reduced, so the 32 variants of a flight are never all produced or shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.measures import is_cancelled, is_late, row_count
 from gateclock.functions.text import iso_date, normalize_code
-from gateclock.operators.ranking import PREVIEW_ROWS, ascending, first_per_group, top_k
+from gateclock.operators.ranking import PREVIEW_ROWS, ascending, first_per_group, group_window, top_k
 from gateclock.operators.search import RESULT_COLUMNS
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHT_NUMBER
 from gateclock.sources.scratch import materialize
@@ -64,17 +64,16 @@ def _drop_unasked(rows: DataFrame, asked: DataFrame, criteria: Sequence[str]) ->
     return rows.withColumn("_slot", slot).join(in_use, "_slot", "left_semi").drop("_slot")
 
 
-def _answer(rows: DataFrame, asked: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The matches of each asked form, shrunk by `reduce`, which must also accept its own output."""
-    rows = reduce(_drop_unasked(_blank_each_subset(rows, _DATE_AND_NUMBER), asked, _DATE_AND_NUMBER))
-    return materialize(reduce(_drop_unasked(_blank_each_subset(rows, _CODES), asked, FORM)))
+def _asked_variants(rows: DataFrame, asked: DataFrame, *also_by: str) -> DataFrame:
+    """Rows with their own form, reduced to a `count` and repeated under each asked form that they meet."""
+    by_date_and_number = _drop_unasked(_blank_each_subset(rows, _DATE_AND_NUMBER), asked, _DATE_AND_NUMBER)
+    counted = by_date_and_number.groupBy(*FORM, *also_by).count()
+    return _drop_unasked(_blank_each_subset(counted, _CODES), asked, FORM)
 
 
 def _with_match_counts(asked: DataFrame, flights: DataFrame) -> DataFrame:
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*FORM).agg(F.sum("num_matches").alias("num_matches"))
-
-    counts = _answer(flights.select(*_own_form(), F.lit(1).alias("num_matches")), asked, add_up)
+    variants = _asked_variants(flights.select(*_own_form()), asked)
+    counts = materialize(variants.groupBy(*FORM).agg(F.sum("count").alias("num_matches")))
     return asked.join(counts, FORM, "left").fillna(0, ["num_matches"])
 
 
@@ -86,14 +85,29 @@ def search_match_counts(requests: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """For every request, its first `limit` matches in the order of the result columns, numbered in row_no."""
-
-    def keep_first(rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, FORM, ascending(*RESULT_COLUMNS), limit, "row_no")
+    """For every request, its first `limit` matches in the order of the result columns, numbered in row_no.
 
+    That order begins with date, airline and route. The sizes of those cells alone decide which of them a preview
+    draws from, so only the flights in such cells are ranked, and each cell once for all the forms that need it.
+    """
+    cell, within_cell = RESULT_COLUMNS[:4], RESULT_COLUMNS[4:]
+    source = ["by_flight_number", "cell"]
     asked = _as_forms(requests, "request_id")
-    previews = _answer(flights.select(*_own_form(), *RESULT_COLUMNS), asked, keep_first)
-    return asked.join(previews, FORM).select("request_id", "row_no", *RESULT_COLUMNS)
+    rows = flights.select(*_own_form(), *RESULT_COLUMNS)
+
+    before = F.sum("count").over(group_window(FORM).orderBy(*ascending(*cell))) - F.col("count")
+    needed = materialize(
+        first_per_group(_asked_variants(rows, asked, *cell), FORM, ascending(*cell), limit)
+        .select(*FORM, F.struct(*cell).alias("cell"), before.alias("before"))
+        .where(F.col("before") < limit)
+    )
+    in_cells = _blank_each_subset(rows, ["by_flight_number"]).withColumn("cell", F.struct(*cell))
+    candidates = _drop_unasked(in_cells.select(*source, *within_cell), needed, source)
+    ranked = materialize(first_per_group(candidates, source, ascending(*within_cell), limit, "place"))
+
+    row_no = (F.col("before") + F.col("place")).cast("int")
+    shown = asked.join(needed, FORM).join(ranked, source).where(row_no <= limit)
+    return shown.select("request_id", row_no.alias("row_no"), "cell.*", *within_cell)
 
 
 def relax_empty_searches(requests: DataFrame, flights: DataFrame) -> DataFrame:
