@@ -1,9 +1,7 @@
 """Compare a DataFrame with expected rows or with a DuckDB statement."""
 
-import contextlib
-import datetime
-import io
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -13,6 +11,9 @@ from pyspark.sql import DataFrame
 
 TABLES = ("flights", "flight_lines", "flight_corrections", "search_requests", "airports", "airport_lines")
 
+# Settings that make Spark treat small input as it would a large one: many partitions, and no automatic broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
@@ -24,16 +25,14 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _plain(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo:
-        return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    return value
+def _values(column: pa.ChunkedArray) -> list:
+    return (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    return list(zip(*map(_values, table.columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -48,11 +47,12 @@ def _same(left, right) -> bool:
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
-    """The result holds exactly the expected rows, repeats included, in any order."""
-    found, wanted = sorted(tuples(result), key=_sort_key), sorted(expected, key=_sort_key)
-    for left, right in zip(found, wanted):
+    """The result holds exactly the expected rows, repeats included, in any order. Floats may differ in rounding."""
+    found, wanted = Counter(tuples(result)), Counter(expected)
+    surplus, missing = (sorted(rest.elements(), key=_sort_key) for rest in (found - wanted, wanted - found))
+    assert len(surplus) == len(missing), f"surplus rows {surplus[:5]}, missing rows {missing[:5]}"
+    for left, right in zip(surplus, missing):
         assert len(left) == len(right) and all(map(_same, left, right)), f"found {left}, expected {right}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -70,7 +70,5 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The text that `explain` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The text that `explain("formatted")` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

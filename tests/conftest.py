@@ -6,8 +6,7 @@ import pytest
 from gateclock.session import build_session
 from gateclock.sources import files
 from gateclock.sources.store import Store
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.compare import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -61,8 +60,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make Spark treat small input as it would a large one: many partitions, and no automatic broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

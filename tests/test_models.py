@@ -131,6 +131,22 @@ def test_effects_solve_the_ridge_equations(spark, sample, case):
     assert found == {term: pytest.approx(values, abs=1e-6) for term, values in zip(design.columns, figures)}
 
 
+def test_effects_stay_precise_with_more_codes_than_the_exact_solver_takes(spark):
+    rng = np.random.default_rng(5)
+    size = 20_000
+    codes = np.column_stack([rng.integers(0, 10, size), rng.integers(10, 4400, size), 4400 + rng.zipf(2, size) % 99])
+    delays = (codes % 7).sum(axis=1) * 9 + rng.integers(-30, 30, len(codes))
+    rows = [flight(str(o), str(d), airline=str(a), arrdelay=float(delay)) for (a, o, d), delay in zip(codes, delays)]
+    effects = np.zeros(codes.max() + 1)
+    for row in adjusted_delay_effects(flights(spark, rows)).collect():
+        effects[int(row.code)] = row.effect_minutes
+
+    # At the optimum each code's errors add up to 100 times its effect; what is left over bounds the distance to it.
+    errors = delays - delays.mean() - effects[codes].sum(axis=1)
+    left_over = np.bincount(codes.ravel(), errors.repeat(3)) / 100 - effects
+    assert len(np.unique(codes)) > 4096 and np.linalg.norm(left_over) < 0.001
+
+
 def test_an_unlisted_airport_is_found_from_its_distances_despite_wrong_ones(spark):
     def miles(a, b):
         (lat_a, lon_a), (lat_b, lon_b) = np.radians([a, b])

@@ -1,56 +1,48 @@
 """Every plan against its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gateclock.plans.catalog import all_plans
 from tests.awkward import awkward_tables
 from tests.builders import SCHEMAS, add_file
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 PLANS = all_plans()
-STATED = [name for name, plan in PLANS.items() if plan.sql]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    for table, rows in awkward_tables().items():
-        for start in range(3):
-            add_file(folder, table, rows[start::3])
-    return str(folder)
-
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in SCHEMAS:
-        add_file(folder, table, [])
-    return str(folder)
 
-
-def check(spark, name, data_dir):
-    plan = PLANS[name]
+def check(spark, plan, data_dir):
     result = plan.run(spark, data_dir)
+    steps = physical_plan(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in physical_plan(result)
+        assert unwanted not in steps
     if plan.sql:
         assert_matches_sql(result, plan.sql, data_dir)
     else:
-        result.collect()
+        result.toArrow()
     result.unpersist()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, sample_dir, tmp_path_factory):
+    """The finished check of each selected plan. Small plans mostly wait for Spark, so several run side by side."""
+    session, data_dir = spark.newSession(), sample_dir
+    if request.param != "sample":
+        data_dir = tmp_path_factory.mktemp(request.param)
+        tables = awkward_tables() if request.param == "awkward" else {table: [] for table in SCHEMAS}
+        for table, rows in tables.items():
+            for third in range(3):
+                add_file(data_dir, table, rows[third::3])
+    if request.param == "awkward":
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.function is test_plan}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, session, PLANS[name], str(data_dir)) for name in PLANS if name in selected}
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_plan(checks, name):
+    checks[name].result()
