@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.measures import row_count
-from gateclock.graph.edges import both_ways, contract, operated, rename_node
+from gateclock.graph.edges import both_ways, operated, relink, rename_node
 from gateclock.operators.ranking import first_per_group
 from gateclock.schema import ROUTE
 from gateclock.sources.scratch import materialize
@@ -101,7 +101,7 @@ def airport_communities(flights: DataFrame, finish_groups: int = FINISH_GROUPS)
         if not (merged := mergers.count()):
             break
         groups -= merged
-        links = _add_up(contract(links, mergers))
+        links = _add_up(relink(links, mergers))
         airports = materialize(rename_node(airports, "leader", mergers))
     if groups <= finish_groups:
         airports = rename_node(airports, "leader", _merge_best_first(links))

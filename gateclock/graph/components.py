@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.measures import row_count
-from gateclock.graph.edges import both_ways, contract, operated, rename_node
+from gateclock.graph.edges import both_ways, operated, relink, rename_node
 from gateclock.schema import AIRLINE
 from gateclock.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataF
     links = materialize(links.distinct())
     while not steps or not links.isEmpty():
         steps.append(materialize(_choose_leaders(links, network, salt=len(steps))))
-        links = materialize(contract(links, steps[-1], network).where(F.col("node") != F.col("neighbour")).distinct())
+        links = materialize(relink(links, steps[-1], network).where(F.col("node") != F.col("neighbour")).distinct())
 
     leaders = steps.pop()
     for earlier in reversed(steps):

@@ -28,6 +28,6 @@ def rename_node(rows: DataFrame, column: str, leaders: DataFrame, network: Seque
     return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def contract(links: DataFrame, leaders: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+def relink(links: DataFrame, leaders: DataFrame, network: Sequence[str] = ()) -> DataFrame:
     """The links with the leaders of both their ends in place of the ends."""
     return rename_node(rename_node(links, "node", leaders, network), "neighbour", leaders, network)

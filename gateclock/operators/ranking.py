@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The rows of a search result that the dashboard shows.
 PREVIEW_ROWS = 100
 
 

@@ -11,6 +11,7 @@ from gateclock.functions.measures import row_count
 from gateclock.operators.ranking import PREVIEW_ROWS, preview
 from gateclock.schema import AIRLINE, FLIGHT_NUMBER
 
+# What a search result shows, which is also the order it is sorted by.
 RESULT_COLUMNS = ("flightdate", AIRLINE, "origin", "dest", "depdelay", "arrdelay", "cancelled")
 
 Criterion = datetime.date | str | None

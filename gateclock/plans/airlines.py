@@ -9,7 +9,10 @@ from gateclock.sources import tables
 
 
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airlines compared on volume, cancellations, delays and on-time rate."""
+    """A league table of airlines by their share of on-time flights.
+
+    A cancelled flight is not on time, so an airline cannot climb by cancelling its late ones.
+    """
     return airlines.airline_scorecard(tables.flights(spark, data_dir))
 
 
@@ -26,7 +29,10 @@ SELECT *, rank() OVER (ORDER BY on_time_rate DESC)::INTEGER AS on_time_rank FROM
 
 
 def airline_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's delay minutes by cause, month by month."""
+    """How each airline's delay minutes in a month divide among the five causes.
+
+    It separates what an airline could fix itself from weather and air traffic control.
+    """
     return airlines.airline_cause_shares(tables.flights(spark, data_dir))
 
 
@@ -44,7 +50,10 @@ FROM ({_PER_CAUSE}) GROUP BY reporting_airline, flight_month, cause
 
 
 def delay_recovery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a late departure flights make up on the way, by airline and distance."""
+    """The minutes that late departures win back in the air, by airline and length of flight.
+
+    It tells which delays will fade by arrival and which will reach the next leg.
+    """
     return airlines.delay_recovery_by_distance(tables.flights(spark, data_dir))
 
 
@@ -58,7 +67,10 @@ FROM typed WHERE depdelay >= 15 AND arrdelay IS NOT NULL AND distance > 0 GROUP
 
 
 def chronically_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services that are badly late or cancelled on most days of a month, and for how many months running."""
+    """The services that were badly late or cancelled more often than not in a month.
+
+    A streak of such months suggests a schedule that cannot be flown.
+    """
     return airlines.chronically_delayed_flights(tables.flights(spark, data_dir))
 
 

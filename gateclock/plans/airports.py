@@ -8,7 +8,10 @@ from gateclock.sources import tables
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures, arrivals, reach and delays of every airport, whether or not the lookup knows it."""
+    """Each airport's traffic in and out, its reach and its delays.
+
+    It needs no lookup, so it also covers the airports that the map leaves out.
+    """
     return airports.airport_traffic(tables.flights(spark, data_dir))
 
 
@@ -23,7 +26,10 @@ GROUP BY airport
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cancellation rate per airport and month, split by reason."""
+    """How often and why departures were cancelled, per airport and month.
+
+    A winter of storms looks different here from an airline that is short of crews.
+    """
     return airports.cancellation_reasons(tables.flights(spark, data_dir))
 
 
@@ -39,7 +45,10 @@ FROM (SELECT *, CASE WHEN cancelled = 1 THEN coalesce(cancellationcode, '') END
 
 
 def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week each airport's departures run late."""
+    """Each airport's departure delays by weekday and hour.
+
+    Delay builds up through the day, and this shows which slots are safe to book.
+    """
     return airports.hourly_delay_profile(tables.flights(spark, data_dir))
 
 
@@ -52,7 +61,10 @@ FROM scheduled GROUP BY ALL
 
 
 def disrupted_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an airport did far worse than in the four weeks before."""
+    """The days on which an airport had over twice its usual share of bad flights.
+
+    Usual means its own last four weeks, so an airport that is always slow is not flagged daily.
+    """
     return airports.disrupted_airport_days(tables.flights(spark, data_dir))
 
 
@@ -72,7 +84,10 @@ HAVING today.bad_flights >= 3 AND baseline_flights >= 20
 
 
 def airport_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the daily departure delays of two airports rise and fall together."""
+    """How closely two airports' daily departure delays move together.
+
+    A high value hints at shared weather or at delay that one exports to the other.
+    """
     return correlation.airport_delay_correlation(tables.flights(spark, data_dir))
 
 

@@ -12,7 +12,10 @@ from gateclock.sources.scratch import working_store
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored flights after all corrections have been merged in and the invalid ones set aside."""
+    """The stored flights after all corrections have been merged in.
+
+    Per flight the message issued last wins. Invalid messages go to a table of their own.
+    """
     flights, messages = tables.flights(spark, data_dir), tables.corrections(spark, data_dir)
     corrected = jobs.apply_corrections(flights, messages, working_store(spark))
     return corrected.select(*FLIGHT_KEY, *MEASURES, "correction_id")
@@ -22,7 +25,10 @@ APPLY_CORRECTIONS_SQL = f"WITH {CORRECTED} SELECT * FROM corrected"
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every corrected version of a flight with the period in which it was valid."""
+    """The successive corrections of each flight, with the period for which each was in force.
+
+    It answers what an airline claimed about a flight at any past moment.
+    """
     return jobs.write_history(tables.corrections(spark, data_dir), working_store(spark))
 
 
@@ -38,7 +44,10 @@ FROM valid WINDOW in_order AS (PARTITION BY {KEY} ORDER BY issued_at, correction
 
 
 def refresh_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes whose stored statistics change when the corrections are applied."""
+    """The routes whose stored statistics the corrections change, before and after.
+
+    Only the corrected flights are aggregated again.
+    """
     flights, messages = tables.flights(spark, data_dir), tables.corrections(spark, data_dir)
     return jobs.refresh_route_stats(flights, messages, working_store(spark))
 
@@ -56,7 +65,10 @@ HAVING old_flights <> new_flights OR count(arrdelay) FILTER (is_old) <> count(ar
 
 
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the headline figures moved from month to month as corrections came in."""
+    """The headline figures as they would have stood on the first of each month.
+
+    Only the corrections received by then are applied, which shows how long the figures take to settle.
+    """
     flights, messages = tables.flights(spark, data_dir), tables.corrections(spark, data_dir)
     return corrections.kpi_restatements(flights, messages, RESTATEMENT_DAYS)
 

@@ -8,7 +8,10 @@ from gateclock.sources import tables
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and tail arrival delays of every route, which the mean hides."""
+    """The exact median, 90th and 99th percentile of each route's arrival delay.
+
+    Two routes with one mean can differ widely in how bad their bad days are.
+    """
     return distributions.route_delay_percentiles(tables.flights(spark, data_dir))
 
 
@@ -22,7 +25,10 @@ FROM (SELECT origin, dest, list_sort(list(arrdelay)) AS delays FROM typed WHERE
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each airline's arrival delays in quarter-hour bins."""
+    """Each airline's arrivals in quarter-hour bins of delay, with the running share.
+
+    Every airline has every bin, so that charts line up.
+    """
     return distributions.delay_histogram(tables.flights(spark, data_dir))
 
 
@@ -38,7 +44,10 @@ GROUP BY ALL
 
 
 def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes of slack that each airline builds into its schedule on each route."""
+    """The minutes that each airline schedules on a route beyond an unhindered trip.
+
+    An airline can buy a good on-time rate with a generous timetable; this shows by how much.
+    """
     return distributions.schedule_padding(tables.flights(spark, data_dir))
 
 
@@ -58,22 +67,34 @@ FROM timed JOIN quickest USING (origin, dest) GROUP BY ALL
 
 
 def route_delay_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval around each busy route's mean delay, to show how firm the ranking is."""
+    """A 95% interval around each busy route's mean delay.
+
+    Routes whose intervals overlap could well swap places in the ranking.
+    """
     return distributions.route_delay_intervals(tables.flights(spark, data_dir))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail arrival delays per airport and month."""
+    """Estimated percentiles of arrival delay per airport and month.
+
+    A sketch per group takes one shuffle, which suits exploration.
+    """
     return estimates.approx_delay_percentiles(tables.flights(spark, data_dir))
 
 
 def approx_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different aircraft use each airport, per month and overall."""
+    """An estimate of the different aircraft seen at each airport, per month and overall.
+
+    It tells a base with a few shuttling aircraft from an airport that whole fleets pass through.
+    """
     return estimates.approx_active_aircraft(tables.raw_flights(spark, data_dir))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry at least 0.2% of all flights."""
+    """The trunk routes: those with at least 0.2% of all flights.
+
+    They are few, and they move the network's figures most.
+    """
     return estimates.busiest_routes(tables.raw_flights(spark, data_dir))
 
 
@@ -85,5 +106,8 @@ GROUP BY origin, dest QUALIFY count(*) * 500 >= total_flights
 
 
 def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted 1% sample that keeps every airline and month."""
+    """A repeatable 1% sample in which every airline and month is present.
+
+    Sums weighted by sample_weight estimate those of the whole table.
+    """
     return sampling.stratified_flight_sample(tables.flights(spark, data_dir))

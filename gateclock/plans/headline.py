@@ -29,7 +29,10 @@ CACHE_TABLE_SQL = f"WITH {TYPED} SELECT {SHOWN}, {', '.join(CAUSES.values())} FR
 
 
 def publish_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals read back from the cleaned flights after they have been stored by month."""
+    """Monthly totals, read back from the cleaned flights after storing them by month.
+
+    Comparing them with the source shows that publishing lost nothing.
+    """
     store = working_store(spark)
     publish.publish_months(tables.flights(spark, data_dir), store)
     return publish.control_totals(store)
@@ -45,7 +48,10 @@ FROM typed GROUP BY ALL
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flights, cancelled flights and the mean arrival delay."""
+    """The dashboard's three tiles: flights, cancellations and mean arrival delay.
+
+    Early arrivals lower the mean, and flights without an arrival delay do not enter it.
+    """
     return headline.kpi_summary(tables.flights(spark, data_dir))
 
 
@@ -101,7 +107,10 @@ FILTER_CANCELLED_SQL = f"WITH {TYPED} SELECT * FROM typed WHERE cancelled = 1"
 
 
 def list_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cancelled flight with its aircraft and reason code."""
+    """Every cancelled flight with its aircraft and reason code.
+
+    These are the records behind the cancellations tile, for refunds and follow-up.
+    """
     return headline.list_cancelled_flights(tables.raw_flights(spark, data_dir))
 
 
@@ -118,7 +127,10 @@ CAUSE_MEANS_SQL = f"WITH {TYPED} SELECT {_MEANS} FROM typed"
 
 
 def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean minutes that each of the five delay causes contributes."""
+    """Five rows for the bar chart of causes, with the mean minutes of each.
+
+    Causes are normally reported for late flights only, so these are in effect means per late flight.
+    """
     return headline.delay_causes(tables.flights(spark, data_dir))
 
 
@@ -142,7 +154,10 @@ UNPIVOT INCLUDE NULLS (avg_minutes FOR cause IN ({", ".join(CAUSES)}))
 
 
 def kpi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every combination of month, airline and origin, with all subtotals."""
+    """A cube of the headline figures over month, airline and origin.
+
+    A dashboard can drill down in it without going back to the flights.
+    """
     return headline.kpi_subtotals(tables.flights(spark, data_dir))
 
 
@@ -156,7 +171,10 @@ GROUP BY CUBE (flight_month, reporting_airline, origin) HAVING count(*) > 0
 
 
 def daily_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures per airline, with a trailing week and year-to-date cancellations."""
+    """Each airline's figures day by day, beside its trailing week and its year so far.
+
+    The week evens out weekday patterns, so that a real decline stands out from one bad day.
+    """
     return headline.daily_kpi_trend(tables.flights(spark, data_dir))
 
 

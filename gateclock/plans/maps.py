@@ -39,7 +39,10 @@ JOIN airports ON dest = iata_code
 
 
 def departure_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures per origin with its coordinates, as points for the map."""
+    """A map point for each origin, sized by its departures.
+
+    An origin that the lookup lacks has no point, and without a lookup the map is empty.
+    """
     return maps.departure_map(tables.raw_flights(spark, data_dir), tables.optional_airports(spark, data_dir))
 
 
@@ -49,7 +52,10 @@ SELECT *, num_flights AS radius_scaled FROM ({COUNT_BY_ORIGIN_SQL}) JOIN airport
 
 
 def departure_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures and their delays in map cells of two degrees."""
+    """Departures and their delays in map cells of two degrees.
+
+    Cells show a region's total where the markers of neighbouring airports would overlap.
+    """
     return maps.departure_heat_grid(tables.flights(spark, data_dir), tables.airports(spark, data_dir))
 
 
@@ -63,7 +69,10 @@ FROM typed JOIN positions ON origin = code GROUP BY ALL
 
 
 def route_map_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both end points of each route, and the reported distances that do not fit them."""
+    """Each route as an arc between two positions, with its great-circle length.
+
+    Many wrong_distances on a route mean that either the reports or the lookup are in error.
+    """
     return maps.route_map_arcs(tables.flights(spark, data_dir), tables.airports(spark, data_dir))
 
 
@@ -77,7 +86,10 @@ FROM typed JOIN positions a ON origin = a.code JOIN positions b ON dest = b.code
 
 
 def alternate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each airport, the airports within 100 miles and how punctual they are."""
+    """Pairs of origins within 100 miles, with their shared destinations and departure delays.
+
+    They tell a traveller whether a short drive buys a more punctual flight.
+    """
     return maps.alternate_airports(tables.flights(spark, data_dir), tables.airports(spark, data_dir))
 
 

@@ -11,17 +11,26 @@ _OPERATED = "origin <> dest AND cancelled IS DISTINCT FROM 1"
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports by their importance in the network of operated flights."""
+    """Each airport's PageRank in the network of operated flights.
+
+    Unlike a count of departures, it also rewards being fed by important airports.
+    """
     return pagerank.airport_pagerank(tables.flights(spark, data_dir))
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports divided into groups that mostly fly among themselves."""
+    """The regions that the traffic itself draws, as a community for each airport.
+
+    Disruption tends to stay within one, since most flights do.
+    """
     return communities.airport_communities(tables.flights(spark, data_dir))
 
 
 def fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest flights needed between any two airports on a single airline."""
+    """The fewest flights from one airport to another without changing airline.
+
+    It shows how well each airline's network hangs together.
+    """
     return paths.fewest_hops(tables.flights(spark, data_dir))
 
 
@@ -44,7 +53,10 @@ SELECT * FROM paths
 
 
 def daily_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unconnected pieces into which each airline's operated network falls on each day."""
+    """The islands of each airline's operated network on each day.
+
+    Aircraft and crews cannot get from one island to another that day.
+    """
     return components.daily_network_components(tables.flights(spark, data_dir))
 
 
@@ -66,7 +78,10 @@ FROM reachable GROUP BY ALL
 
 
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the earliest time a traveller from the main hub could really have reached each airport."""
+    """How early each airport could be reached from the main hub on each day.
+
+    It uses the times that were really flown, so delays and cancellations show as lost reach.
+    """
     return paths.earliest_arrival(tables.flights(spark, data_dir), MAIN_HUB)
 
 

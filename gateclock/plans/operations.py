@@ -15,7 +15,10 @@ def _legs(preference: str) -> str:
 
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's consecutive legs, with the ground time and the inbound delay between them."""
+    """The planned and actual ground time between an aircraft's consecutive legs.
+
+    Beside the inbound delay, it shows how much buffer a turn needs.
+    """
     return rotations.aircraft_turnarounds(tables.flights(spark, data_dir))
 
 
@@ -48,7 +51,10 @@ FROM paired WHERE problem IS NOT NULL
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late-aircraft delay traced back to the leg that started it, with the total that each root caused."""
+    """The legs whose lateness an aircraft carried into later legs that day.
+
+    knock_on_minutes is what preventing the first delay would have saved.
+    """
     return rotations.knock_on_delay_chains(tables.flights(spark, data_dir))
 
 
@@ -69,7 +75,10 @@ WHERE NOT later.is_root GROUP BY ALL
 
 
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Taxi time against the number of other flights leaving the same airport at about the same time."""
+    """Mean taxi time by how many other flights left the gate within a quarter of an hour.
+
+    The point at which taxi time starts to climb is the airport's practical capacity.
+    """
     return traffic.airport_congestion(tables.flights(spark, data_dir))
 
 
@@ -84,7 +93,10 @@ SELECT origin, nearby_departures, count(*) AS num_flights, avg(taxiout) AS avg_t
 
 
 def peak_flights_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's daily peak of flights under way at the same moment."""
+    """The most flights that each airline had between gates at once on each day, and when.
+
+    It is the load that the airline's operations centre must be staffed for.
+    """
     return traffic.peak_flights_under_way(tables.flights(spark, data_dir))
 
 
@@ -107,7 +119,10 @@ QUALIFY row_number() OVER (PARTITION BY reporting_airline, start_date ORDER BY p
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connections that each airline offers at each airport, and how many of them broke."""
+    """Per airline and hub, the connections that the schedule offers and the share that failed.
+
+    Travellers who change planes feel this more than they feel a mean delay.
+    """
     return passengers.missed_connections(tables.flights(spark, data_dir))
 
 
@@ -128,7 +143,10 @@ FROM connections GROUP BY reporting_airline, airport
 
 
 def rebooking_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every cancelled flight, the next flight that operated on its route and the wait for it."""
+    """How long the passengers of each cancelled flight had to wait for the next on their route.
+
+    A cancellation costs an hour on a busy route and days on a thin one.
+    """
     return passengers.rebooking_waits(tables.flights(spark, data_dir))
 
 

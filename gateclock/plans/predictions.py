@@ -8,35 +8,56 @@ from gateclock.sources import tables
 
 
 def predict_late_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the held-out months, how likely each flight was to arrive late, judged from the schedule alone."""
+    """For the held-out months, each flight's chance of arriving late.
+
+    It uses nothing but the schedule, so it could be shown when a flight is booked.
+    """
     return punctuality.predict_late_arrival(tables.flights(spark, data_dir), HOLD_OUT_DAY)
 
 
 def predict_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the held-out months, each flight's arrival delay as estimated at take-off."""
+    """For the held-out months, each flight's arrival delay as estimated at take-off.
+
+    It gives gates and connections a better time to plan on than the departure delay does.
+    """
     return punctuality.predict_arrival_delay(tables.flights(spark, data_dir), HOLD_OUT_DAY)
 
 
 def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the held-out months, each flight's risk of cancellation as seen the evening before."""
+    """For the held-out months, each flight's risk of cancellation as seen the evening before.
+
+    Storms and airline troubles outlast a day, which leaves time to warn passengers.
+    """
     return punctuality.predict_cancellation(tables.flights(spark, data_dir), HOLD_OUT_DAY)
 
 
 def forecast_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's daily departures in the year's last four weeks, forecast and actual."""
+    """Each airport's daily departures in the year's last four weeks, forecast and actual.
+
+    The forecast sees only earlier days, so the two columns are a fair test of it.
+    """
     return forecast.forecast_departures(tables.raw_flights(spark, data_dir), FORECAST_START)
 
 
 def adjusted_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's own effect on arrival delay, separated from that of the airports it serves."""
+    """The minutes of arrival delay that are due to each airline, origin and dest.
+
+    A plain mean blames an airline for the congested airports it serves; its effect does not.
+    """
     return effects.adjusted_delay_effects(tables.flights(spark, data_dir))
 
 
 def cluster_airports_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Busy airports in four groups by their mix of delay causes."""
+    """Busy airports in four groups with a similar mix of delay causes.
+
+    Airports in one group are likely to gain from the same remedies.
+    """
     return clustering.cluster_airports_by_cause(tables.flights(spark, data_dir))
 
 
 def score_unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight record, ranked by how unusual its times and delays are for its route."""
+    """Every flight record, ranked by how unusual its times are for its route.
+
+    The top of the list is where to look for typing errors and for real incidents.
+    """
     return anomalies.score_unusual_flights(tables.flights(spark, data_dir))

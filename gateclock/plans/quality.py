@@ -12,7 +12,10 @@ from gateclock.sources.scratch import working_store
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the nine measures, and what truncating them to integers loses."""
+    """The range and spread of each measure, and its null, fractional and unusable values.
+
+    It shows whether cleaning discards enough to bias the figures.
+    """
     return quality.measure_profile(tables.raw_flights(spark, data_dir))
 
 
@@ -28,7 +31,10 @@ FROM (SELECT {name} AS reported, TRY_CAST(trunc({name}) AS INTEGER) AS whole FRO
 
 
 def flight_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that break each plausibility rule, counted per airline."""
+    """For each airline, how many records break each of nine plausibility rules.
+
+    Errors that cluster at one airline can be fixed at the source.
+    """
     return quality.flight_quality_report(tables.flights(spark, data_dir), REPORTING_YEAR)
 
 
@@ -52,7 +58,10 @@ FLIGHT_QUALITY_REPORT_SQL = f"WITH {TYPED} " + " UNION ALL ".join(
 
 
 def deduplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct record with its number of copies, and the conflicting versions under its key."""
+    """Each distinct record with its number of copies, and of versions filed under its key.
+
+    Copies can safely be dropped. Versions conflict, so all are kept for someone to decide.
+    """
     return publish.deduplicate_flights(tables.flights(spark, data_dir), working_store(spark))
 
 
@@ -65,7 +74,10 @@ FROM (SELECT *, count(*) AS num_copies FROM typed GROUP BY ALL)
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports that the map drops or doubles because of gaps and repeats in the lookup."""
+    """For each airport code, whether the lookup misses, repeats or misplaces it.
+
+    The departures say how much traffic the map loses or doubles until the entry is fixed.
+    """
     return quality.lookup_coverage(tables.raw_flights(spark, data_dir), tables.airports(spark, data_dir))
 
 
@@ -89,7 +101,10 @@ FROM counted
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days for which an airline delivered no records."""
+    """The runs of days on which an airline is absent from the data.
+
+    With normal traffic on either side, a gap is a missing delivery and not a pause in flying.
+    """
     return quality.reporting_gaps(tables.raw_flights(spark, data_dir))
 
 

@@ -10,7 +10,10 @@ from gateclock.sources import tables
 
 
 def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights, cancellations and mean delays of every directed route."""
+    """Flights, cancellations and mean delays of every directed route.
+
+    No route is too small to appear, so the counts add up to the whole table.
+    """
     return routes.route_stats(tables.flights(spark, data_dir))
 
 
@@ -39,7 +42,10 @@ TOP_K_SQL = f"SELECT * FROM ({ROUTE_STATS_SQL}) ORDER BY num_flights DESC, origi
 
 
 def top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with more than 100 flights that arrive latest on average, worst first."""
+    """The ten worst routes by mean arrival delay, worst first.
+
+    A route needs more than 100 flights, or a single bad flight could put it on top.
+    """
     return routes.top_delayed_routes(tables.flights(spark, data_dir))
 
 
@@ -52,7 +58,10 @@ ORDER BY avg_arr_delay DESC NULLS LAST, origin NULLS LAST, dest NULLS LAST LIMIT
 
 
 def worst_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's ten most delayed routes among those it flies more than 100 times."""
+    """For each airline, the ten worst of the routes it flies more than 100 times.
+
+    A small airline's problem routes never reach the network-wide ranking; here they show.
+    """
     return routes.worst_routes_per_airline(tables.flights(spark, data_dir))
 
 
@@ -66,7 +75,10 @@ FROM typed GROUP BY reporting_airline, origin, dest HAVING count(*) > 100 QUALIF
 
 
 def formatted_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display-ready counts and delays for the whole network and for each busy route."""
+    """The network's and each busy route's figures as text, such as '1,234' and '5.2 min'.
+
+    Formatting once, here, keeps every screen and export consistent.
+    """
     return routes.formatted_route_report(tables.flights(spark, data_dir))
 
 
@@ -81,7 +93,10 @@ SELECT 'all', NULL, NULL, {_COUNT_LABELS}, printf('%.2f min', avg(arrdelay::DOUB
 
 
 def route_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's traffic and mean delay against the previous calendar month."""
+    """Each route's month beside the calendar month before it.
+
+    Sort by delay_change to find the routes that are getting worse.
+    """
     return routes.route_monthly_change(tables.flights(spark, data_dir))
 
 
@@ -100,7 +115,10 @@ FROM monthly this LEFT JOIN monthly prev
 
 
 def route_direction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two directions of each busy pair of airports, side by side."""
+    """The two directions of each busy pair of airports, side by side.
+
+    A wide gap points to one end's congestion or to a schedule that ignores prevailing winds.
+    """
     return routes.route_direction_gap(tables.flights(spark, data_dir))
 
 
@@ -114,7 +132,10 @@ FROM busy ab JOIN busy ba ON ab.origin = ba.dest AND ab.dest = ba.origin WHERE a
 
 
 def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's share of a route, and its punctuality against its rivals there."""
+    """Who flies each route, with what market share, and how late compared with the others.
+
+    Airlines on one route share its airports and weather, which makes this the fairest direct comparison.
+    """
     return routes.route_competition(tables.flights(spark, data_dir))
 
 
@@ -136,7 +157,10 @@ FROM shares own
 
 
 def route_launches_and_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that each airline started or stopped flying, month by month."""
+    """The months in which an airline took up or gave up a route.
+
+    Such changes explain jumps in traffic and delay that have nothing to do with performance.
+    """
     return routes.route_launches_and_drops(tables.flights(spark, data_dir), REPORTING_YEAR)
 
 

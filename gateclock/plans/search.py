@@ -18,7 +18,10 @@ _IS_NUMBER = f"flight_number_reporting_airline::VARCHAR = '{TYPED_SEARCH['flight
 
 
 def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search form as it opens: the first 100 flights of the opening day, and how many there are."""
+    """The search form as it opens: the first 100 flights of the opening day, and how many there are.
+
+    The preview is sorted, so the same search always shows the same rows.
+    """
     return search.search_flights(tables.flights(spark, data_dir), day=OPENING_DAY)
 
 
@@ -78,7 +81,10 @@ WITH {TYPED} SELECT * FROM typed WHERE {_IS_ORIGIN} AND {_IS_DEST} AND {_IS_AIRL
 
 
 def export_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of the typed search by route, airline and flight number, without the preview limit."""
+    """All matches of the typed search, for download.
+
+    The criteria are those of the form; only the preview's limit is gone.
+    """
     return search.export_matches(tables.flights(spark, data_dir), **TYPED_SEARCH)
 
 
@@ -128,7 +134,10 @@ ISO_DATE_SQL = "SELECT request_id, strftime(search_date, '%Y-%m-%d') AS date_tex
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of matching flights for every logged search."""
+    """How many flights each logged search finds.
+
+    The whole log is answered from one scan of the flights, not one scan per search.
+    """
     return search_log.search_match_counts(tables.search_requests(spark, data_dir), tables.flights(spark, data_dir))
 
 
@@ -141,7 +150,10 @@ FROM forms
 
 
 def search_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100-row result preview of every logged search."""
+    """The first 100 matches of each logged search, numbered.
+
+    They replay what visitors saw, or fill a cache ahead of time.
+    """
     return search_log.search_previews(tables.search_requests(spark, data_dir), tables.flights(spark, data_dir))
 
 
@@ -153,7 +165,10 @@ FROM forms JOIN typed ON {MEETS_FORM} QUALIFY row_no <= 100
 
 
 def relax_empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For logged searches that find nothing, the flights found without each single criterion."""
+    """For each logged search without a match, what leaving out one criterion would find.
+
+    The form can then say which field to clear, instead of only that nothing was found.
+    """
     return search_log.relax_empty_searches(tables.search_requests(spark, data_dir), tables.flights(spark, data_dir))
 
 
@@ -173,7 +188,10 @@ WITH {FORMS}, fruitless AS (SELECT * FROM forms WHERE NOT EXISTS (SELECT 1 FROM
 
 
 def popular_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most frequent searches, normalized as the form does it."""
+    """The 100 forms that were submitted most often.
+
+    Letter case is ignored as it is in a search, so these are the answers most worth caching.
+    """
     return search_log.popular_searches(tables.search_requests(spark, data_dir))
 
 

@@ -23,7 +23,10 @@ from gateclock.streaming import corrections, dashboard, operations
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures and the five cause means, kept current as flights arrive."""
+    """The three tiles and the five cause means, updated with every batch of flights.
+
+    Only running sums are kept, so an update never rereads earlier flights.
+    """
     store = working_store(spark)
     dashboard.track_kpis(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(dashboard.KPIS)
@@ -34,7 +37,10 @@ STREAM_KPI_SUMMARY_SQL = f"WITH {TYPED} SELECT {HEADLINE}, {_CAUSE_MEANS} FROM t
 
 
 def stream_top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live ranking of the ten most delayed busy routes."""
+    """The ranking of the ten worst busy routes, replaced with every batch of flights.
+
+    All routes are tracked, since any of them may yet enter it.
+    """
     store = working_store(spark)
     dashboard.track_top_delayed_routes(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(dashboard.RANKING)
@@ -47,7 +53,10 @@ FROM ({TOP_DELAYED_ROUTES_SQL})
 
 
 def stream_daily_departure_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map points with each airport's departures per day, kept current as flights arrive."""
+    """Map points per airport and day, updated with every batch of flights.
+
+    A flight that is reported late corrects the day it belongs to.
+    """
     store, airports = working_store(spark), tables.airports(spark, data_dir)
     dashboard.track_daily_departures(tables.flight_feed(spark, data_dir), airports, store).awaitTermination()
     return store.read(dashboard.MAP_POINTS)
@@ -62,7 +71,10 @@ JOIN airports ON origin = iata_code WHERE flightdate IS NOT NULL
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports at which half the departures in a sliding six-hour window are late."""
+    """The six-hour windows in which at least half of an airport's departures left late.
+
+    An alert is withdrawn if later reports no longer bear it out.
+    """
     store = working_store(spark)
     operations.track_delay_alerts(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.ALERTS)
@@ -78,7 +90,10 @@ GROUP BY origin, opens HAVING late_flights >= 2 AND 2 * late_flights >= num_flig
 
 
 def stream_cancellation_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's cancellations, grouped into waves as they are reported."""
+    """Runs of cancellations at an airport with at most six hours between them.
+
+    One wave is one incident, however many flights it takes and whenever they are reported.
+    """
     store = working_store(spark)
     operations.track_cancellation_waves(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.WAVES)
@@ -98,7 +113,10 @@ GROUP BY origin, wave HAVING count(*) >= 2
 
 
 def stream_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each aircraft flew last and how much it has flown."""
+    """Each aircraft's last known leg, with its legs and air time so far.
+
+    Last means latest in the schedule, so a late report does not move an aircraft back.
+    """
     store = working_store(spark)
     operations.track_aircraft(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.AIRCRAFT)
@@ -115,7 +133,10 @@ QUALIFY row_number() OVER (PARTITION BY tail_number ORDER BY due DESC, dest DESC
 
 
 def stream_watched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices of late and cancelled flights for everyone who searched for their flight number."""
+    """Notices of late and cancelled flights for everyone who searched for their number.
+
+    Someone who looks up a flight number is probably waiting for that flight.
+    """
     store, requests = working_store(spark), tables.search_requests(spark, data_dir)
     operations.notify_watchers(tables.flight_feed(spark, data_dir), requests, store).awaitTermination()
     return store.read(operations.NOTICES)
@@ -130,7 +151,10 @@ WHERE {MEETS_FORM} AND (cancelled = 1 OR arrdelay >= 15)
 
 
 def stream_correction_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message of the correction feed once, as accepted, late or rejected."""
+    """Each message of the correction feed once, as accepted, late or rejected.
+
+    Later jobs can then rely on a feed without repeats or invalid messages.
+    """
     store = working_store(spark)
     corrections.take_in_corrections(tables.correction_feed(spark, data_dir), store).awaitTermination()
     return corrections.dispositions(store)
@@ -147,7 +171,10 @@ FROM (SELECT *, epoch_us(received_at) - epoch_us(issued_at) AS micros FROM fligh
 
 
 def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's headline figures, kept current as corrections are merged into the stored flights."""
+    """Each airline's headline figures, following the corrections as they are merged in.
+
+    Flights and figures change in one commit, so they never disagree.
+    """
     store, feed = working_store(spark), tables.correction_feed(spark, data_dir)
     corrections.track_corrected_kpis(tables.flights(spark, data_dir), feed, store).awaitTermination()
     return store.read(corrections.AIRLINE_KPIS)
@@ -157,7 +184,10 @@ STREAM_CORRECTED_KPIS_SQL = f"WITH {CORRECTED} SELECT reporting_airline, {HEADLI
 
 
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much each filed delay was restated, from the flight feed and the correction feed together."""
+    """Each timely restatement beside the delay that was first filed.
+
+    Delays that are always restated downward deserve a closer look.
+    """
     store, feed = working_store(spark), tables.correction_feed(spark, data_dir)
     corrections.match_feeds(tables.flight_feed(spark, data_dir), feed, store).awaitTermination()
     return store.read(corrections.MATCHES).drop("flightdate")

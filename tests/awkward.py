@@ -135,9 +135,9 @@ def _flight_lines(rng: random.Random) -> list[dict]:
     return rows
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    """The rows of every table, the same on every call."""
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of every table, the same for the same seed."""
+    rng = random.Random(seed)
     lookup_lines = ["", 'longitude,"Iata_Code",LATITUDE', "1.5,AAA,2", "1.5,AAA,2", ' 3e1 ," b",NA,x', ",,", "7", " "]
     return {
         "flights": _flights(rng),

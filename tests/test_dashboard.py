@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gateclock.errors import MissingColumnError, MissingInputError
 from gateclock.jobs.dashboard import dashboard_report, run_search
+from gateclock.operators.cleaning import cast_measures
 from gateclock.operators.headline import delay_causes, kpi_summary
 from gateclock.operators.maps import departure_map
 from gateclock.operators.routes import top_delayed_routes
 from gateclock.operators.search import count_matches, search_flights
 from gateclock.operators.search_log import search_match_counts
-from gateclock.sources.csv import load_airports, load_flights
+from gateclock.sources.csv import load_airports, load_flights, scan_csv_inferred
 from tests.builders import day, flight, flights, frame, write_files
 from tests.compare import assert_rows, tuples
 
@@ -50,6 +51,13 @@ def test_headline_figures(loaded):
     assert_rows(kpi_summary(loaded), [(8, 1, 16.0)])
 
 
+def test_operators_also_take_an_inferred_table_under_the_files_own_names(spark, folder):
+    inferred = cast_measures(scan_csv_inferred(spark, folder))
+    assert inferred.columns == HEADER.split(",")
+    assert_rows(kpi_summary(inferred), [(8, 1, 16.0)])
+    assert_rows(count_matches(inferred, day=day(1), flight_number="12"), [(1,)])
+
+
 def test_causes_average_known_values_only(loaded):
     means = {"carrier": 10.0, "weather": 7.5, "nas": 5.0, "security": 0.0, "late_aircraft": 22.5}
     assert_rows(delay_causes(loaded), means.items())
