@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.errors import GateclockError
 from gateclock.jobs import audit, dashboard, incremental, quarantine
+from gateclock.operators.search import run_search
 from gateclock.plans.catalog import all_plans
 from gateclock.session import build_session
 from gateclock.sources.csv import load_flights
@@ -32,7 +33,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search the flights in a folder of CSV files."""
-    result = dashboard.run_search(load_flights(spark, args.folder), **_criteria(args))
+    result = run_search(load_flights(spark, args.folder), **_criteria(args))
     print(result.message)
     return result.preview
 

@@ -79,7 +79,8 @@ def refresh_route_stats(flights: DataFrame, corrections: DataFrame, store: Store
     """Bring `CURRENT_ROUTES` up to date with all corrections so far, and report the routes that they change.
 
     The first run stores the routes as filed. Every refresh adjusts those sums by the corrected flights alone, so
-    it neither aggregates the other flights again nor counts a correction twice.
+    it neither aggregates the other flights again nor counts a correction twice. A changed route is updated, a new
+    one inserted, and one without any flight left is removed.
     """
     if not store.current_folders(FILED_ROUTES):
         sums = [row_count(), F.count("arrdelay"), total("arrdelay")]

@@ -2,7 +2,6 @@
 
 import functools
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from gateclock.errors import MissingColumnError, MissingInputError
 from gateclock.operators.headline import delay_causes, kpi_summary
 from gateclock.operators.maps import departure_map
-from gateclock.operators.ranking import preview
 from gateclock.operators.routes import top_delayed_routes
-from gateclock.operators.search import RESULT_COLUMNS, Criterion, count_matches, export_matches
+from gateclock.operators.search import RESULT_COLUMNS, Criterion, count_matches
 from gateclock.schema import AIRPORTS, CAUSES, FLIGHT_NUMBER, no_rows, require_columns
 from gateclock.sources.csv import load_airports, load_flights
 from gateclock.sources.scratch import materialize
@@ -25,28 +23,6 @@ REPORT = (
 )
 
 
-@dataclass(frozen=True)
-class SearchResult:
-    """The answer to one search."""
-
-    num_matches: int
-    preview: DataFrame
-
-    @property
-    def message(self) -> str:
-        """What to tell the person who searched."""
-        if not self.num_matches:
-            return "No flight matches these criteria. Try leaving one out."
-        return f"Matching flights: {self.num_matches:,}"
-
-
-def run_search(flights: DataFrame, **criteria: Criterion) -> SearchResult:
-    """Count the matches of a search now. The preview is lazy, and reads nothing if there are none."""
-    matches = export_matches(flights, **criteria)
-    num_matches = matches.count()
-    return SearchResult(num_matches, preview(matches) if num_matches else matches.limit(0))
-
-
 def _usable_lookup(spark: SparkSession, lookup: DataFrame | str | None) -> DataFrame | None:
     try:
         if isinstance(lookup, str):

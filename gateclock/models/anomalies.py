@@ -29,21 +29,21 @@ def _norms(histogram: DataFrame, group: list[str]) -> DataFrame:
     return cumulate(histogram, group, "value").groupBy(*group).agg(F.max("size").alias("size"), norm.alias("norm"))
 
 
-def route_norms(measured: DataFrame, min_route_values: int) -> DataFrame:
+def _route_norms(measured: DataFrame, min_route_values: int) -> DataFrame:
     """One row per `route` with <signal>_middle, _below and _above. Where values are few, the network's stand in."""
     histogram = materialize(
-        measured.unpivot(list(ROUTE), list(SIGNALS), "signal", "value")
+        measured.unpivot("route", list(SIGNALS), "signal", "value")
         .dropna(subset=["value"])
-        .groupBy(*ROUTE, "signal", "value")
+        .groupBy("route", "signal", "value")
         .count()
     )
     everywhere = histogram.groupBy("signal", "value").agg(F.sum("count").alias("count"))
     one_per_signal = _norms(everywhere, ["signal"]).select("signal", F.col("norm").alias("network_norm"))
     norm = F.when(F.col("size") >= min_route_values, F.col("norm")).otherwise(F.col("network_norm"))
     return (
-        _norms(histogram, [*ROUTE, "signal"])
+        _norms(histogram, ["route", "signal"])
         .join(F.broadcast(one_per_signal), "signal")
-        .select(F.struct(*ROUTE).alias("route"), "signal", norm.alias("norm"))
+        .select("route", "signal", norm.alias("norm"))
         .groupBy("route")
         .pivot("signal", list(SIGNALS))
         .agg(*(F.max(f"norm.{part}").alias(part) for part in ("middle", "below", "above")))
@@ -63,12 +63,14 @@ def score_unusual_flights(flights: DataFrame, min_route_values: int = 30) -> Dat
     times that contradict each other.
     """
     taxi_in = wide("crselapsedtime") + F.col("arrdelay") - F.col("depdelay") - F.col("taxiout") - F.col("airtime")
+    # One number per route groups and joins quickly, also where a code is null.
+    route = F.xxhash64(*ROUTE, F.isnull("dest")).alias("route")
     signals = (wide(name).alias(name) for name in SIGNALS)
-    measured = flights.withColumn("taxi_in", taxi_in).select(*FLIGHT_KEY, F.struct(*ROUTE).alias("route"), *signals)
+    measured = flights.withColumn("taxi_in", taxi_in).select(*FLIGHT_KEY, route, *signals)
     furthest = F.array_max("distances")
     oddest = (F.array_position("distances", furthest) - 1).cast("int")
     scored = (
-        measured.join(materialize(route_norms(measured, min_route_values)), "route", "left")
+        measured.join(materialize(_route_norms(measured, min_route_values)), "route", "left")
         .withColumn("distances", F.array(*map(_distance, SIGNALS)))
         .withColumns({"points": F.floor(F.log2(1 + F.coalesce(furthest, F.lit(0))) * 1000), "oddest": oddest})
     )

@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,28 @@ def count_matches(flights: DataFrame, **criteria: Criterion) -> DataFrame:
 
 
 def search_flights(flights: DataFrame, limit: int = PREVIEW_ROWS, **criteria: Criterion) -> DataFrame:
-    """The first `limit` matches, each with the number of all matches as num_matches."""
+    """The first `limit` matches, each with the number of all matches. `run_search` also reports having none."""
     first = preview(export_matches(flights, **criteria), limit)
     return first.withColumn("num_matches", count_matches(flights, **criteria).scalar())
+
+
+@dataclass(frozen=True)
+class SearchResult:
+    """The answer to one search."""
+
+    num_matches: int
+    preview: DataFrame
+
+    @property
+    def message(self) -> str:
+        """What to tell the person who searched."""
+        if not self.num_matches:
+            return "No flight matches these criteria. Try leaving one out."
+        return f"Matching flights: {self.num_matches:,}"
+
+
+def run_search(flights: DataFrame, **criteria: Criterion) -> SearchResult:
+    """Count the matches of a search now. The preview is lazy, and reads nothing if there are none."""
+    matches = export_matches(flights, **criteria)
+    num_matches = matches.count()
+    return SearchResult(num_matches, preview(matches) if num_matches else matches.limit(0))

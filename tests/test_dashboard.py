@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateclock.errors import MissingColumnError, MissingInputError
-from gateclock.jobs.dashboard import dashboard_report, run_search
+from gateclock.jobs.dashboard import dashboard_report
 from gateclock.operators.cleaning import cast_measures
 from gateclock.operators.headline import delay_causes, kpi_summary
 from gateclock.operators.maps import departure_map
 from gateclock.operators.routes import top_delayed_routes
-from gateclock.operators.search import count_matches, search_flights
+from gateclock.operators.search import count_matches, run_search, search_flights
 from gateclock.operators.search_log import search_match_counts
 from gateclock.sources.csv import load_airports, load_flights, scan_csv_inferred
 from tests.builders import day, flight, flights, frame, write_files

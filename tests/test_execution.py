@@ -3,8 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from gateclock.operators.passengers import rebooking_waits
+from gateclock.operators.quality import with_version_counts
+from gateclock.operators.search_log import search_match_counts
 from gateclock.plans.catalog import all_plans
+from gateclock.sources import tables
+from tests.builders import day, flight
 from tests.compare import physical_plan
 
 
@@ -78,3 +84,35 @@ def test_limits_per_group_apply_before_the_shuffle(explain, name):
 @pytest.mark.parametrize("name", ["departure_map", "route_map_arcs", "search_match_counts", "rebooking_waits"])
 def test_no_join_insists_on_a_broadcast(explain, name):
     assert "Broadcast" not in explain(name)
+
+
+def with_hot_third(rows, values):
+    """The rows from several tasks, a third of them set to the same made-up values."""
+    is_hot = F.monotonically_increasing_id() % 3 == 0
+    heated = rows.withColumn("is_hot", is_hot).withColumns(
+        {name: F.when(F.col("is_hot"), value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+    return heated.drop("is_hot").repartition(8)
+
+
+@pytest.mark.parametrize("name", ["rebooking", "versions", "searches"])
+def test_joins_are_shaped_so_that_spark_can_split_a_hot_key(spark, sample_dir, configure, name):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    flights = with_hot_third(tables.flights(spark, sample_dir), flight(cancelled=1))
+    form = dict.fromkeys(["search_origin", "search_dest", "search_airline", "search_flight_num"], "")
+    requests = with_hot_third(tables.search_requests(spark, sample_dir), form | {"search_date": day(1)})
+    result = {
+        "rebooking": lambda: rebooking_waits(flights.withColumn("flight_number_reporting_airline", F.hash("*"))),
+        "versions": lambda: with_version_counts(flights),
+        "searches": lambda: search_match_counts(requests, flights),
+    }[name]()
+    result.collect()
+    assert "skew=true" in physical_plan(result)
