@@ -14,6 +14,7 @@ from gateclock.operators.estimates import approx_active_aircraft, approx_delay_p
 from gateclock.operators.sampling import number_copies, stratified_flight_sample, stratified_sample
 from gateclock.operators.search import select_search_columns
 from gateclock.sources import tables
+from tests.awkward import awkward_tables
 from tests.builders import day, flight, flights
 from tests.compare import assert_rows, tuples
 
@@ -81,8 +82,9 @@ def test_correlations_do_not_depend_on_the_tiling(spark):
         assert_rows(airport_delay_correlation(flights(spark, rows), tile_size=tile_size), expected)
 
 
-def test_the_sample_has_exact_sizes_and_real_rows(spark, sample_dir):
-    table = tables.flights(spark, sample_dir)
+@pytest.mark.parametrize("source", ["sample", "awkward"])
+def test_the_sample_has_exact_sizes_and_real_rows(spark, sample_dir, source):
+    table = tables.flights(spark, sample_dir) if source == "sample" else flights(spark, awkward_tables()["flights"])
     sample = stratified_flight_sample(table)
     stratum = ["reporting_airline", flight_month()]
     sizes = tuples(table.groupBy(*stratum).count())

@@ -58,6 +58,36 @@ def test_cancellations_are_predicted_better_than_by_chance(sample):
     assert area_under_roc(scored.is_cancelled, scored.cancel_probability) > 0.6
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up flights with odd rows: one origin runs late, taxiing costs its minutes, and storms last five days."""
+    rng = random.Random(6)
+    rows = []
+    for on, origin, _ in itertools.product(range(1, 101), ["AAA", "CCC", "SLOW", None], range(12)):
+        stormy = origin == "AAA" and on % 20 < 5
+        late, taxi = rng.choice([0, 0, 0, 40] if origin == "SLOW" else [0] * 30 + [40]), rng.randrange(5, 25)
+        times = {"depdelay": late, "taxiout": taxi, "arrdelay": late + taxi - 15}
+        rows.append(flight(origin, on=on, cancelled=int(rng.random() < (0.6 if stormy else 0.01)), **times))
+    rows += [flight(depdelay=0, arrdelay=delay, taxiout=-1) for delay in (2e9, float("nan"))] + [flight(on=None)]
+    return flights(spark, rows)
+
+
+def test_a_late_origin_is_learned(planted):
+    chances = predict_late_arrival(planted, day(71)).groupBy(F.col("origin").eqNullSafe("SLOW")).avg("late_probability")
+    assert dict(chances.collect()) == pytest.approx({True: 1 / 4, False: 1 / 31}, abs=0.04)
+
+
+def test_taxi_time_is_learned_despite_an_absurd_record(planted):
+    scored = predict_arrival_delay(planted, day(71)).toPandas()
+    assert (scored.predicted_arr_delay - scored.arrdelay).abs().max() < 1
+
+
+def test_a_storm_raises_the_risk_of_the_day_after(planted):
+    scored = predict_cancellation(planted, day(71)).where("origin = 'AAA'")
+    risk = dict(scored.groupBy("flightdate").avg("cancel_probability").collect())
+    assert risk[day(80)] < 0.1 and risk[day(82)] > 0.3
+
+
 @pytest.mark.parametrize("prediction", PREDICTORS)
 def test_predictions_are_finite_and_blind_to_the_outcome(spark, prediction):
     rows = [row for row in awkward_tables()["flights"] if (row["flightdate"] or day(1)) <= day(60)]
@@ -210,12 +240,12 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
         return flight(dest=dest, crselapsedtime=minutes + 20, **times | values)
 
     rows = [ordinary(dest, minutes) for dest, minutes in (("NEAR", 50), ("FAR", 300)) for _ in range(300)]
-    planted = [
+    odd = [
         ordinary("NEAR", 50, number=91, depdelay=0, taxiout=15, airtime=300, arrdelay=250),
         ordinary("FAR", 300, number=92, depdelay=0, taxiout=15, airtime=300, arrdelay=110),
         flight(dest="RARE", number=93, taxiout=90),
     ]
-    table = flights(spark, [*rows, *planted, dict.fromkeys(flight())])
+    table = flights(spark, [*rows, *odd, dict.fromkeys(flight())])
     found = score_unusual_flights(table).orderBy("anomaly_rank").collect()
     assert len(found) == 604
     assert [(row.anomaly_rank, row.flight_number_reporting_airline, row.oddest_signal) for row in found[:3]] == [
