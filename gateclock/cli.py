@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.errors import GateclockError
+from gateclock.errors import GateclockError, StorageError
 from gateclock.jobs import audit, dashboard, incremental, quarantine
 from gateclock.operators.search import run_search
 from gateclock.plans.catalog import all_plans
@@ -64,7 +64,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
-    return all_plans()[args.query].run(spark, args.folder)
+    plan = all_plans()[args.query]
+    if plan.takes_store:
+        return plan.run(spark, args.folder, args.store)
+    if args.store:
+        raise StorageError(f"{args.query} takes no store. Use --out to keep its result.")
+    return plan.run(spark, args.folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--rows", type=int, default=100, help="how many rows to print (default: 100)")
         return options
 
-    add("run", _run).add_argument("query", choices=all_plans(), metavar="query", help="a name from `gateclock list`")
+    named = add("run", _run)
+    named.add_argument("query", choices=all_plans(), metavar="query", help="a name from `gateclock list`")
+    named.add_argument("--store", help="keep the query's stored tables in this folder, and resume from them")
     report = add("dashboard", _dashboard)
     report.add_argument("--airports", help="CSV file of IATA_CODE, LATITUDE and LONGITUDE; without it there is no map")
     for options in (report, add("search", _search)):

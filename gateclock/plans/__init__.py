@@ -3,4 +3,7 @@
 A plan is a public function of `(spark, data_dir)` in one of this package's topic modules. Where SQL can state its
 result, a constant `<NAME>_SQL` beside it does so for DuckDB, as plainly as possible and with no regard for scale.
 The tests hold every plan against its statement.
+
+Most plans that store tables also take a `store_dir`. Given one, they keep them there and a later call carries on from
+them; otherwise they last only as long as the application.
 """

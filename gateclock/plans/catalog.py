@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gateclock.plans import (
     airlines,
@@ -46,10 +46,15 @@ class Plan:
     """A named query, with its one-line purpose and its SQL statement if it has one."""
 
     topic: str
-    run: Callable[[SparkSession, str], DataFrame]
+    run: Callable[..., DataFrame]
     purpose: str
     sql: str | None
 
+    @property
+    def takes_store(self) -> bool:
+        """Whether the plan takes a `store_dir`."""
+        return "store_dir" in inspect.signature(self.run).parameters
+
 
 def all_plans() -> dict[str, Plan]:
     """Every plan by name, topic by topic."""

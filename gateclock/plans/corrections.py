@@ -8,28 +8,28 @@ from gateclock.plans.fragments import CORRECTED, HEADLINE, KEY, TYPED, VALID, in
 from gateclock.plans.settings import RESTATEMENT_DAYS
 from gateclock.schema import FLIGHT_KEY, MEASURES
 from gateclock.sources import tables
-from gateclock.sources.scratch import working_store
+from gateclock.sources.scratch import open_store
 
 
-def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored flights after all corrections have been merged in.
 
     Per flight the message issued last wins. Invalid messages go to a table of their own.
     """
     flights, messages = tables.flights(spark, data_dir), tables.corrections(spark, data_dir)
-    corrected = jobs.apply_corrections(flights, messages, working_store(spark))
+    corrected = jobs.apply_corrections(flights, messages, open_store(spark, store_dir))
     return corrected.select(*FLIGHT_KEY, *MEASURES, "correction_id")
 
 
 APPLY_CORRECTIONS_SQL = f"WITH {CORRECTED} SELECT * FROM corrected"
 
 
-def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The successive corrections of each flight, with the period for which each was in force.
 
     It answers what an airline claimed about a flight at any past moment.
     """
-    return jobs.write_history(tables.corrections(spark, data_dir), working_store(spark))
+    return jobs.write_history(tables.corrections(spark, data_dir), open_store(spark, store_dir))
 
 
 CORRECTION_HISTORY_SQL = f"""
@@ -43,13 +43,13 @@ FROM valid WINDOW in_order AS (PARTITION BY {KEY} ORDER BY issued_at, correction
 """
 
 
-def refresh_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_route_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The routes whose stored statistics the corrections change, before and after.
 
     Only the corrected flights are aggregated again.
     """
     flights, messages = tables.flights(spark, data_dir), tables.corrections(spark, data_dir)
-    return jobs.refresh_route_stats(flights, messages, working_store(spark))
+    return jobs.refresh_route_stats(flights, messages, open_store(spark, store_dir))
 
 
 REFRESH_ROUTE_STATS_SQL = f"""

@@ -9,7 +9,7 @@ from gateclock.operators.search import RESULT_COLUMNS
 from gateclock.plans.fragments import CANCELLED, HEADLINE, KEY, MONTH, SHOWN, TYPED
 from gateclock.schema import CAUSES
 from gateclock.sources import tables
-from gateclock.sources.scratch import working_store
+from gateclock.sources.scratch import open_store
 
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CACHE_TABLE_SQL = f"WITH {TYPED} SELECT {SHOWN}, {', '.join(CAUSES.values())} FROM typed"
 
 
-def publish_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_monthly_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Monthly totals, read back from the cleaned flights after storing them by month.
 
     Comparing them with the source shows that publishing lost nothing.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     publish.publish_months(tables.flights(spark, data_dir), store)
     return publish.control_totals(store)
 

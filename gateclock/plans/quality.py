@@ -8,7 +8,7 @@ from gateclock.plans.fragments import HAS_KEY, KEY, TYPED
 from gateclock.plans.settings import REPORTING_YEAR
 from gateclock.schema import CAUSES, MEASURES
 from gateclock.sources import tables
-from gateclock.sources.scratch import working_store
+from gateclock.sources.scratch import open_store
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ FLIGHT_QUALITY_REPORT_SQL = f"WITH {TYPED} " + " UNION ALL ".join(
 )
 
 
-def deduplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each distinct record with its number of copies, and of versions filed under its key.
 
     Copies can safely be dropped. Versions conflict, so all are kept for someone to decide.
     """
-    return publish.deduplicate_flights(tables.flights(spark, data_dir), working_store(spark))
+    return publish.deduplicate_flights(tables.flights(spark, data_dir), open_store(spark, store_dir))
 
 
 DEDUPLICATE_FLIGHTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over everything its feed holds now. A plan returns the table that the job keeps."""
+"""The streaming jobs. A plan works off what its store has not yet seen of the feed, and returns the job's table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +18,16 @@ from gateclock.plans.fragments import (
 from gateclock.plans.routes import TOP_DELAYED_ROUTES_SQL
 from gateclock.schema import CAUSES
 from gateclock.sources import tables
-from gateclock.sources.scratch import working_store
+from gateclock.sources.scratch import open_store
 from gateclock.streaming import corrections, dashboard, operations
 
 
-def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpi_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The three tiles and the five cause means, updated with every batch of flights.
 
     Only running sums are kept, so an update never rereads earlier flights.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     dashboard.track_kpis(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(dashboard.KPIS)
 
@@ -36,12 +36,12 @@ _CAUSE_MEANS = ", ".join(f"avg({column}) AS avg_{cause}" for cause, column in CA
 STREAM_KPI_SUMMARY_SQL = f"WITH {TYPED} SELECT {HEADLINE}, {_CAUSE_MEANS} FROM typed"
 
 
-def stream_top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_delayed_routes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ranking of the ten worst busy routes, replaced with every batch of flights.
 
     All routes are tracked, since any of them may yet enter it.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     dashboard.track_top_delayed_routes(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(dashboard.RANKING)
 
@@ -52,12 +52,12 @@ FROM ({TOP_DELAYED_ROUTES_SQL})
 """
 
 
-def stream_daily_departure_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_departure_map(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Map points per airport and day, updated with every batch of flights.
 
     A flight that is reported late corrects the day it belongs to.
     """
-    store, airports = working_store(spark), tables.airports(spark, data_dir)
+    store, airports = open_store(spark, store_dir), tables.airports(spark, data_dir)
     dashboard.track_daily_departures(tables.flight_feed(spark, data_dir), airports, store).awaitTermination()
     return store.read(dashboard.MAP_POINTS)
 
@@ -70,12 +70,12 @@ JOIN airports ON origin = iata_code WHERE flightdate IS NOT NULL
 """
 
 
-def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delay_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The six-hour windows in which at least half of an airport's departures left late.
 
     An alert is withdrawn if later reports no longer bear it out.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     operations.track_delay_alerts(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.ALERTS)
 
@@ -89,12 +89,12 @@ GROUP BY origin, opens HAVING late_flights >= 2 AND 2 * late_flights >= num_flig
 """
 
 
-def stream_cancellation_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cancellation_waves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Runs of cancellations at an airport with at most six hours between them.
 
     One wave is one incident, however many flights it takes and whenever they are reported.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     operations.track_cancellation_waves(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.WAVES)
 
@@ -112,12 +112,12 @@ GROUP BY origin, wave HAVING count(*) >= 2
 """
 
 
-def stream_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aircraft_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each aircraft's last known leg, with its legs and air time so far.
 
     Last means latest in the schedule, so a late report does not move an aircraft back.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     operations.track_aircraft(tables.flight_feed(spark, data_dir), store).awaitTermination()
     return store.read(operations.AIRCRAFT)
 
@@ -132,12 +132,12 @@ QUALIFY row_number() OVER (PARTITION BY tail_number ORDER BY due DESC, dest DESC
 """
 
 
-def stream_watched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watched_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Notices of late and cancelled flights for everyone who searched for their number.
 
     Someone who looks up a flight number is probably waiting for that flight.
     """
-    store, requests = working_store(spark), tables.search_requests(spark, data_dir)
+    store, requests = open_store(spark, store_dir), tables.search_requests(spark, data_dir)
     operations.notify_watchers(tables.flight_feed(spark, data_dir), requests, store).awaitTermination()
     return store.read(operations.NOTICES)
 
@@ -150,12 +150,12 @@ WHERE {MEETS_FORM} AND (cancelled = 1 OR arrdelay >= 15)
 """
 
 
-def stream_correction_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_correction_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each message of the correction feed once, as accepted, late or rejected.
 
     Later jobs can then rely on a feed without repeats or invalid messages.
     """
-    store = working_store(spark)
+    store = open_store(spark, store_dir)
     corrections.take_in_corrections(tables.correction_feed(spark, data_dir), store).awaitTermination()
     return corrections.dispositions(store)
 
@@ -170,12 +170,12 @@ FROM (SELECT *, epoch_us(received_at) - epoch_us(issued_at) AS micros FROM fligh
 """
 
 
-def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_kpis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each airline's headline figures, following the corrections as they are merged in.
 
     Flights and figures change in one commit, so they never disagree.
     """
-    store, feed = working_store(spark), tables.correction_feed(spark, data_dir)
+    store, feed = open_store(spark, store_dir), tables.correction_feed(spark, data_dir)
     corrections.track_corrected_kpis(tables.flights(spark, data_dir), feed, store).awaitTermination()
     return store.read(corrections.AIRLINE_KPIS)
 
@@ -183,12 +183,12 @@ def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CORRECTED_KPIS_SQL = f"WITH {CORRECTED} SELECT reporting_airline, {HEADLINE} FROM corrected GROUP BY ALL"
 
 
-def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_correction_matches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each timely restatement beside the delay that was first filed.
 
     Delays that are always restated downward deserve a closer look.
     """
-    store, feed = working_store(spark), tables.correction_feed(spark, data_dir)
+    store, feed = open_store(spark, store_dir), tables.correction_feed(spark, data_dir)
     corrections.match_feeds(tables.flight_feed(spark, data_dir), feed, store).awaitTermination()
     return store.read(corrections.MATCHES).drop("flightdate")
 

@@ -64,9 +64,9 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             system.cancelDeleteOnExit(location)
 
 
-def working_store(spark: SparkSession) -> Store:
-    """A new store in a working folder, for a job whose tables need not be kept."""
-    return Store(spark, working_folder(spark, "store"))
+def open_store(spark: SparkSession, root: str | None = None) -> Store:
+    """The store at `root`, or else a new one in a working folder, for a job whose tables need not be kept."""
+    return Store(spark, root or working_folder(spark, "store"))
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

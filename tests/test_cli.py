@@ -35,6 +35,12 @@ def test_a_named_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 
 
+def test_only_a_query_that_stores_tables_takes_a_store(spark, sample_dir, store):
+    assert main(["run", sample_dir, "stream_kpi_summary", "--store", store.root], spark) == 0
+    assert main(["run", sample_dir, "kpi_summary", "--store", store.root], spark) == 1
+    assert store.versions() == [1]
+
+
 def test_a_missing_folder_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["dashboard", str(tmp_path / "nowhere")], spark) == 1
     assert "There is no folder at" in capsys.readouterr().err

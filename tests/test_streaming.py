@@ -5,76 +5,14 @@ from pathlib import Path
 import pytest
 
 from gateclock.plans import streams
+from gateclock.plans.catalog import all_plans
 from gateclock.sources import tables
-from gateclock.streaming import corrections, dashboard, ingest, operations
+from gateclock.streaming import dashboard, ingest
 from tests.awkward import awkward_tables
 from tests.builders import add_file, at, correction, day, flight, write_files
 from tests.compare import assert_matches_sql, assert_rows
 
-
-class Feeds:
-    """The tables of a data folder, as attributes."""
-
-    def __init__(self, spark, folder):
-        self._spark, self._folder = spark, str(folder)
-
-    def __getattr__(self, name):
-        return getattr(tables, name)(self._spark, self._folder)
-
-
-# For each job: how to start it, how to read its result, and what that must be once everything has arrived.
-JOBS = {
-    "kpis": (
-        lambda feeds, store: dashboard.track_kpis(feeds.flight_feed, store),
-        lambda store: store.read(dashboard.KPIS),
-        streams.STREAM_KPI_SUMMARY_SQL,
-    ),
-    "ranking": (
-        lambda feeds, store: dashboard.track_top_delayed_routes(feeds.flight_feed, store),
-        lambda store: store.read(dashboard.RANKING),
-        streams.STREAM_TOP_DELAYED_ROUTES_SQL,
-    ),
-    "map": (
-        lambda feeds, store: dashboard.track_daily_departures(feeds.flight_feed, feeds.airports, store),
-        lambda store: store.read(dashboard.MAP_POINTS),
-        streams.STREAM_DAILY_DEPARTURE_MAP_SQL,
-    ),
-    "alerts": (
-        lambda feeds, store: operations.track_delay_alerts(feeds.flight_feed, store),
-        lambda store: store.read(operations.ALERTS),
-        streams.STREAM_DELAY_ALERTS_SQL,
-    ),
-    "waves": (
-        lambda feeds, store: operations.track_cancellation_waves(feeds.flight_feed, store),
-        lambda store: store.read(operations.WAVES),
-        streams.STREAM_CANCELLATION_WAVES_SQL,
-    ),
-    "aircraft": (
-        lambda feeds, store: operations.track_aircraft(feeds.flight_feed, store),
-        lambda store: store.read(operations.AIRCRAFT),
-        streams.STREAM_AIRCRAFT_STATUS_SQL,
-    ),
-    "notices": (
-        lambda feeds, store: operations.notify_watchers(feeds.flight_feed, feeds.search_requests, store),
-        lambda store: store.read(operations.NOTICES),
-        streams.STREAM_WATCHED_FLIGHTS_SQL,
-    ),
-    "intake": (
-        lambda feeds, store: corrections.take_in_corrections(feeds.correction_feed, store),
-        corrections.dispositions,
-        streams.STREAM_CORRECTION_INTAKE_SQL,
-    ),
-    "corrected_kpis": (
-        lambda feeds, store: corrections.track_corrected_kpis(feeds.flights, feeds.correction_feed, store),
-        lambda store: store.read(corrections.AIRLINE_KPIS),
-        streams.STREAM_CORRECTED_KPIS_SQL,
-    ),
-    "matches": (
-        lambda feeds, store: corrections.match_feeds(feeds.flight_feed, feeds.correction_feed, store),
-        lambda store: store.read(corrections.MATCHES).drop("flightdate"),
-        streams.STREAM_CORRECTION_MATCHES_SQL,
-    ),
-}
+STREAMS = {name: plan for name, plan in all_plans().items() if plan.topic == "streams"}
 
 
 def forget_last_commit(store):
@@ -85,46 +23,42 @@ def forget_last_commit(store):
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_the_result_does_not_depend_on_batches_or_stops(spark, tmp_path, store, stop_before_commit, name):
-    start, read, sql = JOBS[name]
     rows = awkward_tables()
-    arriving = ["flight_corrections"] if name == "corrected_kpis" else ["flight_corrections", "flights"]
+    arriving = ["flight_corrections"] if name == "stream_corrected_kpis" else ["flight_corrections", "flights"]
     for table in rows.keys() - arriving:
         add_file(tmp_path, table, rows[table])
 
     def deliver_and_run(third):
         for table in arriving:
             add_file(tmp_path, table, rows[table][third::3])
-        start(Feeds(spark, tmp_path), store).awaitTermination()
+        return STREAMS[name].run(spark, str(tmp_path), store.root)
 
-    deliver_and_run(0)
+    assert_matches_sql(deliver_and_run(0), STREAMS[name].sql, str(tmp_path))
     forget_last_commit(store)
     with stop_before_commit():
         deliver_and_run(1)
-    deliver_and_run(2)
+    assert_matches_sql(deliver_and_run(2), STREAMS[name].sql, str(tmp_path))
     assert store.versions()[-1] == 3
-    assert_matches_sql(read(store), sql, str(tmp_path))
 
 
 @pytest.fixture
 def after(spark, tmp_path, store):
     """Deliver rows to a job, and return its table."""
 
-    def deliver(name, flights=(), messages=()):
+    def deliver(plan, flights=(), messages=()):
         add_file(tmp_path, "flights", flights)
         add_file(tmp_path, "flight_corrections", messages)
-        start, read, _ = JOBS[name]
-        start(Feeds(spark, tmp_path), store).awaitTermination()
-        return read(store)
+        return plan(spark, str(tmp_path), store.root)
 
     return deliver
 
 
 def test_punctual_flights_withdraw_an_alert(after):
     late = [flight(on=31, crsdeptime=2100, depdelay=15), flight(on=32, crsdeptime=259, depdelay=40)]
-    assert_rows(after("alerts", late), [("AAA", at(31, 21), at(32, 3), 2, 2, 40)])
-    assert_rows(after("alerts", [flight(on=32, crsdeptime=0, depdelay=0)] * 3), [])
+    assert_rows(after(streams.stream_delay_alerts, late), [("AAA", at(31, 21), at(32, 3), 2, 2, 40)])
+    assert_rows(after(streams.stream_delay_alerts, [flight(on=32, crsdeptime=0, depdelay=0)] * 3), [])
 
 
 def test_a_late_row_joins_two_waves(after):
@@ -132,14 +66,15 @@ def test_a_late_row_joins_two_waves(after):
         return [flight(crsdeptime=hhmm, cancelled=1, cancellationcode="B") for hhmm in times]
 
     apart = [("AAA", at(1, 0), at(1, 1), 2, 2), ("AAA", at(1, 13), at(1, 14), 2, 2)]
-    assert_rows(after("waves", cancelled(0, 100, 1300, 1400, 2001)), apart)
-    assert_rows(after("waves", cancelled(700)), [("AAA", at(1, 0), at(1, 14), 5, 5)])
+    assert_rows(after(streams.stream_cancellation_waves, cancelled(0, 100, 1300, 1400, 2001)), apart)
+    assert_rows(after(streams.stream_cancellation_waves, cancelled(700)), [("AAA", at(1, 0), at(1, 14), 5, 5)])
 
 
 def test_a_correction_is_unmatched_until_its_flight_arrives(after):
     message = correction(1, at(2), arrdelay=5)
-    assert_rows(after("matches", messages=[message]), [(1, False, None, 5, None)])
-    assert_rows(after("matches", [flight(arrdelay=20)] * 2, [message]), [(1, True, 20, 5, -15)] * 2)
+    matches = streams.stream_correction_matches
+    assert_rows(after(matches, messages=[message]), [(1, False, None, 5, None)])
+    assert_rows(after(matches, [flight(arrdelay=20)] * 2, [message]), [(1, True, 20, 5, -15)] * 2)
 
 
 def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, store):
