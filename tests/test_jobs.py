@@ -48,6 +48,12 @@ def test_incremental_loads_survive_a_stop_and_skip_repeated_deliveries(store, tm
     assert_rows(store.read(incremental.LOADED).select("origin"), [("AAA",), ("BBB",)] * 2)
 
 
+def test_percent_signs_in_file_names_are_taken_literally(store, tmp_path):
+    names = ["a b.csv", "a%20b.csv", "50% a%20b+c.csv"]
+    incremental.load_new_files(write_files(tmp_path / "in", {name: ["Origin", name] for name in names}), store)
+    assert_rows(store.read(incremental.LOADED).select("file_name", "origin"), zip(names, names))
+
+
 def test_a_repeated_delivery_is_known_however_the_files_are_split(store, tmp_path, configure):
     lines = ["ArrDelay", *map(str, range(500))]
     incremental.load_new_files(write_files(tmp_path / "in", {"a.csv": lines}), store)

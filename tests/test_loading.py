@@ -84,7 +84,7 @@ def test_an_inferred_scan_loses_no_value(spark, tmp_path):
 def test_restored_files_read_back_line_for_line_however_they_are_split(spark, configure, lines_per_piece):
     configure({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"})
     long_file = [""] * 600 + ["ArrDelay", *map(str, range(600))]
-    rows = file_lines({"long.csv": long_file, "_a b+c%41/é.csv": ["x", "", "y"], ".csv": ["z"]})
+    rows = file_lines({"long.csv": long_file, "_a b+c%41/é.csv": ["x", "", "y"], ".csv": ["z"], "encoded~.csv": ["w"]})
     folder = restore_files(frame(spark, "flight_lines", reversed(rows)), lines_per_piece=lines_per_piece)
     assert_rows(number_lines(read_lines(spark, folder)), [tuple(row.values()) for row in rows])
     assert_rows(load_flights(spark, folder, cache=False).select("arrdelay"), [(n,) for n in [*range(600), None]])
