@@ -27,9 +27,10 @@ def _usable_lookup(spark: SparkSession, lookup: DataFrame | str | None) -> DataF
     try:
         if isinstance(lookup, str):
             return load_airports(spark, lookup)
-        if lookup is not None:
-            require_columns(lookup.columns, AIRPORTS.names, "The airport lookup")
-        return lookup
+        if lookup is None:
+            raise MissingInputError("There is no airport lookup.")
+        require_columns(lookup.columns, AIRPORTS.names, "The airport lookup")
+        return lookup.select(*(F.col(column.name).try_cast(column.dataType) for column in AIRPORTS))
     except (MissingInputError, MissingColumnError) as problem:
         log.warning("The map is left out. %s", problem)
         return None

@@ -22,6 +22,7 @@ def _tile_correlator(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The function for one pair of tiles. It is a closure so that executors need not import this package."""
 
     def pearson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        x, y = np.where(np.isnan(x + y), np.nan, (x, y))
         varies = (np.nanmax(x, 1) > np.nanmin(x, 1)) & (np.nanmax(y, 1) > np.nanmin(y, 1))
         x, y = (side - np.nanmean(side, 1, keepdims=True) for side in (x, y))
         spread = np.sqrt(np.nansum(x * x, 1) * np.nansum(y * y, 1))
@@ -38,8 +39,9 @@ def _tile_correlator(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         shared = (known.astype(float) @ known.T).astype(np.int64)
         in_this_task = series["partner"].to_numpy()[:, None] == tiles
         a, b = np.nonzero(in_this_task & (codes[:, None] < codes) & (shared >= max(min_days, 1)))
-        both = known[a] & known[b]
-        correlation = pearson(np.where(both, values[a], np.nan), np.where(both, values[b], np.nan))
+        # A tile's worth of pairs at a time keeps the working arrays as small as the tiles themselves.
+        batches = zip(np.array_split(a, len(series)), np.array_split(b, len(series)))
+        correlation = np.concatenate([pearson(values[left], values[right]) for left, right in batches])
         return pd.DataFrame(
             {"airport_a": codes[a], "airport_b": codes[b], "shared_days": shared[a, b], "correlation": correlation}
         )

@@ -140,6 +140,12 @@ def test_an_unusable_lookup_costs_the_report_only_its_map(spark, folder, caplog,
     assert ("The map is left out" in caplog.text) == (not points)
 
 
+def test_a_lookup_table_with_text_for_coordinates_does_not_fail_the_report(spark, folder):
+    lookup = spark.createDataFrame([("AAA", "40.5", "NA")], ["IATA_CODE", "LATITUDE", "LONGITUDE"])
+    points = dashboard_report(spark, folder, lookup).where("panel = 'map'")
+    assert_rows(points.select("origin", "latitude", "longitude"), [("AAA", 40.5, None)])
+
+
 def test_the_report_stops_without_its_folder(spark, folder):
     with pytest.raises(MissingInputError):
         dashboard_report(spark, f"{folder}/nowhere", None)
