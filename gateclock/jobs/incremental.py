@@ -10,9 +10,8 @@ from pyspark.sql.types import StringType
 
 from gateclock.functions.measures import row_count
 from gateclock.schema import FLIGHTS, struct_of, types_of
-from gateclock.sources.csv import type_flights
+from gateclock.sources.csv import parse_flights_by_file
 from gateclock.sources.lines import is_csv, list_files, number_lines, read_lines
-from gateclock.sources.records import Records
 from gateclock.sources.scratch import materialize, short_lived
 from gateclock.sources.store import Store, Table
 
@@ -55,9 +54,9 @@ def _load(unseen: DataFrame, lines: DataFrame, store: Store) -> None:
     arrivals = unseen.join(_fingerprints(number_lines(lines)), "file_name", "left").fillna("", ["fingerprint"])
     entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), store.read(LEDGER)))
     is_repeat = F.col("file_name").isin(_names(entries.dropna(subset=["duplicate_of"])))
-    fields = Records(lines.where(~is_repeat)).by_name(FLIGHTS.names, keep=["file_name"])
+    flights = parse_flights_by_file(lines.where(~is_repeat))
     with store.commit(run) as version:
-        counts = version.write(LOADED, type_flights(fields)).groupBy("file_name").agg(row_count().alias("rows_loaded"))
+        counts = version.write(LOADED, flights).groupBy("file_name").agg(row_count().alias("rows_loaded"))
         version.write(LEDGER, entries.join(counts, "file_name", "left").fillna(0, ["rows_loaded"]))
 
 

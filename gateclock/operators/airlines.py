@@ -15,7 +15,13 @@ from gateclock.functions.measures import (
     wide,
 )
 from gateclock.functions.rows import row_list
-from gateclock.schema import AIRLINE, CAUSES, SERVICE
+from gateclock.operators.ranking import first_per_group, highest_first
+from gateclock.schema import AIRLINE, CAUSES, FLIGHT_NUMBER, ROUTE, SERVICE
+
+
+def _on_time_rate() -> Column:
+    """Aggregate: the share of flights that were neither cancelled nor late, nor without an arrival."""
+    return (F.count_if(~is_late() & ~is_cancelled()) / row_count()).alias("on_time_rate")
 
 
 def airline_scorecard(flights: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def airline_scorecard(flights: DataFrame) -> DataFrame:
         F.count_if(F.col("diverted") == 1).alias("diverted_flights"),
         F.avg("depdelay").alias("avg_dep_delay"),
         F.avg("arrdelay").alias("avg_arr_delay"),
-        (F.count_if(~is_late() & ~is_cancelled()) / row_count()).alias("on_time_rate"),
+        _on_time_rate(),
     )
     # The ranking sees one row per two-character airline code, however many flights there are.
     return cards.withColumn("on_time_rank", F.rank().over(Window.orderBy(F.desc("on_time_rate"))))
@@ -103,6 +109,23 @@ def delay_change_attribution(flights: DataFrame) -> DataFrame:
     )
 
 
+def most_reliable_flights(flights: DataFrame, k: int = 3, z: float = 1.96) -> DataFrame:
+    """The `k` services of each route that are surest to be on time.
+
+    reliability is the lower end of the Wilson interval around the on-time rate, `z` standard errors wide, so a
+    long good record beats a short perfect one.
+    """
+    n, rate = F.col("num_flights"), F.col("on_time_rate")
+    lower_end = (rate + z**2 / (2 * n) - z * F.sqrt((rate * (1 - rate) + z**2 / (4 * n)) / n)) / (1 + z**2 / n)
+    services = (
+        flights.dropna(subset=list(SERVICE))
+        .groupBy(*ROUTE, AIRLINE, FLIGHT_NUMBER)
+        .agg(row_count().alias("num_flights"), _on_time_rate())
+        .withColumn("reliability", F.when(rate > 0, lower_end).otherwise(0.0))
+    )
+    return first_per_group(services, ROUTE, highest_first("reliability", [AIRLINE, FLIGHT_NUMBER]), k, "choice")
+
+
 def derive_timetable(flights: DataFrame, max_pause_days: int = 14) -> DataFrame:
     """The timetable behind the flights: each period in which a service kept a departure time, and on which weekdays.
 

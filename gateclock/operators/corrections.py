@@ -10,11 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, as_timestamp, midnight
-from gateclock.functions.measures import arrival_totals, has_flight_key, headline_from_totals, total, wide
+from gateclock.functions.measures import (
+    arrival_totals,
+    has_flight_key,
+    headline_from_totals,
+    is_late,
+    ratio,
+    row_count,
+    total,
+    wide,
+)
 from gateclock.operators.cleaning import cast_measures
 from gateclock.operators.ranking import first_per_group
 from gateclock.operators.sequences import with_number_and_successor
-from gateclock.schema import FLIGHT_KEY, MEASURES, ROUTE
+from gateclock.schema import AIRLINE, FLIGHT_KEY, MEASURES, ROUTE
 from gateclock.sources.scratch import materialize
 
 PRECEDENCE = ["issued_at", "correction_id"]
@@ -106,6 +115,31 @@ def route_adjustments(flights: DataFrame, corrections: DataFrame) -> DataFrame:
     return changes.where("num_flights != 0 OR timed_flights != 0 OR total_arr_delay != 0")
 
 
+def correction_bias(flights: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per airline, which way its winning corrections move the arrival delays that it first filed.
+
+    A flight that was filed several times counts once, with the mean of its filed delays. bias_score is McNemar's
+    statistic for flights made_on_time against flights made_late: beyond about 2, chance is a poor explanation.
+    """
+    latest = winners(valid_corrections(corrections)).select(*_KEY, F.col("arrdelay").alias("restated"))
+    restated = materialize(latest.dropna(subset=["restated"]))
+    filed = flights.dropna(subset=["arrdelay"]).groupBy(*_KEY).agg(F.avg("arrdelay").alias("filed"))
+    better, worse = (F.count_if(is_late(a) & ~is_late(b)) for a, b in (("filed", "restated"), ("restated", "filed")))
+    # The semi join changes no result, but Spark moves it before the aggregation whenever it can broadcast it.
+    return (
+        filed.join(restated, _KEY, "left_semi")
+        .join(restated, _KEY)
+        .groupBy(AIRLINE)
+        .agg(
+            row_count().alias("restated_flights"),
+            F.avg(F.col("restated") - F.col("filed")).alias("avg_delay_change"),
+            better.alias("made_on_time"),
+            worse.alias("made_late"),
+            ratio(better - worse, F.sqrt(better + worse)).alias("bias_score"),
+        )
+    )
+
+
 def kpi_restatements(flights: DataFrame, corrections: DataFrame, dates: list[datetime.date]) -> DataFrame:
     """The headline figures as they stood on each of `dates`, with the corrections received before that day.
 

@@ -36,10 +36,21 @@ def _actual_ground_minutes() -> Column:
     return _scheduled_ground_minutes() + F.col("depdelay") - F.col("previous.arrdelay")
 
 
+def _turns(flights: DataFrame) -> DataFrame:
+    return _with_inbound_leg(flights).where(F.col("origin") == F.col("previous.dest"))
+
+
+def ground_stays(flights: DataFrame) -> DataFrame:
+    """The airport of each turnaround, and the minutes at which it really began and ended."""
+    leaves = F.col("minute") + F.col("depdelay")
+    return _turns(flights).select(
+        F.col("origin").alias("airport"), (leaves - _actual_ground_minutes()).alias("start"), leaves.alias("end")
+    )
+
+
 def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
     """The planned and actual ground time before each leg that leaves from where the aircraft last landed."""
-    turned = _with_inbound_leg(flights).where(F.col("origin") == F.col("previous.dest"))
-    return turned.select(
+    return _turns(flights).select(
         "tail_number",
         as_timestamp("minute").alias("dep_time"),
         F.col("origin").alias("airport"),

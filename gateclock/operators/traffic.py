@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gateclock.functions.clock import actual_arrival, actual_departure, as_timestamp, time_block
 from gateclock.functions.measures import is_cancelled, ratio, row_count
 from gateclock.functions.rows import one_row_each
+from gateclock.operators.rotations import ground_stays
 from gateclock.operators.sequences import with_nearby_total
 from gateclock.schema import AIRLINE
 
@@ -26,35 +27,44 @@ def airport_congestion(flights: DataFrame, reach_minutes: int = 15) -> DataFrame
     )
 
 
-def peak_flights_under_way(flights: DataFrame) -> DataFrame:
-    """Per airline and UTC day, the most flights under way as one of them starts, and when that first happens.
+def daily_peaks(spans: DataFrame, group: str) -> DataFrame:
+    """Per `group` and UTC date, the most spans that are open as one of them starts, and when that first happens.
 
-    Every start adds one and every arrival takes one away. The running sum is taken within each day, and the
-    flights still under way at midnight are then carried over from the totals of the days before.
+    A span is open from its `start` minute until just before its `end`. Every start adds one and every end takes
+    one away. The running sum is taken within each day, and the spans still open at midnight are then carried over
+    from the totals of the days before.
     """
-    spans = (
-        flights.where(~is_cancelled())
-        .select(AIRLINE, actual_departure().alias("start"), actual_arrival().alias("end"))
-        .where(F.col("end") > F.col("start"))
-    )
     events = one_row_each([{"minute": F.col("start"), "step": 1}, {"minute": F.col("end"), "step": -1}])
     per_minute = (
-        spans.select(AIRLINE, events)
-        .groupBy(AIRLINE, "minute")
+        spans.where(F.col("end") > F.col("start"))
+        .select(group, events)
+        .groupBy(group, "minute")
         .agg(F.sum("step").alias("change"), F.bool_or(F.col("step") > 0).alias("has_start"))
         .withColumn("day", time_block("minute"))
     )
-    since_midnight = F.sum("change").over(Window.partitionBy("day", AIRLINE).orderBy("minute"))
+    since_midnight = F.sum("change").over(Window.partitionBy("day", group).orderBy("minute"))
     moment = F.struct("level", (-F.col("minute")).alias("earliness"))
     per_day = (
         per_minute.withColumn("level", since_midnight)
-        .groupBy("day", AIRLINE)
+        .groupBy("day", group)
         .agg(F.sum("change").alias("change"), F.max(F.when(F.col("has_start"), moment)).alias("peak"))
     )
-    at_midnight = F.sum("change").over(Window.partitionBy(AIRLINE).orderBy("day")) - F.col("change")
+    at_midnight = F.sum("change").over(Window.partitionBy(group).orderBy("day")) - F.col("change")
     return per_day.select(
-        AIRLINE,
-        F.date_from_unix_date("day").alias("start_date"),
-        (at_midnight + F.col("peak.level")).alias("peak_flights"),
+        group,
+        F.date_from_unix_date("day").alias("date"),
+        (at_midnight + F.col("peak.level")).alias("peak"),
         as_timestamp(-F.col("peak.earliness")).alias("peak_time"),
-    ).dropna(subset=["peak_flights"])
+    ).dropna(subset=["peak"])
+
+
+def peak_flights_under_way(flights: DataFrame) -> DataFrame:
+    """Each airline's `daily_peaks` of flights between one gate and the next."""
+    spans = flights.where(~is_cancelled()).withColumns({"start": actual_departure(), "end": actual_arrival()})
+    return daily_peaks(spans, AIRLINE).withColumnsRenamed({"date": "start_date", "peak": "peak_flights"})
+
+
+def peak_aircraft_on_ground(flights: DataFrame) -> DataFrame:
+    """Each airport's `daily_peaks` of aircraft that have arrived and not yet left again."""
+    peaks = daily_peaks(ground_stays(flights), "airport")
+    return peaks.withColumnsRenamed({"date": "arrival_date", "peak": "peak_aircraft"})

@@ -115,3 +115,25 @@ FROM (SELECT *, count(*) FILTER (pause > 14) OVER (PARTITION BY {_SERVICE}, crsd
       FROM paused)
 GROUP BY {_SERVICE}, crsdeptime, season
 """
+
+
+def most_reliable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three services of each route that are surest to be on time.
+
+    The rate is discounted for a short record, so the list is safe to show as booking advice.
+    """
+    return airlines.most_reliable_flights(tables.flights(spark, data_dir))
+
+
+MOST_RELIABLE_FLIGHTS_SQL = f"""
+WITH {TYPED},
+services AS (
+    SELECT {_SERVICE}, count(*) AS n, count(*) FILTER (arrdelay < 15 AND cancelled IS DISTINCT FROM 1) AS hits,
+           1.96::DOUBLE AS z
+    FROM typed WHERE {" AND ".join(f"{name} IS NOT NULL" for name in SERVICE)} GROUP BY ALL
+)
+SELECT origin, dest, reporting_airline, flight_number_reporting_airline, n AS num_flights, hits / n AS on_time_rate,
+       sign(hits) * (2 * hits + z * z - z * sqrt(z * z + 4 * hits * (n - hits) / n)) / (2 * (n + z * z)) AS reliability,
+       row_number() OVER (PARTITION BY origin, dest ORDER BY reliability DESC, {_SERVICE})::INTEGER AS choice
+FROM services QUALIFY choice <= 3
+"""

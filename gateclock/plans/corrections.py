@@ -84,3 +84,22 @@ FROM (SELECT cancelled, arrdelay FROM typed ANTI JOIN winners USING ({KEY})
       UNION ALL SELECT cancelled, arrdelay FROM winners WHERE change_kind = 'upsert'))"""
     for day in RESTATEMENT_DAYS
 )
+
+
+def correction_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each airline's corrections turn a late flight into a punctual one, and the reverse.
+
+    Honest errors go both ways, so a lopsided count is a reason to audit.
+    """
+    return corrections.correction_bias(tables.flights(spark, data_dir), tables.corrections(spark, data_dir))
+
+
+CORRECTION_BIAS_SQL = f"""
+WITH {CORRECTED}
+SELECT reporting_airline, count(*) AS restated_flights, avg(arrdelay - filed) AS avg_delay_change,
+       count(*) FILTER (filed >= 15 AND arrdelay < 15) AS made_on_time,
+       count(*) FILTER (filed < 15 AND arrdelay >= 15) AS made_late,
+       (made_on_time - made_late) / nullif(sqrt(made_on_time + made_late), 0) AS bias_score
+FROM winners JOIN (SELECT {KEY}, avg(arrdelay) AS filed FROM typed GROUP BY ALL) USING ({KEY})
+WHERE change_kind = 'upsert' AND arrdelay IS NOT NULL AND filed IS NOT NULL GROUP BY reporting_airline
+"""

@@ -100,21 +100,41 @@ def peak_flights_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.peak_flights_under_way(tables.flights(spark, data_dir))
 
 
+_PEAKS = f"""levels AS (
+    SELECT probe.code, {moment("probe.opens")} AS peak_time, count(*) AS peak
+    FROM (SELECT DISTINCT code, opens FROM spans WHERE closes > opens) probe
+    JOIN spans ON probe.code IS NOT DISTINCT FROM spans.code AND spans.opens <= probe.opens AND probe.opens < closes
+    GROUP BY ALL
+),
+peaks AS (
+    SELECT * FROM levels
+    QUALIFY row_number() OVER (PARTITION BY code, peak_time::DATE ORDER BY peak DESC, peak_time) = 1
+)"""
 PEAK_FLIGHTS_UNDER_WAY_SQL = f"""
 WITH {SCHEDULED},
 spans AS (
-    SELECT reporting_airline, due + depdelay AS leaves, due + crselapsedtime + arrdelay AS lands
-    FROM scheduled WHERE cancelled IS DISTINCT FROM 1 AND lands > leaves
-),
-levels AS (
-    SELECT probe.reporting_airline, {moment("probe.leaves")} AS peak_time, count(*) AS peak_flights
-    FROM (SELECT DISTINCT reporting_airline, leaves FROM spans) probe
-    JOIN spans ON probe.reporting_airline IS NOT DISTINCT FROM spans.reporting_airline
-              AND spans.leaves <= probe.leaves AND probe.leaves < spans.lands
-    GROUP BY ALL
-)
-SELECT reporting_airline, peak_time::DATE AS start_date, peak_flights, peak_time FROM levels
-QUALIFY row_number() OVER (PARTITION BY reporting_airline, start_date ORDER BY peak_flights DESC, peak_time) = 1
+    SELECT reporting_airline AS code, due + depdelay AS opens, due + crselapsedtime + arrdelay AS closes
+    FROM scheduled WHERE cancelled IS DISTINCT FROM 1
+), {_PEAKS}
+SELECT code AS reporting_airline, peak_time::DATE AS start_date, peak AS peak_flights, peak_time FROM peaks
+"""
+
+
+def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft that stood at each airport at once on each day, and when.
+
+    It is the number of gates and stands that the airport needed.
+    """
+    return traffic.peak_aircraft_on_ground(tables.flights(spark, data_dir))
+
+
+PEAK_AIRCRAFT_ON_GROUND_SQL = f"""
+WITH {SCHEDULED}, {_legs("arrdelay, depdelay, origin, dest, crselapsedtime")},
+spans AS (
+    SELECT origin AS code, lag(due + crselapsedtime + arrdelay) OVER rotation AS opens, due + depdelay AS closes
+    FROM legs WINDOW rotation AS (PARTITION BY tail_number ORDER BY due) QUALIFY origin = lag(dest) OVER rotation
+), {_PEAKS}
+SELECT code AS airport, peak_time::DATE AS arrival_date, peak AS peak_aircraft, peak_time FROM peaks
 """
 
 

@@ -4,9 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import flight_month
-from gateclock.operators.airlines import chronically_delayed_flights, delay_change_attribution, derive_timetable
+from gateclock.operators.airlines import (
+    chronically_delayed_flights,
+    delay_change_attribution,
+    derive_timetable,
+    most_reliable_flights,
+)
 from gateclock.operators.corrections import correction_history
 from gateclock.operators.demand import suggest_airport_codes
+from gateclock.operators.drift import measure_drift
 from gateclock.operators.passengers import missed_connections, rebooking_waits
 from gateclock.operators.quality import measure_profile
 from gateclock.operators.rotations import aircraft_turnarounds
@@ -127,6 +133,22 @@ def test_effects_add_up_to_the_change_also_as_airlines_come_and_go(spark, sample
     assert_rows(explained, [(month, mean - before) for (_, before), (month, mean) in zip(means, means[1:])])
 
 
+def test_a_delivery_in_seconds_stands_out(spark):
+    rows = [
+        flight(tail_number=f"file {number}", arrdelay=delay * (60 if number == 0 else 1))
+        for number in range(11)
+        for delay in (-9, 5, 20)
+    ]
+    found = measure_drift(flights(spark, rows), "tail_number", ["arrdelay"]).select("tail_number", "drift")
+    assert_rows(found, [("file 0", 1.0)] + [(f"file {number}", 0.1) for number in range(1, 11)])
+
+
+def test_a_long_good_record_beats_a_short_perfect_one(spark):
+    rows = [flight(number=1, arrdelay=0)] * 3 + [flight(number=2, arrdelay=20 * (n < 10)) for n in range(100)]
+    found = most_reliable_flights(flights(spark, rows)).select("flight_number_reporting_airline", "choice")
+    assert_rows(found, [(2, 1), (1, 2)])
+
+
 def test_typed_text_is_traced_to_the_airport_meant(spark):
     rows = [flight("ABC", origincityname="Île Verte, QR")] + [flight("ABD", origincityname="Abe, QS")] * 2
     rows += [flight("ABF")] * 3 + [flight("ABC ")] * 9 + [flight(None, origincityname="Nowhere")]
