@@ -105,6 +105,10 @@ class Store:
         matches = map(_VERSION.fullmatch, files.names_in(self.spark, self.root))
         return sorted(int(match[1]) for match in matches if match)
 
+    def has_version(self, number: int) -> bool:
+        """Whether a version has been committed."""
+        return files.exists(self.spark, self._folder(number))
+
     def next_version(self) -> int:
         """The number after the last committed one; 1 for a new store."""
         return max(self.versions(), default=0) + 1
@@ -128,14 +132,14 @@ class Store:
             written = (folder for folder in self._newest_first(table) if files.exists(self.spark, folder))
             return list(written if table.append else itertools.islice(written, 1))
 
-        folders, open_parts = [], set(self.parts(table) if parts is None else parts)
+        folders, replaced = [], set()
         for folder in self._newest_first(table):
-            if not open_parts:
+            if parts is not None and replaced.issuperset(parts):
                 break
-            found = open_parts.intersection(_parts_in(self.spark, folder))
+            found = {part for part in _parts_in(self.spark, folder) if parts is None or part in parts} - replaced
             folders += [f"{folder}/{_PART}={part}" for part in sorted(found)]
             if not table.append:
-                open_parts -= found
+                replaced |= found
         return folders
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def start_stream(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         number = FIRST_BATCH_VERSION + batch_id
-        if number in store.versions():
+        if store.has_version(number):
             # Spark still has to compute the batch, to bring the state of its aggregations up to date.
             batch.write.format("noop").mode("append").save()
             return

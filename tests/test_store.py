@@ -35,6 +35,19 @@ def test_a_version_replaces_or_extends_what_it_writes(spark, store, table, expec
     assert_rows(store.read(table), [(number,) for number in expected])
 
 
+def test_folders_that_are_not_current_can_be_archived(spark, store, tmp_path):
+    table = Table("t", "id long", divided_by=by_parity)
+    for rows in (spark.range(2), spark.range(3, 4), spark.range(5, 6)):
+        with store.commit() as version:
+            version.write(table, rows)
+    history = set(Path(store.root).glob("version-*/t/part=*")) - set(map(Path, store.current_folders(table)))
+    assert len(history) == 2
+    for number, folder in enumerate(history):
+        folder.rename(tmp_path / f"archived-{number}")
+    assert_rows(store.read(table), [(0,), (5,)])
+    assert_rows(store.read(table, ["0"]), [(0,)])
+
+
 def test_a_failed_version_leaves_no_trace_for_readers(spark, store):
     table = Table("t", "id long", append=True)
     with pytest.raises(InterruptedError), store.commit() as version:
