@@ -40,8 +40,7 @@ def load_lines_strictly(lines: DataFrame, store: Store) -> DataFrame:
     with store.commit() as version:
         offending = version.write(BAD_FIELDS, bad_fields(records))
         version.write(QUARANTINE, lines.join(offending, _LINE, "left_semi"))
-        sound = records.by_name(FLIGHTS.names, keep=_LINE).join(offending, _LINE, "left_anti")
-        version.write(LOADED, type_flights(sound).drop(*_LINE))
+        version.write(LOADED, type_flights(records.without(offending).by_name(FLIGHTS.names)))
     return store.read(BAD_FIELDS)
 
 
