@@ -1,4 +1,6 @@
-"""Folder operations on whichever file system Spark is set up for. No file content passes through here."""
+"""Folder operations on whichever file system Spark is set up for. No table's content passes through here."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise StorageError(f"Could not create the folder {path}.")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is not yet taken."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = locate(spark, source)

@@ -4,18 +4,22 @@ What is written here survives the loss of any executor. Each working folder gets
 removed when the application ends, or earlier inside `short_lived`.
 """
 
+import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.errors import StorageError
 from gateclock.sources import files
 from gateclock.sources.store import Store
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -24,24 +28,31 @@ def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+@functools.cache
+def _single_machine_root(context: SparkContext) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise StorageError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     own_folder = "file:" + tempfile.mkdtemp(prefix="gateclock-")
-    _remove_at_exit(spark, own_folder)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    _remove_at_exit(SparkSession.active(), own_folder)
+    return own_folder
 
 
-def working_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder."""
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _single_machine_root(context)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that stays until the application ends, even if it is made inside `short_lived`."""
     folder = f"{_shared_root(spark)}/gateclock-{label}-{uuid.uuid4().hex}"
     files.make_folder(spark, folder)
     _remove_at_exit(spark, folder)
+    return folder
+
+
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder."""
+    folder = lasting_folder(spark, label)
     _made_in_block.get([]).append(folder)
     return folder
 
@@ -69,6 +80,11 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
     return Store(spark, root or working_folder(spark, "store"))
 
 
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a working table and read them from there, in their own session or in `spark`.
 
@@ -77,6 +93,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     whose hot keys adaptive execution can split.
     """
     spark = spark or rows.sparkSession
-    folder = working_folder(spark, "table")
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, working_folder(spark, "table"), spark)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when the query ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step on a DataFrame: its result is materialized, and all working space behind it is freed."""
+
+    @functools.wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = working_folder(spark, "table")
+        with short_lived(spark), _releasing_shuffles(spark):
+            return _write_and_read(step(rows, *args, **kwargs), folder, spark)
+
+    return run
