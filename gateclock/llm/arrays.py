@@ -67,3 +67,8 @@ def hash_lists(sets: Sequence[np.ndarray]) -> pa.ListArray:
     """Arrays of hashes as a column of type `array<long>`."""
     values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
     return pa.ListArray.from_arrays(bounds_of([len(each) for each in sets]).astype(np.int32), values)
+
+
+def sums_by(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of a matrix for each of `count` groups."""
+    return np.column_stack([np.bincount(groups, column, count) for column in rows.T])

@@ -15,6 +15,18 @@ def is_held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows with the same `doc_id`, keep one with the greatest text. Rows without an id all stay.
+
+    The ids are checked first, so that no text is shuffled where they are unique already.
+    """
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    once = named.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return materialize(once.select("row")).select("row.*").union(docs.where("doc_id IS NULL"))
+
+
 def hash_range(rows: DataFrame, hashed: str) -> Column:
     """Cut a column of 64-bit hashes into ascending ranges, a few for each shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

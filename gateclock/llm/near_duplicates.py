@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.llm.arrays import hash_lists, mix, owners_of
+from gateclock.llm.frames import one_row_per_id
 from gateclock.llm.tasks import expand_texts, ids_and_texts
 from gateclock.llm.union_find import components
 from gateclock.llm.words import word_shingle_sets
@@ -189,7 +190,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Of rows with the same id, the one with the greatest text stays. Rows without an id all stay.
     """
-    dropped = near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    once = named.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
-    return once.join(dropped, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
+    docs = one_row_per_id(docs)
+    dropped = near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

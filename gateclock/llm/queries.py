@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateclock.llm import near_duplicates, packing, token_counts
+from gateclock.llm import language, mixing, near_duplicates, neighbours, packing, passages, quality, token_counts, warc
+from gateclock.llm.frames import is_held_out
+from gateclock.sources.scratch import working_folder
 
 CONTEXT_TOKENS = 1024
+GOOD_FROM_SCORE = 0.3
+QUERY_EVERY, NEIGHBOURS = 20, 20
+RECIPE = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +23,40 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a model that saw no label of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return quality.with_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, from a model that saw nothing of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = language.with_language(docs, language.fit_language_model(docs.where(~is_held_out())))
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as it is read back from a new web archive in the working space."""
+    folder = working_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.resolve_revisits(warc.read_archives(spark, folder)).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("original_id").alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), capacity=CONTEXT_TOKENS)
@@ -29,3 +68,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the context."""
     counted = token_counts.with_token_counts(read_table(spark, data_dir, "documents"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats, or nearly repeats, one in an earlier document."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the standard mix takes."""
+    return mixing.taken_words(read_table(spark, data_dir, "documents"), RECIPE)

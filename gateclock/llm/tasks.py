@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gateclock.llm.arrays import starts_of_runs
 from gateclock.llm.words import flat_bytes
@@ -46,7 +47,7 @@ def text_column(
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that calls into this package."""
     ship_package(rows.sparkSession)
