@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gateclock.sources.scratch import materialize
 
 MAX_STRATA = 1000
+_SIEVE_WORDS = 2**21
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -27,6 +28,20 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return materialize(once.select("row")).select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` occurs in `ids`, without shuffling the texts of most others.
+
+    A bitmap of the ids' hashes, at most `_SIEVE_WORDS` longs however many ids there are, is broadcast to thin the
+    documents out. The exact join then removes those that passed by chance.
+    """
+    luck = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(luck, 6), F.lit(_SIEVE_WORDS)), F.pmod(luck, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = ids.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
+    passes = (word == sieve["_word"]) & (F.bit_get(sieve["_flags"], bit) == 1)
+    return docs.join(F.broadcast(sieve), passes, "left_semi").join(ids.distinct(), "doc_id", "left_semi")
+
+
 def hash_range(rows: DataFrame, hashed: str) -> Column:
     """Cut a column of 64-bit hashes into ascending ranges, a few for each shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

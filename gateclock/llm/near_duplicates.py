@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.llm.arrays import hash_lists, mix, owners_of
-from gateclock.llm.frames import one_row_per_id
+from gateclock.llm.frames import one_row_per_id, only_ids
 from gateclock.llm.tasks import expand_texts, ids_and_texts
 from gateclock.llm.union_find import components
 from gateclock.llm.words import word_shingle_sets
@@ -171,8 +171,8 @@ def near_duplicate_groups(
 
     followers = _followers(originals)
     stars = materialize(followers.selectExpr("doc_id AS left", "first_id AS right").distinct())
-    involved = stars.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    sets = materialize(_shingle_sets(ids_and_texts(docs).join(involved, "doc_id", "left_semi"), shingle_words))
+    involved = stars.select(F.explode(F.array("left", "right")).alias("doc_id"))
+    sets = materialize(_shingle_sets(only_ids(ids_and_texts(docs), involved), shingle_words))
     groups = components(_verified(stars, sets, least).unionByName(copies))
 
     doubtful = materialize(sets.join(_unsettled(followers, groups), "doc_id"))
