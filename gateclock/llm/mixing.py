@@ -190,5 +190,5 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and of rows with the same id only that with the greatest text takes part.
     """
     docs = one_row_per_id(docs.where("doc_id IS NOT NULL"))
-    copies = _document_copies(docs, recipe)
+    copies = _document_copies(docs, recipe).hint("shuffle_hash")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"]).drop(copies["doc_id"])

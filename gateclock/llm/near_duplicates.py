@@ -191,5 +191,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows with the same id, the one with the greatest text stays. Rows without an id all stay.
     """
     docs = one_row_per_id(docs)
-    dropped = near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept")
+    dropped = near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept").hint("shuffle_hash")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

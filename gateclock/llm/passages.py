@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gateclock.llm.arrays import bounds_of, mix, shingle_hashes, sorted_distinct, starts_of_runs
 from gateclock.llm.compact_windows import band_windows
-from gateclock.llm.frames import one_row_per_id
+from gateclock.llm.frames import one_row_per_id, only_ids
 from gateclock.llm.tasks import expand_texts, ids_and_texts, map_batches, slices
 from gateclock.llm.words import WORD_PATTERN, Words
 from gateclock.sources.scratch import materialize, materialized
@@ -122,8 +122,8 @@ def _cut(content: str, start: Column, end: Column) -> Column:
 
 
 def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    involved = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    contents = materialize(docs.join(involved, "doc_id", "left_semi").withColumn("text", F.col("text").cast("binary")))
+    involved = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+    contents = materialize(only_ids(docs, involved).withColumn("text", F.col("text").cast("binary")))
     own = candidates.join(contents, "doc_id").withColumn("excerpt", _cut("text", *map(F.col, _SPAN))).drop("text")
     source_excerpt = _cut("text", F.col("source_start"), F.col("source_end")).alias("source_excerpt")
     both = own.join(contents.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
@@ -239,7 +239,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     docs = one_row_per_id(docs)
     spans = _merge_overlaps(repeated_passages(docs, rules).select("doc_id", *_SPAN), ["doc_id"])
     cuts = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(*_SPAN))).alias("cuts"))
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(materialize(cuts), "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    joined = rows.join(materialize(cuts).hint("shuffle_hash"), "doc_id", "left")
     kept_starts = F.array_prepend("cuts.end_byte", 0)
     kept_ends = F.array_append("cuts.start_byte", F.length("content"))
     rest = F.zip_with(kept_starts, kept_ends, lambda start, end: _cut("content", start, end).cast("string"))
