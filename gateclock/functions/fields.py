@@ -16,6 +16,11 @@ _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
+def quoted(name: str) -> Column:
+    """A column whose name comes from a header and may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def split_fields(line: Column | str) -> Column:
     """All fields of a line, however many. Quotes inside a field stay doubled until `unescape`."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)

@@ -1,4 +1,4 @@
-"""Turn one row into several within a single scan, where a union would read the input once per branch."""
+"""Hash a row, or turn it into several within a single scan, where a union would read the input once per branch."""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,3 +14,8 @@ def row_list(rows: Iterable[Mapping[str, object]]) -> Column:
 def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
     """For use in a select: one output row for each mapping of column names to columns or constants."""
     return F.inline(row_list(rows))
+
+
+def content_hash(*values: Column | str) -> Column:
+    """A 64-bit hash of several values that, unlike Spark's own, also tells which of them are null."""
+    return F.xxhash64(*(part for value in values for part in (value, F.isnull(value))))

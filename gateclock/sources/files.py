@@ -1,7 +1,10 @@
 """Folder operations on whichever file system Spark is set up for. No table's content passes through here."""
 
+import string
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from gateclock.errors import MissingInputError, StorageError
@@ -33,6 +36,11 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return canonical.toUri().toString()
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """`locate` for code that runs in a task and has no JVM: PyArrow's file system for a URI from Spark."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -61,6 +69,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = locate(spark, source)

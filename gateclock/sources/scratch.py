@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gateclock.errors import StorageError
 from gateclock.sources import files
@@ -30,8 +30,6 @@ def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 @functools.cache
 def _single_machine_root(context: SparkContext) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise StorageError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     own_folder = "file:" + tempfile.mkdtemp(prefix="gateclock-")
     _remove_at_exit(SparkSession.active(), own_folder)
     return own_folder
@@ -39,7 +37,11 @@ def _single_machine_root(context: SparkContext) -> str:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _single_machine_root(context)
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise StorageError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _single_machine_root(context)
 
 
 def lasting_folder(spark: SparkSession, label: str) -> str:
@@ -96,6 +98,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _write_and_read(rows, working_folder(spark, "table"), spark)
 
 
+def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """`materialize`, and the value of an aggregate over the rows, which is taken while they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when the query ends, not at some later garbage collection."""
