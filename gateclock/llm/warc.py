@@ -17,7 +17,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,16 +124,12 @@ def train_dictionary(planned: DataFrame, date: str, size: int, level: int) -> by
         return b""
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _dictionary_option(dictionary: bytes) -> dict:
     return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
 
 
 def _write_files(frames: Iterator[bytes], dictionary: bytes, folder_uri: str, file_bytes: int) -> Iterator[dict]:
-    system, folder = _file_system(folder_uri)
+    system, folder = files.locate_in_task(folder_uri)
     packed = zstandard.compress(dictionary)
     opening = _FRAME_HEADER.pack(DICTIONARY_MAGIC, len(packed)) + packed if dictionary else b""
     task = TaskContext.get()
@@ -227,7 +222,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     folder_uri = files.uri_of(spark, folder)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        system, path = _file_system(folder_uri)
+        system, path = files.locate_in_task(folder_uri)
         for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             with system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=2**20) as stream:
                 yield from ({"file": name, "offset": at, **parse_record(record)} for at, record in read_frames(stream))
