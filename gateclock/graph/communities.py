@@ -1,113 +1,74 @@
 """Groups of airports that mostly fly among themselves, found by merging linked groups while modularity rises.
 
-As in multilevel partitioning, a large graph is first coarsened by many simultaneous mergers per step. The last
-mergers decide the quality and depend on one another, so once at most `FINISH_GROUPS` groups are left they are
-made strictly best first (Clauset, Newman and Moore, 2004). Only linked groups merge, so each stays connected.
+Every step makes many mergers at once, so a hub takes in its spokes together and a few steps suffice at any size. The
+order of mergers matters, which is why several trials with differently perturbed gains run side by side in the same
+tables, and the best one is kept. Only linked groups merge, so each stays connected.
 """
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.measures import row_count
+from gateclock.functions.measures import row_count, total
 from gateclock.graph.edges import both_ways, operated, relink, rename_node
 from gateclock.operators.ranking import first_per_group
 from gateclock.schema import ROUTE
 from gateclock.sources.scratch import materialize
 
-FINISH_GROUPS = 2000
-
+TRIALS = 16
 
-def _add_up(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+_TRIAL = ["trial"]
+_PERTURBATION = 0.25
 
 
 def _volumes(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.sum("weight").alias("volume"))
+    inner = total(F.when(F.col("node") == F.col("neighbour"), F.col("weight")))
+    return links.groupBy("trial", "node").agg(F.sum("weight").cast("double").alias("volume"), inner.alias("inner"))
 
 
-def _merge_in_parallel(links: DataFrame, total: float) -> DataFrame:
-    """Let each group join its best partner, if that one is larger and stays where it is.
+def _mergers(links: DataFrame, whole: float) -> DataFrame:
+    """Let each group join its favourite partner, if that one is larger and stays where it is.
 
-    A partner admits groups in order of gain, as long as each still gains after those before it have joined.
+    A partner admits groups in order of gain, as long as those before it leave a group half of its gain.
     """
-    volumes = _volumes(links)
-    gain = F.col("weight") * total - F.col("volume") * F.col("partner_volume").cast("double")
-    own = F.struct(F.col("volume").alias("size"), F.xxhash64("node").alias("luck"))
-    partner = F.struct(F.col("partner_volume").alias("size"), F.xxhash64("neighbour").alias("luck"))
+    volumes = _volumes(links).drop("inner")
+    gain = F.col("weight") * whole - F.col("volume") * F.col("partner_volume")
+    luck = F.xxhash64("trial", F.least("node", "neighbour"), F.greatest("node", "neighbour")) / 2.0**63
+    own = F.struct(F.col("volume").alias("size"), F.xxhash64("trial", "node").alias("luck"))
+    partner = F.struct(F.col("partner_volume").alias("size"), F.xxhash64("trial", "neighbour").alias("luck"))
     options = (
-        links.join(volumes, "node")
-        .join(volumes.toDF("neighbour", "partner_volume"), "neighbour")
+        links.join(volumes, ["trial", "node"])
+        .join(volumes.toDF("trial", "neighbour", "partner_volume"), ["trial", "neighbour"])
         .where((F.col("node") != F.col("neighbour")) & (gain > 0))
     )
-    movers = materialize(first_per_group(options, ["node"], [gain.desc(), partner.desc()]).where(own < partner))
-    queue = Window.partitionBy("neighbour").orderBy(gain.desc(), "node")
-    joined_before = (F.sum("volume").over(queue) - F.col("volume")).cast("double")
+    favourites = first_per_group(options, ["trial", "node"], [(gain * (1 + _PERTURBATION * luck)).desc()])
+    movers = materialize(favourites.where(own < partner))
+    queue = Window.partitionBy("trial", "neighbour").orderBy(gain.desc(), "node")
+    joined_before = F.sum("volume").over(queue) - F.col("volume")
     return (
-        movers.join(movers.select(F.col("node").alias("neighbour")), "neighbour", "left_anti")
-        .withColumn("still_gains", gain > F.col("volume") * joined_before)
+        movers.join(movers.select("trial", F.col("node").alias("neighbour")), ["trial", "neighbour"], "left_anti")
+        .withColumn("still_gains", gain / 2 > F.col("volume") * joined_before)
         .where("still_gains")
-        .select("node", F.col("neighbour").alias("leader"))
+        .select("trial", "node", F.col("neighbour").alias("leader"))
     )
 
 
-def _merge_best_first(links: DataFrame) -> DataFrame:
-    """Make the best merger until none gains. The caller has checked that the graph is small enough for one task."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        volume, ties = Counter(), defaultdict(Counter)
-        for batch in batches:
-            for node, neighbour, weight in batch.itertuples(index=False):
-                volume[node] += weight
-                if node != neighbour:
-                    ties[node][neighbour] = weight
-        total, members = volume.total(), {node: [node] for node in volume}
-
-        def option(a: str, b: str) -> tuple[int, str, str]:
-            return volume[a] * volume[b] - ties[a][b] * total, min(a, b), max(a, b)
-
-        options = sorted(option(a, b) for a in ties for b in ties[a] if a < b)
-        while options and options[0][0] < 0:
-            _, kept, gone = best = heapq.heappop(options)
-            if gone not in ties[kept] or best != option(kept, gone):
-                continue
-            members[kept] += members.pop(gone)
-            volume[kept] += volume.pop(gone)
-            for other, weight in ties.pop(gone).items():
-                del ties[other][gone]
-                if other != kept:
-                    ties[kept][other] = ties[other][kept] = ties[kept][other] + weight
-            for other in ties[kept]:
-                heapq.heappush(options, option(kept, other))
-        if members:
-            yield pd.DataFrame({"leader": members.keys(), "node": members.values()}).explode("node")
-
-    return links.select("node", "neighbour", "weight").coalesce(1).mapInPandas(merge, "node string, leader string")
-
-
-def airport_communities(flights: DataFrame, finish_groups: int = FINISH_GROUPS) -> DataFrame:
+def airport_communities(flights: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each airport with its flights in both directions, and the lowest code of its community."""
     routes = operated(flights).groupBy(*ROUTE).agg(row_count().alias("weight"))
-    links = _add_up(both_ways(routes, ["weight"]))
+    pairs = both_ways(routes, ["weight"]).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    links = materialize(pairs.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials)))))
     airports = _volumes(links).withColumn("leader", F.col("node"))
-    groups, total = airports.agg(row_count(), F.sum("volume")).first()
+    whole = links.agg(total("weight") / trials).first()[0]
 
-    while groups > finish_groups:
-        mergers = materialize(_merge_in_parallel(links, float(total)))
-        if not (merged := mergers.count()):
-            break
-        groups -= merged
-        links = _add_up(relink(links, mergers))
-        airports = materialize(rename_node(airports, "leader", mergers))
-    if groups <= finish_groups:
-        airports = rename_node(airports, "leader", _merge_best_first(links))
+    while not (mergers := materialize(_mergers(links, whole))).isEmpty():
+        merged = relink(links, mergers, _TRIAL).groupBy("trial", "node", "neighbour")
+        links = materialize(merged.agg(F.sum("weight").alias("weight")))
+        airports = rename_node(airports, "leader", mergers, _TRIAL)
 
-    return airports.select(
+    modularity = F.sum(F.col("inner") * whole - F.col("volume") ** 2).alias("modularity")
+    best = _volumes(links).groupBy("trial").agg(modularity).orderBy(F.desc("modularity"), "trial").limit(1)
+    return airports.join(best, "trial").select(
         F.col("node").alias("airport"),
-        F.col("volume").alias("num_flights"),
+        F.col("volume").cast("long").alias("num_flights"),
         F.min("node").over(Window.partitionBy("leader")).alias("community"),
     )

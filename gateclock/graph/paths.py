@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gateclock.functions.clock import actual_arrival, actual_departure, as_timestamp
 from gateclock.graph.edges import operated
 from gateclock.schema import AIRLINE, ROUTE
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, materialize_measured
 
 
 def fewest_hops(flights: DataFrame) -> DataFrame:
@@ -16,21 +16,22 @@ def fewest_hops(flights: DataFrame) -> DataFrame:
     known shortest paths instead of single routes, so a long chain takes a logarithmic number of steps.
     """
     pair = [AIRLINE, *ROUTE]
-    newest = known = materialize(
-        operated(flights).dropna(subset=[AIRLINE]).select(*pair).distinct().withColumn("hops", F.lit(1))
-    )
-    depth = 1
-    while not (frontier := newest.where(F.col("hops") == depth)).isEmpty():
+    routes = operated(flights).dropna(subset=[AIRLINE]).select(*pair).distinct().withColumn("hops", F.lit(1))
+    newest, deepest = materialize_measured(routes, F.max("hops"))
+    known, depth = newest, 1
+    while deepest == depth:
         stride = max(1, depth // 2)
         onward = known.where(F.col("hops") <= stride).withColumnRenamed("origin", "via")
-        newest = materialize(
-            frontier.select(AIRLINE, "origin", F.col("dest").alias("via"))
+        reached = (
+            newest.where(F.col("hops") == depth)
+            .select(AIRLINE, "origin", F.col("dest").alias("via"))
             .join(onward, [AIRLINE, "via"])
             .where(F.col("origin") != F.col("dest"))
             .groupBy(*pair)
             .agg((F.min("hops") + depth).alias("hops"))
             .join(known, pair, "left_anti")
         )
+        newest, deepest = materialize_measured(reached, F.max("hops"))
         known = known.unionByName(newest)
         depth += stride
     return known

@@ -84,11 +84,10 @@ def greedy_modularity(links):
     return np.trace(gains)
 
 
-@pytest.mark.parametrize("finish_groups", [2000, 40])
-def test_communities_are_connected_and_nearly_as_good_as_greedy_merging(network, finish_groups):
+def test_communities_are_connected_and_nearly_as_good_as_greedy_merging(network):
     table, codes, weights = network
     links = weights + weights.T
-    found = sorted(airport_communities(table, finish_groups).collect())
+    found = sorted(airport_communities(table).collect())
     assert [(row.airport, row.num_flights) for row in found] == list(zip(codes, links.sum(axis=1)))
 
     labels = np.array([row.community for row in found])
