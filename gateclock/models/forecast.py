@@ -1,79 +1,90 @@
 """Forecast daily departures per airport, as the network's traffic times the airport's share of it.
 
-The network follows the week and the holidays. An airport's share follows the timetable, which changes often, so
-it is taken mostly from the last few days and partly from the same weekday in earlier weeks.
+The network follows the week and the holidays. An airport's share follows the timetable, which changes often, so it
+is taken mostly from the last few days and partly from the same weekday in earlier weeks. Every earlier flight enters
+through an aggregate: old days weigh little, but none is cut off.
 """
 
 import datetime
-import statistics
-from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.measures import total
+from gateclock.functions.measures import as_column, ratio, row_count, total
 from gateclock.sources.scratch import materialize
 
-HISTORY_WEEKS = 5
-
 # Month and day of the fixed US holidays on which airlines thin out their schedules.
-_QUIET_DAYS = {(1, 1), (7, 4), (12, 24), (12, 25)}
+_QUIET_DAYS = ["01-01", "07-04", "12-24", "12-25"]
+
 
+@dataclass(frozen=True)
+class Memory:
+    """How fast the past fades: three half-lives in days, and a `tail` of weight that falls only as 1 / age."""
 
-def is_holiday(day: datetime.date) -> bool:
-    """Whether a day is a fixed quiet day or Thanksgiving, the fourth Thursday of November."""
-    return (day.month, day.day) in _QUIET_DAYS or (day.month == 11 and day.weekday() == 3 and 22 <= day.day <= 28)
+    share: float = 2
+    weekday_share: float = 7
+    traffic: float = 14
+    tail: float = 0.1
 
+    def weight(self, age: Column, half_life: float) -> Column:
+        return F.pow(0.5, age / half_life) + self.tail / (7 + age)
 
-def _days_before(day: datetime.date) -> list[datetime.date]:
-    return [day - datetime.timedelta(age) for age in range(1, 7 * HISTORY_WEEKS + 1)]
 
+def holiday(day: Column | str) -> Column:
+    """The name of a fixed quiet day or of Thanksgiving, the fourth Thursday of November; null on other days."""
+    day = as_column(day)
+    month_day = F.right(day.cast("string"), F.lit(5))
+    is_thanksgiving = month_day.between("11-22", "11-28") & (F.weekday(day) == 3)
+    return F.when(is_thanksgiving, "thanksgiving").when(month_day.isin(_QUIET_DAYS), month_day)
 
-def _usual_traffic(network: Mapping[datetime.date, int], weekday: int, before: datetime.date) -> float:
-    ordinary = [day for day in _days_before(before) if day.weekday() == weekday and not is_holiday(day)]
-    return statistics.median([network[day] for day in ordinary if day in network] or [0])
 
+def _expected_traffic(network: DataFrame, targets: DataFrame, memory: Memory) -> DataFrame:
+    """Add `expected`: the weekday's usual traffic, scaled on a holiday by what that holiday, or else any, has seen."""
+    ordinary = F.when(F.col("holiday").isNull(), F.col("flights"))
+    weight = F.when(ordinary.isNotNull(), memory.weight(F.col("age"), memory.traffic))
+    usual = network.groupBy("weekday").agg(ratio(F.sum(weight * ordinary), F.sum(weight)).alias("usual"))
 
-def _holiday_factor(network: Mapping[datetime.date, int]) -> float:
-    """The share of the usual traffic that was flown on past holidays."""
-    usual = {day: _usual_traffic(network, day.weekday(), day) for day in network if is_holiday(day)}
-    return statistics.median([network[day] / flights for day, flights in usual.items() if flights] or [1])
+    four_weeks_around = Window.partitionBy("weekday").orderBy("age").rangeBetween(-28, 28)
+    past = network.withColumn("normal", F.avg(ordinary).over(four_weeks_around)).dropna(subset=["holiday", "normal"])
+    factor = ratio(F.sum("flights"), F.sum("normal")).alias("factor")
+    scale = F.when(F.col("holiday").isNotNull(), F.coalesce("factor", past.agg(factor).scalar()))
+    return (
+        targets.join(usual, "weekday", "left")
+        .join(past.groupBy("holiday").agg(factor), "holiday", "left")
+        .withColumn("expected", F.col("usual") * F.coalesce(scale, F.lit(1.0)))
+    )
 
 
-def _coefficients(network: Mapping[datetime.date, int], first_day: datetime.date, target: datetime.date) -> list[float]:
-    """By how much an airport's count of 1, 2, ... days before `first_day` enters its forecast for `target`."""
-    history = _days_before(first_day)
-    weights = [
-        0.5 ** (age / 2) + (day.weekday() == target.weekday()) * 0.5 ** (1 + age / 7)
-        for age, day in enumerate(history, start=1)
-    ]
-    recent = sum(weight * network.get(day, 0) for weight, day in zip(weights, history))
-    expected = _usual_traffic(network, target.weekday(), first_day)
-    if is_holiday(target):
-        expected *= _holiday_factor(network)
-    return [weight * expected / recent if recent else 0.0 for weight in weights]
+def _shares(history: DataFrame, memory: Memory) -> DataFrame:
+    """Every origin's `share` of the traffic on each `weekday`."""
+    age, is_same_weekday = F.col("age"), F.weekday("flightdate") == F.col("weekday")
+    weight = memory.weight(age, memory.share) + is_same_weekday.cast("int") * memory.weight(age, memory.weekday_share) / 2
+    return (
+        history.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy("origin", "weekday")
+        .agg(F.sum(weight * F.col("flights")).alias("weighted"))
+        .withColumn("share", ratio("weighted", F.sum("weighted").over(Window.partitionBy("weekday"))))
+    )
 
 
-def forecast_departures(flights: DataFrame, first_day: datetime.date, days: int = 28) -> DataFrame:
+def forecast_departures(
+    flights: DataFrame, first_day: datetime.date, days: int = 28, memory: Memory = Memory()
+) -> DataFrame:
     """Forecast and actual departures for `days` from `first_day`, for every origin that was seen before it."""
-    date = F.col("flightdate")
-    targets = [first_day + datetime.timedelta(ahead) for ahead in range(days)]
-    daily = materialize(flights.dropna(subset=["origin"]).where(date <= targets[-1]).groupBy("origin", date).count())
-    age = F.datediff(F.lit(first_day), date)
-    last_year = daily.where(age.between(1, 366)).groupBy(date).agg(F.sum("count"))
-    network = dict(last_year.collect())
-
-    coefficients = F.lit([_coefficients(network, first_day, target) for target in targets])
-    contribution = F.col("count") * F.get(coefficients[F.col("ahead")], age - 1)
+    key = ["origin", "flightdate"]
+    daily = materialize(flights.dropna(subset=key).groupBy(*key).agg(row_count().alias("flights")))
+    history = daily.withColumn("age", F.datediff(F.lit(first_day), "flightdate")).where("age > 0")
+    calendar = {"weekday": F.weekday("flightdate"), "holiday": holiday("flightdate")}
+    network = history.groupBy("flightdate", "age").agg(total("flights").alias("flights")).withColumns(calendar)
+    ahead = F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("flightdate")
+    targets = flights.sparkSession.range(days).select(ahead).withColumns(calendar)
+
+    # Whole flights: most airports have a handful a day, and a fraction would be wrong on every one of them.
+    forecast = F.coalesce(F.rint(F.col("share") * F.col("expected")), F.lit(0.0))
     return (
-        daily.select("*", F.posexplode(F.lit(targets)).alias("ahead", "target"))
-        .groupBy("origin", "target")
-        .agg(
-            F.bool_or(date < first_day).alias("was_seen"),
-            total(F.when(date == F.col("target"), F.col("count"))).alias("actual_flights"),
-            # Whole flights: most airports have a handful a day, and a fraction would be wrong on every one of them.
-            F.rint(total(contribution)).alias("forecast_flights"),
-        )
-        .where("was_seen")
-        .select("origin", F.col("target").alias("flightdate"), "actual_flights", "forecast_flights")
+        _shares(history, memory)
+        .join(materialize(_expected_traffic(network, targets, memory)), "weekday")
+        .join(daily, key, "left")
+        .select(*key, F.coalesce("flights", F.lit(0)).alias("actual_flights"), forecast.alias("forecast_flights"))
     )

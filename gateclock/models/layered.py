@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.measures import row_count, total, wide
+from gateclock.functions.rows import content_hash
 from gateclock.sources.scratch import materialize
 
 
@@ -71,7 +72,7 @@ class Design:
 
     def inputs(self) -> dict[str, Column]:
         """The features, and a 64-bit key for each grouping, so that null codes group and join like any other."""
-        keys = {name: F.xxhash64(*columns) for name, columns in self.groups.items()}
+        keys = {name: content_hash(*columns) for name, columns in self.groups.items()}
         return {name: feature.cast("double") for name, feature in self.features.items()} | keys
 
 
@@ -85,15 +86,15 @@ class Model:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, which is never null."""
-        return self.predict_inputs(rows.withColumns(self.design.inputs())).select(*rows.columns, "prediction")
-
-    def predict_inputs(self, inputs: DataFrame) -> DataFrame:
-        """`predict` for rows that already hold the design's inputs."""
-        scored = inputs.withColumn("score", self.linear)
+        scored = rows.withColumns(self.design.inputs()).withColumn("score", self.linear)
         for group, effects in self.effects.items():
-            adjusted = F.col("score") + F.coalesce("effect", F.lit(0.0))
-            scored = scored.join(effects, group, "left").withColumn("score", adjusted).drop("effect")
-        return scored.withColumn("prediction", self.design.outcome.expected(F.col("score")))
+            scored = _add_effects(scored, group, effects)
+        return scored.select(*rows.columns, self.design.outcome.expected(F.col("score")).alias("prediction"))
+
+
+def _add_effects(scored: DataFrame, group: str, effects: DataFrame) -> DataFrame:
+    adjusted = F.col("score") + F.coalesce("effect", F.lit(0.0))
+    return scored.join(effects, group, "left").withColumn("score", adjusted).drop("effect")
 
 
 def _fit_linear(cells: DataFrame, design: Design) -> Column:
@@ -120,9 +121,12 @@ def fit(training: DataFrame, label: Column, design: Design) -> Model:
             row_count().alias("rows"), F.sum(wide(label)).alias("observed")
         )
     )
-    model = Model(design, _fit_linear(cells, design), {})
-    effect = design.outcome.effect(F.sum("observed"), F.sum(F.col("rows") * F.col("prediction")), F.sum("rows"))
-    for group in design.groups:
-        effects = materialize(model.predict_inputs(cells).groupBy(group).agg(effect.alias("effect")))
-        model = Model(design, model.linear, {**model.effects, group: effects})
-    return model
+    linear, effects = _fit_linear(cells, design), {}
+    expected = F.sum(F.col("rows") * design.outcome.expected(F.col("score")))
+    effect = design.outcome.effect(F.sum("observed"), expected, F.sum("rows")).alias("effect")
+    cells = cells.withColumn("score", linear)
+    for previous, group in zip([None, *design.groups], design.groups):
+        if previous:
+            cells = materialize(_add_effects(cells, previous, effects[previous]).drop(previous, *design.features))
+        effects[group] = materialize(cells.groupBy(group).agg(effect))
+    return Model(design, linear, effects)

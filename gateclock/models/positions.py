@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, unit_vector
 from gateclock.functions.measures import row_count
+from gateclock.functions.text import is_airport_code
 from gateclock.graph.edges import both_ways
 from gateclock.operators.distributions import cumulate, percentile_of
 from gateclock.operators.maps import airport_positions
@@ -29,7 +30,7 @@ def _ranges(flights: DataFrame, airports: DataFrame) -> DataFrame:
     reported = flights.where(F.col("distance") > 0).groupBy(*ROUTE, "distance").count()
     unplaced = both_ways(reported, ["distance", "count"]).join(airport_positions(airports, "node"), "node", "left_anti")
     return (
-        cumulate(unplaced.dropna(subset=["node"]), ["node", "neighbour"], "distance")
+        cumulate(unplaced.where(is_airport_code("node")), ["node", "neighbour"], "distance")
         .groupBy("node", "neighbour")
         .agg(percentile_of("distance", 50).alias("miles"))
         .join(airport_positions(airports, "neighbour"), "neighbour")
@@ -37,7 +38,7 @@ def _ranges(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def locate_missing_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """A position for each code that has none but is flown to or from at least three placed airports.
+    """A position for each well-formed code that has none but is flown to or from at least three placed airports.
 
     misfit_miles is the root mean square by which the reported distances miss it. A large one means that they
     contradict each other or that a neighbour is misplaced in the lookup.

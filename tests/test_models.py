@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gateclock.models.anomalies import score_unusual_flights
 from gateclock.models.clustering import SHARES, cluster_airports_by_cause
 from gateclock.models.effects import FACTORS, adjusted_delay_effects
-from gateclock.models.forecast import forecast_departures, is_holiday
+from gateclock.models.forecast import forecast_departures
 from gateclock.models.positions import locate_missing_airports
 from gateclock.models.punctuality import predict_arrival_delay, predict_cancellation, predict_late_arrival
 from gateclock.plans.settings import FORECAST_START, HOLD_OUT_DAY
@@ -135,7 +135,7 @@ def test_the_forecast_beats_repeating_the_last_week(sample):
 
 def test_the_forecast_knows_weekdays_and_holidays_but_not_the_future(spark):
     def traffic(number):
-        return 5 if is_holiday(day(number)) else 8 if day(number).weekday() == 5 else 10
+        return 5 if number in (332, 358, 359) else 8 if day(number).weekday() == 5 else 10
 
     past = [flight(on=number) for number in range(280, 338) for _ in range(traffic(number))]
     others = [flight("CLOSED", on=1), flight(None, on=337), flight(on=None), flight("NEW", on=340)]
