@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gateclock.functions.measures import row_count
 from gateclock.functions.rows import one_row_each
 from gateclock.functions.text import is_airport_code, normalize_code
+from gateclock.graph.edges import operated
 from gateclock.operators.airports import at_both_ends
 from gateclock.operators.ranking import first_per_group, highest_first
 from gateclock.schema import ROUTE
@@ -35,10 +36,11 @@ def suggest_airport_codes(requests: DataFrame, flights: DataFrame) -> DataFrame:
 
     The clue is stray 'spaces', the name of a 'city' or a 'typo' in one letter. Among equals the busiest airport wins.
     """
-    served = materialize(flights.where(is_airport_code("origin")).groupBy("origin", "origincityname").count())
+    routes = flights.groupBy(*ROUTE, "origincityname").count()
+    served = materialize(at_both_ends(routes).where(is_airport_code("airport")))
     candidates = (
-        served.select("origin", "count", _clues(F.col("origin"), F.col("origincityname")))
-        .groupBy("clue", "key", F.col("origin").alias("suggested_code"))
+        served.select("airport", "count", _clues(F.col("airport"), F.when(F.col("departs"), F.col("origincityname"))))
+        .groupBy("clue", "key", F.col("airport").alias("suggested_code"))
         .agg(F.sum("count").alias("flights"))
     )
     busiest = first_per_group(candidates, ["clue", "key"], highest_first("flights", ["suggested_code"]))
@@ -47,7 +49,7 @@ def suggest_airport_codes(requests: DataFrame, flights: DataFrame) -> DataFrame:
         .where(F.col("airport") != "")
         .groupBy(F.col("airport").alias("typed_text"))
         .agg(row_count().alias("times_typed"))
-        .join(served, F.col("typed_text") == F.col("origin"), "left_anti")
+        .join(served, F.col("typed_text") == F.col("airport"), "left_anti")
     )
     tried = unknown.select("*", _clues(F.trim("typed_text"), F.col("typed_text")))
     found = tried.join(busiest.where(F.col("key") != ""), ["clue", "key"], "left")
@@ -58,22 +60,26 @@ def suggest_airport_codes(requests: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def unserved_route_demand(requests: DataFrame, flights: DataFrame) -> DataFrame:
-    """The searched pairs of served airports that have no direct flight, with the best airport to change at, if any.
+    """The searched pairs of served airports that no flight operated, with the best airport to change at, if any.
 
-    The best one has the most flights on the thinner of its two legs, which is via_flights.
+    The best one has the most operated flights on the thinner of its two legs, which is via_flights. An airport
+    counts as served if any flight was scheduled from or to it.
     """
-    routes = materialize(flights.where(is_airport_code("origin") & is_airport_code("dest")).groupBy(*ROUTE).count())
+    flights = flights.where(is_airport_code("origin") & is_airport_code("dest"))
+    served = materialize(at_both_ends(flights.select(*ROUTE).distinct()).select("airport").distinct())
+    routes = materialize(operated(flights).groupBy(*ROUTE).count())
     wanted = (
         _typed_routes(requests)
         .where(F.col("origin") != F.col("dest"))
         .groupBy(*ROUTE)
         .agg(row_count().alias("num_requests"))
+        .join(served.toDF("dest"), "dest", "left_semi")
+        .join(served.toDF("origin"), "origin", "left_semi")
         .join(routes, list(ROUTE), "left_anti")
-        .join(routes, "dest", "left_semi")
     )
     is_open = F.col("onward").isNotNull()
     changes = (
-        wanted.join(routes.toDF("origin", "stop", "outward"), "origin")
+        wanted.join(routes.toDF("origin", "stop", "outward"), "origin", "left")
         .join(routes.toDF("stop", "dest", "onward"), ["stop", "dest"], "left")
         .select(
             *ROUTE,

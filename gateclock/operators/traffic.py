@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.clock import actual_arrival, actual_departure, as_timestamp, time_block
-from gateclock.functions.measures import is_cancelled, ratio, row_count
+from gateclock.functions.clock import MINUTES_PER_DAY, actual_arrival, actual_departure, as_timestamp, time_block
+from gateclock.functions.measures import is_cancelled, ratio, row_count, wide
 from gateclock.functions.rows import one_row_each
 from gateclock.operators.rotations import ground_stays
 from gateclock.operators.sequences import with_nearby_total
@@ -27,12 +27,13 @@ def airport_congestion(flights: DataFrame, reach_minutes: int = 15) -> DataFrame
     )
 
 
-def daily_peaks(spans: DataFrame, group: str) -> DataFrame:
+def daily_peaks(spans: DataFrame, group: str, from_midnight: bool = False) -> DataFrame:
     """Per `group` and UTC date, the most spans that are open as one of them starts, and when that first happens.
 
     A span is open from its `start` minute until just before its `end`. Every start adds one and every end takes
     one away. The running sum is taken within each day, and the spans still open at midnight are then carried over
-    from the totals of the days before.
+    from the totals of the days before. With `from_midnight`, that moment is a candidate as well, also on days on
+    which no span starts or ends.
     """
     events = one_row_each([{"minute": F.col("start"), "step": 1}, {"minute": F.col("end"), "step": -1}])
     per_minute = (
@@ -49,13 +50,31 @@ def daily_peaks(spans: DataFrame, group: str) -> DataFrame:
         .groupBy("day", group)
         .agg(F.sum("change").alias("change"), F.max(F.when(F.col("has_start"), moment)).alias("peak"))
     )
-    at_midnight = F.sum("change").over(Window.partitionBy(group).orderBy("day")) - F.col("change")
-    return per_day.select(
+    by_day = Window.partitionBy(group).orderBy("day")
+    days = per_day.withColumn("at_midnight", F.sum("change").over(by_day) - F.col("change"))
+    if from_midnight:
+        days = _with_midnights(days.withColumn("next_day", F.lead("day").over(by_day)))
+    return days.select(
         group,
         F.date_from_unix_date("day").alias("date"),
-        (at_midnight + F.col("peak.level")).alias("peak"),
+        (F.col("at_midnight") + F.col("peak.level")).alias("peak"),
         as_timestamp(-F.col("peak.earliness")).alias("peak_time"),
-    ).dropna(subset=["peak"])
+    ).where("peak > 0")
+
+
+def _with_midnights(days: DataFrame) -> DataFrame:
+    """Add the days without events through which spans stay open, and let each day's midnight compete for its peak."""
+    day, at_close = F.col("day"), F.col("at_midnight") + F.col("change")
+    covered = F.explode(F.sequence(day, F.when(at_close > 0, F.col("next_day") - 1).otherwise(day)))
+    has_events = F.col("covered") == day
+    midnight = F.struct(wide(F.lit(0)).alias("level"), (-F.col("covered") * MINUTES_PER_DAY).alias("earliness"))
+    return days.withColumn("covered", covered).withColumns(
+        {
+            "day": F.col("covered"),
+            "at_midnight": F.when(has_events, F.col("at_midnight")).otherwise(at_close),
+            "peak": F.greatest(F.when(has_events, F.col("peak")), midnight),
+        }
+    )
 
 
 def peak_flights_under_way(flights: DataFrame) -> DataFrame:
@@ -65,6 +84,6 @@ def peak_flights_under_way(flights: DataFrame) -> DataFrame:
 
 
 def peak_aircraft_on_ground(flights: DataFrame) -> DataFrame:
-    """Each airport's `daily_peaks` of aircraft that have arrived and not yet left again."""
-    peaks = daily_peaks(ground_stays(flights), "airport")
-    return peaks.withColumnsRenamed({"date": "arrival_date", "peak": "peak_aircraft"})
+    """Each airport's `daily_peaks` of aircraft that have arrived and not yet left again, overnight stays included."""
+    peaks = daily_peaks(ground_stays(flights), "airport", from_midnight=True)
+    return peaks.withColumnsRenamed({"date": "ground_date", "peak": "peak_aircraft"})

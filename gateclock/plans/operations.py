@@ -130,11 +130,15 @@ def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_AIRCRAFT_ON_GROUND_SQL = f"""
 WITH {SCHEDULED}, {_legs("arrdelay, depdelay, origin, dest, crselapsedtime")},
-spans AS (
+stays AS (
     SELECT origin AS code, lag(due + crselapsedtime + arrdelay) OVER rotation AS opens, due + depdelay AS closes
     FROM legs WINDOW rotation AS (PARTITION BY tail_number ORDER BY due) QUALIFY origin = lag(dest) OVER rotation
+),
+spans AS (
+    SELECT code, greatest(opens, midnight) AS opens, least(closes, midnight + 1440) AS closes
+    FROM (SELECT *, unnest(range(floor(opens / 1440)::BIGINT * 1440, closes, 1440)) AS midnight FROM stays)
 ), {_PEAKS}
-SELECT code AS airport, peak_time::DATE AS arrival_date, peak AS peak_aircraft, peak_time FROM peaks
+SELECT code AS airport, peak_time::DATE AS ground_date, peak AS peak_aircraft, peak_time FROM peaks
 """
 
 

@@ -217,18 +217,19 @@ def suggest_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unserved_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that travellers search for but nobody flies, with the best airport to change at."""
-    return demand.unserved_route_demand(tables.search_requests(spark, data_dir), tables.raw_flights(spark, data_dir))
+    return demand.unserved_route_demand(tables.search_requests(spark, data_dir), tables.flights(spark, data_dir))
 
 
 UNSERVED_ROUTE_DEMAND_SQL = f"""
-WITH {FORMS},
+WITH {FORMS}, {TYPED},
+coded AS (SELECT * FROM typed WHERE regexp_full_match(origin, '[A-Z]{{3}}') AND regexp_full_match(dest, '[A-Z]{{3}}')),
+served AS (SELECT origin FROM coded UNION SELECT dest FROM coded),
 routes AS (
-    SELECT origin, dest, count(*) AS flown FROM flights
-    WHERE regexp_full_match(origin, '[A-Z]{{3}}') AND regexp_full_match(dest, '[A-Z]{{3}}') GROUP BY ALL
+    SELECT origin, dest, count(*) AS flown FROM coded WHERE cancelled IS DISTINCT FROM 1 AND origin <> dest GROUP BY ALL
 ),
 wanted AS (
     SELECT by_origin AS origin, by_dest AS dest, count(*) AS num_requests FROM forms
-    WHERE by_origin <> by_dest AND by_origin IN (SELECT origin FROM routes) AND by_dest IN (SELECT dest FROM routes)
+    WHERE by_origin <> by_dest AND by_origin IN (FROM served) AND by_dest IN (FROM served)
     GROUP BY ALL
 ),
 one_stop AS (
