@@ -1,8 +1,8 @@
 """Repeatable samples of an exact size per stratum.
 
 Every row draws a ticket between 0 and 1 from a hash of its content, and the lowest tickets of each stratum win.
-The same rows therefore give the same sample in any order or file layout. No stratum is sorted: tickets are
-counted in bands, and only the one band in which the quota runs out is ranked.
+The same rows therefore give the same sample in any order or file layout. Only tickets that have a chance are kept, and
+no stratum is sorted: they are counted in bands, and only the one band in which the quota runs out is ranked.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import flight_month
 from gateclock.functions.measures import row_count
+from gateclock.functions.rows import content_hash
 from gateclock.operators.search import select_search_columns
 from gateclock.schema import AIRLINE
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, materialize_measured
 
 COPIES_PER_CHUNK = 10_000
+_BROADCAST_STRATA = 100_000
 
 
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -33,26 +35,37 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     return rare.unionByName(frequent).select(*rows.columns, F.explode(copies).alias("copy"))
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[Column | str], one_in: int, seed: int = 0) -> DataFrame:
-    """ceil(n / `one_in`) of the n rows of each stratum, all equally likely, with the sample_weight that restores n."""
-    # A hash skips nulls, so without the flags a value would give the same ticket in a neighbouring column.
-    content = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    ticket = F.xxhash64(F.lit(seed), "copy", *content) / 2.0**64 + 0.5
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[Column | str], one_in: int, seed: int = 0, margin: float = 8.0
+) -> DataFrame:
+    """ceil(n / `one_in`) of the n rows of each stratum, all equally likely, with the sample_weight that restores n.
+
+    Tickets are kept up to about `margin` standard deviations beyond the quota. Should a stratum still fall short,
+    the draw is repeated with a wider margin, so the sample does not depend on it.
+    """
+    size, quota = F.col("size"), F.floor((F.col("size") + one_in - 1) / one_in)
+    sizes = rows.groupBy(F.struct(*strata).alias("stratum")).agg(row_count().alias("size"))
+    sizes, num_strata = materialize_measured(sizes, row_count())
+    ticket = content_hash(F.lit(seed), "copy", *rows.columns) / 2.0**64 + 0.5
     # Bands narrow toward the sampling rate, which the cut approaches as a stratum grows, so the cut band stays small.
     band = F.floor(8 * F.asinh((ticket - 1 / one_in) * 1e9))
-    drawn = materialize(number_copies(rows).withColumns({"stratum": F.struct(*strata), "ticket": ticket, "band": band}))
+    tickets = number_copies(rows).withColumns({"stratum": F.struct(*strata), "ticket": ticket, "band": band})
+    tickets = tickets.join(F.broadcast(sizes) if num_strata <= _BROADCAST_STRATA else sizes, "stratum")
 
     stratum = Window.partitionBy("stratum")
-    size = F.sum("count").over(stratum)
-    quota = F.floor((size + one_in - 1) / one_in)
     places_left = quota - F.sum("count").over(stratum.orderBy("band")) + F.col("count")
-    cuts = materialize(
-        drawn.groupBy("stratum", "band")
-        .count()
-        .withColumns({"places_left": places_left, "sample_weight": size / quota})
-        .where(F.col("places_left").between(1, F.col("count")))
-        .select("stratum", F.col("band").alias("cut"), "places_left", "sample_weight")
-    )
+    filled = None
+    while filled != num_strata:
+        drawn = materialize(tickets.where(F.col("ticket") * size <= quota + margin * (F.sqrt(quota) + margin / 2)))
+        last_bands = (
+            drawn.groupBy("stratum", "size", "band")
+            .count()
+            .withColumns({"places_left": places_left, "sample_weight": size / quota})
+            .where(F.col("places_left").between(1, F.col("count")))
+            .select("stratum", F.col("band").alias("cut"), "places_left", "sample_weight")
+        )
+        cuts, filled = materialize_measured(last_bands, row_count())
+        margin = 2 * margin + 2
 
     placed = drawn.join(cuts, "stratum")
     in_cut = (

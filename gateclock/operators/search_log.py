@@ -89,6 +89,7 @@ def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIE
 
     That order begins with date, airline and route. The sizes of those cells alone decide which of them a preview
     draws from, so only the flights in such cells are ranked, and each cell once for all the forms that need it.
+    Each form's preview is then one row, which its requests fetch in a join that is salted by request.
     """
     cell, within_cell = RESULT_COLUMNS[:4], RESULT_COLUMNS[4:]
     source = ["by_flight_number", "cell"]
@@ -106,8 +107,14 @@ def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIE
     ranked = materialize(first_per_group(candidates, source, ascending(*within_cell), limit, "place"))
 
     row_no = (F.col("before") + F.col("place")).cast("int")
-    shown = asked.join(needed, FORM).join(ranked, source).where(row_no <= limit)
-    return shown.select("request_id", row_no.alias("row_no"), "cell.*", *within_cell)
+    shown = F.collect_list(F.struct(row_no.alias("row_no"), "cell.*", *within_cell)).alias("shown")
+    previews = materialize(needed.join(ranked, source).where(row_no <= limit).groupBy(*FORM).agg(shown))
+
+    # The rows multiply only after the join, which adaptive execution cannot see, so the partitions are stated.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted, key = asked.withColumn("salt", F.pmod(F.xxhash64("request_id"), 4 * tasks)), [*FORM, "salt"]
+    copies = salted.select(*key).distinct().join(previews, FORM)
+    return salted.repartition(tasks, *key).join(copies, key).select("request_id", F.inline("shown"))
 
 
 def relax_empty_searches(requests: DataFrame, flights: DataFrame) -> DataFrame:
