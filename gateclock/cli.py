@@ -13,7 +13,7 @@ from gateclock.jobs import audit, dashboard, incremental, quarantine
 from gateclock.operators.search import run_search
 from gateclock.plans.catalog import all_plans
 from gateclock.session import build_session
-from gateclock.sources.csv import load_flights
+from gateclock.sources.csv import load_all_columns, load_flights
 from gateclock.sources.store import Store
 from gateclock.streaming import ingest
 
@@ -27,8 +27,16 @@ def _criteria(args: argparse.Namespace) -> dict:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute every dashboard panel from a folder of CSV files."""
-    return dashboard.dashboard_report(spark, args.folder, args.airports, **_criteria(args))
+    """Compute every dashboard panel from a folder of CSV files, and show the flights that match any criteria."""
+    board, criteria = dashboard.Dashboard(spark, args.folder, args.airports), _criteria(args)
+    if any(criteria.values()):
+        board.search(**criteria).show(args.rows, truncate=False)
+    return board.panels(**criteria)
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder of CSV files with all its columns, each in the type that fits its values."""
+    return load_all_columns(spark, args.folder, cache=False)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in _TYPED_CRITERIA:
             options.add_argument("--" + name.replace("_", "-"))
     add("audit", _audit)
+    add("convert", _convert)
     watch = add("watch", _watch)
     watch.add_argument("--every", help='keep watching at an interval such as "1 minute"')
     for options in (add("load", _load), add("load-strictly", _load_strictly), watch):

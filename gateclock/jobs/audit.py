@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.measures import total
 from gateclock.schema import FLIGHTS
-from gateclock.sources.lines import is_csv, list_files, read_lines
-from gateclock.sources.records import Records
+from gateclock.sources.csv import read_records
+from gateclock.sources.lines import is_csv, list_files
 
 
 def audit_folder(spark: SparkSession, folder: str, expected: Sequence[str] = tuple(FLIGHTS.names)) -> DataFrame:
@@ -17,7 +17,7 @@ def audit_folder(spark: SparkSession, folder: str, expected: Sequence[str] = tup
     The status is 'stray', 'empty', 'missing_columns', 'different' (reordered or extra columns) or 'ok'. Stray
     files are never opened, and the others are read as plain text, so no content can stop the audit.
     """
-    records = Records(read_lines(spark, folder))
+    records = read_records(spark, folder)
     lines, surplus = F.col("count"), F.col("width") - F.size("names")
     counts = {
         "num_records": F.sum(lines) - 1,

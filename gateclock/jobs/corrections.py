@@ -1,4 +1,10 @@
-"""Keep stored tables in step with the airlines' corrections. Every job here may be run again with the same result."""
+"""Keep stored tables in step with the airlines' corrections. Every job here may be run again with the same result.
+
+The stored flights are two tables: the flights as `FILED`, written once, and the `CHANGES` that have won against them
+so far. A correction therefore writes one row, and `stored_flights` puts the two together.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +12,19 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, TimestampTyp
 
 from gateclock.functions.measures import ratio, row_count, total
 from gateclock.operators import corrections as rules
-from gateclock.schema import FLIGHT_KEY, FLIGHTS, RAW_CORRECTIONS, ROUTE, struct_of, types_of
+from gateclock.schema import FLIGHT_KEY, FLIGHTS, MEASURES, RAW_CORRECTIONS, ROUTE, struct_of, types_of
 from gateclock.sources.scratch import materialize
-from gateclock.sources.store import Store, Table, Version, by_month
+from gateclock.sources.store import Store, Table, Version, by_month, days_of
 
-STORED_FLIGHTS = Table(
-    "corrected_flights",
-    struct_of(**types_of(FLIGHTS), **types_of(RAW_CORRECTIONS, rules.PRECEDENCE), is_deleted=BooleanType()),
+FILED = Table("filed_flights", FLIGHTS, divided_by=by_month)
+CHANGES = Table(
+    "changes",
+    struct_of(
+        **types_of(RAW_CORRECTIONS, [*FLIGHT_KEY, *rules.PRECEDENCE]),
+        is_deleted=BooleanType(),
+        **types_of(FLIGHTS, MEASURES),
+    ),
+    append=True,
     divided_by=by_month,
 )
 REJECTED = Table("rejected", struct_of(**types_of(RAW_CORRECTIONS), reason=StringType()), append=True)
@@ -36,21 +48,30 @@ CURRENT_ROUTES = Table("routes", _ROUTE_COLUMNS)
 
 
 def file_flights(flights: DataFrame, version: Version) -> DataFrame:
-    """Write flights as filed, untouched by any correction, and return the stored rows."""
-    return version.write(STORED_FLIGHTS, flights.withColumn("is_deleted", F.lit(False)).to(STORED_FLIGHTS.schema))
+    """Write flights as `FILED`, and return the stored rows."""
+    return version.write(FILED, flights.to(FLIGHTS))
+
 
+def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -> tuple[DataFrame, DataFrame]:
+    """Append the valid corrections that beat every stored one to `CHANGES`, reading only the days they concern.
 
-def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -> tuple[DataFrame, list[str]]:
-    """Rewrite only the months that valid corrections touch. Returns those months' new rows, and their names."""
-    latest = materialize(rules.winners(rules.valid_corrections(corrections)), store.spark)
-    months = STORED_FLIGHTS.parts_of(latest)
-    merged = rules.merge_corrections(store.read(STORED_FLIGHTS, months), latest)
-    return version.write(STORED_FLIGHTS, merged, months), months
+    Returns the stored flights with their keys before and after.
+    """
+    key = list(FLIGHT_KEY)
+    offered = materialize(rules.winners(rules.valid_corrections(corrections)), store.spark)
+    days = days_of(offered)
+    reigning = materialize(rules.winners(store.read_days(CHANGES, days).join(offered, key, "left_semi")))
+    precedence = F.struct(*rules.PRECEDENCE)
+    contested = offered.join(reigning.select(*key, precedence.alias("to_beat")), key, "left")
+    beats = F.col("to_beat").isNull() | (precedence > F.col("to_beat"))
+    winning = version.write(CHANGES, contested.where(beats).drop("to_beat"))
+    before = rules.corrected_flights(store.read_days(FILED, days), reigning).join(winning, key, "left_semi")
+    return before, winning.where(~F.col("is_deleted"))
 
 
-def without_deleted(stored: DataFrame) -> DataFrame:
-    """The flights among stored rows, each with the correction_id that last changed it, if any."""
-    return stored.where(~F.col("is_deleted")).drop("is_deleted", "issued_at")
+def stored_flights(store: Store, months: Collection[str] | None = None) -> DataFrame:
+    """The flights as corrected so far, or those of the named parts, each with the correction_id that last changed it."""
+    return rules.corrected_flights(store.read(FILED, months), materialize(rules.winners(store.read(CHANGES, months))))
 
 
 def apply_corrections(flights: DataFrame, corrections: DataFrame, store: Store) -> DataFrame:
@@ -58,14 +79,14 @@ def apply_corrections(flights: DataFrame, corrections: DataFrame, store: Store)
 
     `flights` fills a new store and is not read on later runs, which may bring any further corrections.
     """
-    if not store.parts(STORED_FLIGHTS):
+    if not store.parts(FILED):
         with store.commit() as version:
             file_flights(flights, version)
     with store.commit() as version:
         merge_into_flights(corrections, store, version)
         rejected = rules.rejected_corrections(corrections)
         version.write(REJECTED, rejected.join(store.read(REJECTED), "correction_id", "left_anti"))
-    return without_deleted(store.read(STORED_FLIGHTS))
+    return stored_flights(store)
 
 
 def write_history(corrections: DataFrame, store: Store) -> DataFrame:

@@ -2,18 +2,24 @@
 
 import functools
 import logging
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gateclock.errors import MissingColumnError, MissingInputError
-from gateclock.operators.headline import delay_causes, kpi_summary
+from gateclock.operators.headline import count_flights, delay_causes, kpi_summary
 from gateclock.operators.maps import departure_map
+from gateclock.operators.ranking import ascending, preview
 from gateclock.operators.routes import top_delayed_routes
-from gateclock.operators.search import RESULT_COLUMNS, Criterion, count_matches
+from gateclock.operators.search import RESULT_COLUMNS, Criterion, count_matches, export_matches
 from gateclock.schema import AIRPORTS, CAUSES, FLIGHT_NUMBER, no_rows, require_columns
 from gateclock.sources.csv import load_airports, load_flights
 from gateclock.sources.scratch import materialize
+from gateclock.sources.store import Table
 
 log = logging.getLogger(__name__)
 
@@ -21,18 +27,22 @@ REPORT = (
     "panel string, item string, origin string, dest string, metric double, num_flights long, "
     "latitude double, longitude double"
 )
+PANELS = Table("panels", REPORT)
 
+# The airports table, the path of its CSV file, a function that opens it, or None.
+Lookup = DataFrame | str | Callable[[], DataFrame] | None
 
-def _usable_lookup(spark: SparkSession, lookup: DataFrame | str | None) -> DataFrame | None:
+
+def _usable_lookup(spark: SparkSession, lookup: Lookup) -> DataFrame | None:
+    """Open the lookup and read all of it now, so that whatever is wrong with it cannot fail a panel later."""
     try:
-        if isinstance(lookup, str):
-            return load_airports(spark, lookup)
         if lookup is None:
             raise MissingInputError("There is no airport lookup.")
-        require_columns(lookup.columns, AIRPORTS.names, "The airport lookup")
-        return lookup.select(*(F.col(column.name).try_cast(column.dataType) for column in AIRPORTS))
-    except (MissingInputError, MissingColumnError) as problem:
-        log.warning("The map is left out. %s", problem)
+        table = load_airports(spark, lookup) if isinstance(lookup, str) else lookup() if callable(lookup) else lookup
+        require_columns(table.columns, AIRPORTS.names, "The airport lookup")
+        return materialize(table.select(*(F.col(column.name).try_cast(column.dataType) for column in AIRPORTS)))
+    except (MissingInputError, MissingColumnError, PySparkException, Py4JJavaError) as problem:
+        log.warning("The map is left out. %s", " ".join(str(problem).splitlines()[:2]))
         return None
 
 
@@ -51,13 +61,53 @@ def panels(flights: DataFrame, airports: DataFrame | None, **criteria: Criterion
     return functools.reduce(lambda report, rows: report.unionByName(rows, allowMissingColumns=True), labelled, empty)
 
 
-def dashboard_report(
-    spark: SparkSession, folder: str, lookup: DataFrame | str | None, **criteria: Criterion
-) -> DataFrame:
-    """All `panels` for a delivery folder, which is read and typed once.
+class Dashboard:
+    """A delivery folder, read and typed once, from which the panels and any number of searches are served.
 
-    `lookup` is the airports table or the path of its CSV file. If it is absent or malformed, only the map is left
-    out. A missing folder is an error.
+    If the lookup is absent, malformed or unreadable, only the map is left out. A missing folder is an error.
     """
-    flights = load_flights(spark, folder, cache=False).select(*RESULT_COLUMNS, FLIGHT_NUMBER, *CAUSES.values())
-    return panels(materialize(flights), _usable_lookup(spark, lookup), **criteria)
+
+    def __init__(self, spark: SparkSession, folder: str, lookup: Lookup = None):
+        flights = load_flights(spark, folder, cache=False)
+        self.flights = materialize(flights.select(*RESULT_COLUMNS, FLIGHT_NUMBER, *CAUSES.values()))
+        self.airports = _usable_lookup(spark, lookup)
+
+    def panels(self, **criteria: Criterion) -> DataFrame:
+        """All `panels`, with the number of matches of one search."""
+        return panels(self.flights, self.airports, **criteria)
+
+    def search(self, **criteria: Criterion) -> DataFrame:
+        """The first matches, numbered from 1 in row_no, each with num_matches and the table's total_flights.
+
+        A search without matches gives one row with row_no 0.
+        """
+        place = F.row_number().over(Window.orderBy(*ascending(*RESULT_COLUMNS)))
+        first = preview(export_matches(self.flights, **criteria)).select(place.alias("row_no"), "*")
+        shown = first.agg(F.collect_list(F.struct("*")).alias("rows")).select(F.inline_outer("rows"))
+        counts = {"num_matches": count_matches(self.flights, **criteria), "total_flights": count_flights(self.flights)}
+        return shown.fillna(0, ["row_no"]).withColumns({name: count.scalar() for name, count in counts.items()})
+
+
+def dashboard_report(spark: SparkSession, folder: str, lookup: Lookup, **criteria: Criterion) -> DataFrame:
+    """The panels of a `Dashboard`."""
+    return Dashboard(spark, folder, lookup).panels(**criteria)
+
+
+class Session(NamedTuple):
+    """All that a visit to the dashboard shows."""
+
+    panels: DataFrame
+    search_rows: DataFrame
+
+
+def dashboard_session(
+    spark: SparkSession, folder: str, lookup: Lookup, searches: Iterable[Mapping[str, Criterion]]
+) -> Session:
+    """The panels of a `Dashboard`, and beside them the rows of each search under its search_no, from 1."""
+    board = Dashboard(spark, folder, lookup)
+
+    def answer(number: int, criteria: Mapping[str, Criterion]) -> DataFrame:
+        return board.search(**criteria).select(F.lit(number).alias("search_no"), "*")
+
+    answers = [answer(*numbered) for numbered in enumerate(searches, start=1)] or [answer(0, {}).limit(0)]
+    return Session(board.panels().where("panel != 'search'"), functools.reduce(DataFrame.unionByName, answers))

@@ -11,10 +11,13 @@ from pyspark.sql.types import StringType
 from gateclock.functions.measures import row_count
 from gateclock.schema import FLIGHTS, struct_of, types_of
 from gateclock.sources.csv import parse_flights_by_file
-from gateclock.sources.lines import is_csv, list_files, number_lines, read_lines
+from gateclock.sources.lines import Delivery, is_csv, list_files
+from gateclock.sources.records import Records
 from gateclock.sources.scratch import materialize, short_lived
 from gateclock.sources.store import Store, Table
 
+FILES_PER_RUN = 100_000
+
 LOADED = Table("flights", struct_of(**types_of(FLIGHTS), file_name=StringType()), append=True)
 LEDGER = Table(
     "ledger", "file_name string, load_run int, duplicate_of string, rows_loaded long, fingerprint string", append=True
@@ -44,26 +47,30 @@ def _with_originals(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     return matched.select(*identity, F.nullif("original", "file_name").alias("duplicate_of"))
 
 
-def _names(listed: DataFrame) -> list[str]:
-    """File names from a folder's listing, which Spark holds in full anyway to plan a scan."""
-    return [row.file_name for row in listed.select("file_name").collect()]
-
-
 def _load(unseen: DataFrame, lines: DataFrame, store: Store) -> None:
     run = store.next_version()
-    arrivals = unseen.join(_fingerprints(number_lines(lines)), "file_name", "left").fillna("", ["fingerprint"])
+    arrivals = unseen.join(_fingerprints(lines), "file_name", "left").fillna("", ["fingerprint"])
     entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), store.read(LEDGER)))
-    is_repeat = F.col("file_name").isin(_names(entries.dropna(subset=["duplicate_of"])))
-    flights = parse_flights_by_file(lines.where(~is_repeat))
+    records = Records.of_numbered(lines).without_files(entries.dropna(subset=["duplicate_of"]))
     with store.commit(run) as version:
-        counts = version.write(LOADED, flights).groupBy("file_name").agg(row_count().alias("rows_loaded"))
+        loaded = version.write(LOADED, parse_flights_by_file(records))
+        counts = loaded.groupBy("file_name").agg(row_count().alias("rows_loaded"))
         version.write(LEDGER, entries.join(counts, "file_name", "left").fillna(0, ["rows_loaded"]))
 
 
-def load_new_files(folder: str, store: Store) -> int:
-    """Append the records of unseen CSV files to `LOADED` and note the files in the `LEDGER`. Returns how many."""
-    unseen = list_files(store.spark, folder).where(is_csv()).join(store.read(LEDGER), "file_name", "left_anti")
-    if names := _names(unseen):
-        with short_lived(store.spark):
-            _load(unseen, read_lines(store.spark, folder, only=names), store)
-    return len(names)
+def load_new_files(folder: str, store: Store, files_per_run: int = FILES_PER_RUN) -> int:
+    """Append the records of unseen CSV files to `LOADED` and note the files in the `LEDGER`. Returns how many.
+
+    A backlog is worked off in name order, in runs of `files_per_run` that are committed one by one.
+    """
+    spark, done = store.spark, 0
+    listing = list_files(spark, folder).where(is_csv())
+    while True:
+        with short_lived(spark):
+            unseen = listing.join(store.read(LEDGER), "file_name", "left_anti")
+            unseen = materialize(unseen.orderBy("file_name").limit(files_per_run))
+            if paths := [row.path for row in unseen.collect()]:
+                _load(unseen, Delivery(spark, folder, paths=paths).numbered_lines(), store)
+        done += len(paths)
+        if len(paths) < files_per_run:
+            return done

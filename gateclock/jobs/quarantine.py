@@ -1,49 +1,64 @@
-"""The strict load: a record with an unreadable measure is set aside whole, instead of being loaded with a null."""
+"""The strict load: a record with an unreadable measure is set aside whole, instead of being loaded with a null.
 
-from pyspark.sql import DataFrame
+Every record is parsed once and written once, to the part of `CHECKED` that its outcome names.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from gateclock.functions.fields import is_decimal, parse_text, parse_whole_number
-from gateclock.functions.rows import one_row_each
-from gateclock.schema import FILE_LINES, FLIGHTS, MEASURES
+from gateclock.functions.fields import is_decimal, parse_whole_number
+from gateclock.schema import FILE_LINES, FLIGHTS, MEASURES, struct_of, types_of
 from gateclock.sources.csv import type_flights
-from gateclock.sources.lines import is_csv, number_lines, read_lines
+from gateclock.sources.lines import Delivery, is_csv
 from gateclock.sources.records import Records
 from gateclock.sources.store import Store, Table
 
-LOADED = Table("checked_flights", FLIGHTS)
-QUARANTINE = Table("quarantine", FILE_LINES)
-BAD_FIELDS = Table("bad_fields", "file_name string, line_no long, column_name string, raw_value string, reason string")
+_FAULT = struct_of(column_name=StringType(), raw_value=StringType(), reason=StringType())
+
+
+def _outcome() -> Column:
+    return F.when(F.size("faults") > 0, "quarantined").otherwise("loaded")
+
+
+CHECKED = Table(
+    "checked_flights",
+    struct_of(**types_of(FILE_LINES), **types_of(FLIGHTS), faults=ArrayType(_FAULT)),
+    divided_by=_outcome,
+)
+
+
+def _fault(name: str) -> Column:
+    field = F.col(name)
+    reason = F.when(is_decimal(field), "out_of_range").otherwise("not_a_number")
+    return F.when((field != "") & parse_whole_number(field).isNull(), F.struct(F.lit(name), field, reason).cast(_FAULT))
+
+
+def loaded_flights(store: Store) -> DataFrame:
+    """The flights whose measures could all be read."""
+    return store.read(CHECKED, ["loaded"]).select(*FLIGHTS.names)
+
 
-_LINE = ["file_name", "line_no"]
+def quarantined_lines(store: Store) -> DataFrame:
+    """The lines that were set aside, as they were delivered."""
+    return store.read(CHECKED, ["quarantined"]).select(*FILE_LINES.names)
 
 
-def bad_fields(records: Records) -> DataFrame:
+def bad_fields(store: Store) -> DataFrame:
     """Every measure that is 'not_a_number', or a number that is 'out_of_range' of 32 bits."""
-    field = F.col("field")
-    return (
-        records.by_name(MEASURES, keep=_LINE)
-        .select(*_LINE, one_row_each({"column_name": name, "field": F.col(name)} for name in MEASURES))
-        .where((field != "") & parse_whole_number(field).isNull())
-        .select(
-            *_LINE,
-            "column_name",
-            parse_text(field).alias("raw_value"),
-            F.when(is_decimal(field), "out_of_range").otherwise("not_a_number").alias("reason"),
-        )
-    )
+    return store.read(CHECKED, ["quarantined"]).select("file_name", "line_no", F.inline("faults"))
 
 
 def load_lines_strictly(lines: DataFrame, store: Store) -> DataFrame:
-    """Write each record of numbered lines to either `LOADED` or `QUARANTINE`, and return the `BAD_FIELDS`."""
-    records = Records(lines.where(is_csv()), order="line_no")
+    """Load or quarantine each record of numbered lines in place of an earlier load, and return the `bad_fields`."""
+    fields = Records.of_numbered(lines.where(is_csv())).by_name(FLIGHTS.names, keep=FILE_LINES.names)
+    judged = fields.withColumn("faults", F.array_compact(F.array(*map(_fault, MEASURES))))
+    checked = type_flights(judged).withColumn("line_text", F.when(F.size("faults") > 0, F.col("line_text")))
     with store.commit() as version:
-        offending = version.write(BAD_FIELDS, bad_fields(records))
-        version.write(QUARANTINE, lines.join(offending, _LINE, "left_semi"))
-        version.write(LOADED, type_flights(records.without(offending).by_name(FLIGHTS.names)))
-    return store.read(BAD_FIELDS)
+        version.write(CHECKED, checked, parts=["loaded", "quarantined"])
+    return bad_fields(store)
 
 
 def load_folder_strictly(folder: str, store: Store) -> DataFrame:
     """`load_lines_strictly` for a delivery folder."""
-    return load_lines_strictly(number_lines(read_lines(store.spark, folder)), store)
+    return load_lines_strictly(Delivery.in_folder(store.spark, folder).numbered_lines(), store)

@@ -71,16 +71,14 @@ def winners(valid: DataFrame, *also_by: str) -> DataFrame:
     return first_per_group(valid, [*_KEY, *also_by], [F.desc(name) for name in PRECEDENCE])
 
 
-def merge_corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge `winners` into stored flights that carry the issued_at, correction_id and is_deleted of earlier ones.
+def corrected_flights(filed: DataFrame, latest: DataFrame) -> DataFrame:
+    """The filed flights with `winners` in place of those they name, and the correction_id of each such row.
 
-    A delete stays as a marked row, so that an older message arriving later cannot revive the flight. A corrected
-    row holds what its message states; the other columns are null.
+    A corrected row holds what its message states; the other columns are null.
     """
-    is_filed = F.col("correction_id").isNull()
-    untouched = stored.where(is_filed).join(latest, _KEY, "left_anti")
-    corrected = winners(stored.where(~is_filed).select(*latest.columns).unionByName(latest))
-    return untouched.unionByName(corrected, allowMissingColumns=True).select(*stored.columns)
+    restated = latest.where(~F.col("is_deleted")).drop("is_deleted", "issued_at")
+    merged = filed.join(latest, _KEY, "left_anti").unionByName(restated, allowMissingColumns=True)
+    return merged.select(*filed.columns, "correction_id")
 
 
 def correction_history(corrections: DataFrame) -> DataFrame:
@@ -199,16 +197,20 @@ def timely_restatements(corrections: DataFrame, within_days: int = 30) -> DataFr
     return timely.select("correction_id", *_KEY, F.col("arrdelay").alias("new_arr_delay"))
 
 
-def match_restatements(restatements: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each of the `timely_restatements` beside every filed row with its key, or alone if there is none.
+def pair_restatements(restatements: DataFrame, flights: DataFrame) -> DataFrame:
+    """The correction_id and both delays of each of the `timely_restatements` and every filed row with its key."""
+    filed = flights.select(*_KEY, F.col("arrdelay").alias("filed_arr_delay"))
+    return restatements.join(filed, _KEY).select("correction_id", "filed_arr_delay", "new_arr_delay")
+
+
+def with_unmatched(pairs: DataFrame, restatements: DataFrame) -> DataFrame:
+    """The rows of `pair_restatements` with their delay_change, and one row for each restatement that has none.
 
     This is not written as an outer join, in which Spark could not split a flight that was filed very many times.
     """
-    filed = flights.select(*_KEY, F.col("arrdelay").alias("filed_arr_delay"))
-    matched = materialize(restatements.join(filed, _KEY).withColumn("is_matched", F.lit(True)))
-    alone = restatements.join(matched.select("correction_id").distinct(), "correction_id", "left_anti")
+    alone = restatements.join(pairs.select("correction_id").distinct(), "correction_id", "left_anti")
+    matched = pairs.withColumn("is_matched", F.lit(True))
     return matched.unionByName(alone.withColumn("is_matched", F.lit(False)), allowMissingColumns=True).select(
-        "flightdate",
         "correction_id",
         "is_matched",
         "filed_arr_delay",

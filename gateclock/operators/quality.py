@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateclock.functions.fields import quoted
 from gateclock.functions.geo import is_position
 from gateclock.functions.measures import (
     has_flight_key,
@@ -21,6 +22,33 @@ from gateclock.schema import AIRLINE, CAUSES, FLIGHT_KEY, MEASURES, ROUTE
 from gateclock.sources.scratch import materialize
 
 
+def column_totals(table: DataFrame) -> DataFrame:
+    """Control totals of any table: each column's type, exact counts of its values, and the total of an int column.
+
+    One scan reduces the table to a count per column and value; all figures follow from those counts.
+    """
+    # Adding zero makes -0.0 read like the 0.0 that it equals.
+    texts = [(quoted(name) + 0.0 if kind == "double" else quoted(name)).cast("string") for name, kind in table.dtypes]
+    values = table.select(F.posexplode(F.array(*texts).cast("array<string>")).alias("place", "value"))
+    declared = F.posexplode(F.lit([list(column) for column in table.dtypes]).cast("array<array<string>>"))
+    columns = table.sparkSession.range(1).select(declared.alias("place", "column"))
+    value, count = F.col("value"), F.col("count")
+    is_int = F.col("place").isin([place for place, (_, kind) in enumerate(table.dtypes) if kind == "int"])
+    counts = {
+        "num_values": F.sum(F.when(value.isNotNull(), count)),
+        "num_null": F.sum(F.when(value.isNull(), count)),
+        "num_distinct": F.count(value),
+    }
+    figures = counts | {"total": F.sum(F.when(is_int, wide(value) * count))}
+    by_place = values.groupBy("place", "value").count().groupBy("place")
+    return (
+        columns.selectExpr("place", "column[0] AS column_name", "column[1] AS data_type")
+        .join(by_place.agg(*(figure.alias(name) for name, figure in figures.items())), "place", "left")
+        .fillna(0, list(counts))
+        .drop("place")
+    )
+
+
 def measure_profile(raw_flights: DataFrame) -> DataFrame:
     """Per measure, what truncating it to a 32-bit integer loses, and the spread of the values that remain.
 

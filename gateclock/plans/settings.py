@@ -11,6 +11,9 @@ OPENING_DAY = datetime.date(REPORTING_YEAR, 1, 1)
 # The network's flagship service, as a traveller might type it.
 TYPED_SEARCH = {"origin": "qhb", "dest": "Xlm", "airline": "zq", "flight_number": "1125"}
 
+# What one visitor searches for in turn: the opening day, the flagship route, and an airport outside the network.
+SESSION_SEARCHES = ({"day": OPENING_DAY}, {"origin": "qhb", "dest": "Xlm", "airline": "zq"}, {"origin": "jfk"})
+
 # Models learn from the flights before this day and are tried on the rest.
 HOLD_OUT_DAY = datetime.date(REPORTING_YEAR, 11, 1)
 FORECAST_START = datetime.date(REPORTING_YEAR, 12, 4)

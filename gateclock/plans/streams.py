@@ -96,7 +96,7 @@ def stream_cancellation_waves(spark: SparkSession, data_dir: str, store_dir: str
     """
     store = open_store(spark, store_dir)
     operations.track_cancellation_waves(tables.flight_feed(spark, data_dir), store).awaitTermination()
-    return store.read(operations.WAVES)
+    return operations.cancellation_waves(store)
 
 
 STREAM_CANCELLATION_WAVES_SQL = f"""
@@ -190,7 +190,7 @@ def stream_correction_matches(spark: SparkSession, data_dir: str, store_dir: str
     """
     store, feed = open_store(spark, store_dir), tables.correction_feed(spark, data_dir)
     corrections.match_feeds(tables.flight_feed(spark, data_dir), feed, store).awaitTermination()
-    return store.read(corrections.MATCHES).drop("flightdate")
+    return corrections.matches(store)
 
 
 STREAM_CORRECTION_MATCHES_SQL = f"""

@@ -4,16 +4,19 @@ A job writes all tables of one step into a hidden folder and renames it to the s
 
     <root>/version-00000002/flights/part=2013-03-01/*.parquet
     <root>/version-00000002/rejected/*.parquet
+    <root>/version-00000002/_contents.json
 
-Readers see all of a version or none of it, and nothing is ever overwritten or removed. Like a Spark streaming
-checkpoint, a store needs a file system with atomic folder renames and has one writer at a time.
+The last file says which versions hold each table at that point, so a reader opens one file and lists no history.
+Readers see all of a version or none of it, and nothing is ever overwritten. Like a Spark streaming checkpoint, a store
+needs a file system with atomic folder renames and has one writer at a time.
 """
 
+import bisect
 import datetime
-import itertools
+import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,6 +31,11 @@ from gateclock.sources import files
 _UNDATED = "undated"
 _VERSION = re.compile(r"version-(\d+)")
 _PART = "part"
+_WHOLE = ""
+_CONTENTS = "_contents.json"
+
+# For each table and each of its parts, or `_WHOLE`, the versions whose rows it consists of.
+Contents = dict[str, dict[str, list[int]]]
 
 
 @dataclass(frozen=True)
@@ -63,8 +71,13 @@ def month_part(day: datetime.date | None) -> str:
     return day.replace(day=1).isoformat() if day else _UNDATED
 
 
-def _parts_in(spark: SparkSession, folder: str) -> list[str]:
-    return files.partition_values(spark, folder, _PART)
+def days_of(rows: DataFrame) -> dict[int, str]:
+    """The flight dates in `rows`, as days since 1970, each with the part in which `by_month` puts it."""
+    return dict(rows.dropna(subset=["flightdate"]).select(F.unix_date("flightdate"), by_month()).distinct().collect())
+
+
+def _subfolder(table: str, part: str) -> str:
+    return table if part == _WHOLE else f"{table}/{_PART}={part}"
 
 
 class Version:
@@ -73,6 +86,7 @@ class Version:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._written: list[tuple[Table, list[str]]] = []
 
     def write(self, table: Table, rows: DataFrame, parts: Collection[str] = ()) -> DataFrame:
         """Write a table and return the written rows, which stay readable until the version is committed.
@@ -84,24 +98,35 @@ class Version:
             rows.withColumn(_PART, table.divided_by()).write.partitionBy(_PART).parquet(folder)
             for part in parts:
                 files.make_folder(self._spark, f"{folder}/{_PART}={part}")
+            self._written.append((table, files.partition_values(self._spark, folder, _PART)))
         else:
             rows.write.parquet(folder)
+            self._written.append((table, [_WHOLE]))
         return self._spark.read.schema(table.schema).parquet(folder).drop(_PART)
 
-    def parts(self, table: Table) -> list[str]:
-        """The names of the parts of a divided table that this version has written."""
-        return _parts_in(self._spark, f"{self._folder}/{table.name}")
+    def enter_into(self, contents: Contents, number: int) -> list[tuple[int, str]]:
+        """Note in `contents` what was written, and return the version and subfolder of all that it supersedes."""
+        superseded = []
+        for table, parts in self._written:
+            for part in parts:
+                holders = contents.setdefault(table.name, {}).setdefault(part, [])
+                if holders and not table.append:
+                    superseded.append((holders.pop(), _subfolder(table.name, part)))
+                holders.append(number)
+        return superseded
 
 
 class Store:
-    """The versions under one root folder."""
+    """The versions under one root folder. They are numbered without gaps, from 0 or 1."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._own_versions: set[int] = set()
+        self._own_superseded: list[tuple[int, str]] = []
 
     def versions(self) -> list[int]:
-        """The numbers of the committed versions, ascending."""
+        """The numbers of all committed versions, ascending."""
         matches = map(_VERSION.fullmatch, files.names_in(self.spark, self.root))
         return sorted(int(match[1]) for match in matches if match)
 
@@ -109,46 +134,75 @@ class Store:
         """Whether a version has been committed."""
         return files.exists(self.spark, self._folder(number))
 
+    def is_new(self) -> bool:
+        """Whether nothing has been committed."""
+        return not (self.has_version(0) or self.has_version(1))
+
     def next_version(self) -> int:
-        """The number after the last committed one; 1 for a new store."""
-        return max(self.versions(), default=0) + 1
+        """The number after the last committed one, found by doubling and halving; 1 for a new store."""
+        beyond = 1
+        while self.has_version(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self.has_version(number))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Version]:
-        """Write a version, by default the next. It becomes visible only if the block ends without an error."""
-        target = self._folder(self.next_version() if number is None else number)
-        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-        files.make_folder(self.spark, draft)
-        yield Version(self.spark, draft)
-        files.rename(self.spark, draft, target)
+        """Write a version, by default the next. If the block ends with an error, its draft is removed unseen."""
+        number = self.next_version() if number is None else number
+        own_draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        files.make_folder(self.spark, own_draft)
+        try:
+            yield (version := Version(self.spark, own_draft))
+            superseded = version.enter_into(contents := self._contents(), number)
+            files.write_bytes(self.spark, f"{own_draft}/{_CONTENTS}", json.dumps(contents).encode())
+            files.rename(self.spark, own_draft, self._folder(number))
+        except Exception:
+            self._remove(own_draft)
+            raise
+        self._own_versions.add(number)
+        own = (f"{self._folder(old)}/{subfolder}" for old, subfolder in superseded if old in self._own_versions)
+        self._own_superseded += [(number, folder) for folder in own]
+
+    def expire(self, keep: int = 10) -> None:
+        """Remove the parts that this object wrote and that were superseded at least `keep` versions ago.
+
+        Readers that started before then lose their files. What an earlier run wrote is never removed.
+        """
+        newest = max(self._own_versions, default=0)
+        while self._own_superseded and self._own_superseded[0][0] <= newest - keep:
+            self._remove(self._own_superseded.pop(0)[1])
 
     def parts(self, table: Table) -> list[str]:
         """The names of the parts of a divided table."""
-        return sorted({part for folder in self._newest_first(table) for part in _parts_in(self.spark, folder)})
+        return sorted(self._contents().get(table.name, {}))
 
     def current_folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table now. Its other folders are history that may be archived."""
-        if not table.divided_by:
-            written = (folder for folder in self._newest_first(table) if files.exists(self.spark, folder))
-            return list(written if table.append else itertools.islice(written, 1))
-
-        folders, replaced = [], set()
-        for folder in self._newest_first(table):
-            if parts is not None and replaced.issuperset(parts):
-                break
-            found = {part for part in _parts_in(self.spark, folder) if parts is None or part in parts} - replaced
-            folders += [f"{folder}/{_PART}={part}" for part in sorted(found)]
-            if not table.append:
-                replaced |= found
-        return folders
+        return [
+            f"{self._folder(number)}/{_subfolder(table.name, part)}"
+            for part, numbers in self._contents().get(table.name, {}).items()
+            if parts is None or part in parts
+            for number in numbers
+        ]
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table's current rows, or those of the named parts only. A table that was never written is empty."""
         folders = self.current_folders(table, parts)
         return self.spark.read.schema(table.schema).parquet(*folders) if folders else no_rows(self.spark, table.schema)
 
+    def read_days(self, table: Table, days: Mapping[int, str]) -> DataFrame:
+        """The rows of a table `by_month` on the `days_of` other rows. Parquet skips row groups without such a day."""
+        dates = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
+        return self.read(table, set(days.values())).where(f"flightdate IN ({dates})")
+
     def _folder(self, number: int) -> str:
         return f"{self.root}/version-{number:08d}"
 
-    def _newest_first(self, table: Table) -> list[str]:
-        return [f"{self._folder(number)}/{table.name}" for number in reversed(self.versions())]
+    def _contents(self) -> Contents:
+        if self.is_new():
+            return {}
+        return json.loads(files.read_bytes(self.spark, f"{self._folder(self.next_version() - 1)}/{_CONTENTS}"))
+
+    def _remove(self, own_folder: str) -> None:
+        system, location = files.locate(self.spark, own_folder)
+        system.delete(location, True)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from gateclock.functions.measures import arrival_totals, has_flight_key, headline_from_totals
-from gateclock.jobs.corrections import file_flights, merge_into_flights, without_deleted
+from gateclock.functions.measures import arrival_totals, has_flight_key, headline_from_totals, total
+from gateclock.jobs.corrections import file_flights, merge_into_flights
 from gateclock.operators import corrections as rules
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHTS, RAW_CORRECTIONS, struct_of, types_of
 from gateclock.sources.scratch import materialize
-from gateclock.sources.store import Store, Table, Version, by_month, by_month_of
+from gateclock.sources.store import Store, Table, Version, by_month, by_month_of, days_of
 from gateclock.streaming.runner import FIRST_BATCH_VERSION, start_stream
 
 _JUDGED = struct_of(**types_of(RAW_CORRECTIONS), disposition=StringType(), lag_seconds=LongType())
@@ -22,24 +22,21 @@ REJECTED = Table("rejected", _JUDGED, append=True, divided_by=by_month_of("recei
 AIRLINE_KPIS = Table(
     "airline_kpis", f"{AIRLINE} string, total_flights long, cancelled_flights long, avg_arr_delay double"
 )
-_MONTH_TOTALS = Table(
-    "month_totals",
-    f"month string, {AIRLINE} string, num_flights long, cancelled_flights long, timed_flights long, "
-    "total_arr_delay long",
+_AIRLINE_TOTALS = Table(
+    "airline_totals",
+    f"{AIRLINE} string, num_flights long, cancelled_flights long, timed_flights long, total_arr_delay long",
 )
 
-MATCHES = Table(
-    "matches",
-    "flightdate date, correction_id long, is_matched boolean, filed_arr_delay int, new_arr_delay int, "
-    "delay_change long",
-    divided_by=by_month,
+_FILED_DELAYS = Table(
+    "filed_delays", struct_of(**types_of(FLIGHTS, [*FLIGHT_KEY, "arrdelay"])), append=True, divided_by=by_month
 )
-_RECEIVED = Table(
-    "received",
-    struct_of(**types_of(FLIGHTS, [*FLIGHT_KEY, "arrdelay"]), correction_id=LongType(), new_arr_delay=IntegerType()),
+_RESTATEMENTS = Table(
+    "restatements",
+    struct_of(correction_id=LongType(), **types_of(FLIGHTS, FLIGHT_KEY), new_arr_delay=IntegerType()),
     append=True,
     divided_by=by_month,
 )
+_PAIRS = Table("pairs", "correction_id long, filed_arr_delay int, new_arr_delay int", append=True)
 
 
 def dispositions(store: Store, months: Collection[str] | None = None) -> DataFrame:
@@ -65,12 +62,13 @@ def take_in_corrections(corrections: DataFrame, store: Store, every: str | None
     return start_stream(corrections, store, append, every=every)
 
 
-def _publish_airline_kpis(rewritten: DataFrame, months: list[str], store: Store, version: Version) -> None:
-    """Recount the rewritten `months`, and take the totals of all others from the version before."""
-    recounted = without_deleted(rewritten).groupBy(by_month().alias("month"), AIRLINE).agg(*arrival_totals())
-    others = store.read(_MONTH_TOTALS).where(~F.col("month").isin(months))
-    totals = version.write(_MONTH_TOTALS, others.unionByName(recounted))
-    version.write(AIRLINE_KPIS, totals.groupBy(AIRLINE).agg(*headline_from_totals()))
+def _publish_airline_kpis(removed: DataFrame, added: DataFrame, store: Store, version: Version) -> None:
+    """Move the totals of the version before by the flights that have gone and come."""
+    gone, come = (rows.groupBy(AIRLINE).agg(*arrival_totals()) for rows in (removed, added))
+    sums = come.columns[1:]
+    terms = store.read(_AIRLINE_TOTALS).union(come).union(gone.withColumns({name: -F.col(name) for name in sums}))
+    moved = terms.groupBy(AIRLINE).agg(*(total(name).alias(name) for name in sums)).where("num_flights > 0")
+    version.write(AIRLINE_KPIS, version.write(_AIRLINE_TOTALS, moved).groupBy(AIRLINE).agg(*headline_from_totals()))
 
 
 def track_corrected_kpis(
@@ -80,9 +78,9 @@ def track_corrected_kpis(
 
     The static `flights` fill a new store and are not read when the job resumes.
     """
-    if not store.versions():
+    if store.is_new():
         with store.commit(FIRST_BATCH_VERSION - 1) as first:
-            _publish_airline_kpis(file_flights(flights, first), [], store, first)
+            _publish_airline_kpis(flights.limit(0), file_flights(flights, first), store, first)
 
     def merge(batch: DataFrame, version: Version) -> None:
         _publish_airline_kpis(*merge_into_flights(batch, store, version), store, version)
@@ -90,22 +88,29 @@ def track_corrected_kpis(
     return start_stream(corrections.drop("remark"), store, merge, every=every)
 
 
+def matches(store: Store) -> DataFrame:
+    """Every restatement that `match_feeds` has received, beside each of its filed flights or still alone."""
+    return rules.with_unmatched(store.read(_PAIRS), store.read(_RESTATEMENTS))
+
+
 def match_feeds(flights: DataFrame, corrections: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `MATCHES` of each timely restatement with the filed flight, whichever of the two streams is first.
+    """Pair each timely restatement with the filed flight, whichever of the two streams is first. See `matches`.
 
-    Spark's outer join of two streams needs a watermark and would hold every flight in its state. Here both feeds
-    are appended to a table by month, and the months that a batch touches are matched again, so an unmatched
-    message shows at once and is replaced when its flight arrives.
+    Spark's outer join of two streams needs a watermark and would hold every flight in its state. Here both feeds are
+    appended to tables, and a batch appends only the pairs that its own rows complete, so nothing is ever rewritten.
     """
     filed = flights.where(has_flight_key()).select(*FLIGHT_KEY, "arrdelay")
     both = filed.unionByName(rules.timely_restatements(corrections), allowMissingColumns=True)
     is_flight = F.col("correction_id").isNull()
 
     def match(batch: DataFrame, version: Version) -> None:
-        arrived = version.write(_RECEIVED, batch)
-        months = version.parts(_RECEIVED)
-        received = store.read(_RECEIVED, months).unionByName(arrived)
-        restatements = materialize(received.where(~is_flight).drop("arrdelay").distinct())
-        version.write(MATCHES, rules.match_restatements(restatements, received.where(is_flight)), months)
+        new_flights = version.write(_FILED_DELAYS, batch.where(is_flight).select(*_FILED_DELAYS.schema.names))
+        messages = materialize(batch.where(~is_flight).select(*_RESTATEMENTS.schema.names).distinct(), store.spark)
+        days = days_of(messages)
+        unseen = messages.join(store.read_days(_RESTATEMENTS, days), "correction_id", "left_anti")
+        new_messages = version.write(_RESTATEMENTS, unseen)
+        waiting = store.read_days(_RESTATEMENTS, days_of(new_flights)).unionByName(new_messages)
+        with_old_flights = rules.pair_restatements(new_messages, store.read_days(_FILED_DELAYS, days))
+        version.write(_PAIRS, rules.pair_restatements(waiting, new_flights).unionByName(with_old_flights))
 
     return start_stream(both, store, match, every=every)

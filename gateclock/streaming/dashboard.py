@@ -9,10 +9,10 @@ from gateclock.operators.headline import headline_figures
 from gateclock.operators.maps import join_coordinates
 from gateclock.operators.ranking import top_k
 from gateclock.operators.routes import BUSY_FLIGHTS, filter_busy_routes, route_delays
-from gateclock.schema import CAUSES, ROUTE
+from gateclock.schema import CAUSES, ROUTE, no_rows
 from gateclock.sources.scratch import materialize
 from gateclock.sources.store import Store, Table, Version, by_month
-from gateclock.streaming.runner import start_stream, upsert
+from gateclock.streaming.runner import FIRST_BATCH_VERSION, start_stream, upsert
 
 KPIS = Table(
     "kpis",
@@ -28,13 +28,16 @@ MAP_POINTS = Table(
 
 
 def track_kpis(flights: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Publish the headline figures and the cause means as `KPIS` after each batch."""
-    causes = [F.avg(column).alias(f"avg_{cause}") for cause, column in CAUSES.items()]
+    """Publish the headline figures and the cause means as `KPIS` before the first batch and after each."""
+    aggregates = [*headline_figures(), *(F.avg(column).alias(f"avg_{cause}") for cause, column in CAUSES.items())]
 
     def publish(figures: DataFrame, version: Version) -> None:
         version.write(KPIS, figures)
 
-    return start_stream(flights.agg(*headline_figures(), *causes), store, publish, "complete", every)
+    if store.is_new():
+        with store.commit(FIRST_BATCH_VERSION - 1) as first:
+            publish(no_rows(store.spark, flights.schema).agg(*aggregates), first)
+    return start_stream(flights.agg(*aggregates), store, publish, "complete", every)
 
 
 def track_top_delayed_routes(

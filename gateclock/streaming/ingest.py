@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gateclock.functions.measures import cancelled_count, row_count
 from gateclock.schema import FLIGHTS
 from gateclock.sources.csv import parse_flights
-from gateclock.sources.lines import pin_lines, watch_lines
+from gateclock.sources.lines import Delivery, watch_paths
+from gateclock.sources.records import Records
 from gateclock.sources.store import Store, Table, Version
 from gateclock.streaming.runner import start_stream
 
@@ -17,10 +18,12 @@ INGESTED = Table("flights", FLIGHTS, append=True)
 def ingest_folder(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Watch a delivery folder and append each CSV file's records to `INGESTED`. Files must appear complete."""
 
-    def append(lines: DataFrame, version: Version) -> None:
-        version.write(INGESTED, parse_flights(pin_lines(store.spark, lines)))
+    def append(arrivals: DataFrame, version: Version) -> None:
+        # The batch is the list of files that the stream has just made; no line of them has been read yet.
+        if paths := [path for (path,) in arrivals.collect()]:
+            version.write(INGESTED, parse_flights(Records.of_delivery(Delivery(store.spark, folder, paths=paths))))
 
-    return start_stream(watch_lines(store.spark, folder), store, append, every=every)
+    return start_stream(watch_paths(store.spark, folder), store, append, every=every)
 
 
 def daily_totals(store: Store) -> DataFrame:

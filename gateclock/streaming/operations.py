@@ -28,8 +28,10 @@ ALERTS = Table(
     "max_dep_delay int",
     divided_by=by_month_of("window_start"),
 )
-WAVES = Table(
-    "waves", "origin string, wave_start timestamp, wave_end timestamp, cancelled_flights long, weather_flights long"
+_RUNS = Table(
+    "cancellation_runs",
+    "origin string, wave_start timestamp, wave_end timestamp, cancelled_flights long, weather_flights long",
+    divided_by=by_month_of("wave_start"),
 )
 AIRCRAFT = Table(
     "aircraft",
@@ -75,47 +77,64 @@ def track_delay_alerts(
     return start_stream(windows, store, publish, "update", every)
 
 
-def _join_into_waves(periods: DataFrame, max_gap: int) -> DataFrame:
-    in_order = Window.partitionBy("origin").orderBy("first")
-    starts_wave = F.coalesce(F.col("first") - F.lag("last").over(in_order) > max_gap, F.lit(True))
+def _joined(runs: DataFrame, wave: Column | str) -> DataFrame:
     return (
-        periods.withColumn("starts_wave", starts_wave)
-        .withColumn("wave", F.count_if("starts_wave").over(in_order))
-        .groupBy("origin", "wave")
+        runs.groupBy("origin", wave)
         .agg(
-            as_timestamp(F.min("first")).alias("wave_start"),
-            as_timestamp(F.max("last")).alias("wave_end"),
-            F.sum("flights").alias("cancelled_flights"),
-            F.sum("by_weather").alias("weather_flights"),
+            F.min("wave_start").alias("wave_start"),
+            F.max("wave_end").alias("wave_end"),
+            F.sum("cancelled_flights").alias("cancelled_flights"),
+            F.sum("weather_flights").alias("weather_flights"),
         )
         .drop("wave")
     )
 
 
+def _around_new_runs(runs: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The runs of every `wave` in which at least one `is_new`."""
+    in_order = Window.partitionBy("origin").orderBy("wave_start")
+    reached = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("starts_wave", F.unix_seconds("wave_start") - F.unix_seconds(reached) > 60 * max_gap_minutes)
+        .withColumn("wave", F.count_if("starts_wave").over(in_order))
+        .withColumn("has_changed", F.bool_or("is_new").over(Window.partitionBy("origin", "wave")))
+        .where("has_changed")
+    )
+
+
+def cancellation_waves(store: Store, min_flights: int = 2) -> DataFrame:
+    """The waves of at least `min_flights` that `track_cancellation_waves` has found so far."""
+    return store.read(_RUNS).where(F.col("cancelled_flights") >= min_flights)
+
+
 def track_cancellation_waves(
-    flights: DataFrame, store: Store, max_gap_minutes: int = 360, min_flights: int = 2, every: str | None = None
+    flights: DataFrame, store: Store, max_gap_minutes: int = 360, every: str | None = None
 ) -> StreamingQuery:
-    """Publish as `WAVES` the runs of cancellations at an origin that follow each other within `max_gap_minutes`.
+    """Keep the runs of cancellations at an origin that follow each other within `max_gap_minutes`.
 
-    Cancellations in the same fixed period of that length always share a wave. State is therefore one row per origin
-    and period, which combines before the shuffle, whereas a session window would send a hub's rows to one task.
+    Cancellations in the same fixed period of that length always share a wave, so a batch shrinks to one row per origin
+    and period before the shuffle, whereas a session window would send a hub's rows to one task. Waves only ever grow
+    and join, so those next to these periods are rebuilt from their stored totals, and no other is touched.
     """
-    periods = (
-        _departures(flights.where(is_cancelled()))
-        .groupBy("origin", time_block("minute", max_gap_minutes).alias("period"))
-        .agg(
-            F.min("minute").alias("first"),
-            F.max("minute").alias("last"),
-            row_count().alias("flights"),
-            F.count_if(F.col("cancellationcode") == CANCELLATION_CODES["weather"]).alias("by_weather"),
-        )
+    cancellations = _departures(flights.where(is_cancelled())).select(
+        "origin",
+        "minute",
+        as_timestamp("minute").alias("wave_start"),
+        as_timestamp("minute").alias("wave_end"),
+        F.lit(1).alias("cancelled_flights"),
+        F.col("cancellationcode").eqNullSafe(CANCELLATION_CODES["weather"]).cast("int").alias("weather_flights"),
     )
 
-    def publish(all_periods: DataFrame, version: Version) -> None:
-        waves = _join_into_waves(all_periods, max_gap_minutes)
-        version.write(WAVES, waves.where(F.col("cancelled_flights") >= min_flights))
+    def absorb(batch: DataFrame, version: Version) -> None:
+        periods = materialize(_joined(batch, time_block("minute", max_gap_minutes).alias("wave")), store.spark)
+        stored = store.read(_RUNS).join(periods, "origin", "left_semi").withColumn("is_new", F.lit(False))
+        runs = stored.unionByName(periods.withColumn("is_new", F.lit(True)))
+        members = materialize(_around_new_runs(runs, max_gap_minutes))
+        parts = _RUNS.parts_of(members)
+        unchanged = store.read(_RUNS, parts).join(members, ["origin", "wave_start"], "left_anti")
+        version.write(_RUNS, unchanged.unionByName(_joined(members, "wave")), parts)
 
-    return start_stream(periods, store, publish, "complete", every)
+    return start_stream(cancellations, store, absorb, every=every)
 
 
 def track_aircraft(flights: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

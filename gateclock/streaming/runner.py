@@ -22,7 +22,8 @@ def start_stream(
     """Commit what `write_batch` writes for each micro-batch as one version of the store.
 
     With an interval such as "1 minute" the query keeps running; without, it ends after the input that is there.
-    The checkpoint lives in the store, and a batch that Spark repeats after a stop is not written again.
+    The checkpoint lives in the store, and a batch that Spark repeats after a stop is not written again. What the
+    query itself superseded some batches ago is removed, so the store does not grow by a copy with every batch.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -33,6 +34,7 @@ def start_stream(
             return
         with short_lived(store.spark), store.commit(number) as version:
             write_batch(batch, version)
+        store.expire()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_checkpoint")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -18,6 +18,8 @@ def folder(tmp_path):
         ("dashboard {folder} --day 2013-01-01", "avg_arr_delay"),
         ("search {folder} --origin aaa", "Matching flights: 1"),
         ("search {folder} --flight-number 7", "No flight matches"),
+        ("dashboard {folder} --origin bbb", "2013-01-02"),
+        ("convert {folder}", "arrdelay"),
         ("audit {folder}", "missing_columns"),
         ("load {folder} --store {store}", "New files: 1"),
         ("load-strictly {folder} --store {store}", "not_a_number"),
@@ -38,7 +40,7 @@ def test_a_named_query_is_written_as_parquet(spark, sample_dir, tmp_path):
 def test_only_a_query_that_stores_tables_takes_a_store(spark, sample_dir, store):
     assert main(["run", sample_dir, "stream_kpi_summary", "--store", store.root], spark) == 0
     assert main(["run", sample_dir, "kpi_summary", "--store", store.root], spark) == 1
-    assert store.versions() == [1]
+    assert store.versions() == [0, 1]
 
 
 def test_a_missing_folder_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):

@@ -19,8 +19,8 @@ def test_every_record_is_either_loaded_or_quarantined(store, tmp_path):
             ("a.csv", 6, "arrdelay", " 3e10 ", "out_of_range"),
         ],
     )
-    assert_rows(store.read(quarantine.QUARANTINE), [("a.csv", 4, lines[3]), ("a.csv", 6, lines[5])])
-    assert_rows(store.read(quarantine.LOADED).select("origin", "arrdelay"), [("AAA", 1), ("DDD", None)])
+    assert_rows(quarantine.quarantined_lines(store), [("a.csv", 4, lines[3]), ("a.csv", 6, lines[5])])
+    assert_rows(quarantine.loaded_flights(store).select("origin", "arrdelay"), [("AAA", 1), ("DDD", None)])
 
 
 def test_incremental_loads_survive_a_stop_and_skip_repeated_deliveries(store, tmp_path, stop_before_commit):

@@ -10,7 +10,7 @@ from gateclock.jobs.audit import audit_folder
 from gateclock.schema import FLIGHTS
 from gateclock.sources.archive import restore_files
 from gateclock.sources.csv import load_airports, load_flights, scan_csv_folder, scan_csv_inferred
-from gateclock.sources.lines import number_lines, read_lines
+from gateclock.sources.lines import Delivery
 from tests.builders import day, file_lines, frame, write_files
 from tests.compare import assert_rows
 
@@ -86,7 +86,7 @@ def test_restored_files_read_back_line_for_line_however_they_are_split(spark, co
     long_file = [""] * 600 + ["ArrDelay", *map(str, range(600))]
     rows = file_lines({"long.csv": long_file, "_a b+c%41/é.csv": ["x", "", "y"], ".csv": ["z"], "encoded~.csv": ["w"]})
     folder = restore_files(frame(spark, "flight_lines", reversed(rows)), lines_per_piece=lines_per_piece)
-    assert_rows(number_lines(read_lines(spark, folder)), [tuple(row.values()) for row in rows])
+    assert_rows(Delivery(spark, folder).numbered_lines(), [tuple(row.values()) for row in rows])
     assert_rows(load_flights(spark, folder, cache=False).select("arrdelay"), [(n,) for n in [*range(600), None]])
 
 

@@ -81,7 +81,7 @@ def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, store):
     for delay in (10, 20, 60):
         add_file(tmp_path, "flights", [flight(arrdelay=delay)])
     dashboard.track_kpis(tables.flight_feed(spark, str(tmp_path), batch_bytes=1), store).awaitTermination()
-    assert store.versions() == [1, 2, 3]
+    assert store.versions() == [0, 1, 2, 3]
     assert_rows(store.read(dashboard.KPIS), [(3, 0, 30.0, None, None, None, None, None)])
 
 
