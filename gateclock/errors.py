@@ -15,3 +15,7 @@ class MissingColumnError(GateclockError, ValueError):
 
 class StorageError(GateclockError):
     """Shared storage is not set up, or refused a change."""
+
+
+class IntegrityError(GateclockError):
+    """Tables that were about to be published contradict each other."""

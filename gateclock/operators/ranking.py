@@ -44,6 +44,12 @@ def first_per_group(
     return first if rank else first.drop(place)
 
 
+def most_frequent(rows: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
+    """Per group, the most frequent non-null value of `column` as `name`; the lowest if several tie."""
+    counted = rows.dropna(subset=[column]).groupBy(*group, F.col(column).alias(name)).count()
+    return first_per_group(counted, group, highest_first("count", [name])).drop("count")
+
+
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS, ordered: bool = True) -> DataFrame:
     """The first `n` rows by all columns. If not `ordered`, any `n` rows, for which the scan can stop early."""
     return (rows.orderBy(*ascending(*rows.columns)) if ordered else rows).limit(n)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.jobs import corrections as jobs
-from gateclock.operators import corrections
+from gateclock.operators import corrections, orphans
 from gateclock.plans.fragments import CORRECTED, HEADLINE, KEY, TYPED, VALID, in_utc
 from gateclock.plans.settings import RESTATEMENT_DAYS
 from gateclock.schema import FLIGHT_KEY, MEASURES
@@ -103,3 +103,31 @@ SELECT reporting_airline, count(*) AS restated_flights, avg(arrdelay - filed) AS
 FROM winners JOIN (SELECT {KEY}, avg(arrdelay) AS filed FROM typed GROUP BY ALL) USING ({KEY})
 WHERE change_kind = 'upsert' AND arrdelay IS NOT NULL AND filed IS NOT NULL GROUP BY reporting_airline
 """
+
+
+def link_orphan_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each correction whose key matches no filed flight, the flight that was probably meant.
+
+    Applied as it stands, such a message would add a flight where a typing error was to blame.
+    """
+    return orphans.link_orphan_corrections(tables.flights(spark, data_dir), tables.corrections(spark, data_dir))
+
+
+def _near_misses(differing: str) -> str:
+    others = " AND ".join(f"orphans.{name} = typed.{name}" for name in FLIGHT_KEY if name != differing)
+    return f"""SELECT correction_id, {", ".join(f"typed.{name}" for name in FLIGHT_KEY)},
+           '{differing}' AS differing_column, abs(typed.arrdelay::BIGINT - orphans.arrdelay) AS delay_gap
+    FROM orphans JOIN typed ON {others} WHERE coalesce(abs(typed.flightdate - orphans.flightdate), 0) <= 1"""
+
+
+LINK_ORPHAN_CORRECTIONS_SQL = f"""
+WITH {TYPED}, {VALID},
+orphans AS (SELECT * FROM valid ANTI JOIN typed USING ({KEY})),
+candidates AS ({" UNION ALL ".join(map(_near_misses, FLIGHT_KEY))}),
+best AS (
+    SELECT *, count(DISTINCT ({KEY})) OVER (PARTITION BY correction_id) AS found FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY correction_id ORDER BY delay_gap, {KEY}) = 1
+)
+SELECT correction_id, coalesce(found, 0) AS num_candidates, {KEY}, differing_column, delay_gap
+FROM (SELECT correction_id FROM orphans) LEFT JOIN best USING (correction_id)
+"""

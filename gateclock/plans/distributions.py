@@ -1,9 +1,9 @@
-"""Distributions, estimates and samples."""
+"""Distributions, estimates, samples and patterns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.operators import distributions, estimates, sampling
-from gateclock.plans.fragments import TYPED
+from gateclock.operators import distributions, estimates, patterns, sampling
+from gateclock.plans.fragments import SCHEDULED, TYPED
 from gateclock.sources import tables
 
 
@@ -111,3 +111,36 @@ def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Sums weighted by sample_weight estimate those of the whole table.
     """
     return sampling.stratified_flight_sample(tables.flights(spark, data_dir))
+
+
+def late_flight_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of airline, airports, month, weekday and time of day with at least 1.5 times the usual lateness.
+
+    A combination appears only if it is worse than every simpler one, so the list points at causes, not at their echoes.
+    """
+    return patterns.late_flight_patterns(tables.flights(spark, data_dir))
+
+
+_ATTRIBUTES = ", ".join(patterns.ATTRIBUTES)
+LATE_FLIGHT_PATTERNS_SQL = f"""
+WITH {SCHEDULED},
+used AS (
+    SELECT *, month(flightdate)::INTEGER AS month_no, isodow(flightdate)::INTEGER AS day_of_week,
+           crsdeptime // 600 AS day_part
+    FROM scheduled WHERE arrdelay IS NOT NULL
+),
+frequent AS (
+    SELECT {_ATTRIBUTES}, count(*) AS num_flights, count(*) FILTER (arrdelay >= 15) AS late_flights,
+           grouping({_ATTRIBUTES}) AS open
+    FROM used GROUP BY CUBE ({_ATTRIBUTES})
+    HAVING count(*) > 100 AND {" AND ".join(f"(grouping({x}) = 1 OR {x} IS NOT NULL)" for x in patterns.ATTRIBUTES)}
+),
+lifted AS (
+    SELECT frequent.*, late_flights * everyone / (num_flights * all_late) AS lift
+    FROM frequent, (SELECT count(*) AS everyone, count(*) FILTER (arrdelay >= 15) AS all_late FROM used)
+    WHERE all_late > 0 AND 2 * late_flights * everyone >= 3 * num_flights * all_late
+)
+SELECT * EXCLUDE (open) FROM lifted a ANTI JOIN frequent b
+ON b.open <> a.open AND {" AND ".join(f"(b.{x} IS NULL OR b.{x} = a.{x})" for x in patterns.ATTRIBUTES)}
+   AND b.late_flights * a.num_flights >= a.late_flights * b.num_flights
+"""

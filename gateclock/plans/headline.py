@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.functions import text
-from gateclock.jobs import publish
+from gateclock.jobs import mart, publish
 from gateclock.operators import cleaning, headline
 from gateclock.operators.search import RESULT_COLUMNS
-from gateclock.plans.fragments import CANCELLED, HEADLINE, KEY, MONTH, SHOWN, TYPED
+from gateclock.plans.fragments import CANCELLED, HEADLINE, KEY, MONTH, POSITIONS, SHOWN, TYPED
 from gateclock.schema import CAUSES
 from gateclock.sources import tables
 from gateclock.sources.scratch import open_store
@@ -189,3 +189,29 @@ FROM typed WHERE flightdate IS NOT NULL
 WINDOW today AS (PARTITION BY reporting_airline, flightdate),
        recent AS (PARTITION BY reporting_airline ORDER BY flightdate RANGE INTERVAL 6 DAYS PRECEDING)
 """
+
+
+def build_flight_mart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Quarterly traffic between regions, read from a newly published fact table and its dimensions.
+
+    The star schema in the store is what a reporting tool connects to.
+    """
+    store = open_store(spark, store_dir)
+    mart.publish_mart(tables.flights(spark, data_dir), tables.airports(spark, data_dir), store)
+    return mart.regional_traffic(store)
+
+
+BUILD_FLIGHT_MART_SQL = f"""
+WITH {TYPED}, {POSITIONS},
+regions AS (
+    SELECT origin AS code, nullif(trim(regexp_extract(origincityname, ',([^,]*)$', 1), ' '), '') AS region
+    FROM typed WHERE origincityname <> '' GROUP BY origin, origincityname
+    QUALIFY row_number() OVER (PARTITION BY origin ORDER BY count(*) DESC, origincityname) = 1
+)
+SELECT date_trunc('quarter', flightdate)::DATE AS flight_quarter, coalesce(a.region, 'unknown') AS origin_region,
+       coalesce(b.region, 'unknown') AS dest_region, count(*) AS num_flights, {CANCELLED} AS cancelled_flights,
+       count(*) FILTER (origin IN (SELECT code FROM positions) AND dest IN (SELECT code FROM positions))
+           AS mapped_flights,
+       avg(arrdelay) AS avg_arr_delay
+FROM typed LEFT JOIN regions a ON origin = a.code LEFT JOIN regions b ON dest = b.code GROUP BY 1, 2, 3
+"""

@@ -1,8 +1,10 @@
-"""Checks of the stored flights and the lookup."""
+"""Checks and repairs of the stored flights and the lookup."""
+
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.jobs import publish
+from gateclock.jobs import publish, repair
 from gateclock.operators import quality
 from gateclock.plans.fragments import HAS_KEY, KEY, TYPED
 from gateclock.plans.settings import REPORTING_YEAR
@@ -118,3 +120,38 @@ SELECT reporting_airline, lag(flightdate) OVER in_order + 1 AS gap_start, flight
        lag(flown) OVER in_order AS flights_before, flown AS flights_after
 FROM daily WINDOW in_order AS (PARTITION BY reporting_airline ORDER BY flightdate) QUALIFY missing_days > 0
 """
+
+
+def repair_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every value that was changed in repairing codes, missing airlines and wrong distances.
+
+    The evidence is what the other records of the same aircraft or route say. The repaired flights go to the store.
+    """
+    return repair.repair_flights(tables.flights(spark, data_dir), open_store(spark, store_dir))
+
+
+_TIDY_CODES = ", ".join(
+    f"nullif(translate(trim({name}, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}'), '') AS new_{name}"
+    for name in ("reporting_airline", "origin", "dest")
+)
+REPAIR_FLIGHTS_SQL = f"""
+WITH {TYPED}, tidy AS (SELECT *, {_TIDY_CODES} FROM typed),
+owners AS (
+    SELECT tail_number, new_reporting_airline AS owner FROM tidy WHERE tail_number <> '' AND owner IS NOT NULL
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY tail_number ORDER BY count(*) DESC, owner) = 1
+),
+distances AS (
+    SELECT new_origin, new_dest, distance AS usual FROM tidy WHERE distance > 0
+    GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY new_origin, new_dest ORDER BY count(*) DESC, usual) = 1
+),
+compared AS (
+    SELECT flightdate, flight_number_reporting_airline, tail_number,
+           unnest(['reporting_airline', 'origin', 'dest', 'distance']) AS column_name,
+           unnest([reporting_airline, origin, dest, distance::VARCHAR]) AS old_value,
+           unnest([coalesce(new_reporting_airline, owner), new_origin, new_dest,
+                   (CASE WHEN distance IS NULL OR abs(distance::BIGINT - usual) > 10 THEN usual
+                         ELSE distance END)::VARCHAR]) AS new_value
+    FROM tidy LEFT JOIN owners USING (tail_number) LEFT JOIN distances USING (new_origin, new_dest)
+)
+SELECT * FROM compared WHERE old_value IS DISTINCT FROM new_value
+"""
