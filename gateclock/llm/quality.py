@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.llm.random_indexing import pool, pooled_size, word_vectors
+from gateclock.llm.random_indexing import pool, pooled_emphasis, word_vectors
 from gateclock.llm.tasks import ids_and_texts, text_column
 
 _HIDDEN_UNITS = 32
@@ -56,14 +56,14 @@ class QualityModel:
     network: Network
 
 
-def _train(features: np.ndarray, labels: np.ndarray) -> Network:
+def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float) -> Network:
     """Minimise the penalised log loss by Adam, with a step size that falls to zero."""
     random, width = np.random.default_rng(0), features.shape[1]
     first_layer = random.normal(0, width**-0.5, (_HIDDEN_UNITS, width))
     parameters = first_layer, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), *parameters)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-6, *parameters)
+    network = Network(features.mean(axis=0), features.std(axis=0) / emphasis + 1e-6, *parameters)
     moments = [(np.zeros_like(each), np.zeros_like(each)) for each in parameters]
     for step in range(_STEPS):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
@@ -96,10 +96,13 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
-    """Train on four rows in five and calibrate on the fifth. The rows must be in random order."""
+def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0) -> Network:
+    """Train on four rows in five and calibrate on the fifth. The rows must be in random order.
+
+    Each feature is scaled to a standard deviation of its `emphasis`.
+    """
     aside = np.arange(len(labels)) % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
-    network = _train(features[~aside], labels[~aside])
+    network = _train(features[~aside], labels[~aside], emphasis)
     return replace(network, temperature=best_temperature(network.layers(features[aside])[2], labels[aside]))
 
 
@@ -126,8 +129,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     table = examples.select(luck.alias("luck"), "label", pooled.alias("pooled")).distinct()
     rows = table.orderBy("luck", "pooled").take(max_examples)
     shared.destroy()
-    features = np.frombuffer(b"".join(row.pooled for row in rows)).reshape(-1, pooled_size(vectors))
-    return QualityModel(vectors, fit_network(features, np.array([row.label for row in rows])))
+    emphasis = pooled_emphasis(vectors)
+    features = np.frombuffer(b"".join(row.pooled for row in rows)).reshape(-1, len(emphasis))
+    return QualityModel(vectors, fit_network(features, np.array([row.label for row in rows]), emphasis))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

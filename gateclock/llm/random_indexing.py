@@ -87,9 +87,10 @@ def word_vectors(docs: DataFrame, rows: int = 2**16, dimensions: int = 64, windo
     return _unit_rows(context_sums(docs, rows, dimensions, window)).astype(np.float32)
 
 
-def pooled_size(vectors: np.ndarray) -> int:
-    """The number of values that `pool` gives per text."""
-    return 2 * vectors.shape[1] + 5
+def pooled_emphasis(vectors: np.ndarray) -> np.ndarray:
+    """A scale for each value of `pool` at which a whole mean vector counts as much as one of the single figures."""
+    dimensions = vectors.shape[1]
+    return np.concatenate([np.full(2 * dimensions, dimensions**-0.5), np.ones(5)])
 
 
 def pool(texts: pa.LargeBinaryArray, vectors: np.ndarray) -> np.ndarray:
@@ -100,7 +101,7 @@ def pool(texts: pa.LargeBinaryArray, vectors: np.ndarray) -> np.ndarray:
     """
     words = Words.of(texts, lower=False)
     rows = _rows_of(words.hashes(), len(vectors))
-    pooled = np.zeros((len(texts), pooled_size(vectors)))
+    pooled = np.zeros((len(texts), len(pooled_emphasis(vectors))))
     for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
         if start < end:
             own = np.sort(rows[start:end])
