@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, actual_arrival, actual_departure, as_timestamp, time_block
-from gateclock.functions.measures import is_cancelled, ratio, row_count, wide
+from gateclock.functions.measures import is_cancelled, ratio, row_count, total
 from gateclock.functions.rows import one_row_each
 from gateclock.operators.rotations import ground_stays
 from gateclock.operators.sequences import with_nearby_total
@@ -48,7 +48,11 @@ def daily_peaks(spans: DataFrame, group: str, from_midnight: bool = False) -> Da
     per_day = (
         per_minute.withColumn("level", since_midnight)
         .groupBy("day", group)
-        .agg(F.sum("change").alias("change"), F.max(F.when(F.col("has_start"), moment)).alias("peak"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.max(F.when(F.col("has_start"), moment)).alias("peak"),
+            total(F.when(F.col("minute") % MINUTES_PER_DAY == 0, F.col("change"))).alias("first_change"),
+        )
     )
     by_day = Window.partitionBy(group).orderBy("day")
     days = per_day.withColumn("at_midnight", F.sum("change").over(by_day) - F.col("change"))
@@ -67,7 +71,8 @@ def _with_midnights(days: DataFrame) -> DataFrame:
     day, at_close = F.col("day"), F.col("at_midnight") + F.col("change")
     covered = F.explode(F.sequence(day, F.when(at_close > 0, F.col("next_day") - 1).otherwise(day)))
     has_events = F.col("covered") == day
-    midnight = F.struct(wide(F.lit(0)).alias("level"), (-F.col("covered") * MINUTES_PER_DAY).alias("earliness"))
+    level = F.when(has_events, F.col("first_change")).otherwise(0)
+    midnight = F.struct(level.alias("level"), (-F.col("covered") * MINUTES_PER_DAY).alias("earliness"))
     return days.withColumn("covered", covered).withColumns(
         {
             "day": F.col("covered"),

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TABLES = ("flights", "flight_lines", "flight_corrections", "search_requests", "airports", "airport_lines")
@@ -72,3 +73,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The text that `explain("formatted")` would print."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def rows_written(store, number: int) -> int:
+    """The rows in all files of one version of a store."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(store.root, f"version-{number:08d}").rglob("*.parquet"))

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateclock.errors import MissingColumnError, MissingInputError
-from gateclock.jobs.dashboard import dashboard_report
+from gateclock.jobs.dashboard import dashboard_report, dashboard_session
 from gateclock.operators.cleaning import cast_measures
 from gateclock.operators.headline import delay_causes, kpi_summary
 from gateclock.operators.maps import departure_map
 from gateclock.operators.routes import top_delayed_routes
 from gateclock.operators.search import count_matches, run_search, search_flights
 from gateclock.operators.search_log import search_match_counts
+from gateclock.plans import deliveries
 from gateclock.sources.csv import load_airports, load_flights, scan_csv_inferred
-from tests.builders import day, flight, flights, frame, write_files
+from tests.builders import add_file, day, file_lines, flight, flights, frame, write_files
 from tests.compare import assert_rows, tuples
 
 HEADER = (
@@ -140,6 +141,23 @@ def test_an_unusable_lookup_costs_the_report_only_its_map(spark, folder, caplog,
     assert ("The map is left out" in caplog.text) == (not points)
 
 
+@pytest.mark.parametrize("content", [{}, {"part.parquet": ["made-up text that is no Parquet"]}], ids=["empty", "corrupt"])
+def test_an_unreadable_lookup_table_costs_the_report_only_its_map(spark, tmp_path, caplog, content):
+    add_file(tmp_path, "flight_lines", file_lines({"1.csv": [HEADER, *RECORDS]}))
+    write_files(tmp_path / "airports.parquet", content)
+    report = deliveries.dashboard_report(spark, str(tmp_path))
+    assert_rows(report.groupBy("panel").count(), [("kpi", 3), ("cause", 5), ("search", 1)])
+    assert "The map is left out" in caplog.text
+
+
+def test_a_session_serves_panels_and_any_number_of_searches_without_the_files(spark, folder):
+    session = dashboard_session(spark, folder, f"{folder}/lookup", [{}, {"flight_number": "none"}])
+    assert not any(path.endswith(".csv") for rows in session for path in rows.inputFiles())
+    assert_rows(session.panels.groupBy("panel").count(), [("kpi", 3), ("cause", 5), ("map", 3)])
+    assert_rows(session.search_rows.groupBy("search_no").count(), [(1, len(RECORDS)), (2, 1)])
+    assert_rows(dashboard_session(spark, folder, None, []).search_rows, [])
+
+
 def test_a_lookup_table_with_text_for_coordinates_does_not_fail_the_report(spark, folder):
     lookup = spark.createDataFrame([("AAA", "40.5", "NA")], ["IATA_CODE", "LATITUDE", "LONGITUDE"])
     points = dashboard_report(spark, folder, lookup).where("panel = 'map'")

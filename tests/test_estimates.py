@@ -108,6 +108,13 @@ def test_every_row_is_equally_likely_also_among_copies(spark):
     assert [drawn[x] for x in range(5)] == pytest.approx([400, 400, 400, 400, 2400], abs=80)
 
 
+def test_only_candidates_are_written_and_their_margin_does_not_change_the_sample(spark):
+    rows = spark.range(40_000).selectExpr("id % 8 AS group", "id")
+    sample = stratified_sample(rows, ["group"], one_in=100)
+    assert spark.read.parquet(*sample.inputFiles()).count() < 2000
+    assert_rows(stratified_sample(rows, ["group"], one_in=100, margin=0), tuples(sample))
+
+
 def test_copies_are_numbered_across_chunks(spark):
     copies = {"a": 1, "b": 10, "c": 11, None: 35}
     rows = spark.createDataFrame([(x,) for x, n in copies.items() for _ in range(n)], "x string")

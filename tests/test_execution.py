@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gateclock.operators.passengers import rebooking_waits
 from gateclock.operators.quality import with_version_counts
-from gateclock.operators.search_log import search_match_counts
+from gateclock.operators.search_log import search_match_counts, search_previews
 from gateclock.plans.catalog import all_plans
 from gateclock.sources import tables
-from tests.builders import day, flight
+from tests.builders import day, flight, frame
 from tests.compare import physical_plan
 
 
@@ -116,3 +116,11 @@ def test_joins_are_shaped_so_that_spark_can_split_a_hot_key(spark, sample_dir, c
     }[name]()
     result.collect()
     assert "skew=true" in physical_plan(result)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_previews_of_one_frequent_form_are_spread_over_the_tasks(spark):
+    requests = frame(spark, "search_requests", [{"request_id": n, "search_date": day(1)} for n in range(400)])
+    previews = search_previews(requests, frame(spark, "flights", [flight(number=n) for n in range(150)]))
+    shares = [count for _, count in previews.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(shares) == 40_000 and len(shares) > 2 and max(shares) < 20_000

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
-from gateclock.jobs import corrections, incremental, publish, quarantine
+import pytest
+
+from gateclock.errors import IntegrityError
+from gateclock.jobs import corrections, incremental, mart, publish, quarantine
 from gateclock.schema import FLIGHTS
-from tests.builders import at, correction, day, flight, flights, frame, write_files
-from tests.compare import assert_rows, tuples
+from tests.builders import airport, at, correction, day, flight, flights, frame, write_files
+from tests.compare import assert_rows, rows_written, tuples
 
 
 def test_every_record_is_either_loaded_or_quarantined(store, tmp_path):
@@ -48,6 +51,13 @@ def test_incremental_loads_survive_a_stop_and_skip_repeated_deliveries(store, tm
     assert_rows(store.read(incremental.LOADED).select("origin"), [("AAA",), ("BBB",)] * 2)
 
 
+def test_a_backlog_of_files_is_loaded_in_bounded_runs(store, tmp_path):
+    folder = write_files(tmp_path / "in", {name: ["Origin", "AAA"] for name in ("a*.csv", "ab.csv", "{c}.csv")})
+    assert incremental.load_new_files(folder, store, files_per_run=2) == 3
+    ledger = store.read(incremental.LEDGER).drop("fingerprint")
+    assert_rows(ledger, [("a*.csv", 1, None, 1), ("ab.csv", 1, "a*.csv", 0), ("{c}.csv", 2, "a*.csv", 0)])
+
+
 def test_percent_signs_in_file_names_are_taken_literally(store, tmp_path):
     names = ["a b.csv", "a%20b.csv", "50% a%20b+c.csv"]
     incremental.load_new_files(write_files(tmp_path / "in", {name: ["Origin", name] for name in names}), store)
@@ -116,6 +126,27 @@ def test_corrections_merge_alike_after_stops_repeats_and_late_losers(spark, stor
         assert_rows(apply(messages), [(1, 1, None, 5), (3, 40, "T1", None), (9, None, None, 7)])
     assert_rows(store.read(corrections.REJECTED).select("correction_id", "reason"), [(8, "no_time")])
     assert len(list(Path(store.root).glob("version-*/*/part=2013-02-01"))) == 1, "an untouched month was rewritten"
+    assert [rows_written(store, number) for number in store.versions()] == [4, 0, 4, 0, 0]
+
+
+def test_the_mart_is_published_alike_every_time_and_only_if_it_is_consistent(spark, store):
+    rows = [flight(on=90, origincityname="Port A, Isle, QR ", arrdelay=4), flight(on=1, origincityname="Z, QS")]
+    rows += [flight("BBB", None, on=None, airline=None, origincityname="No comma", cancelled=1)]
+    lookup = frame(spark, "airports", [airport("AAA", 5, 6), airport("AAA", 1, 2), airport("BBB", 0, 0)])
+    published = []
+    for _ in range(2):
+        mart.publish_mart(flights(spark, rows), lookup, store)
+        published.append([set(tuples(store.read(table))) for table in (mart.FACTS, mart.AIRPORTS, mart.DATES)])
+    assert published[0] == published[1]
+    assert_rows(store.read(mart.AIRPORTS).where("code = 'AAA'").drop("key"), [("AAA", "Port A, Isle, QR ", "QR", 1, 2)])
+    expected = [(day(1), "QR", "unknown", 2, 0, 2, 4.0), (None, "unknown", "unknown", 1, 1, 0, None)]
+    assert_rows(mart.regional_traffic(store), expected)
+
+    dimensions = {table.name: store.read(table) for table in (mart.AIRPORTS, mart.AIRLINES, mart.DATES)}
+    airlines = dimensions["dim_airline"]
+    for broken in (airlines.dropna(), airlines.union(airlines)):
+        with pytest.raises(IntegrityError, match="entries in dim_airline"):
+            mart.validate(store.read(mart.FACTS), dimensions | {"dim_airline": broken})
 
 
 def test_refreshing_route_statistics_twice_equals_refreshing_once(spark, store):

@@ -1,7 +1,10 @@
 """Reading delivery folders and the lookup. All file contents are made up, some deliberately corrupted."""
 
 import gzip
+import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,7 +15,7 @@ from gateclock.sources.archive import restore_files
 from gateclock.sources.csv import load_airports, load_flights, scan_csv_folder, scan_csv_inferred
 from gateclock.sources.lines import Delivery
 from tests.builders import day, file_lines, frame, write_files
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 
 DELIVERY = {
     "a.csv": ["FlightDate,Origin,ArrDelay,Gate.No", '2013-01-01,"A ""1"", x",-3.90,0012', "", "2013-01-02,BBB"],
@@ -43,6 +46,25 @@ def test_each_file_is_read_by_its_own_header(spark, delivery):
     loaded.unpersist()
 
 
+def test_loading_is_one_scan_that_copies_and_sorts_no_line(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    loaded = load_flights(spark, write_files(tmp_path, {"a.csv": ["ArrDelay", *map(str, range(500))]}), cache=False)
+    assert loaded.count() == 500
+    assert sum(pq.read_metadata(path).num_rows for path in set(shared.rglob("*.parquet")) - before) == 1
+    steps = re.findall(r"^\(\d+\) (\w+(?: text)?)", physical_plan(loaded), re.MULTILINE)
+    assert steps.count("Scan text") == 1 and not {"Sort", "SortAggregate", "Exchange"} & set(steps)
+
+
+@pytest.mark.parametrize("split_bytes", [7, 8, 9, 10**6])
+def test_only_the_first_header_line_is_no_record_wherever_a_split_begins(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    for name in ("a.csv", "b[1].csv"):
+        (tmp_path / name).write_bytes(b"\r\n" * 4 + b"Origin\nOrigin\r  \nOrigin\r\nAAA")
+    loaded = load_flights(spark, str(tmp_path), cache=False)
+    assert_rows(loaded.select("origin"), zip(["Origin", "  ", "Origin", "AAA"] * 2))
+
+
 def test_a_strict_load_fails_on_a_bad_measure(spark, delivery):
     with pytest.raises(PySparkException, match="arrdelay cannot be read"):
         load_flights(spark, delivery, strict=True, cache=False).collect()

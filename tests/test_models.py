@@ -144,6 +144,21 @@ def test_the_forecast_knows_weekdays_and_holidays_but_not_the_future(spark):
     assert_rows(found, expected + [("CLOSED", day(number), 0, 0.0) for number in range(338, 366)])
 
 
+@pytest.mark.parametrize("last_christmas", [1, 3])
+def test_a_holiday_is_forecast_from_the_same_holiday_in_earlier_years(spark, last_christmas):
+    def traffic(number):
+        return last_christmas if (day(number).month, day(number).day) == (12, 25) else 4
+
+    past = [flight(on=number) for number in range(-400, 338) for _ in range(traffic(number))]
+    found = forecast_departures(flights(spark, past), day(338)).select("flightdate", "forecast_flights")
+    assert_rows(found, [(day(number), traffic(number)) for number in range(338, 366)])
+
+
+def test_flights_from_long_ago_still_enter_the_forecast(spark):
+    past = [flight(on=number) for number in range(-900, -800)] * 3
+    assert_rows(forecast_departures(flights(spark, past), day(338)).select("forecast_flights"), [(3.0,)] * 28)
+
+
 @pytest.mark.parametrize("case", ["sample", "one_airline", "no_variation"])
 def test_effects_solve_the_ridge_equations(spark, sample, case):
     small = {

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateclock.errors import StorageError
-from gateclock.sources.scratch import materialize, short_lived, working_folder
-from gateclock.sources.store import Table
+from gateclock.sources.scratch import materialize, materialized, short_lived, working_folder
+from gateclock.sources.store import Store, Table
 from tests.compare import assert_rows
 
 
@@ -48,12 +48,36 @@ def test_folders_that_are_not_current_can_be_archived(spark, store, tmp_path):
     assert_rows(store.read(table, ["0"]), [(0,)])
 
 
+def test_a_store_expires_only_the_superseded_parts_that_it_wrote_itself(spark, store):
+    table = Table("t", "id long", divided_by=by_parity)
+    with Store(spark, store.root).commit() as version:
+        version.write(table, spark.range(2))
+    for odd in (3, 5, 7):
+        with store.commit() as version:
+            version.write(table, spark.range(odd, odd + 1))
+    store.expire(keep=1)
+    assert [Path(store.root, f"version-{n:08d}/t/part=1").exists() for n in (1, 2, 3, 4)] == [True, False, True, True]
+    assert_rows(store.read(table), [(0,), (7,)])
+
+
+def test_a_read_lists_no_history(spark, store, monkeypatch):
+    table = Table("t", "id long")
+    with store.commit() as version:
+        version.write(table, spark.range(1))
+    for number in range(2, 19):
+        assert store.next_version() == number
+        with store.commit():
+            pass
+    monkeypatch.delattr("gateclock.sources.files.names_in")
+    assert_rows(Store(spark, store.root).read(table), [(0,)])
+
+
 def test_a_failed_version_leaves_no_trace_for_readers(spark, store):
     table = Table("t", "id long", append=True)
     with pytest.raises(InterruptedError), store.commit() as version:
         version.write(table, spark.range(5))
         raise InterruptedError
-    assert store.versions() == []
+    assert store.versions() == [] and list(Path(store.root).iterdir()) == []
     assert_rows(store.read(table), [])
 
 
@@ -76,6 +100,14 @@ def test_a_short_lived_block_removes_only_the_folders_made_in_it(spark):
     assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_materialized_step_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, settings = set(shared.iterdir()), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    result = materialized(lambda rows: materialize(materialize(rows).distinct()))(spark.range(3))
+    assert len(set(shared.iterdir()) - before) == 1 and result.count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="Set spark.checkpoint.dir"):

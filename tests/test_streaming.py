@@ -10,7 +10,7 @@ from gateclock.sources import tables
 from gateclock.streaming import dashboard, ingest
 from tests.awkward import awkward_tables
 from tests.builders import add_file, at, correction, day, flight, write_files
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_written
 
 STREAMS = {name: plan for name, plan in all_plans().items() if plan.topic == "streams"}
 
@@ -77,6 +77,22 @@ def test_a_correction_is_unmatched_until_its_flight_arrives(after):
     assert_rows(after(matches, [flight(arrdelay=20)] * 2, [message]), [(1, True, 20, 5, -15)] * 2)
 
 
+@pytest.mark.parametrize(
+    ("name", "most_rows"),
+    [("stream_corrected_kpis", 3), ("stream_correction_matches", 3), ("stream_cancellation_waves", 1)],
+)
+def test_a_small_batch_writes_only_what_it_affects(after, store, name, most_rows):
+    month = [flight(f"A{n}", on=n % 30 + 1, number=n, cancelled=1) for n in range(200)]
+    after(STREAMS[name].run, month, [correction(n, at(31), origin=f"A{n}", on=n % 30 + 1, number=n) for n in range(99)])
+    after(STREAMS[name].run, [flight("A5", on=40, cancelled=1)], [correction(500, at(32), origin="A5", on=6, number=5)])
+    assert 0 < rows_written(store, 2) <= most_rows
+
+
+def test_the_figures_are_published_before_any_file_arrives(spark, tmp_path):
+    (tmp_path / "flights.parquet").mkdir()
+    assert_rows(streams.stream_kpi_summary(spark, str(tmp_path)), [(0, 0, *[None] * 6)])
+
+
 def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, store):
     for delay in (10, 20, 60):
         add_file(tmp_path, "flights", [flight(arrdelay=delay)])
