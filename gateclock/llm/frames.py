@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gateclock.sources.scratch import materialize
 
 MAX_STRATA = 1000
-_SIEVE_WORDS = 2**21
+_SIEVE_WORDS = 2**20
 
 
 def is_held_out(folds: int = 5) -> Column:

@@ -1,10 +1,16 @@
-"""The corpus operators as named queries over a data folder, each with its production settings."""
+"""The corpus operators as named queries over a data folder, each with its production settings.
+
+Where DuckDB can state a result, the statement that the tests compare it with follows the query.
+"""
+
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateclock.llm import language, mixing, near_duplicates, neighbours, packing, passages, quality, token_counts, warc
 from gateclock.llm.frames import is_held_out
+from gateclock.llm.words import WORD_PATTERN
 from gateclock.sources.scratch import working_folder
 
 CONTEXT_TOKENS = 1024
@@ -23,6 +29,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{WORD_PATTERN}'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', unnest(words[:greatest(len(words) - 1, 1)]), unnest(words[2:])) AS shingle
+    FROM split
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON one = a.doc_id JOIN sizes b ON other = b.doc_id
+    WHERE 100 * common >= 80 * (a.n + b.n - common)
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, from a model that saw no label of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -51,6 +85,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id,
+           unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(
+           ['{string.ascii_uppercase}234567'[('0b' || bits[n:n + 4])::INTEGER + 1] FOR n IN range(1, 160, 5)], ''
+       ) AS payload_digest,
+       CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(response_id, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
