@@ -1,3 +1,3 @@
 """Flight punctuality analytics on Apache Spark. The README gives a tour of the packages."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
