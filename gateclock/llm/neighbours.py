@@ -74,7 +74,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id`, `embedding` and `norm` of the vectors that are finite and not zero; of an id's several, the greatest."""
+    """`vec_id`, `embedding` and `norm` of the finite vectors that are not zero; per id, the greatest."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     measured = rows.select(F.col("vec_id").cast("long"), "embedding", F.sqrt(squares).alias("norm"))
     valid = measured.where(F.col("vec_id").isNotNull() & F.col("norm").between(math.ulp(0), sys.float_info.max))
@@ -148,7 +148,8 @@ def search_shard(shard: pa.Table, block: pa.Table, index: Index, k: int) -> pa.T
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
     home = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own)
-    return rows.select("vec_id", "embedding", home, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
+    return rows.select("vec_id", "embedding", home, everywhere)
 
 
 @materialized
@@ -174,7 +175,8 @@ def nearest_neighbours(
     shards = math.ceil(count / settings.shard_rows)
     blocks = math.ceil(max(queries.count() / settings.block_queries, spark.sparkContext.defaultParallelism / shards))
     sides = _dealt(vectors, "shard", shards, "block", blocks), _dealt(queries, "block", blocks, "shard", shards)
-    indexed, asking = (side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block") for side in sides)
+    cell = "shard", "block"
+    indexed, asking = (side.repartition(2 * shards * blocks, *cell).groupBy(*cell) for side in sides)
     ship_package(spark)
     hits = indexed.cogroup(asking).applyInArrow(lambda shard, block: search_shard(shard, block, index, k), _HITS)
     return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")

@@ -101,7 +101,7 @@ def parse_record(record: bytes) -> dict:
 
 
 def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
-    """Each page's `page_id`, `url`, `payload`, its SHA-256 as `content`, and the `original` that it revisits, if any."""
+    """Each page's `page_id`, `url`, `payload`, its SHA-256 as `content`, and any `original` that it revisits."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(
         F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
@@ -234,7 +234,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Per record: `page_id`, `record_type`, `payload_digest`, the full `payload_bytes`, and a revisit's `original_id`."""
+    """Per record: `page_id`, `record_type`, `payload_digest`, full `payload_bytes` and a revisit's `original_id`."""
     size = F.length("payload").cast("long").alias("payload_bytes")
     entries = materialize(records.select("page_id", "record_id", "record_type", "payload_digest", "refers_to", size))
     responses = entries.where("record_type = 'response'")

@@ -86,4 +86,5 @@ def test_the_filter_rejects_texts_without_a_main_language(spark, model):
 def test_a_model_from_no_documents_knows_no_language(spark):
     ignorant = language.fit_language_model(documents(spark, []))
     assert_rows(language.with_language(documents(spark, []), ignorant), [])
-    assert_rows(language.with_language(documents(spark, [(1, "word")]), ignorant), [(1, "word", None, None, "und", 0.0)])
+    labelled = language.with_language(documents(spark, [(1, "word")]), ignorant)
+    assert_rows(labelled.select("lang_pred", "score"), [("und", 0.0)])

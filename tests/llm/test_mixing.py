@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashes
 RECIPE = Recipe((3, 1, 2), volume=1.5, max_epochs=2, block_words=16, shard_blocks=50)
 SOURCES = ["hot"] * 5 + ["B", "a", "é", None, ""]
 ROWS = [(n, prose(n % 90, n), None, SOURCES[n % 10]) for n in range(400)]
-ODD_ROWS = [*((None, text, None, "a") for text in ODD_TEXTS), *[(7, prose(5000, 0), None, "B")] * 2, (8, "", None, "zero")]
+ODD_ROWS = [(None, text, None, "a") for text in ODD_TEXTS]
+ODD_ROWS += [(7, prose(5000, 0), None, "B")] * 2 + [(8, "", None, "zero")]
 
 
 def reshared(sizes, weights, volume, epochs):
@@ -44,7 +45,8 @@ def test_targets_equal_those_from_resharing_until_none_is_above_its_limit(spark,
 
 def test_a_permutation_moves_every_index_to_a_place_of_its_own(spark):
     counts = spark.createDataFrame([(n, key) for n in (1, 2, 7, 64, 1000) for key in (1, 2)], "count long, key long")
-    places = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda n: mixing.permuted(n, *map(F.col, counts.columns)))
+    indices = F.sequence(F.lit(0), F.col("count") - 1)
+    places = F.transform(indices, lambda index: mixing.permuted(index, F.col("count"), F.col("key")))
     found = {(count, key): order for count, key, order in tuples(counts.select("*", places))}
     assert all(sorted(order) == list(range(count)) for (count, _), order in found.items())
     assert np.abs(np.corrcoef([range(1000), found[1000, 1], found[1000, 2]]) - np.eye(3)).max() < 0.12

@@ -64,7 +64,8 @@ def awkward_texts():
     templated = [f"{boilerplate} {prose(draw.randint(5, 30), n)}" for n in range(50)]
     at_threshold = ["a b c d e", "A\tb C\nd e f", "g h i j", "g h i j k", "p q r s t u v w", "p q r s t u v w x"]
     long = words(30_000, "long")
-    texts = [*variants, *drifting, *templated, *at_threshold, *ODD_TEXTS * 2, " ".join(long), edited(long, [7]), "É", "é"]
+    texts = [*variants, *drifting, *templated, *at_threshold, *ODD_TEXTS * 2, "É", "é"]
+    texts += [" ".join(long), edited(long, [7])]
     draw.shuffle(texts)
     return texts
 
@@ -92,7 +93,7 @@ def test_null_and_repeated_ids(spark):
         near_duplicate_groups(docs).drop("n_shingles"),
         [(None, None, True), *[(5, 5, True), (7, 5, False), (3, 3, True)] * 2, (9, 5, False)],
     )
-    kept = drop_near_duplicates(docs.where("doc_id IS DISTINCT FROM 7 OR text = '%s'" % a))
+    kept = drop_near_duplicates(docs.where(f"doc_id IS DISTINCT FROM 7 OR text = '{a}'"))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(None, a), (5, a), (9, b), (3, None)])
 

@@ -29,7 +29,7 @@ def test_each_subsequence_lies_in_the_window_of_its_min_hash(distinct_tokens):
 def test_bands_group_exactly_the_subsequences_with_equal_min_hashes():
     tokens = mix(np.random.default_rng(1).integers(30, size=600))
     _, firsts, ends, signatures = band_windows(tokens, STARTS, ENDS, 10, range(2))
-    signed = [(at, signature) for first, end, signature in zip(firsts, ends, signatures) for at in range(first, end - 9)]
+    signed = [(at, joint) for first, end, joint in zip(firsts, ends, signatures) for at in range(first, end - 9)]
     assert [at for at, _ in signed] == SUBSEQUENCES
     pairs = {(signature, tuple(mix(tokens[at : at + 10], seed).min() for seed in range(2))) for at, signature in signed}
     assert len(pairs) == len(set(signatures)) == len({minima for _, minima in pairs})
@@ -57,7 +57,7 @@ def test_planted_passages_are_found_to_the_word_and_nothing_else(spark):
     texts = [*(around(passage, n) for n, passage in enumerate(planted)), whole, whole, f"{prose(60, 'e')} " * 3]
     texts += [*ODD_TEXTS * 2, *(around(shortest, n) for n in range(100, 160))]
     found = repeated_passages(with_clashes(documents(spark, enumerate(texts))))
-    spelled = [(doc, source, texts[doc].encode()[start:end].decode(), j) for doc, source, start, end, j in tuples(found)]
+    spelled = [(n, source, texts[n].encode()[start:end].decode(), j) for n, source, start, end, j in tuples(found)]
     expected = [(1, 0, shortest, 1), (2, 0, shortest.upper(), 1), (6, 5, near, 146 / 166), (9, 8, whole, 1)]
     assert sorted(spelled) == expected + [(n, 0, shortest, 1) for n in range(len(texts) - 60, len(texts))]
 

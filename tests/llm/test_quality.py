@@ -26,7 +26,8 @@ def contexts_of(text, window):
 
 def test_context_vectors_sum_the_neighbours_within_each_text_of_the_whole_corpus(spark):
     texts = [*(prose(12, n) for n in range(9)), None, "", "alone"]
-    pairs = [f"{a} {b}" for own in (text.split() for text in texts if text) for gap in (1, 2) for a, b in zip(own, own[gap:])]
+    split = [text.split() for text in texts if text]
+    pairs = [f"{a} {b}" for own in split for gap in (1, 2) for a, b in zip(own, own[gap:])]
     found = random_indexing.context_sums(documents(spark, enumerate(texts)), rows=200, dimensions=16, window=2)
     assert found.any() and np.array_equal(found, sum(contexts_of(pair, 1) for pair in pairs))
 

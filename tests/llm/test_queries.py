@@ -25,7 +25,8 @@ def is_held_out(ids):
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "archived_pages"])
 def test_query_matches_its_statement(spark, sample_dir, tmp_path, name):
     pages = table(sample_dir, "pages")
-    pd.concat([pages, pages[::7].assign(page_id=lambda some: 1000 + some.page_id)]).to_parquet(tmp_path / "pages.parquet")
+    copies = pages[::7].assign(page_id=lambda some: 1000 + some.page_id)
+    pd.concat([pages, copies]).to_parquet(tmp_path / "pages.parquet")
     table(sample_dir, "documents").to_parquet(tmp_path / "documents.parquet")
     with duckdb.connect() as connection:
         for view in ("pages", "documents"):
@@ -73,7 +74,8 @@ def test_counts_and_packed_pieces_are_those_of_the_tokenizer(spark, sample_dir):
     ended = [(doc_id, np.array([*ids, 0], "<u4")) for doc_id, _, ids in rows]
     cuts = [(doc_id, at, ids[at : at + 1024], len(ids)) for doc_id, ids in ended for at in range(0, len(ids), 1024)]
     packed = queries.packed_sequences(spark, sample_dir)
-    assert_rows(packed.drop("sequence_id", "offset"), [(n, at, len(ids), zlib.crc32(ids), size) for n, at, ids, size in cuts])
+    pieces = [(doc_id, at, len(ids), zlib.crc32(ids), size) for doc_id, at, ids, size in cuts]
+    assert_rows(packed.drop("sequence_id", "offset"), pieces)
     assert sum(len(ids) for _, ids in ended) > 0.99 * 1024 * packed.select("sequence_id").distinct().count()
 
 

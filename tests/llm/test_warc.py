@@ -64,7 +64,8 @@ def test_a_record_is_one_frame_that_needs_only_the_leading_dictionary(spark, arc
     record = frame.decompress(content[offset:])
     assert record.startswith(b"WARC/1.1\r\n") and record.endswith(ORDINARY[107][2].encode() + b"\r\n\r\n")
     parameters = zstandard.get_frame_parameters(content[offset:])
-    assert (parameters.dict_id, parameters.content_size, parameters.has_checksum) == (dictionary.dict_id(), len(record), 1)
+    assert (parameters.dict_id, parameters.content_size) == (dictionary.dict_id(), len(record))
+    assert parameters.has_checksum
     assert len(content) - offset - len(frame.unused_data) < 0.5 * len(zstandard.compress(record))
 
 
