@@ -70,7 +70,7 @@ def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -
 
 
 def stored_flights(store: Store, months: Collection[str] | None = None) -> DataFrame:
-    """The flights as corrected so far, or those of the named parts, each with the correction_id that last changed it."""
+    """The flights as corrected so far, or those of some months, each with the correction_id that last changed it."""
     return rules.corrected_flights(store.read(FILED, months), materialize(rules.winners(store.read(CHANGES, months))))
 
 

@@ -21,14 +21,14 @@ AIRLINES = Table("dim_airline", "key long, code string")
 DATES = Table("dim_date", "key long, flightdate date, flight_month date, flight_quarter date, day_of_week int")
 
 # Each key of a fact, with the column that it stands for and its dimension.
-_REFERENCES = {
+_FOREIGN_KEYS = {
     "date_key": ("flightdate", DATES),
     "airline_key": (AIRLINE, AIRLINES),
     "origin_key": ("origin", AIRPORTS),
     "dest_key": ("dest", AIRPORTS),
 }
 _DETAILS = [FLIGHT_NUMBER, *MEASURES]
-FACTS = Table("fact_flight", struct_of(**dict.fromkeys(_REFERENCES, LongType()), **types_of(FLIGHTS, _DETAILS)))
+FACTS = Table("fact_flight", struct_of(**dict.fromkeys(_FOREIGN_KEYS, LongType()), **types_of(FLIGHTS, _DETAILS)))
 
 
 def _airport_entries(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -51,12 +51,13 @@ def _airline_entries(flights: DataFrame) -> DataFrame:
 def _date_entries(flights: DataFrame) -> DataFrame:
     periods = (F.trunc("flightdate", period).alias(f"flight_{period}") for period in ("month", "quarter"))
     weekday = (F.weekday("flightdate") + 1).alias("day_of_week")
-    return flights.select("flightdate").distinct().select(content_hash("flightdate").alias("key"), "*", *periods, weekday)
+    days = flights.select("flightdate").distinct()
+    return days.select(content_hash("flightdate").alias("key"), "*", *periods, weekday)
 
 
 def validate(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None:
     """Raise an error unless every key of every fact finds exactly one entry in the dimension of that name."""
-    uses = one_row_each({"dimension": table.name, "key": F.col(key)} for key, (_, table) in _REFERENCES.items())
+    uses = one_row_each({"dimension": table.name, "key": F.col(key)} for key, (_, table) in _FOREIGN_KEYS.items())
     tally = facts.select(uses).distinct().withColumn("entries", F.lit(0))
     for name, entries in dimensions.items():
         tally = tally.union(entries.select(F.lit(name), "key", F.lit(1)))
@@ -70,7 +71,7 @@ def publish_mart(flights: DataFrame, airports: DataFrame, store: Store) -> None:
 
     An airport's city is the most frequent name among its departures, and its region follows that name's last comma.
     """
-    keys = (content_hash(column).alias(key) for key, (column, _) in _REFERENCES.items())
+    keys = (content_hash(column).alias(key) for key, (column, _) in _FOREIGN_KEYS.items())
     entries = {
         AIRPORTS: _airport_entries(flights, airports),
         AIRLINES: _airline_entries(flights),

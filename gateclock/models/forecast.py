@@ -59,7 +59,8 @@ def _expected_traffic(network: DataFrame, targets: DataFrame, memory: Memory) ->
 def _shares(history: DataFrame, memory: Memory) -> DataFrame:
     """Every origin's `share` of the traffic on each `weekday`."""
     age, is_same_weekday = F.col("age"), F.weekday("flightdate") == F.col("weekday")
-    weight = memory.weight(age, memory.share) + is_same_weekday.cast("int") * memory.weight(age, memory.weekday_share) / 2
+    bonus = F.when(is_same_weekday, memory.weight(age, memory.weekday_share) / 2).otherwise(0)
+    weight = memory.weight(age, memory.share) + bonus
     return (
         history.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("origin", "weekday")

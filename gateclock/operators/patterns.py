@@ -58,7 +58,8 @@ def late_flight_patterns(flights: DataFrame, more_than: int = 100, min_lift: Fra
     places = _rolled_up(cells, _PLACE).withColumn("ever", F.sum("num_flights").over(Window.partitionBy(*_PLACE)))
     frequent = _rolled_up(places.where(F.col("ever") > more_than), _TIME).where(F.col("num_flights") > more_than)
     # The pattern that demands nothing holds all flights, so it has the largest counts.
-    frequent, (everyone, all_late) = materialize_measured(frequent, F.struct(F.max("num_flights"), F.max("late_flights")))
+    largest = F.struct(F.max("num_flights"), F.max("late_flights"))
+    frequent, (everyone, all_late) = materialize_measured(frequent, largest)
 
     above, below = _exact("late_flights") * (everyone or 0), _exact("num_flights") * (all_late or 0)
     is_lifted = (below > 0) & (above * min_lift.denominator >= below * min_lift.numerator)

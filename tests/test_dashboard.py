@@ -141,7 +141,7 @@ def test_an_unusable_lookup_costs_the_report_only_its_map(spark, folder, caplog,
     assert ("The map is left out" in caplog.text) == (not points)
 
 
-@pytest.mark.parametrize("content", [{}, {"part.parquet": ["made-up text that is no Parquet"]}], ids=["empty", "corrupt"])
+@pytest.mark.parametrize("content", [{}, {"part.parquet": ["made up, and no Parquet"]}], ids=["empty", "corrupt"])
 def test_an_unreadable_lookup_table_costs_the_report_only_its_map(spark, tmp_path, caplog, content):
     add_file(tmp_path, "flight_lines", file_lines({"1.csv": [HEADER, *RECORDS]}))
     write_files(tmp_path / "airports.parquet", content)

@@ -122,5 +122,6 @@ def test_joins_are_shaped_so_that_spark_can_split_a_hot_key(spark, sample_dir, c
 def test_the_previews_of_one_frequent_form_are_spread_over_the_tasks(spark):
     requests = frame(spark, "search_requests", [{"request_id": n, "search_date": day(1)} for n in range(400)])
     previews = search_previews(requests, frame(spark, "flights", [flight(number=n) for n in range(150)]))
-    shares = [count for _, count in previews.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    by_task = previews.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    shares = [count for _, count in by_task.collect()]
     assert sum(shares) == 40_000 and len(shares) > 2 and max(shares) < 20_000

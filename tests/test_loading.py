@@ -58,7 +58,8 @@ def test_loading_is_one_scan_that_copies_and_sorts_no_line(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [7, 8, 9, 10**6])
 def test_only_the_first_header_line_is_no_record_wherever_a_split_begins(spark, tmp_path, configure, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     for name in ("a.csv", "b[1].csv"):
         (tmp_path / name).write_bytes(b"\r\n" * 4 + b"Origin\nOrigin\r  \nOrigin\r\nAAA")
     loaded = load_flights(spark, str(tmp_path), cache=False)

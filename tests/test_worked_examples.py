@@ -103,9 +103,11 @@ def test_a_restatement_counts_from_the_first_month_after_its_receipt(run):
 
 
 def test_a_preview_ends_after_a_hundred_rows_with_nulls_last(run):
-    rows = [flight(number=12, depdelay=n) for n in [*range(99), 98, None]] + [flight("CCC", on=None), flight("CCC", on=9)]
+    rows = [flight(number=12, depdelay=n) for n in [*range(99), 98, None]]
+    rows += [flight("CCC", on=None), flight("CCC", on=9)]
     requests = [search(1, flight_num="12"), search(2, origin="ccc"), search(3, flight_num="012"), search(4)]
-    found = run("search_previews", rows, search_requests=requests).select("request_id", "row_no", "flightdate", "depdelay")
+    found = run("search_previews", rows, search_requests=requests)
+    found = found.select("request_id", "row_no", "flightdate", "depdelay")
     hundred = [(request, n + 1, day(1), min(n, 98)) for request in (1, 4) for n in range(100)]
     assert_rows(found, [*hundred, (2, 1, day(9), None), (2, 2, None, None)])
 
@@ -132,7 +134,8 @@ def test_padding_is_measured_from_the_routes_tenth_percentile(run):
 
 def test_percentiles_take_the_next_value_up_without_interpolating(run):
     rows = [flight(arrdelay=n) for n in range(1, 102)] + [flight(None, arrdelay=n) for n in (-3.9, 8, None)]
-    assert_rows(run("route_delay_percentiles", rows), [("AAA", "BBB", 101, 51, 91, 100, 101), (None, "BBB", 2, -3, 8, 8, 8)])
+    expected = [("AAA", "BBB", 101, 51, 91, 100, 101), (None, "BBB", 2, -3, 8, 8, 8)]
+    assert_rows(run("route_delay_percentiles", rows), expected)
 
 
 def test_a_day_is_disrupted_strictly_above_twice_the_last_four_weeks(run):
@@ -146,7 +149,8 @@ def test_a_day_is_disrupted_strictly_above_twice_the_last_four_weeks(run):
 
 def test_alternates_lie_within_a_hundred_miles_and_have_departures(run):
     places = [airport("AAA", 0, 179.5), airport("BBB", 0, -179.5), airport("CCC", 0, 178), airport("NIL", 0, 179.6)]
-    rows = [flight("AAA", "ZZZ", depdelay=4), flight("AAA", None), flight("BBB", "ZZZ"), flight("BBB", None), flight("CCC")]
+    rows = [flight("AAA", "ZZZ", depdelay=4), flight("AAA", None), flight("BBB", "ZZZ"), flight("BBB", None)]
+    rows.append(flight("CCC"))
     degree = 3958.8 * math.pi / 180
     expected = [("AAA", "BBB", degree, 1, 4.0, None), ("BBB", "AAA", degree, 1, None, 4.0)]
     assert_rows(run("alternate_airports", rows, airports=places), expected)
@@ -195,7 +199,8 @@ def test_each_plausibility_rule_catches_its_own_row(run):
 
 
 def test_corrected_figures_lose_an_airline_with_its_last_flight(run):
-    filed = [flight(arrdelay=10), flight(arrdelay=50), flight(number=2, arrdelay=8), flight(airline="XB"), flight(airline=None)]
+    filed = [flight(arrdelay=10), flight(arrdelay=50), flight(number=2, arrdelay=8)]
+    filed += [flight(airline="XB"), flight(airline=None)]
     messages = [correction(1, at(2), arrdelay=90), correction(2, at(2), arrdelay=2, cancelled=1)]
     messages += [correction(4, at(3), "delete", airline="XB"), correction(5, at(2), airline="XB")]
     found = run("stream_corrected_kpis", filed, flight_corrections=messages)
