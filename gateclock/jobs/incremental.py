@@ -1,7 +1,7 @@
 """Load only the files that are new in a delivery folder, and never the same content twice.
 
 A run commits its records and its ledger entries together, so after a stop at any point the next run finds either
-both or neither.
+both or neither. Files must appear complete.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from gateclock.functions.measures import row_count
 from gateclock.schema import FLIGHTS, struct_of, types_of
 from gateclock.sources.csv import parse_flights_by_file
+from gateclock.sources.digests import file_digests
 from gateclock.sources.lines import Delivery, is_csv, list_files
 from gateclock.sources.records import Records
 from gateclock.sources.scratch import materialize, short_lived
@@ -24,16 +25,6 @@ LEDGER = Table(
 )
 
 
-def _fingerprints(numbered: DataFrame) -> DataFrame:
-    """The line count and a 128-bit digest of each file's text.
-
-    Lines are hashed with their numbers and combined by exclusive or, so order matters, yet any number of tasks can
-    work on one file.
-    """
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(salt), "line_no", "line_text"))) for salt in (0, 1)]
-    return numbered.groupBy("file_name").agg(F.concat_ws("-", row_count(), *halves).alias("fingerprint"))
-
-
 def _with_originals(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add duplicate_of: the file that brought the same text first, or in the same run under a lower name."""
     identity = ["fingerprint", "load_run", "file_name"]
@@ -47,11 +38,11 @@ def _with_originals(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     return matched.select(*identity, F.nullif("original", "file_name").alias("duplicate_of"))
 
 
-def _load(unseen: DataFrame, lines: DataFrame, store: Store) -> None:
+def _load(unseen: DataFrame, delivery: Delivery, store: Store) -> None:
     run = store.next_version()
-    arrivals = unseen.join(_fingerprints(lines), "file_name", "left").fillna("", ["fingerprint"])
+    arrivals = unseen.join(file_digests(delivery.lines()), "file_name", "left").fillna("", ["fingerprint"])
     entries = materialize(_with_originals(arrivals.withColumn("load_run", F.lit(run)), store.read(LEDGER)))
-    records = Records.of_numbered(lines).without_files(entries.dropna(subset=["duplicate_of"]))
+    records = Records.of_delivery(delivery).without_files(entries.dropna(subset=["duplicate_of"]))
     with store.commit(run) as version:
         loaded = version.write(LOADED, parse_flights_by_file(records))
         counts = loaded.groupBy("file_name").agg(row_count().alias("rows_loaded"))
@@ -70,7 +61,7 @@ def load_new_files(folder: str, store: Store, files_per_run: int = FILES_PER_RUN
             unseen = listing.join(store.read(LEDGER), "file_name", "left_anti")
             unseen = materialize(unseen.orderBy("file_name").limit(files_per_run))
             if paths := [row.path for row in unseen.collect()]:
-                _load(unseen, Delivery(spark, folder, paths=paths).numbered_lines(), store)
+                _load(unseen, Delivery(spark, folder, paths=paths), store)
         done += len(paths)
         if len(paths) < files_per_run:
             return done

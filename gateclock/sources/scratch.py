@@ -82,12 +82,13 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
     return Store(spark, root or working_folder(spark, "store"))
 
 
-def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession, compression: str | None = None) -> DataFrame:
+    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a working table and read them from there, in their own session or in `spark`.
 
     Besides cutting lineage, this tells Spark the table's true size. As the side of a join it is then broadcast
@@ -95,7 +96,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     whose hot keys adaptive execution can split.
     """
     spark = spark or rows.sparkSession
-    return _write_and_read(rows, working_folder(spark, "table"), spark)
+    return _write_and_read(rows, working_folder(spark, "table"), spark, compression)
 
 
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
