@@ -140,7 +140,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """
     payload = pieces.drop("sequence_id", "offset")
     luck = F.xxhash64("doc_id", "start").alias("luck")
-    stock = materialize(payload.select(F.struct("*").alias("piece"), "length", luck))
+    stock = materialize(payload.select(F.struct("*").alias("piece"), "length", luck), compression="zstd")
     histogram = dict(stock.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must hold between 1 and {capacity} tokens.")
