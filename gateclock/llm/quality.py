@@ -130,7 +130,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     rows = table.orderBy("luck", "pooled").take(max_examples)
     shared.destroy()
     emphasis = pooled_emphasis(vectors)
-    features = np.frombuffer(b"".join(row.pooled for row in rows)).reshape(-1, len(emphasis))
+    features = np.frombuffer(b"".join(row.pooled for row in rows), np.float32).reshape(-1, len(emphasis))
     return QualityModel(vectors, fit_network(features, np.array([row.label for row in rows]), emphasis))
 
 

@@ -78,13 +78,11 @@ def context_sums(docs: DataFrame, rows: int, dimensions: int, window: int) -> np
     return total
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-
-
 def word_vectors(docs: DataFrame, rows: int = 2**16, dimensions: int = 64, window: int = 2) -> np.ndarray:
     """The context vectors scaled to length 1. Case and punctuation stay part of a word, since they tell on quality."""
-    return _unit_rows(context_sums(docs, rows, dimensions, window)).astype(np.float32)
+    vectors = context_sums(docs, rows, dimensions, window).astype(np.float32)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return vectors
 
 
 def pooled_emphasis(vectors: np.ndarray) -> np.ndarray:
@@ -101,7 +99,7 @@ def pool(texts: pa.LargeBinaryArray, vectors: np.ndarray) -> np.ndarray:
     """
     words = Words.of(texts, lower=False)
     rows = _rows_of(words.hashes(), len(vectors))
-    pooled = np.zeros((len(texts), len(pooled_emphasis(vectors))))
+    pooled = np.zeros((len(texts), len(pooled_emphasis(vectors))), np.float32)
     for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
         if start < end:
             own = np.sort(rows[start:end])
