@@ -16,7 +16,7 @@ from gateclock.schema import FLIGHT_KEY, FLIGHTS, MEASURES, RAW_CORRECTIONS, ROU
 from gateclock.sources.scratch import materialize
 from gateclock.sources.store import Store, Table, Version, by_month, days_of
 
-FILED = Table("filed_flights", FLIGHTS, divided_by=by_month)
+FILED = Table("filed_flights", FLIGHTS, divided_by=by_month, sorted_by=("flightdate",))
 CHANGES = Table(
     "changes",
     struct_of(

@@ -43,13 +43,15 @@ class Table:
     """A table of a store.
 
     Each version that writes the table replaces it, or with `append` adds to it. With `divided_by` that holds for
-    each part on its own; the expression must have few values, all of them plain folder names.
+    each part on its own; the expression must have few values, all of them plain folder names. The files of
+    its parts can be `sorted_by` some columns.
     """
 
     name: str
     schema: StructType | str
     append: bool = False
     divided_by: Callable[[], Column] | None = None
+    sorted_by: tuple[str, ...] = ()
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts that `rows` fall into."""
@@ -95,7 +97,8 @@ class Version:
         """
         folder = f"{self._folder}/{table.name}"
         if table.divided_by:
-            rows.withColumn(_PART, table.divided_by()).write.partitionBy(_PART).parquet(folder)
+            divided = rows.withColumn(_PART, table.divided_by()).sortWithinPartitions(_PART, *table.sorted_by)
+            divided.write.partitionBy(_PART).parquet(folder)
             for part in parts:
                 files.make_folder(self._spark, f"{folder}/{_PART}={part}")
             self._written.append((table, files.partition_values(self._spark, folder, _PART)))

@@ -28,7 +28,11 @@ _AIRLINE_TOTALS = Table(
 )
 
 _FILED_DELAYS = Table(
-    "filed_delays", struct_of(**types_of(FLIGHTS, [*FLIGHT_KEY, "arrdelay"])), append=True, divided_by=by_month
+    "filed_delays",
+    struct_of(**types_of(FLIGHTS, [*FLIGHT_KEY, "arrdelay"])),
+    append=True,
+    divided_by=by_month,
+    sorted_by=("flightdate",),
 )
 _RESTATEMENTS = Table(
     "restatements",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gateclock.functions import fields
 from gateclock.functions.clock import as_timestamp, scheduled_departure
 from gateclock.functions.geo import great_circle_miles
+from gateclock.functions.rows import content_hash
 from gateclock.functions.text import format_metric, normalize_code
 from gateclock.operators.cleaning import cast_measures
 from tests.builders import at, flight, flights
@@ -106,3 +107,8 @@ def test_great_circles_cross_the_date_line_and_reach_the_antipode(spark):
     ends = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5), (10.0, 20.0, -10.0, -160.0)], ["a", "b", "c", "d"])
     miles = [value for (value,) in tuples(ends.select(great_circle_miles(*ends.columns)))]
     assert miles == pytest.approx([69.094, 12436.937], abs=1e-3)
+
+
+def test_a_hash_tells_which_end_of_a_route_is_null(spark):
+    hashes = flights(spark, [flight("AAA", None), flight(None, "AAA")]).select(content_hash("origin", "dest"))
+    assert len(set(tuples(hashes))) == 2

@@ -13,6 +13,7 @@ from gateclock.jobs.audit import audit_folder
 from gateclock.schema import FLIGHTS
 from gateclock.sources.archive import restore_files
 from gateclock.sources.csv import load_airports, load_flights, scan_csv_folder, scan_csv_inferred
+from gateclock.sources.headers import first_lines
 from gateclock.sources.lines import Delivery
 from tests.builders import day, file_lines, frame, write_files
 from tests.compare import assert_rows, physical_plan
@@ -56,6 +57,13 @@ def test_loading_is_one_scan_that_copies_and_sorts_no_line(spark, tmp_path):
     assert steps.count("Scan text") == 1 and not {"Sort", "SortAggregate", "Exchange"} & set(steps)
 
 
+def test_chosen_files_go_to_the_reader_and_their_headers_need_no_scan(spark, delivery):
+    chosen = Delivery(spark, delivery, paths=[f"{delivery}/b.csv"])
+    assert [Path(path).name for path in chosen.lines().inputFiles()] == ["b.csv"]
+    assert not re.search(r"\bIN(SET)?\b", physical_plan(chosen.lines()))
+    assert "Scan text" not in physical_plan(first_lines(chosen.pieces()))
+
+
 @pytest.mark.parametrize("split_bytes", [7, 8, 9, 10**6])
 def test_only_the_first_header_line_is_no_record_wherever_a_split_begins(spark, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})

@@ -270,3 +270,10 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     ]
     scores = [row.anomaly_score for row in found]
     assert [row.anomaly_rank for row in found] == [1 + sum(other > score for other in scores) for score in scores]
+
+
+def test_only_well_formed_codes_are_given_a_position(spark):
+    places = [airport("AAA", 1, 0), airport("BBB", 0, 1), airport("CCC", -1, 0)]
+    rows = [flight(code, place["iata_code"], distance=69) for code in ("NEW", "new", "", "NEW ") for place in places]
+    found = locate_missing_airports(flights(spark, rows), frame(spark, "airports", places))
+    assert_rows(found.select("iata_code"), [("NEW",)])
