@@ -78,7 +78,7 @@ def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
         sets = word_shingle_sets(texts, shingle_words)
         return np.arange(len(sets)), {"digest": _digests(sets), "shingles": hash_lists(sets)}
 
-    return expand_texts(docs, shingle, "digest binary, shingles array<long>")
+    return expand_texts(docs, shingle, "digest binary, shingles array<long>").dropDuplicates(["doc_id", "digest"])
 
 
 @materialized

@@ -98,6 +98,12 @@ def test_null_and_repeated_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(None, a), (5, a), (9, b), (3, None)])
 
 
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark):
+    original = words(100, "repeated")
+    docs = documents(spark, [(1, " ".join(original)), (2, edited(original, [0]))] * 5000)
+    assert_rows(near_duplicate_groups(docs), [(1, 96, 1, True), (2, 96, 1, False)] * 5000)
+
+
 def test_no_documents_give_no_groups(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
 
