@@ -199,17 +199,17 @@ def test_an_unlisted_airport_is_found_from_its_distances_despite_wrong_ones(spar
         return round(3958.8 * np.arccos(cosine))
 
     known = {"A": (10, 170), "B": (35, -170), "C": (-5, -160), "D": (0, 10), "E": (0, 20), "F": (0, 30)}
-    hidden = {"LOST": ((20, 179.5), "ABC"), "TWO_RANGES": ((20, 160), "AB"), "MIRRORED": ((9, 20), "DEF")}
+    hidden = {"LST": ((20, 179.5), "ABC"), "TWO": ((20, 160), "AB"), "MIR": ((9, 20), "DEF")}
     rows = [
         flight(*route, distance=miles(position, known[other]))
         for code, (position, others) in hidden.items()
         for other in others
         for route in ((code, other), (other, code))
     ]
-    rows += [flight("LOST", "A", distance=distance) for distance in (9000, -5, None)] + [flight(None, "A", distance=9)]
-    lookup = [airport(code, *position) for code, position in known.items()] + [airport("LOST", 179.5, 20)]
+    rows += [flight("LST", "A", distance=distance) for distance in (9000, -5, None)] + [flight(None, "A", distance=9)]
+    lookup = [airport(code, *position) for code, position in known.items()] + [airport("LST", 179.5, 20)]
     (found,) = locate_missing_airports(flights(spark, rows), frame(spark, "airports", lookup)).collect()
-    assert (found.iata_code, found.num_neighbours) == ("LOST", 3) and found.misfit_miles < 1
+    assert (found.iata_code, found.num_neighbours) == ("LST", 3) and found.misfit_miles < 1
     assert (found.latitude, found.longitude) == pytest.approx((20, 179.5), abs=0.02)
 
 
