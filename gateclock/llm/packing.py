@@ -41,14 +41,13 @@ def _chunk_ids(vocabulary: Vocabulary) -> ChunkMemo:
             bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)) * ID_BYTES
             yield from (ids[first:end] for first, end in pairwise(bounds.tolist()))
 
-    return ChunkMemo(encode_each)
+    return ChunkMemo(lambda chunks: pa.array(encode_each(chunks), pa.large_binary()))
 
 
 def encode(texts: pa.LargeBinaryArray, vocabulary: Vocabulary, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts, each followed by `end_id`, and how many belong to each text."""
     distinct, chunks, first_chunks = vocabulary.chunks(texts)
-    encoded = pa.array(_chunk_ids(vocabulary).look_up(distinct), pa.large_binary())
-    data, chunk_bounds = flat_bytes(encoded.take(chunks))
+    data, chunk_bounds = flat_bytes(_chunk_ids(vocabulary).look_up(distinct).take(chunks))
     bounds = chunk_bounds[first_chunks] // ID_BYTES
     return np.insert(data.view("<u4"), bounds[1:], end_id), np.diff(bounds) + 1
 

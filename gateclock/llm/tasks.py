@@ -1,4 +1,4 @@
-"""Apply array code to a text column, a few megabytes of whole texts at a time.
+"""Apply array code to a text column, about a megabyte of whole texts at a time.
 
 Spark's Arrow batches are far larger than that. Slicing them keeps a task's working memory in proportion to the larger
 of `SLICE_BYTES` and its longest text.
@@ -17,7 +17,7 @@ from gateclock.llm.arrays import starts_of_runs
 from gateclock.llm.words import flat_bytes
 from gateclock.shipping import ship_package
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
@@ -27,6 +27,8 @@ def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
     cuts = np.flatnonzero(starts_of_runs(bounds[:-1] // SLICE_BYTES))
     for start, end in pairwise([*cuts, len(texts)]):
         yield texts[start:end]
+        # Arrow would otherwise hold on to what it has freed, out of NumPy's reach.
+        pa.default_memory_pool().release_unused()
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -59,13 +59,13 @@ def _chunk_counts(vocabulary: Vocabulary) -> ChunkMemo:
         ordinary = sum(len(word) - count_merges(word, ranks) for part in parts for word, _ in split(part))
         return ordinary + len(parts) - 1
 
-    return ChunkMemo(functools.partial(map, count))
+    return ChunkMemo(lambda chunks: pa.array(map(count, chunks), pa.int64()))
 
 
 def count_tokens(texts: pa.LargeBinaryArray, vocabulary: Vocabulary) -> np.ndarray:
     """The number of tokens in each text."""
     distinct, chunks, bounds = vocabulary.chunks(texts)
-    counts = np.array(_chunk_counts(vocabulary).look_up(distinct), np.int64)
+    counts = _chunk_counts(vocabulary).look_up(distinct).to_numpy()
     return np.diff(bounds_of(counts[chunks])[bounds])
 
 

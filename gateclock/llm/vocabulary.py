@@ -6,12 +6,13 @@ places where that pattern is sure to split, so the tokens of a text are those of
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gateclock.llm.words import flat_bytes, is_space
 
@@ -19,8 +20,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMO_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 40
+_MEMO_BYTES = 20 * 2**20
 
 
 def default_tokenizer_path() -> str:
@@ -79,36 +79,37 @@ class Vocabulary:
                 at = content.find(special, at + 1)
         return splits
 
-    def chunks(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct chunks as bytes, all chunks in order as indices into those, and each text's first chunk."""
+    def chunks(self, texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
+        """The distinct chunks, all chunks in order as indices into those, and each text's first chunk."""
         data, bounds = flat_bytes(texts)
         splits = self._sure_splits(data)
         splits[bounds] = True
         cuts = np.flatnonzero(splits)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         encoded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+        return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
 
 class ChunkMemo:
-    """Remembers what `compute` gives for each chunk of a list.
+    """Remembers what `compute` gives for each chunk of a list, in two arrays that take a fifth of a dict's memory.
 
     When it is full, it forgets the chunks that it met last: the frequent ones were among the first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._known: dict[bytes, object] = {}
-
-    def look_up(self, chunks: Sequence[bytes]) -> list:
-        results = list(map(self._known.get, chunks))
-        missing = [at for at, result in enumerate(results) if result is None]
-        if len(self._known) > _MEMO_CHUNKS:
-            for _ in range(len(self._known) - _MEMO_CHUNKS * 3 // 4):
-                self._known.popitem()
-        for at, result in zip(missing, self._compute([chunks[at].decode(errors="replace") for at in missing])):
-            results[at] = result
-            if len(chunks[at]) <= _LONGEST_REMEMBERED:
-                self._known[chunks[at]] = result
-        return results
+        self._chunks, self._results = pa.array([], pa.large_binary()), compute([])
+
+    def look_up(self, distinct: pa.LargeBinaryArray) -> pa.Array:
+        """The result for each of some distinct chunks."""
+        asked_at, entries = pc.index_in(self._chunks, distinct), np.full(len(distinct), -1)
+        entries[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid())
+        missing = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._chunks) + np.arange(len(missing))
+        computed = self._compute([chunk.decode(errors="replace") for chunk in missing.to_numpy(zero_copy_only=False)])
+
+        chunks, results = pa.concat_arrays([self._chunks, missing]), pa.concat_arrays([self._results, computed])
+        size = chunks.nbytes + results.nbytes
+        kept = len(chunks) if size <= _MEMO_BYTES else len(chunks) * _MEMO_BYTES * 3 // (4 * size)
+        self._chunks, self._results = chunks[:kept], results[:kept]
+        return results.take(entries)

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,9 +50,17 @@ def test_the_lowest_rank_merges_first_and_equal_pairs_from_the_left():
 
 
 def test_a_full_memo_still_answers_rightly(monkeypatch):
-    monkeypatch.setattr("gateclock.llm.vocabulary._MEMO_CHUNKS", 8)
-    memo, chunks = ChunkMemo(lambda missing: map(len, missing)), [b"x" * size for size in range(60)]
-    assert memo.look_up(chunks) == memo.look_up(chunks) == memo.look_up(chunks) == list(range(60))
+    monkeypatch.setattr("gateclock.llm.vocabulary._MEMO_BYTES", 500)
+    computed = []
+
+    def measure(missing):
+        computed.extend(missing)
+        return pa.array(map(len, missing), pa.int64())
+
+    memo = ChunkMemo(measure)
+    for sizes in (range(1, 60), range(70, 0, -3), range(1, 60)):
+        assert memo.look_up(column("x" * size for size in sizes)).to_pylist() == list(sizes)
+    assert computed.count("x") == 1 and computed.count("x" * 58) == 3
 
 
 def test_other_kinds_of_tokenizer_are_refused():
