@@ -2,11 +2,12 @@
 
 A text is a sequence of word shingles, and each subsequence of the minimum length has a few band signatures, which
 `compact_windows` lists without visiting the subsequences. A window is paired only with the first occurrence of its
-signature, so a passage that a third of the corpus shares costs one comparison per document. Overlapping windows with
-the same source are joined into excerpts, and both excerpts are compared on their text.
+signature, so a passage that a third of the corpus shares costs one comparison per document. Windows that overlap both
+in their own text and in the source are joined into excerpts, which are compared on their text. An excerpt is thus about
+as long as what the two documents share, however long they are.
 
-That first occurrence may share too little, and so hide a true source. The subsequences that it fails to explain are
-therefore compared among themselves by a hash of all their words. No passage is left whole in two documents.
+That first occurrence may be worded differently, and so hide a true source. The subsequences that it lacks are
+therefore compared among themselves by a hash of all their words, so that every word of a verbatim repeat is found.
 """
 
 import math
@@ -27,6 +28,7 @@ from gateclock.llm.tasks import expand_texts, ids_and_texts, map_batches, slices
 from gateclock.llm.words import WORD_PATTERN, Words
 from gateclock.sources.scratch import materialize, materialized
 
+_PAIR = ("doc_id", "source_doc_id")
 _SPAN = ("start_byte", "end_byte")
 _FINDING = pa.schema(
     [
@@ -65,7 +67,7 @@ class PassageRules:
 
 
 def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document and `signature`, the bytes from the first to the last subsequence that has it."""
+    """The `signature` and bytes of every window, and whether it `leads`: no earlier one of its text is signed alike."""
 
     def sign(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, dict]:
         words = Words.of(texts)
@@ -75,45 +77,50 @@ def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
         bands = [band_windows(tokens, *extents, rules.width, band) for band in seeds]
         owners, firsts, ends, signatures = map(np.concatenate, zip(*bands))
 
-        identities = signatures ^ mix(owners)
-        order = np.argsort(identities)
-        heads = np.flatnonzero(starts_of_runs(identities[order]))
-        owners = owners[order[heads]]
-        last_words = np.maximum.reduceat(ends[order], heads) + rules.shingle_words - 2
+        leads = np.zeros(len(owners), bool)
+        leads[np.unique(signatures ^ mix(owners), return_index=True)[1]] = True
         return owners, {
-            "signature": signatures[order[heads]].view(np.int64),
-            "start_byte": words.starts[np.minimum.reduceat(firsts[order], heads)] - words.origins[owners],
-            "end_byte": words.ends[last_words] - words.origins[owners],
+            "signature": signatures.view(np.int64),
+            "start_byte": words.starts[firsts] - words.origins[owners],
+            "end_byte": words.ends[ends + rules.shingle_words - 2] - words.origins[owners],
+            "leads": leads,
         }
 
-    return expand_texts(docs, sign, "signature long, start_byte long, end_byte long")
+    return expand_texts(docs, sign, "signature long, start_byte long, end_byte long, leads boolean")
+
+
+def _number_overlaps(spans: DataFrame, group: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Add `name`, a number that the overlapping spans of a group share. One document bounds the size of a group."""
+    ordered = Window.partitionBy(*group).orderBy(start, end)
+    reach = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = F.count_if("apart").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return spans.withColumn("apart", F.col(start) > reach).withColumn(name, gaps).drop("apart")
 
 
 def _merge_overlaps(spans: DataFrame, group: Sequence[str], *summaries: Column) -> DataFrame:
-    """Join the spans of a group that overlap. A group lies within one document, which bounds its size."""
-    ordered = Window.partitionBy(*group).orderBy(*_SPAN)
-    reach = F.max("end_byte").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("apart", F.col("start_byte") > reach).withColumn(
-        "island", F.count_if("apart").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
     extent = F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte")
-    return numbered.groupBy(*group, "island").agg(*extent, *summaries).drop("island")
+    islands = _number_overlaps(spans, group, *_SPAN, "island").groupBy(*group, "island")
+    return islands.agg(*extent, *summaries).drop("island")
 
 
 @materialized
 def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The spans to compare. A document is its own source where it repeats a signature that later ones have too."""
     windows = materialize(_windows(docs, rules))
     # Both ends travel in one long, because an aggregate over a struct would have to sort.
     span = F.shiftleft("start_byte", 32) + F.col("end_byte")
-    firsts = windows.groupBy("signature").agg(
+    holders = windows.where("leads").groupBy("signature")
+    firsts = holders.agg(
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id"), F.min_by(span, "doc_id").alias("span")
     )
     shared = materialize(firsts.where("source_doc_id < last_id").drop("last_id"))
+    later = windows.join(shared, "signature").where("doc_id != source_doc_id OR NOT leads")
+    paired = later.withColumns({"source_start": F.shiftright("span", 32), "source_end": F.col("span") % 2**32})
     return _merge_overlaps(
-        windows.join(shared, "signature").where("doc_id != source_doc_id"),
-        ["doc_id", "source_doc_id"],
-        F.min(F.shiftright("span", 32)).alias("source_start"),
-        F.max(F.col("span") % 2**32).alias("source_end"),
+        _number_overlaps(paired, _PAIR, "source_start", "source_end", "place"),
+        [*_PAIR, "place"],
+        F.min("source_start").alias("source_start"),
+        F.max("source_end").alias("source_end"),
     )
 
 
@@ -184,18 +191,26 @@ def _shingled(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray,
 
 
 def _findings(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
-    """Confirmed passages with their `similarity`, and subsequences that touch none with a hash of their `content`."""
-    places = zip(*(batch[name].to_pylist() for name in ("doc_id", "source_doc_id", "start_byte")))
+    """Confirmed passages with their `similarity`, and a `content` hash for each subsequence that the source lacks.
+
+    Any of the latter may be the source of a later document. Those that still need a source themselves have a span.
+    """
+    places = zip(*(batch[name].to_pylist() for name in (*_PAIR, "start_byte")))
     excerpts = (_shingled(batch[name], rules.shingle_words) for name in ("excerpt", "source_excerpt"))
     for (doc_id, source_id, at), (own, starts, ends), (source, _, _) in zip(places, *excerpts):
-        explained = np.zeros(len(own), bool)
-        for first, end, similarity in similar_stretches(own, source, rules):
-            explained[first:end] = True
-            yield doc_id, source_id, at + starts[first], at + ends[end - 1], similarity, None
-        if not explained.all() and len(rest := np.flatnonzero(_moving_sums(explained, rules.width) == 0)):
-            contents = shingle_hashes(own, rules.width)[rest].view(np.int64)
-            spans = np.column_stack([at + starts[rest], at + ends[rest + rules.width - 1], contents])
+        contents = shingle_hashes(own, rules.width).view(np.int64)
+        if doc_id != source_id:
+            explained = np.zeros(len(own), bool)
+            for first, end, similarity in similar_stretches(own, source, rules):
+                explained[first:end] = True
+                yield doc_id, source_id, at + starts[first], at + ends[end - 1], similarity, None
+            lacking = ~_occurs_in(contents, shingle_hashes(source, rules.width).view(np.int64))
+            settled = _moving_sums(explained, rules.width) == rules.width
+            rest = np.flatnonzero(lacking & ~settled)
+            spans = np.column_stack([at + starts[rest], at + ends[rest + rules.width - 1], contents[rest]])
             yield from ((doc_id, None, start, end, None, content) for start, end, content in spans.tolist())
+            contents = contents[lacking & settled]
+        yield from ((doc_id, None, None, None, None, content) for content in sorted_distinct(contents).tolist())
 
 
 def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -209,8 +224,9 @@ def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _verbatim_repeats(subsequences: DataFrame) -> DataFrame:
     firsts = subsequences.groupBy("content").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
-    repeats = subsequences.join(materialize(firsts.where("source_doc_id < last")), "content")
-    merged = _merge_overlaps(repeats.where("doc_id != source_doc_id"), ["doc_id", "source_doc_id"])
+    shared = materialize(firsts.where("source_doc_id < last").drop("last"))
+    repeats = subsequences.where("start_byte IS NOT NULL").join(shared, "content")
+    merged = _merge_overlaps(repeats.where("doc_id != source_doc_id"), _PAIR)
     return merged.withColumn("similarity", F.lit(1.0))
 
 
@@ -226,8 +242,9 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     docs = one_row_per_id(ids_and_texts(docs).where("doc_id IS NOT NULL"))
     findings = materialize(_verify(_with_excerpts(_candidates(docs, rules), docs), rules))
-    unexplained = findings.where("content IS NOT NULL").select("doc_id", *_SPAN, "content")
-    return findings.where("content IS NULL").drop("content").unionByName(_verbatim_repeats(unexplained))
+    subsequences = findings.where("content IS NOT NULL").select("doc_id", *_SPAN, "content")
+    found = findings.where("content IS NULL").drop("content").unionByName(_verbatim_repeats(subsequences))
+    return found.groupBy(*_PAIR, *_SPAN).agg(F.max("similarity").alias("similarity"))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -76,6 +76,49 @@ def test_a_source_is_found_behind_a_first_occurrence_that_shares_too_little(spar
     assert_rows(repeated_passages(documents(spark, enumerate(texts))), [(2, 1, start, start + len(passage), 1.0)])
 
 
+def excerpt_bytes(docs):
+    excerpts = passages._with_excerpts(passages._candidates(docs, PassageRules()), docs.select("doc_id", "text"))
+    return excerpts.agg(F.sum(F.length("excerpt") + F.length("source_excerpt"))).first()[0]
+
+
+@pytest.mark.parametrize("opening_words", [120, 70], ids=["twice", "in-part-before"])
+def test_a_long_source_does_not_travel_with_every_repeat_of_its_passage(spark, opening_words):
+    passage, opening, margin = prose(120, "common"), prose(opening_words, "common"), prose(100, "margin", "bb")
+    short, long = (f"{opening} {margin} {prose(size, 'own')} {margin[::-1]} {passage}" for size in (100, 20_000))
+    texts = [long, *(around(passage, n) for n in range(40))]
+    docs = documents(spark, enumerate(texts))
+    assert excerpt_bytes(docs) == excerpt_bytes(documents(spark, enumerate([short, *texts[1:]])))
+    left = remove_repeated_passages(docs).select("doc_id", "text")
+    assert_rows(left, [(n, text.replace(passage, "") if n else text) for n, text in enumerate(texts)])
+
+
+def test_a_source_is_found_behind_similar_wordings_in_its_own_document(spark):
+    wordings = [edited(words(50, "template"), [n, n + 20], n) for n in range(5, 25)]
+    texts = [" ".join(around(wording, -n) for n, wording in enumerate(wordings, 1))]
+    texts += [around(wording, n) for n, wording in enumerate(wordings, 1)]
+    found = tuples(repeated_passages(documents(spark, enumerate(texts))))
+    spelled = [(n, source, texts[n].encode()[start:end].decode()) for n, source, start, end, _ in found]
+    assert sorted(spelled) == [(n, 0, wording) for n, wording in enumerate(wordings, 1)]
+
+
+def test_every_verbatim_repeat_among_edited_and_spliced_copies_is_covered(spark):
+    draw, versions = random.Random(5), [words(300, "ancestor")]
+    for number in range(120):
+        parts = [draw.choice(versions)[(at := draw.randrange(100)) : at + draw.randint(50, 130)] for _ in range(3)]
+        spliced = [word for part in parts for word in part]
+        versions.append(edited(spliced, draw.sample(range(len(spliced)), 2), number).split())
+    texts = [" ".join(version) for version in versions]
+    covered = [np.zeros(len(text), bool) for text in texts]
+    for number, _, start, end, _ in tuples(repeated_passages(documents(spark, enumerate(texts)))):
+        covered[number][start:end] = True
+    earlier = set()
+    for text, flags in zip(texts, covered):
+        own = split(text)
+        reported = flags[np.cumsum([0, *(len(word) + 1 for word in own[:-1])])]
+        assert all(reported[at : at + 50].all() for at in range(len(own)) if tuple(own[at : at + 50]) in earlier)
+        earlier |= runs_of_fifty(text)
+
+
 def test_no_passage_stays_in_two_documents_and_clean_ones_are_untouched(spark):
     draw, stock = random.Random(3), words(1500, "stock")
     texts = []
