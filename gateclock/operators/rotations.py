@@ -24,8 +24,9 @@ def _one_leg_per_departure(flights: DataFrame, preference: Sequence[str]) -> Dat
 
 
 def _with_inbound_leg(flights: DataFrame) -> DataFrame:
-    distinct = _one_leg_per_departure(flights, ["arrdelay", "depdelay", "origin", "dest", "crselapsedtime"])
-    return with_previous(distinct, ["tail_number"], "minute", ["minute", "dest", "crselapsedtime", "arrdelay"])
+    preference = ["arrdelay", "depdelay", "origin", "dest", "crselapsedtime"]
+    reported = legs(flights).select("tail_number", "minute", *preference)
+    return with_previous(reported, ["tail_number"], "minute", preference)
 
 
 def _scheduled_ground_minutes() -> Column:

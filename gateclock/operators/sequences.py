@@ -11,25 +11,35 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, time_block
 from gateclock.functions.measures import row_count
+from gateclock.operators.ranking import ascending, group_window
 from gateclock.sources.scratch import materialize
 
 _BLOCK_MINUTES = 30 * MINUTES_PER_DAY
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], minute: str, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the group's preceding row, however long ago; null for the first.
+    """One row per group and minute, the first by `columns` with nulls last, each with its `previous` one.
 
-    A group has at most one row per minute. Only the first and last row of each block meet those of other blocks.
+    That is a struct of `minute` and `columns` from however long ago, or null for a group's first row. An aggregate
+    finds each block's last minute, and the row there is lent to the group's next block, so one window links them all.
     """
-    inside = Window.partitionBy(time_block(minute, _BLOCK_MINUTES), *group).orderBy(minute)
-    linked = (
-        rows.withColumn("_own", F.struct(*columns))
-        .withColumns({"previous": F.lag("_own").over(inside), "_closes": F.lead(minute).over(inside).isNull()})
-        .withColumn("_opens", F.col("previous").isNull())
+    moment, block = [minute, *group], time_block(minute, _BLOCK_MINUTES)
+    closings = rows.groupBy(block.alias("_block"), *group).agg(F.max(minute).alias(minute))
+    across = Window.partitionBy(*group).orderBy("_block")
+    handovers = closings.select(*moment, F.lead("_block").over(across).alias("_next_block"))
+    # This window has the keys of the join, which can therefore reuse its shuffle and its order.
+    place = F.row_number().over(Window.partitionBy(*moment).orderBy(*ascending(*columns)))
+    inside = group_window(["_block", *group]).orderBy(minute)
+    return (
+        rows.withColumn("_place", place)
+        .where("_place = 1")
+        .join(handovers, moment, "left")
+        .withColumn("_block", F.explode(F.array(block, "_next_block")))
+        .where("_block IS NOT NULL")
+        .withColumn("previous", F.lag(F.struct(minute, *columns)).over(inside))
+        .where(F.col("_block") == block)
+        .select(*rows.columns, "previous")
     )
-    across = Window.partitionBy(*group).orderBy(minute)
-    openers = linked.where("_opens OR _closes").withColumn("previous", F.lag("_own").over(across)).where("_opens")
-    return linked.where("NOT _opens").unionByName(openers).drop("_own", "_opens", "_closes")
 
 
 def with_nearby_total(rows: DataFrame, group: Sequence[str], minute: str, amount: str, reach: int) -> DataFrame:

@@ -86,6 +86,10 @@ def test_no_join_insists_on_a_broadcast(explain, name):
     assert "Broadcast" not in explain(name)
 
 
+def test_one_window_links_all_legs_of_an_aircraft(explain):
+    assert explain("aircraft_turnarounds").count("[lag(") == 1
+
+
 def with_hot_third(rows, values):
     """The rows from several tasks, a third of them set to the same made-up values."""
     is_hot = F.monotonically_increasing_id() % 3 == 0
