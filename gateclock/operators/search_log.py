@@ -1,9 +1,10 @@
 """Answer a whole log of searches at once.
 
-A search is normalized to a form of five texts, with '' for a criterion that is left open. A flight meets exactly
-the forms that arise from its own five values by blanking some of them, so matching is an equi-join and no search
-is ever compared with a flight it does not match. Blanking is done in two steps. After each, forms that nobody
-asked for are dropped and the rest is reduced, so the 32 variants of a flight are never all produced or shuffled.
+A search is normalized to a form of two numbers and three codes, with a special value for a criterion that is left
+open. A flight meets exactly the forms that arise from its own five values by blanking some of them, so matching is an
+equi-join and no search is ever compared with a flight it does not match. Blanking is done in two steps. After each,
+forms that nobody asked for are dropped and the rest is reduced, so the 32 variants of a flight are never all produced
+or shuffled.
 """
 
 from collections.abc import Sequence
@@ -18,36 +19,47 @@ from gateclock.operators.search import RESULT_COLUMNS
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHT_NUMBER
 from gateclock.sources.scratch import materialize
 
-OPEN = ""
 FORM = ["by_date", "by_origin", "by_dest", "by_airline", "by_flight_number"]
 
 _DATE_AND_NUMBER = ["by_date", "by_flight_number"]
 _CODES = ["by_origin", "by_dest", "by_airline"]
+_OPEN = dict.fromkeys(_DATE_AND_NUMBER, -(2**63)) | dict.fromkeys(_CODES, "")
 _SIEVE_SLOTS = 2**22
 
 
+def _day_number(day: str) -> Column:
+    return F.unix_date(F.col(day).cast("date")).cast("long")
+
+
+def _typed_codes() -> list[Column]:
+    return [normalize_code(name) for name in ("search_origin", "search_dest", "search_airline")]
+
+
 def _as_forms(requests: DataFrame, *keep: str) -> DataFrame:
-    typed = [
-        iso_date("search_date"),
-        normalize_code("search_origin"),
-        normalize_code("search_dest"),
-        normalize_code("search_airline"),
-        F.col("search_flight_num"),
-    ]
-    return requests.select(*keep, *(F.coalesce(text, F.lit(OPEN)).alias(name) for name, text in zip(FORM, typed)))
+    """Each request as a form. A flight number that is no plain decimal, like '012', becomes null and meets nothing."""
+    typed = [_day_number("search_date"), *_typed_codes()]
+    criteria = [F.coalesce(value, F.lit(_OPEN[name])).alias(name) for name, value in zip(FORM, typed)]
+    text, left_open = F.coalesce("search_flight_num", F.lit("")), _OPEN["by_flight_number"]
+    number = text.try_cast("long")
+    plain = F.when(text == "", left_open).when((number.cast("string") == text) & (number != left_open), number)
+    return requests.select(*keep, *criteria, plain.alias("by_flight_number"))
+
+
+def _is_supplied(criterion: str) -> Column:
+    return ~F.col(criterion).eqNullSafe(_OPEN[criterion])
 
 
 def _own_form() -> list[Column]:
     """A flight's five values as a form. A missing or empty value becomes null, which no criterion equals."""
-    stored = [iso_date("flightdate"), F.col("origin"), F.col("dest"), F.col(AIRLINE), F.col(FLIGHT_NUMBER)]
-    return [F.nullif(value.cast("string"), F.lit(OPEN)).alias(name) for name, value in zip(FORM, stored)]
+    stored = [_day_number("flightdate"), "origin", "dest", AIRLINE, F.col(FLIGHT_NUMBER).try_cast("long")]
+    return [F.nullif(value, F.lit(_OPEN[name])).alias(name) for name, value in zip(FORM, stored)]
 
 
 def _blank_each_subset(rows: DataFrame, criteria: Sequence[str]) -> DataFrame:
     """Each row once for every subset of `criteria`, with that subset left open."""
     subsets = rows.withColumn("_subset", F.explode(F.lit(list(range(2 ** len(criteria))))))
     blanked = {
-        name: F.when(F.bit_get("_subset", F.lit(bit)) == 1, OPEN).otherwise(F.col(name))
+        name: F.when(F.bit_get("_subset", F.lit(bit)) == 1, _OPEN[name]).otherwise(F.col(name))
         for bit, name in enumerate(criteria)
     }
     return subsets.withColumns(blanked).drop("_subset")
@@ -79,7 +91,7 @@ def _with_match_counts(asked: DataFrame, flights: DataFrame) -> DataFrame:
 
 def search_match_counts(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """For every request, how many criteria it supplies and how many flights meet them all."""
-    supplied = sum((F.col(name) != OPEN).cast("int") for name in FORM)
+    supplied = sum(_is_supplied(name).cast("int") for name in FORM)
     counted = _with_match_counts(_as_forms(requests, "request_id"), flights)
     return counted.select("request_id", supplied.alias("num_criteria"), "num_matches")
 
@@ -120,11 +132,11 @@ def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIE
 def relax_empty_searches(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """For every request that finds nothing, how many flights it would find without each one of its criteria."""
     dropped = F.col("dropped")
-    choices = F.array_compact(F.array(F.lit("nothing"), *(F.when(F.col(name) != OPEN, name) for name in FORM)))
+    choices = F.array_compact(F.array(F.lit("nothing"), *(F.when(_is_supplied(name), name) for name in FORM)))
     variants = (
         _as_forms(requests, "request_id")
         .withColumn("dropped", F.explode(choices))
-        .withColumns({name: F.when(dropped == name, OPEN).otherwise(F.col(name)) for name in FORM})
+        .withColumns({name: F.when(dropped == name, _OPEN[name]).otherwise(F.col(name)) for name in FORM})
     )
     # Dropping a criterion never loses a match, so the least count of a request is that of the form as typed.
     as_typed = F.min("num_matches").over(Window.partitionBy("request_id"))
@@ -139,9 +151,9 @@ def relax_empty_searches(requests: DataFrame, flights: DataFrame) -> DataFrame:
 def popular_searches(requests: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most frequent forms, with the time each was last submitted."""
     shown = ["date_text", "origin", "dest", "airline", "flight_number"]
+    typed = [iso_date("search_date"), *_typed_codes(), "search_flight_num"]
     counted = (
-        _as_forms(requests, "submitted_at")
-        .withColumnsRenamed(dict(zip(FORM, shown)))
+        requests.select("submitted_at", *(F.coalesce(text, F.lit("")).alias(name) for name, text in zip(shown, typed)))
         .groupBy(*shown)
         .agg(row_count().alias("num_requests"), F.max("submitted_at").alias("last_submitted_at"))
     )
@@ -150,7 +162,7 @@ def popular_searches(requests: DataFrame, k: int = 100) -> DataFrame:
 
 def standing_watches(requests: DataFrame) -> DataFrame:
     """The forms of the requests that name a flight number."""
-    return _as_forms(requests, "request_id").where(F.col("by_flight_number") != OPEN)
+    return _as_forms(requests, "request_id").where(F.col("by_flight_number") != _OPEN["by_flight_number"])
 
 
 def watch_notices(flights: DataFrame, watches: DataFrame) -> DataFrame:

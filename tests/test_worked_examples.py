@@ -86,6 +86,24 @@ def test_a_leg_breaks_its_rotation_by_overlapping_or_leaving_from_elsewhere(run)
     )
 
 
+def test_a_turnaround_follows_the_preferred_report_of_a_leg_months_before(run):
+    reports = [leg("N1", "AAA", "BBB", 1, 1000, arrdelay=delay) for delay in (None, 9, 5, 5)]
+    flights = [*reports, leg("N1", "BBB", "CCC", 101, 1000), leg("N1", "CCC", "AAA", 301, 1000)]
+    expected = [
+        ("N1", at(101, 10), "BBB", 5, 0, 143_940, 143_935),
+        ("N1", at(301, 10), "CCC", 0, 0, 287_940, 287_940),
+    ]
+    assert_rows(run("aircraft_turnarounds", flights), expected)
+
+
+def test_a_typed_flight_number_matches_only_as_plain_decimal_text(run):
+    matches = {"12": 2, "-3": 1, "0": 1} | dict.fromkeys(["012", "+12", " 12", "12.0", "-0", " ", str(-(2**63))], 0)
+    requests = [search(n, flight_num=text) for n, text in enumerate([*matches, ""])]
+    flights = [flight(number=number) for number in (12, 12, -3, 0, None)]
+    expected = [(n, 1, count) for n, count in enumerate(matches.values())] + [(len(matches), 0, 5)]
+    assert_rows(run("search_match_counts", flights, search_requests=requests), expected)
+
+
 def test_bias_weighs_flights_made_punctual_against_those_made_late(run):
     changes = [(15, 14), (30, 0), (20, 10), (14, 15), (40, 20)]
     filed = [flight(number=n, arrdelay=old) for n, (old, _) in enumerate(changes)]
