@@ -8,10 +8,13 @@ as long as what the two documents share, however long they are.
 
 That first occurrence may be worded differently, and so hide a true source. The subsequences that it lacks are
 therefore compared among themselves by a hash of all their words, so that every word of a verbatim repeat is found.
+For near repeats, all text under shared signatures is indexed by shingle. A subsequence that is still unexplained, though
+earlier documents have enough of its shingles, is compared with ever more holders of its first or last shingle, until
+one explains it or none is left. The text around a frequent line fails that count and is never paired.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -40,6 +43,11 @@ _FINDING = pa.schema(
         ("content", pa.int64()),
     ]
 )
+_OCCURRENCE = pa.schema(
+    dict.fromkeys(["doc_id", "shingle", "position", *_SPAN, "source_start", "source_end"], pa.int64())
+    | dict.fromkeys(["opens", "wanted"], pa.bool_())
+)
+_TURN_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -65,6 +73,16 @@ class PassageRules:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def share(self) -> float:
+        """The share of its shingles that a passage must have in common with an equally long source."""
+        return 2 * self.threshold / (1 + self.threshold)
+
+    @property
+    def needed(self) -> int:
+        """The number of shingles that the shortest passage must have in common with its source."""
+        return math.ceil(self.share * self.width - 1e-9)
+
 
 def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The `signature` and bytes of every window, and whether it `leads`: no earlier one of its text is signed alike."""
@@ -103,6 +121,16 @@ def _merge_overlaps(spans: DataFrame, group: Sequence[str], *summaries: Column)
     return islands.agg(*extent, *summaries).drop("island")
 
 
+def _join_pairs(paired: DataFrame) -> DataFrame:
+    """Join the pairs of spans that overlap both in their own text and in the source."""
+    return _merge_overlaps(
+        _number_overlaps(paired, _PAIR, "source_start", "source_end", "place"),
+        [*_PAIR, "place"],
+        F.min("source_start").alias("source_start"),
+        F.max("source_end").alias("source_end"),
+    )
+
+
 @materialized
 def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The spans to compare. A document is its own source where it repeats a signature that later ones have too."""
@@ -116,12 +144,7 @@ def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
     shared = materialize(firsts.where("source_doc_id < last_id").drop("last_id"))
     later = windows.join(shared, "signature").where("doc_id != source_doc_id OR NOT leads")
     paired = later.withColumns({"source_start": F.shiftright("span", 32), "source_end": F.col("span") % 2**32})
-    return _merge_overlaps(
-        _number_overlaps(paired, _PAIR, "source_start", "source_end", "place"),
-        [*_PAIR, "place"],
-        F.min("source_start").alias("source_start"),
-        F.max("source_end").alias("source_end"),
-    )
+    return _join_pairs(paired)
 
 
 def _cut(content: str, start: Column, end: Column) -> Column:
@@ -129,8 +152,7 @@ def _cut(content: str, start: Column, end: Column) -> Column:
 
 
 def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    involved = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    contents = materialize(only_ids(docs, involved).withColumn("text", F.col("text").cast("binary")))
+    contents = docs.withColumn("text", F.col("text").cast("binary"))
     own = candidates.join(contents, "doc_id").withColumn("excerpt", _cut("text", *map(F.col, _SPAN))).drop("text")
     source_excerpt = _cut("text", F.col("source_start"), F.col("source_end")).alias("source_excerpt")
     both = own.join(contents.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
@@ -164,8 +186,7 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, rules: PassageRules)
         yield 0, len(own), 1.0
         return
     width, shared = rules.width, _occurs_in(own, source)
-    needed = math.ceil(2 * rules.threshold / (1 + rules.threshold) * width - 1e-9)
-    for start, end in _stretches(_moving_sums(shared, width) >= needed, width):
+    for start, end in _stretches(_moving_sums(shared, width) >= rules.needed, width):
         start, end = start + np.flatnonzero(shared[start:end])[[0, -1]] + (0, 1)
         if end - start < width:
             continue
@@ -190,14 +211,18 @@ def _shingled(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray,
             yield shingles[heads], words.starts[heads] - origin, words.ends[tails] - origin
 
 
+def _shingled_pairs(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    places = zip(*(batch[name].to_pylist() for name in (*_PAIR, "start_byte")))
+    excerpts = (_shingled(batch[name], rules.shingle_words) for name in ("excerpt", "source_excerpt"))
+    return zip(places, *excerpts)
+
+
 def _findings(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
     """Confirmed passages with their `similarity`, and a `content` hash for each subsequence that the source lacks.
 
     Any of the latter may be the source of a later document. Those that still need a source themselves have a span.
     """
-    places = zip(*(batch[name].to_pylist() for name in (*_PAIR, "start_byte")))
-    excerpts = (_shingled(batch[name], rules.shingle_words) for name in ("excerpt", "source_excerpt"))
-    for (doc_id, source_id, at), (own, starts, ends), (source, _, _) in zip(places, *excerpts):
+    for (doc_id, source_id, at), (own, starts, ends), (source, _, _) in _shingled_pairs(batch, rules):
         contents = shingle_hashes(own, rules.width).view(np.int64)
         if doc_id != source_id:
             explained = np.zeros(len(own), bool)
@@ -213,9 +238,17 @@ def _findings(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
         yield from ((doc_id, None, None, None, None, content) for content in sorted_distinct(contents).tolist())
 
 
-def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+def _confirmed(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    """Only the confirmed passages of `_findings`."""
+    for (doc_id, source_id, at), (own, starts, ends), (source, _, _) in _shingled_pairs(batch, rules):
+        if np.count_nonzero(_occurs_in(own, source)) >= rules.needed:
+            for first, end, similarity in similar_stretches(own, source, rules):
+                yield doc_id, source_id, at + starts[first], at + ends[end - 1], similarity, None
+
+
+def _verify(excerpts: DataFrame, rules: PassageRules, find: Callable = _findings) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        findings = (finding for batch in batches for finding in _findings(batch, rules))
+        findings = (finding for batch in batches for finding in find(batch, rules))
         while rows := list(islice(findings, 10_000)):
             yield pa.record_batch(list(zip(*rows)), schema=_FINDING)
 
@@ -230,6 +263,101 @@ def _verbatim_repeats(subsequences: DataFrame) -> DataFrame:
     return merged.withColumn("similarity", F.lit(1.0))
 
 
+def _regions(candidates: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The disjoint excerpts that hold all windows with a shared signature, with the spans `explained` in them."""
+    sources = candidates.select("source_doc_id", "source_start", "source_end").distinct()
+    spans = candidates.select("doc_id", *_SPAN).union(sources)
+    spans = spans.unionByName(found.select("doc_id", *_SPAN, F.array(*_SPAN).alias("span")), allowMissingColumns=True)
+    regions = _merge_overlaps(spans, ["doc_id"], F.collect_list("span").alias("explained")).join(docs, "doc_id")
+    return regions.select("doc_id", "start_byte", "explained", _cut("text", *map(F.col, _SPAN)).alias("excerpt"))
+
+
+def _occurrences(regions: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every `shingle` of the regions with its bytes, and as a source span those of all subsequences that hold it.
+
+    It `opens` a subsequence with an unexplained word, or is `wanted` anywhere in one. Positions are consecutive
+    within a region and far apart between two.
+    """
+
+    def describe(doc_id: int, at: int, explained: list, shingled: tuple) -> tuple[np.ndarray, ...]:
+        shingles, starts, ends = shingled[0].view(np.int64), at + shingled[1], at + shingled[2]
+        places, unexplained = np.arange(len(shingles)), np.ones(len(shingles), bool)
+        for start, end in explained:
+            unexplained[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
+        margin = np.zeros(rules.width - 1, bool)
+        opens = np.concatenate([_moving_sums(unexplained, rules.width) > 0, margin])
+        wanted = _moving_sums(np.concatenate([margin, opens]), rules.width) > 0
+        around = starts.take(places - len(margin), mode="clip"), ends.take(places + len(margin), mode="clip")
+        return np.full(len(places), doc_id), shingles, at + places, starts, ends, *around, opens, wanted
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["excerpt"]):
+                keys = batch.slice(done, len(texts)).select(["doc_id", "start_byte", "explained"]).to_pydict().values()
+                columns = zip(*map(describe, *keys, _shingled(texts, rules.shingle_words)))
+                yield pa.record_batch(list(map(np.concatenate, columns)), schema=_OCCURRENCE)
+                done += len(texts)
+
+    return map_batches(regions, expand, from_arrow_schema(_OCCURRENCE))
+
+
+@materialized
+def _wanted_occurrences(regions: DataFrame, rules: PassageRules) -> DataFrame:
+    """All occurrences of the shingles that are wanted after their `first_id`, with the number of their `holders`."""
+    occurrences = _occurrences(materialize(regions), rules)
+    totals = occurrences.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"),
+        F.max(F.when(F.col("wanted"), F.col("doc_id"))).alias("last_id"),
+        F.count("*").alias("holders"),
+    )
+    shared = materialize(totals.where("first_id < last_id").drop("last_id"))
+    keyed = occurrences.select(F.col("shingle").alias("doc_id"), F.struct("*").alias("row"))
+    totals = shared.withColumnRenamed("shingle", "doc_id")
+    return only_ids(keyed, totals.select("doc_id")).join(totals, "doc_id").select("row.*", "first_id", "holders")
+
+
+def _probes(occurrences: DataFrame, rules: PassageRules) -> DataFrame:
+    """The unexplained subsequences that may still have a source, each with the rarer `shingle` of its two ends."""
+    ahead = Window.partitionBy("doc_id").orderBy("position").rangeBetween(0, rules.width - 1)
+    last = F.last(F.struct("position", "end_byte", F.struct("holders", "shingle").alias("key"))).over(ahead)
+    seen = occurrences.where("wanted AND first_id < doc_id")
+    seen = seen.withColumns({"last": last, "seen": F.count("*").over(ahead)})
+    closed = F.col("last.position") == F.col("position") + rules.width - 1
+    rarer = F.least(F.struct("holders", "shingle"), F.col("last.key")).alias("key")
+    probes = seen.where(F.col("opens") & closed & (F.col("seen") >= rules.needed))
+    probes = probes.select("doc_id", "start_byte", "last.end_byte", rarer).select("doc_id", *_SPAN, "key.*")
+    return _merge_overlaps(probes, ["doc_id", "shingle", "holders"])
+
+
+def _unexplained(spans: DataFrame, found: DataFrame) -> DataFrame:
+    covered = _merge_overlaps(found.select("doc_id", *_SPAN), ["doc_id"]).toDF("owner", "low", "high")
+    return spans.join(covered, F.expr("doc_id = owner AND low <= start_byte AND end_byte <= high"), "left_anti")
+
+
+def _with_near_repeats(found: DataFrame, candidates: DataFrame, docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the passages whose source is not the first holder of their signatures.
+
+    The holders of a shingle take turns in growing groups, the first holder first. A subsequence with many sources thus
+    meets only a few of them, and one without any meets all holders.
+    """
+    occurrences = _wanted_occurrences(_regions(candidates, docs, found), rules)
+    turn = F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("holders")))
+    sources = occurrences.select(
+        "shingle", F.col("doc_id").alias("source_doc_id"), "source_start", "source_end", turn.alias("turn")
+    )
+    probes, done, until = materialize(_unexplained(_probes(occurrences, rules), found)), 0, _TURN_GROWTH
+    while not probes.isEmpty():
+        paired = probes.join(sources.where(F.col("turn").between(done, until - 1)), "shingle")
+        excerpts = _with_excerpts(_join_pairs(paired.where("source_doc_id < doc_id")), docs)
+        confirmed = _unexplained(_verify(excerpts, rules, _confirmed), found).groupBy("doc_id", *_SPAN)
+        earliest = confirmed.agg(F.min(F.struct("source_doc_id", "similarity")).alias("source"))
+        found = found.unionByName(materialize(earliest.select("doc_id", *_SPAN, "source.*")))
+        probes = materialize(_unexplained(probes.where(F.col("holders") > until), found))
+        done, until = until, until * _TURN_GROWTH
+    return found
+
+
 @materialized
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage that repeats one in a document with a smaller id.
@@ -241,9 +369,13 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     Null and short texts and rows without an id have no passages and are no source.
     """
     docs = one_row_per_id(ids_and_texts(docs).where("doc_id IS NOT NULL"))
-    findings = materialize(_verify(_with_excerpts(_candidates(docs, rules), docs), rules))
+    candidates = _candidates(docs, rules)
+    involved = candidates.select(F.explode(F.array(*_PAIR)).alias("doc_id"))
+    docs = materialize(only_ids(docs, involved).withColumn("text", F.col("text").cast("binary")))
+    findings = materialize(_verify(_with_excerpts(candidates, docs), rules))
     subsequences = findings.where("content IS NOT NULL").select("doc_id", *_SPAN, "content")
     found = findings.where("content IS NULL").drop("content").unionByName(_verbatim_repeats(subsequences))
+    found = _with_near_repeats(materialize(found), candidates, docs, rules)
     return found.groupBy(*_PAIR, *_SPAN).agg(F.max("similarity").alias("similarity"))
 
 

@@ -145,3 +145,33 @@ def test_removal_with_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["none", "short"])
 def test_without_a_long_text_there_are_no_passages(spark, texts):
     assert_rows(repeated_passages(documents(spark, enumerate(texts))), [])
+
+
+def words_in_near_repeats(texts):
+    """By brute force, the words of all runs of fifty that are similar to an earlier one and have both ends in it."""
+    found, earlier = set(), []
+    for number, own in enumerate(map(split, texts)):
+        shingles = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
+        runs = [set(shingles[at : at + 46]) for at in range(len(own) - 49)]
+        for at, run in enumerate(runs):
+            others = (other for other in earlier if shingles[at] in other and shingles[at + 45] in other)
+            if any(len(run & other) / len(run | other) >= 0.8 for other in others):
+                found |= {(number, word) for word in range(at, at + 50)}
+        earlier += runs
+    return found
+
+
+def reported_words(texts, rows):
+    spans = [(n, *(len(split(texts[n].encode()[:at].decode())) for at in (start, end))) for n, _, start, end, _ in rows]
+    return {(number, word) for number, first, end in spans for word in range(first, end)}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_near_repeats_are_found_behind_a_frequent_line(spark):
+    # Made-up boilerplate opens and closes every passage, so that even the shingles at its ends have many holders.
+    wordings = [[*words(22, "head"), *words(6, n, "cc"), *words(22, "foot")] for n in range(40)]
+    planted = [*map(" ".join, wordings), *(edited(wording, [25], n) for n, wording in enumerate(wordings[10:]))]
+    rows = tuples(repeated_passages(documents(spark, enumerate(planted))))
+    found, expected = reported_words(planted, rows), words_in_near_repeats(planted)
+    assert len(found) == len(expected) == 30 * 50 and found == expected
+    assert sorted(rows) == [(n, n - 30, 0, len(planted[n].encode()), 41 / 51) for n in range(40, 70)]
