@@ -14,6 +14,7 @@ one explains it or none is left. The text around a frequent line fails that coun
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gateclock.llm.arrays import bounds_of, mix, shingle_hashes, sorted_distinct, starts_of_runs
+from gateclock.llm.arrays import bounds_of, mix, ranges, shingle_hashes, sorted_distinct, starts_of_runs
 from gateclock.llm.compact_windows import band_windows
 from gateclock.llm.frames import one_row_per_id, only_ids
 from gateclock.llm.tasks import expand_texts, ids_and_texts, map_batches, slices
@@ -176,11 +177,56 @@ def _stretches(chosen: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
         yield run[0], run[-1] + width
 
 
+def _similarity_to(source: np.ndarray) -> Callable[[np.ndarray], float]:
+    """Index `source`, to compare many passages with the equally long stretch of it that has most of their shingles."""
+    order = np.argsort(source, kind="stable")
+    ordered, previous = source[order], np.empty_like(order)
+    previous[order] = np.where(starts_of_runs(ordered), -1, np.roll(order, 1))
+
+    def similarity(own: np.ndarray) -> float:
+        passage, length = sorted_distinct(own), min(len(own), len(source))
+        lows, highs = (np.searchsorted(ordered, passage, side) for side in ("left", "right"))
+        hits = np.sort(order[ranges(lows, highs - lows)])
+        # A hit counts for the stretches that hold it and no earlier occurrence of its shingle.
+        entries = np.sort(np.maximum(previous[hits], hits - length) + 1)
+        places = np.minimum(hits, len(source) - length)
+        counts = np.searchsorted(entries, places, "right") - np.searchsorted(hits, places)
+        best, common = places[counts.argmax()], counts.max()
+        return common / (len(passage) + len(sorted_distinct(source[best : best + length])) - common)
+
+    return similarity
+
+
+def _similar_parts(own: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, float]]:
+    """The verbatim parts of `own`, then similar ones that cover more of it, each grown from the shortest at its start.
+
+    The parts overlap and are not joined, since their union may be less similar than the threshold.
+    """
+    width, shared, covered = rules.width, _occurs_in(own, source), np.zeros(len(own), bool)
+    for start, end in _stretches(_occurs_in(shingle_hashes(own, width), shingle_hashes(source, width)), width):
+        covered[start:end] = True
+        yield start, end, 1.0
+
+    # A range has enough shared shingles if the surplus at its end is no lower than at its start.
+    surplus = bounds_of(shared) - (rules.share - 1e-9) * np.arange(len(own) + 1)
+    closing = np.where(shared, surplus[1:], -np.inf)
+    reaches = len(own) - np.searchsorted(np.maximum.accumulate(closing[::-1]), surplus[:-1])
+    similarity = _similarity_to(source)
+    for start in np.flatnonzero(shared & (reaches - np.arange(len(own)) >= width)):
+        if covered[start : start + width].all():
+            continue
+        ends = start + width + np.flatnonzero(closing[start + width - 1 : reaches[start]] >= surplus[start])
+        if similarity(own[start : ends[0]]) >= rules.threshold:
+            beyond = bisect_left(ends, True, 1, key=lambda end: similarity(own[start:end]) < rules.threshold)
+            covered[start : (end := ends[beyond - 1])] = True
+            yield start, end, similarity(own[start:end])
+
+
 def similar_stretches(own: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, float]]:
     """The ranges of `own` shingles that repeat a passage of `source`, each with the Jaccard similarity of the two.
 
     A stretch that is rich in shared shingles is compared with the equally long stretch of the source that has most
-    of them. If the whole falls short, its verbatim parts still count. Both hold at least `rules.width` shingles.
+    of them. If the whole falls short, its similar parts still count. Both hold at least `rules.width` shingles.
     """
     if np.array_equal(own, source):
         yield 0, len(own), 1.0
@@ -197,8 +243,8 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, rules: PassageRules)
         if (similarity := common / (len(passage) + len(counterpart) - common)) >= rules.threshold:
             yield start, end, similarity
         else:
-            verbatim = _occurs_in(shingle_hashes(own[start:end], width), shingle_hashes(source, width))
-            yield from ((start + first, start + last, 1.0) for first, last in _stretches(verbatim, width))
+            parts = _similar_parts(own[start:end], source, rules)
+            yield from ((start + first, start + last, similarity) for first, last, similarity in parts)
 
 
 def _shingled(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

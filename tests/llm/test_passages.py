@@ -175,3 +175,15 @@ def test_near_repeats_are_found_behind_a_frequent_line(spark):
     found, expected = reported_words(planted, rows), words_in_near_repeats(planted)
     assert len(found) == len(expected) == 30 * 50 and found == expected
     assert sorted(rows) == [(n, n - 30, 0, len(planted[n].encode()), 41 / 51) for n in range(40, 70)]
+
+
+def test_similar_parts_are_found_in_a_copy_that_falls_short_as_a_whole(spark):
+    original = words(299, "long")
+    texts = [" ".join(original), edited(original, range(29, 299, 30))]
+    rows = tuples(repeated_passages(documents(spark, enumerate(texts))))
+    found, expected = reported_words(texts, rows), words_in_near_repeats(texts)
+    assert len(found) == len(expected) == 299 and found == expected
+    for row in rows:
+        places = sorted(word for _, word in reported_words(texts, [row]))
+        source, own = ({tuple(text[at : at + 5]) for at in places[:-4]} for text in map(split, texts))
+        assert len(places) >= 50 and row[-1] == len(own & source) / len(own | source) >= 0.8
