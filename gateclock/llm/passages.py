@@ -16,7 +16,8 @@ one explains it or none is left. The text around a frequent line fails that coun
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -49,21 +50,23 @@ _OCCURRENCE = pa.schema(
     | dict.fromkeys(["opens", "wanted"], pa.bool_())
 )
 _TURN_GROWTH = 32
+_BANDS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """What counts as a repeated passage, and how many min-hashes must agree (`band_size`) in any of the `bands`.
 
-    With the defaults, a passage of exactly the minimum length and similarity is proposed 19 times in 20; a longer or
-    closer one nearly always, and a verbatim one always.
+    With the defaults, a passage of exactly the minimum length and similarity is proposed 998 times in 1,000; a longer
+    or closer one more often still, and a verbatim one always. `first_band` chooses the hash functions.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 3
+    bands: int = 6
     band_size: int = 2
+    first_band: int = 0
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
@@ -92,7 +95,8 @@ def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
         words = Words.of(texts)
         tokens = shingle_hashes(words.hashes(), rules.shingle_words)
         extents = words.bounds[:-1], words.bounds[1:] - rules.shingle_words + 1
-        seeds = [range(band * rules.band_size, (band + 1) * rules.band_size) for band in range(rules.bands)]
+        numbers = range(rules.first_band, rules.first_band + rules.bands)
+        seeds = [range(band * rules.band_size, (band + 1) * rules.band_size) for band in numbers]
         bands = [band_windows(tokens, *extents, rules.width, band) for band in seeds]
         owners, firsts, ends, signatures = map(np.concatenate, zip(*bands))
 
@@ -133,7 +137,7 @@ def _join_pairs(paired: DataFrame) -> DataFrame:
 
 
 @materialized
-def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _band_candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The spans to compare. A document is its own source where it repeats a signature that later ones have too."""
     windows = materialize(_windows(docs, rules))
     # Both ends travel in one long, because an aggregate over a struct would have to sort.
@@ -148,6 +152,16 @@ def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
     return _join_pairs(paired)
 
 
+@materialized
+def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The spans to compare on any band. The windows of only a few bands are on disk at a time."""
+    groups = (
+        replace(rules, first_band=rules.first_band + done, bands=min(_BANDS_AT_ONCE, rules.bands - done))
+        for done in range(0, rules.bands, _BANDS_AT_ONCE)
+    )
+    return _join_pairs(reduce(lambda some, more: some.union(more), (_band_candidates(docs, group) for group in groups)))
+
+
 def _cut(content: str, start: Column, end: Column) -> Column:
     return F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
 
@@ -381,6 +395,12 @@ def _unexplained(spans: DataFrame, found: DataFrame) -> DataFrame:
     return spans.join(covered, F.expr("doc_id = owner AND low <= start_byte AND end_byte <= high"), "left_anti")
 
 
+def _one_row_per_passage(found: DataFrame) -> DataFrame:
+    best = F.min(F.struct("source_doc_id", (-F.col("similarity")).alias("negated"))).alias("best")
+    passages = found.groupBy("doc_id", *_SPAN).agg(best)
+    return passages.select("doc_id", "best.source_doc_id", *_SPAN, (-F.col("best.negated")).alias("similarity"))
+
+
 def _with_near_repeats(found: DataFrame, candidates: DataFrame, docs: DataFrame, rules: PassageRules) -> DataFrame:
     """Add the passages whose source is not the first holder of their signatures.
 
@@ -396,9 +416,8 @@ def _with_near_repeats(found: DataFrame, candidates: DataFrame, docs: DataFrame,
     while not probes.isEmpty():
         paired = probes.join(sources.where(F.col("turn").between(done, until - 1)), "shingle")
         excerpts = _with_excerpts(_join_pairs(paired.where("source_doc_id < doc_id")), docs)
-        confirmed = _unexplained(_verify(excerpts, rules, _confirmed), found).groupBy("doc_id", *_SPAN)
-        earliest = confirmed.agg(F.min(F.struct("source_doc_id", "similarity")).alias("source"))
-        found = found.unionByName(materialize(earliest.select("doc_id", *_SPAN, "source.*")))
+        confirmed = _unexplained(_verify(excerpts, rules, _confirmed), found)
+        found = found.unionByName(materialize(_one_row_per_passage(confirmed)))
         probes = materialize(_unexplained(probes.where(F.col("holders") > until), found))
         done, until = until, until * _TURN_GROWTH
     return found
@@ -410,6 +429,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     Columns: `doc_id`, `source_doc_id`, `start_byte` and `end_byte` (in the UTF-8 text of `doc_id`, from 0, end
     excluded) and the `similarity` of the two passages' shingle sets, with A-Z lower-cased. Passages may overlap.
+    Where several sources were found for the same span, the row names the earliest.
 
     Repeats within one document do not count. Of rows with the same id, only that with the greatest text is read.
     Null and short texts and rows without an id have no passages and are no source.
@@ -421,8 +441,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     findings = materialize(_verify(_with_excerpts(candidates, docs), rules))
     subsequences = findings.where("content IS NOT NULL").select("doc_id", *_SPAN, "content")
     found = findings.where("content IS NULL").drop("content").unionByName(_verbatim_repeats(subsequences))
-    found = _with_near_repeats(materialize(found), candidates, docs, rules)
-    return found.groupBy(*_PAIR, *_SPAN).agg(F.max("similarity").alias("similarity"))
+    return _one_row_per_passage(_with_near_repeats(materialize(found), candidates, docs, rules))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -187,3 +187,11 @@ def test_similar_parts_are_found_in_a_copy_that_falls_short_as_a_whole(spark):
         places = sorted(word for _, word in reported_words(texts, [row]))
         source, own = ({tuple(text[at : at + 5]) for at in places[:-4]} for text in map(split, texts))
         assert len(places) >= 50 and row[-1] == len(own & source) / len(own | source) >= 0.8
+
+
+def test_passages_of_the_least_length_and_similarity_are_rarely_missed(spark):
+    originals = [words(50, ("least", n)) for n in range(1000)]
+    texts = [*map(" ".join, originals), *(edited(original, [25]) for original in originals)]
+    rows = tuples(repeated_passages(documents(spark, enumerate(texts))))
+    assert len(rows) >= 990
+    assert all((source, similarity) == (n - 1000, 41 / 51) for n, source, _, _, similarity in rows)
