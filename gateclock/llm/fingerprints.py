@@ -7,6 +7,7 @@ members'. Unlike a sketch of fixed size, it tells how much of a short document l
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +27,37 @@ def sketch(texts: pa.LargeBinaryArray, scale: int, shingle_bytes: int) -> list[n
     return [sorted_distinct(hashes[hashes <= highest] >> 1) for hashes in shingles]
 
 
+def _stand_in(text: bytes) -> np.ndarray:
+    """A hash of the whole text, unless that is empty. Its top bit sets it apart from every shingle hash."""
+    return np.array([xxhash.xxh3_64_intdigest(text) | 2**63] if text else [], np.uint64)
+
+
 def with_fingerprint(
-    docs: DataFrame, scale: int = 32, shingle_bytes: int = 16, text: str = "text", name: str = "fingerprint"
+    docs: DataFrame,
+    scale: int = 32,
+    shingle_bytes: int = 16,
+    text: str = "text",
+    name: str = "fingerprint",
+    stand_in: bool = False,
 ) -> DataFrame:
     """Add the fingerprint of each whole text as a sorted array of longs, about one for every `scale` UTF-8 bytes.
 
     A text shorter than a shingle is one shingle. A null or empty text has an empty fingerprint, and so may one that
     is not much longer than `scale`. Equal texts have equal fingerprints, and no other column is read.
+
+    With `stand_in`, a text that keeps none of its shingles gets one negative hash of all its bytes instead. Different
+    short texts then differ in their fingerprints, but these no longer merge into that of a longer text.
     """
     if scale < 1 or shingle_bytes < 1:
         raise ValueError("The scale and the shingle size must be at least 1.")
-    hashes = text_column(docs, lambda texts: hash_lists(sketch(texts, scale, shingle_bytes)), "array<long>", text)
-    return docs.withColumn(name, hashes)
+
+    def compute(texts: pa.LargeBinaryArray) -> pa.ListArray:
+        sketches = sketch(texts, scale, shingle_bytes)
+        if stand_in:
+            sketches = [hashes if len(hashes) else _stand_in(texts[at].as_py()) for at, hashes in enumerate(sketches)]
+        return hash_lists(sketches)
+
+    return docs.withColumn(name, text_column(docs, compute, "array<long>", text))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
@@ -46,6 +66,16 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def text_containment(part: str, whole: str, part_text: str, whole_text: str, shingle_bytes: int = 16) -> Column:
+    """The `containment` of two fingerprints, or the exact share from the texts if `part` holds no full shingle."""
+    own, other = (F.coalesce(name, F.lit("")).cast("binary") for name in (part_text, whole_text))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(own) - shingle_bytes + 1, F.lit(1)))
+    shingles = F.array_distinct(F.transform(starts, lambda start: F.substring(own, start, shingle_bytes)))
+    exact = F.size(F.filter(shingles, lambda shingle: F.contains(other, shingle))) / F.size(shingles)
+    unsampled = (F.length(own) < shingle_bytes) | F.forall(part, lambda value: value < 0)
+    return F.when((F.length(own) > 0) & unsampled, exact).otherwise(containment(part, whole))
+
+
 def resemblance(left: Column | str, right: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts' shingles; 1 for two empty fingerprints."""
     either = F.size(F.array_union(left, right))

@@ -63,3 +63,13 @@ def test_containment_in_a_corpus_draws_on_all_its_documents(spark):
     probes = with_fingerprint(documents(spark, [(1, text), (2, prose(300, 0, "cc")), (3, "")]))
     found = fingerprints.containment_in_corpus(probes, corpus)
     assert_rows(found.select("doc_id", F.round("containment", 6)), [(1, 1.0), (2, 0.0), (3, 0.0)])
+
+
+def test_texts_that_keep_no_shingle_are_compared_exactly(spark):
+    short, other = prose(5, "short", "bb"), prose(5, "other", "cc")
+    pairs = [(short, short), (short, other), (short, f"{prose(500, 0)} {short}"), (short, short[:-4]), ("", short)]
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    for text, name in (("one", "a"), ("other", "b")):
+        rows = with_fingerprint(rows, scale=10**9, text=text, name=name, stand_in=True)
+    found = rows.select(fingerprints.text_containment("a", "b", "one", "other"), resemblance("a", "b"))
+    assert tuples(found) == [(1, 1), (0, 0), (1, 0), (len(shingles(short[:-4])) / len(shingles(short)), 0), (0, 0)]
