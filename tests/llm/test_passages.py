@@ -195,3 +195,46 @@ def test_passages_of_the_least_length_and_similarity_are_rarely_missed(spark):
     rows = tuples(repeated_passages(documents(spark, enumerate(texts))))
     assert len(rows) >= 990
     assert all((source, similarity) == (n - 1000, 41 / 51) for n, source, _, _, similarity in rows)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs of excerpts in each comparison, of which the first is that with the first holders."""
+    with_excerpts, counts = passages._with_excerpts, []
+
+    def count_pairs(pairs, docs):
+        counts.append(pairs.count())
+        return with_excerpts(pairs, docs)
+
+    monkeypatch.setattr(passages, "_with_excerpts", count_pairs)
+    return counts
+
+
+def test_runs_of_one_word_do_not_meet_all_other_runs_of_it(spark, compared):
+    # Made-up stutter: most places of each text hold an earlier shingle, but only a third of its distinct shingles do.
+    texts = [" ".join([f"a{first}"] * 25 + [f"b{second}"] * 25) for first in range(8) for second in range(8)]
+    found = repeated_passages(documents(spark, enumerate(texts * 2)))
+    assert_rows(found, [(64 + n, n, 0, len(text), 1.0) for n, text in enumerate(texts)])
+    assert sum(compared[1:]) == 0
+
+
+def test_runs_of_frequent_lines_without_a_source_do_not_meet_all_their_holders(spark, compared):
+    # Made-up boilerplate: every two neighbouring lines of the last texts stand together earlier, but never all three.
+    head, foot, middles = prose(20, "head"), prose(20, "foot"), [edited([""] * 10, range(10), n) for n in range(100)]
+    halves = [f"{head} {middle} {prose(20, 'left', 'bb')}" for middle in middles]
+    halves += [f"{prose(20, 'right', 'bb')} {middle} {foot}" for middle in middles]
+    texts = [*halves, *halves, *(f"{head} {middle} {foot}" for middle in middles)]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found, [(200 + n, n, 0, len(text.encode()), 1.0) for n, text in enumerate(halves)])
+    # Four earlier texts hold each middle line, and two hundred the head or the foot.
+    assert 0 < sum(compared[1:]) <= 4 * len(middles)
+
+
+def test_a_source_is_found_behind_many_holders_and_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    original = words(50, "template")
+    decoys = [edited(original, [n % 20 + 5, n % 19 + 26], n) for n in range(60)]
+    texts = [*decoys, " ".join(original), *(edited(original, [at], "late") for at in range(10, 40))]
+    rows = tuples(repeated_passages(documents(spark, enumerate(texts))))
+    expected = words_in_near_repeats(texts)
+    assert len(expected) >= 30 * 50 and reported_words(texts, rows) >= expected
