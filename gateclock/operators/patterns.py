@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import scheduled_hour
 from gateclock.functions.measures import is_late, row_count
+from gateclock.operators.sieve import sieved
 from gateclock.schema import AIRLINE, ROUTE
 from gateclock.sources.scratch import materialize, materialize_measured
 
@@ -65,12 +66,14 @@ def late_flight_patterns(flights: DataFrame, more_than: int = 100, min_lift: Fra
     is_lifted = (below > 0) & (above * min_lift.denominator >= below * min_lift.numerator)
     lift = F.try_divide(above.cast("double"), below.cast("double"))
     lifted = materialize(frequent.where(is_lifted).withColumns({"lift": lift, "pattern": F.struct(*ATTRIBUTES)}))
-    rivals = frequent.select(F.struct(*ATTRIBUTES), "num_flights", "late_flights").toDF("rival", "its_num", "its_late")
+    # Whatever is at least as late as a lifted pattern is lifted itself.
+    rivals = lifted.select("pattern", "num_flights", "late_flights").toDF("rival", "its_num", "its_late")
+    simpler = _generalised(lifted, ATTRIBUTES).withColumn("rival", F.struct(*ATTRIBUTES))
+    # Spark takes the up to 64 rows per pattern to be as small as their compressed file, and would broadcast them.
     outdone = (
-        _generalised(lifted, ATTRIBUTES)
-        .withColumn("rival", F.struct(*ATTRIBUTES))
+        sieved(simpler, rivals, ["rival"])
         .where(F.col("rival") != F.col("pattern"))
-        .join(rivals, "rival")
+        .join(rivals.hint("merge"), "rival")
         .where(_exact("its_late") * F.col("num_flights") >= _exact("late_flights") * F.col("its_num"))
     )
-    return lifted.join(outdone.select("pattern"), "pattern", "left_anti").drop("pattern")
+    return lifted.join(outdone.select("pattern").hint("merge"), "pattern", "left_anti").drop("pattern")
