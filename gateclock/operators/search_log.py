@@ -16,15 +16,16 @@ from gateclock.functions.measures import is_cancelled, is_late, row_count
 from gateclock.functions.text import iso_date, normalize_code
 from gateclock.operators.ranking import PREVIEW_ROWS, ascending, first_per_group, group_window, top_k
 from gateclock.operators.search import RESULT_COLUMNS
+from gateclock.operators.sieve import sieved
 from gateclock.schema import AIRLINE, FLIGHT_KEY, FLIGHT_NUMBER
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, small_tasks, tasks_for
 
 FORM = ["by_date", "by_origin", "by_dest", "by_airline", "by_flight_number"]
 
 _DATE_AND_NUMBER = ["by_date", "by_flight_number"]
 _CODES = ["by_origin", "by_dest", "by_airline"]
 _OPEN = dict.fromkeys(_DATE_AND_NUMBER, -(2**63)) | dict.fromkeys(_CODES, "")
-_SIEVE_SLOTS = 2**22
+_REQUESTS_PER_SALT = 16
 
 
 def _day_number(day: str) -> Column:
@@ -65,22 +66,19 @@ def _blank_each_subset(rows: DataFrame, criteria: Sequence[str]) -> DataFrame:
     return subsets.withColumns(blanked).drop("_subset")
 
 
-def _drop_unasked(rows: DataFrame, asked: DataFrame, criteria: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, nearly all rows whose values of `criteria` occur in no asked form.
+def _asked_variants(rows: DataFrame, asked: DataFrame, *also_by: str) -> DataFrame:
+    """Rows with their own form, reduced to a `count` and repeated under each asked form that they meet.
 
-    Like a Bloom filter this may let a few through, which the exact join at the end ignores. What is broadcast is
-    at most `_SIEVE_SLOTS` integers, however long the log is.
+    Few flights agree in their number too, so those variants are counted only after the unasked ones are gone. The
+    sieves let a few other forms through, which the exact join at the end ignores.
     """
-    slot = F.pmod(F.hash(*criteria), _SIEVE_SLOTS)
-    in_use = F.broadcast(asked.select(slot.alias("_slot")).distinct())
-    return rows.withColumn("_slot", slot).join(in_use, "_slot", "left_semi").drop("_slot")
+    unnumbered = rows.withColumn("by_flight_number", F.lit(_OPEN["by_flight_number"])).groupBy(*FORM, *also_by).count()
 
+    def variants(forms: DataFrame) -> DataFrame:
+        by_date = sieved(_blank_each_subset(forms, ["by_date"]), asked, _DATE_AND_NUMBER)
+        return sieved(_blank_each_subset(by_date, _CODES), asked, FORM)
 
-def _asked_variants(rows: DataFrame, asked: DataFrame, *also_by: str) -> DataFrame:
-    """Rows with their own form, reduced to a `count` and repeated under each asked form that they meet."""
-    by_date_and_number = _drop_unasked(_blank_each_subset(rows, _DATE_AND_NUMBER), asked, _DATE_AND_NUMBER)
-    counted = by_date_and_number.groupBy(*FORM, *also_by).count()
-    return _drop_unasked(_blank_each_subset(counted, _CODES), asked, FORM)
+    return variants(unnumbered).unionByName(variants(rows).groupBy(*FORM, *also_by).count())
 
 
 def _with_match_counts(asked: DataFrame, flights: DataFrame) -> DataFrame:
@@ -101,7 +99,8 @@ def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIE
 
     That order begins with date, airline and route. The sizes of those cells alone decide which of them a preview
     draws from, so only the flights in such cells are ranked, and each cell once for all the forms that need it.
-    Each form's preview is then one row, which its requests fetch in a join that is salted by request.
+    Requests fetch their rows straight from those cells, so no preview is ever shuffled or stored. The requests of a
+    frequent form are salted, and only its cells are copied for them.
     """
     cell, within_cell = RESULT_COLUMNS[:4], RESULT_COLUMNS[4:]
     source = ["by_flight_number", "cell"]
@@ -109,24 +108,35 @@ def search_previews(requests: DataFrame, flights: DataFrame, limit: int = PREVIE
     rows = flights.select(*_own_form(), *RESULT_COLUMNS)
 
     before = F.sum("count").over(group_window(FORM).orderBy(*ascending(*cell))) - F.col("count")
-    needed = materialize(
-        first_per_group(_asked_variants(rows, asked, *cell), FORM, ascending(*cell), limit)
-        .select(*FORM, F.struct(*cell).alias("cell"), before.alias("before"))
-        .where(F.col("before") < limit)
-    )
-    in_cells = _blank_each_subset(rows, ["by_flight_number"]).withColumn("cell", F.struct(*cell))
-    candidates = _drop_unasked(in_cells.select(*source, *within_cell), needed, source)
-    ranked = materialize(first_per_group(candidates, source, ascending(*within_cell), limit, "place"))
-
+    with small_tasks(flights):
+        forms = materialize(asked.groupBy(*FORM).agg(F.ceil(row_count() / _REQUESTS_PER_SALT).alias("salts")))
+        salted = asked.join(forms, FORM).withColumn("salt", F.pmod(F.xxhash64("request_id"), F.col("salts")))
+        draws = materialize(
+            first_per_group(_asked_variants(rows, forms, *cell), FORM, ascending(*cell), limit)
+            .select(*FORM, F.struct(*cell).alias("cell"), before.alias("before"))
+            .where(F.col("before") < limit)
+            .join(materialize(salted).hint("merge"), FORM)
+            .select("request_id", *source, "salt", "before")
+        )
+        demand = draws.groupBy(*source).agg(F.max("salt").alias("last_salt"), (limit - F.min("before")).alias("depth"))
+        in_cells = _blank_each_subset(rows, ["by_flight_number"]).withColumn("cell", F.struct(*cell))
+        candidates = sieved(in_cells.select(*source, *within_cell), draws, source)
+        # This window has the keys of the join, which can therefore reuse its shuffle and its order.
+        place = F.row_number().over(Window.partitionBy("slot", *source).orderBy(*ascending(*within_cell)))
+        ranked = materialize(
+            candidates.withColumn("slot", F.hash(*source))
+            .withColumn("place", place)
+            .where(F.col("place") <= limit)
+            .join(demand.withColumn("slot", F.hash(*source)).hint("merge"), ["slot", *source])
+            .where(F.col("place") <= F.col("depth"))
+            .select(*source, "place", *within_cell, F.explode(F.sequence(F.lit(0), "last_salt")).alias("salt"))
+        )
+
+    # The rows multiply only in the join, which adaptive execution cannot see, so the partitions are stated.
+    tasks, key = max(tasks_for(ranked), tasks_for(draws)), [*source, "salt"]
     row_no = (F.col("before") + F.col("place")).cast("int")
-    shown = F.collect_list(F.struct(row_no.alias("row_no"), "cell.*", *within_cell)).alias("shown")
-    previews = materialize(needed.join(ranked, source).where(row_no <= limit).groupBy(*FORM).agg(shown))
-
-    # The rows multiply only after the join, which adaptive execution cannot see, so the partitions are stated.
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted, key = asked.withColumn("salt", F.pmod(F.xxhash64("request_id"), 4 * tasks)), [*FORM, "salt"]
-    copies = salted.select(*key).distinct().join(previews, FORM)
-    return salted.repartition(tasks, *key).join(copies, key).select("request_id", F.inline("shown"))
+    shown = draws.repartition(tasks, *key).hint("shuffle_hash").join(ranked.repartition(tasks, *key), key)
+    return shown.where(row_no <= limit).select("request_id", row_no.alias("row_no"), "cell.*", *within_cell)
 
 
 def relax_empty_searches(requests: DataFrame, flights: DataFrame) -> DataFrame:
@@ -169,6 +179,6 @@ def watch_notices(flights: DataFrame, watches: DataFrame) -> DataFrame:
     """A notice for every late or cancelled flight and each of the `standing_watches` that it meets."""
     notice = F.when(is_cancelled(), "cancelled").when(is_late(), "late")
     troubled = flights.where(notice.isNotNull()).select(*FLIGHT_KEY, "arrdelay", notice.alias("notice"), *_own_form())
-    watched = _drop_unasked(_blank_each_subset(troubled, ["by_date"]), watches, _DATE_AND_NUMBER)
-    matched = _drop_unasked(_blank_each_subset(watched, _CODES), watches, FORM).join(watches, FORM)
+    watched = sieved(_blank_each_subset(troubled, ["by_date"]), watches, _DATE_AND_NUMBER)
+    matched = sieved(_blank_each_subset(watched, _CODES), watches, FORM).join(watches, FORM)
     return matched.select("request_id", *FLIGHT_KEY, "arrdelay", "notice")

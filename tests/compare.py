@@ -75,6 +75,22 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute the result, and count the rows that its own shuffles write."""
+
+    def below(step) -> int:
+        name = step.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(below(step.children().apply(number)) for number in range(step.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def rows_written(store, number: int) -> int:
     """The rows in all files of one version of a store."""
     return sum(pq.read_metadata(path).num_rows for path in Path(store.root, f"version-{number:08d}").rglob("*.parquet"))
