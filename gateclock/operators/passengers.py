@@ -1,56 +1,91 @@
 """What delays and cancellations mean for travellers: broken connections and waits for the next flight."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.functions.clock import as_timestamp, scheduled_departure, scheduled_minute_of_day, time_block
-from gateclock.functions.measures import is_cancelled, row_count, wide
+from gateclock.functions.clock import MINUTES_PER_DAY, as_timestamp, scheduled_departure, scheduled_minute_of_day
+from gateclock.functions.measures import is_cancelled, wide
 from gateclock.functions.rows import one_row_each
 from gateclock.operators.sequences import join_next
 from gateclock.schema import AIRLINE, ROUTE, SERVICE
-from gateclock.sources.scratch import materialize
+from gateclock.shipping import ship_package
+from gateclock.sources.scratch import tasks_for
 
-_TRANSFER = ["flightdate", AIRLINE, "airport", "sign", "far_end"]
-_SLOT = [*_TRANSFER, "leaves"]
+_TRANSFER = ["day", AIRLINE, "airport"]
+_MOVEMENT = ["airport", "far_end", "is_inbound", "planned", "actual"]
+_ROWS_AT_ONCE = 100_000
+# A minute beyond all that 32-bit delays can reach.
+_NEVER = 2**40
 
 
-def _at_airport(scheduled: DataFrame, airport: str, far_end: str) -> DataFrame:
-    """Two rows per flight: one meets every flight and counts, one meets only the way back and is subtracted."""
-    twice = one_row_each([{"sign": 1, "far_end": ""}, {"sign": -1, "far_end": F.col(far_end)}])
-    return scheduled.select("*", F.col(airport).alias("airport"), twice)
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut movements that are ordered by `slot` between two slots. Equal rows of a long slot are merged as they come."""
+    held, fresh, patience = [], 0, _ROWS_AT_ONCE
+    for batch in batches:
+        held.append(pa.table(batch))
+        if (fresh := fresh + len(batch)) >= patience:
+            rows = pa.concat_tables(held)
+            if cut := np.searchsorted(rows["slot"].to_numpy(), rows["slot"][-1].as_py()):
+                yield rows[:cut]
+            merged = rows[cut:].group_by(rows.column_names[:-1], use_threads=False).aggregate([("flights", "sum")])
+            held, fresh = [pa.table(merged.columns, schema=rows.schema)], 0
+            patience = max(_ROWS_AT_ONCE, len(merged))
+    if held:
+        yield pa.concat_tables(held)
 
 
-def _meet_slots(inbound: DataFrame, outbound: DataFrame, min_layover: int, max_layover: int) -> DataFrame:
-    """Each group of equal arrivals beside the totals of every departure minute that is a valid layover later."""
-    span = 2 * (max_layover - min_layover + 1)
-    arrives = (F.col("leaves") + F.col("crselapsedtime")).alias("arrives")
-    arrivals = (
-        inbound.groupBy(*_TRANSFER, arrives, "is_cancelled", "arrdelay")
-        .agg(row_count().alias("inbound"))
-        .withColumn("block", time_block("arrives", span))
-    )
-    fed_by = F.sequence(*(time_block(F.col("leaves") - wait, span) for wait in (max_layover, min_layover)))
-    slots = (
-        outbound.groupBy(*_SLOT)
-        .agg(
-            row_count().alias("outbound"),
-            F.count_if("is_cancelled").alias("outbound_cancelled"),
-            F.count("delay").alias("outbound_timed"),
-            F.min("delay").alias("least_delay"),
-            F.max("delay").alias("most_delay"),
-        )
-        .withColumn("block", F.explode(fed_by))
-    )
-    met = arrivals.join(slots, [*_TRANSFER, "block"]).withColumn("layover", F.col("leaves") - F.col("arrives"))
-    return met.where(F.col("layover").between(min_layover, max_layover))
+def _subdivided(groups: np.ndarray, *columns: pa.ChunkedArray) -> np.ndarray:
+    """Number the combinations of a group and the values of `columns` from 0."""
+    for column in columns:
+        codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
+        groups = pa.array(groups << 32 | codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return groups
 
 
-def _settle_close_calls(close_calls: DataFrame, outbound: DataFrame) -> DataFrame:
-    """The connections `missed` by the arrivals `waiting` for a slot's flights to leave at least `delay` late."""
-    left = outbound.dropna(subset=["delay"]).groupBy(*_SLOT, "delay").count().join(close_calls, _SLOT, "left_semi")
-    sooner = Window.partitionBy(*_SLOT).orderBy("delay").rangeBetween(Window.unboundedPreceding, -1)
-    merged = close_calls.select(*_SLOT, "delay", "waiting").unionByName(left, allowMissingColumns=True)
-    return merged.select(AIRLINE, "airport", (F.col("waiting") * F.sum("count").over(sooner)).alias("missed"))
+def _running(amounts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(amounts)])
+
+
+def _weight_below(values: np.ndarray, weights: np.ndarray, spans: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each span of positions, given as a row of starts and one of ends, the weight of its values below a bound.
+
+    From the highest bit of their ranks down, values with a 0 move to the front, and each span follows its bound's bit.
+    """
+    distinct, ranks = np.unique(values, return_inverse=True)
+    bounds, totals = np.searchsorted(distinct, bounds), np.zeros(len(bounds), np.int64)
+    for bit in reversed(range(len(distinct).bit_length())):
+        is_low, is_above = (ranks >> bit) & 1 == 0, (bounds >> bit) & 1 == 1
+        before, after = _running(weights * is_low)[spans]
+        totals += (after - before) * is_above
+        low_spans = _running(is_low)[spans]
+        spans = np.where(is_above, np.count_nonzero(is_low) + spans - low_spans, low_spans)
+        order = np.argsort(~is_low, kind="stable")
+        ranks, weights = ranks[order], weights[order]
+    return totals
+
+
+def _count_connections(rows: pa.Table, min_layover: int, max_layover: int) -> pa.Table:
+    """The connections and missed ones by airline and airport: those to any flight, less those on the way back."""
+    planned, actual, flights = (rows[name].to_numpy() for name in ("planned", "actual", "flights"))
+    inbound, outbound = (np.flatnonzero(rows["is_inbound"].to_numpy() == side) for side in (True, False))
+    reach = np.clip(planned[inbound] + [[min_layover], [max(min_layover, max_layover + 1)]], 0, MINUTES_PER_DAY)
+
+    def within(groups: np.ndarray) -> np.ndarray:
+        minutes = groups * MINUTES_PER_DAY + planned
+        leaving = outbound[np.argsort(minutes[outbound])]
+        spans = np.searchsorted(minutes[leaving], groups[inbound] * MINUTES_PER_DAY + reach)
+        before, after = _running(flights[leaving])[spans]
+        return np.stack([after - before, _weight_below(actual[leaving], flights[leaving], spans, actual[inbound])])
+
+    transfers = _subdivided(np.zeros(len(rows), np.int64), *rows.select(_TRANSFER).columns)
+    offered, missed = (within(transfers) - within(_subdivided(transfers, rows["far_end"]))) * flights[inbound]
+    places = {name: rows[name].take(inbound) for name in (AIRLINE, "airport")}
+    counts = pa.table(places | {"offered": offered, "missed": missed}).group_by(list(places), use_threads=False)
+    return counts.aggregate([("offered", "sum"), ("missed", "sum")])
 
 
 def missed_connections(
@@ -61,36 +96,37 @@ def missed_connections(
     A connection leads onward, not back, after a scheduled layover in the given range. It breaks if either flight
     is cancelled or delays leave less than `min_transfer` minutes.
 
-    Connections grow with the square of a hub's traffic, so they are counted and never listed. Equal arrivals are
-    merged and meet at most one slot of departures per minute of the layover range. Mostly a slot's flights are all
-    caught or all gone; the close calls in between are settled by a running count over the slot's delays.
+    Connections grow with the square of a hub's traffic, so they are counted and never listed. Each flight is shuffled
+    once as an arrival and once as a departure, by day, airline and airport. There an arrival's onward flights are a
+    range of the sorted departures, and it misses those that actually leave before its travellers are ready. A task
+    holds `_ROWS_AT_ONCE` movements, or the distinct ones of one airline's day at one airport.
     """
-    scheduled = flights.withColumns({"leaves": scheduled_minute_of_day(), "is_cancelled": is_cancelled()}).dropna(
-        subset=["flightdate", AIRLINE, *ROUTE, "leaves"]
-    )
-    operates = ~F.col("is_cancelled")
-    inbound = _at_airport(scheduled.where(F.col("crselapsedtime") > 0), "dest", "origin")
-    outbound = _at_airport(scheduled, "origin", "dest").withColumn("delay", F.when(operates, wide("depdelay")))
-
-    needed = wide("arrdelay") + min_transfer - F.col("layover")
-    all_gone = F.when(F.col("most_delay") < needed, F.col("outbound_timed")).otherwise(0)
-    surely_missed = F.when(operates, F.col("outbound_cancelled") + all_gone).otherwise(F.col("outbound"))
-    is_close = operates & (F.col("least_delay") < needed) & (needed <= F.col("most_delay"))
-    detail = {name: F.col(name) for name in _SLOT if name not in (AIRLINE, "airport")} | {"delay": needed}
-    weight = F.col("sign") * F.col("inbound")
-    counted = materialize(
-        _meet_slots(inbound, outbound, min_layover, max_layover)
-        .groupBy(AIRLINE, "airport", *(F.when(is_close, value).alias(name) for name, value in detail.items()))
-        .agg(
-            F.sum(weight * F.col("outbound")).alias("connections"),
-            F.sum(weight * surely_missed).alias("missed"),
-            F.sum(weight).alias("waiting"),
-        )
-    )
+    leaves = F.col("leaves")
+    scheduled = flights.withColumn("leaves", scheduled_minute_of_day())
+    scheduled = scheduled.dropna(subset=["flightdate", AIRLINE, *ROUTE, "leaves"])
+    arrives = F.when(F.col("crselapsedtime") > 0, leaves + F.col("crselapsedtime"))
+    # A cancellation breaks every connection, and short of one an unknown delay breaks none.
+    ready = F.coalesce(F.when(is_cancelled(), _NEVER + 1), arrives + wide("arrdelay") + min_transfer, F.lit(-_NEVER))
+    gone = F.coalesce(F.when(is_cancelled(), -_NEVER - 1), leaves + wide("depdelay"), F.lit(_NEVER))
+    origin, dest = map(F.col, ROUTE)
+    ends = (dest, origin, True, arrives, ready), (origin, dest, False, leaves, gone)
+    day = F.unix_date(F.col("flightdate").cast("date")).alias("day")
+    movements = scheduled.select(day, AIRLINE, one_row_each(dict(zip(_MOVEMENT, end)) for end in ends))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            yield from _count_connections(rows, min_layover, max_layover).to_batches()
+
+    ship_package(flights.sparkSession)
     return (
-        counted.unionByName(_settle_close_calls(counted.dropna(subset=["delay"]), outbound), allowMissingColumns=True)
+        movements.dropna(subset=["planned"])
+        .repartition(tasks_for(flights), *_TRANSFER)
+        .withColumn("slot", F.hash(*_TRANSFER))
+        .sortWithinPartitions("slot")
+        .withColumn("flights", F.lit(1).cast("long"))
+        .mapInArrow(count, f"{AIRLINE} string, airport string, offered_sum long, missed_sum long")
         .groupBy(AIRLINE, "airport")
-        .agg(F.sum("connections").alias("num_connections"), F.sum("missed").alias("num_missed"))
+        .agg(F.sum("offered_sum").alias("num_connections"), F.sum("missed_sum").alias("num_missed"))
         .where(F.col("num_connections") > 0)
         .withColumn("miss_rate", F.col("num_missed") / F.col("num_connections"))
     )
