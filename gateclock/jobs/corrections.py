@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, TimestampTyp
 from gateclock.functions.measures import ratio, row_count, total
 from gateclock.operators import corrections as rules
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, MEASURES, RAW_CORRECTIONS, ROUTE, struct_of, types_of
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, small_splits
 from gateclock.sources.store import Store, Table, Version, by_month, days_of
 
 FILED = Table("filed_flights", FLIGHTS, divided_by=by_month, sorted_by=("flightdate",))
@@ -49,7 +49,8 @@ CURRENT_ROUTES = Table("routes", _ROUTE_COLUMNS)
 
 def file_flights(flights: DataFrame, version: Version) -> DataFrame:
     """Write flights as `FILED`, and return the stored rows."""
-    return version.write(FILED, flights.to(FLIGHTS))
+    with small_splits(flights.sparkSession):
+        return version.write(FILED, flights.to(FLIGHTS))
 
 
 def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -> tuple[DataFrame, DataFrame]:

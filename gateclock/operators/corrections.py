@@ -23,6 +23,7 @@ from gateclock.functions.measures import (
 from gateclock.operators.cleaning import cast_measures
 from gateclock.operators.ranking import first_per_group
 from gateclock.operators.sequences import with_number_and_successor
+from gateclock.operators.sieve import sieved_and_rest
 from gateclock.schema import AIRLINE, FLIGHT_KEY, MEASURES, ROUTE
 from gateclock.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def winners(valid: DataFrame, *also_by: str) -> DataFrame:
     return first_per_group(valid, [*_KEY, *also_by], [F.desc(name) for name in PRECEDENCE])
 
 
-def corrected_flights(filed: DataFrame, latest: DataFrame) -> DataFrame:
+def with_winners(filed: DataFrame, latest: DataFrame) -> DataFrame:
     """The filed flights with `winners` in place of those they name, and the correction_id of each such row.
 
     A corrected row holds what its message states; the other columns are null.
@@ -81,6 +82,13 @@ def corrected_flights(filed: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select(*filed.columns, "correction_id")
 
 
+def corrected_flights(filed: DataFrame, latest: DataFrame) -> DataFrame:
+    """`with_winners` for a whole table: the flights that surely have no winner go past the join and its shuffle."""
+    named = latest.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in filed.select(*_KEY).dtypes))
+    doubtful, untouched = sieved_and_rest(filed, named, _KEY)
+    return with_winners(doubtful, latest).unionByName(untouched, allowMissingColumns=True)
+
+
 def correction_history(corrections: DataFrame) -> DataFrame:
     """Every corrected version of a flight, numbered from 1, with the period in which it was valid."""
     shown = ["is_deleted", "arrdelay", "cancelled"]

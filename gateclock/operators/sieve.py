@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateclock.sources.scratch import materialize
+
 _WORDS = 2**20
 
 
@@ -35,3 +37,10 @@ def sieved(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFram
     """The rows whose `columns` may occur in `keys`."""
     hashed = F.xxhash64(*columns)
     return rows.join(F.broadcast(_sieve(keys, hashed)), _passes(hashed), "left_semi")
+
+
+def sieved_and_rest(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `sieved` rows, and all others, whose `columns` surely do not occur in `keys`. Each part scans `rows`."""
+    hashed = F.xxhash64(*columns)
+    sieve = F.broadcast(materialize(_sieve(keys, hashed)))
+    return rows.join(sieve, _passes(hashed), "left_semi"), rows.join(sieve, _passes(hashed), "left_anti")
