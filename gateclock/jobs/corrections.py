@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, TimestampTyp
 
 from gateclock.functions.measures import ratio, row_count, total
 from gateclock.operators import corrections as rules
+from gateclock.operators.sieve import sieved
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, MEASURES, RAW_CORRECTIONS, ROUTE, struct_of, types_of
 from gateclock.sources.scratch import materialize, small_splits
 from gateclock.sources.store import Store, Table, Version, by_month, days_of
@@ -66,7 +67,8 @@ def merge_into_flights(corrections: DataFrame, store: Store, version: Version) -
     contested = offered.join(reigning.select(*key, precedence.alias("to_beat")), key, "left")
     beats = F.col("to_beat").isNull() | (precedence > F.col("to_beat"))
     winning = version.write(CHANGES, contested.where(beats).drop("to_beat"))
-    before = rules.corrected_flights(store.read_days(FILED, days), reigning).join(winning, key, "left_semi")
+    concerned = sieved(store.read_days(FILED, days), winning, key)
+    before = rules.with_winners(concerned, reigning).join(winning, key, "left_semi")
     return before, winning.where(~F.col("is_deleted"))
 
 

@@ -16,3 +16,14 @@ def test_reading_the_corrected_table_shuffles_only_the_flights_concerned(spark,
     assert rows_shuffled(corrected) < 20
     expected = [(0, 9), (None, 0), *((n, 0) for n in range(2, 1000))]
     assert_rows(corrected.select("flight_number_reporting_airline", "arrdelay"), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_merging_a_batch_shuffles_only_the_flights_concerned(spark, store):
+    with store.commit() as version:
+        jobs.file_flights(flights(spark, FILED), version)
+    with store.commit() as version:
+        before, after = jobs.merge_into_flights(frame(spark, "flight_corrections", MESSAGES), store, version)
+        assert rows_shuffled(before) < 20
+        assert_rows(before.select("flight_number_reporting_airline", "arrdelay"), [(0, 0), (1, 0)])
+        assert_rows(after.select("flight_number_reporting_airline", "arrdelay"), [(0, 9)])
