@@ -1,5 +1,7 @@
 """Find what is wrong with the stored flights and the lookup, before it distorts a figure."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from gateclock.functions.measures import (
 from gateclock.functions.rows import row_list
 from gateclock.functions.text import is_airport_code
 from gateclock.operators.airports import at_both_ends
+from gateclock.operators.sieve import sieved_and_rest
 from gateclock.schema import AIRLINE, CAUSES, FLIGHT_KEY, MEASURES, ROUTE
-from gateclock.sources.scratch import materialize
+from gateclock.sources.scratch import materialize, small_tasks
 
 
 def column_totals(table: DataFrame) -> DataFrame:
@@ -113,21 +116,34 @@ def flight_quality_report(flights: DataFrame, year: int) -> DataFrame:
     return counted.select(AIRLINE, F.inline("rules"), "num_flights")
 
 
+def _doubtful_and_unique(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, ...]:
+    """The rows that may share their `columns` with another, and those that surely do not. Only hashes are shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    with small_tasks(rows):
+        return tuple(part.drop("_hash") for part in sieved_and_rest(hashed, repeated, ["_hash"]))
+
+
 def collapse_repeats(flights: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of input rows it stands for as num_copies."""
-    return flights.groupBy(*flights.columns).agg(row_count().alias("num_copies"))
+    """Each distinct row once, with the number of input rows it stands for as num_copies.
+
+    Only the rows that may have a copy are shuffled whole, to be compared on all their columns.
+    """
+    doubtful, unique = _doubtful_and_unique(flights, flights.columns)
+    collapsed = doubtful.groupBy(*flights.columns).agg(row_count().alias("num_copies"))
+    return collapsed.unionByName(unique.withColumn("num_copies", F.lit(1)))
 
 
 def with_version_counts(distinct_flights: DataFrame) -> DataFrame:
     """Add num_versions: how many distinct rows share the row's flight key. It is null for an incomplete key.
 
-    Only the rare keys with several versions are joined back, so the rows themselves need not move again.
+    Only the rare keys with several versions are joined back, and only to the rows that may have one of them.
     """
-    versions = distinct_flights.where(has_flight_key()).groupBy(*FLIGHT_KEY).agg(row_count().alias("num_versions"))
+    doubtful, unique = _doubtful_and_unique(distinct_flights, FLIGHT_KEY)
+    versions = doubtful.where(has_flight_key()).groupBy(*FLIGHT_KEY).agg(row_count().alias("num_versions"))
     conflicts = materialize(versions.where(F.col("num_versions") > 1))
-    return distinct_flights.join(conflicts, list(FLIGHT_KEY), "left").withColumn(
-        "num_versions", F.when(has_flight_key(), F.coalesce("num_versions", F.lit(1)))
-    )
+    counted = doubtful.join(conflicts, list(FLIGHT_KEY), "left").unionByName(unique, allowMissingColumns=True)
+    return counted.withColumn("num_versions", F.when(has_flight_key(), F.coalesce("num_versions", F.lit(1))))
 
 
 def lookup_coverage(flights: DataFrame, airports: DataFrame) -> DataFrame:
