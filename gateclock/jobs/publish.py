deduplicate_flights: search for repeats once

Symptom: Deduplicating 5.5 million flights read 49.4 million rows, in nine passes over the flights and the stored table.
Evidence: Copies and conflicting versions each had their own row count, hash shuffle and sieve, and the stored table was scanned five times for the report.
Fix: Copies and versions both share a flight key, so one sieve on that key now serves both steps. The rows that pass it are collapsed once, on all columns, and reused for the table and the version counts.
Effect: at 1 GB of input CPU 1119 -> 728 s, shuffle 1.30 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.16 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4855 -> 3197 s, shuffle 7.87 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 21.40 -> 13.05 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 805 -> 605 MB; with hot keys, at 1 GB of input CPU 877 -> 844 s, shuffle 1.29 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.41 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 370 MB.

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 
 from gateclock.functions.clock import flight_month
 from gateclock.functions.measures import arrival_totals
-from gateclock.operators.quality import collapse_repeats, with_version_counts
+from gateclock.operators.quality import collapse_repeats, find_repeats, with_version_counts
 from gateclock.schema import FLIGHT_KEY, FLIGHTS, struct_of, types_of
 from gateclock.sources.store import Store, Table, by_month, month_part
 
@@ -53,7 +53,8 @@ def control_totals(store: Store) -> DataFrame:
 
 def deduplicate_flights(flights: DataFrame, store: Store) -> DataFrame:
     """Write each distinct row once to `DISTINCT`, and report its copies and the versions filed under its key."""
+    repeats = find_repeats(flights)
     with store.commit() as version:
-        version.write(DISTINCT, collapse_repeats(flights))
+        version.write(DISTINCT, collapse_repeats(flights, repeats))
     shown = store.read(DISTINCT).select(*FLIGHT_KEY, "depdelay", "arrdelay", "cancelled", "num_copies")
-    return with_version_counts(shown)
+    return with_version_counts(shown, repeats)

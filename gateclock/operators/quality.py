@@ -1,6 +1,7 @@
 """Find what is wrong with the stored flights and the lookup, before it distorts a figure."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from gateclock.functions.measures import (
 from gateclock.functions.rows import row_list
 from gateclock.functions.text import is_airport_code
 from gateclock.operators.airports import at_both_ends
-from gateclock.operators.sieve import sieved_and_rest
+from gateclock.operators.sieve import Sieve, sieved_and_rest
 from gateclock.schema import AIRLINE, CAUSES, FLIGHT_KEY, MEASURES, ROUTE
 from gateclock.sources.scratch import materialize, small_tasks
 
@@ -116,30 +117,62 @@ def flight_quality_report(flights: DataFrame, year: int) -> DataFrame:
     return counted.select(AIRLINE, F.inline("rules"), "num_flights")
 
 
-def _doubtful_and_unique(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, ...]:
-    """The rows that may share their `columns` with another, and those that surely do not. Only hashes are shuffled."""
+def _repeat_sieve(rows: DataFrame, columns: Sequence[str]) -> Sieve:
+    """A sieve for the values of `columns` that occur more than once. Only hashes are shuffled."""
+    repeated = rows.groupBy(F.xxhash64(*columns).alias("_hash")).count().where("count > 1")
+    return Sieve(repeated, ["_hash"])
+
+
+def _doubtful_and_unique(rows: DataFrame, columns: Sequence[str], sieve: Sieve) -> tuple[DataFrame, ...]:
+    """The rows that by a `_repeat_sieve` may share their `columns` with another, and those that surely do not."""
     hashed = rows.withColumn("_hash", F.xxhash64(*columns))
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
-    with small_tasks(rows):
-        return tuple(part.drop("_hash") for part in sieved_and_rest(hashed, repeated, ["_hash"]))
+    return tuple(part.drop("_hash") for part in sieved_and_rest(hashed, sieve, ["_hash"]))
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """The sieve for the rows that may share their `columns`, and those rows, each once and with its num_copies."""
+
+    columns: Sequence[str]
+    sieve: Sieve
+    collapsed: DataFrame
+
+
+def find_repeats(flights: DataFrame, columns: Sequence[str] = FLIGHT_KEY) -> Repeats:
+    """Set aside the rows that may share their `columns`. Only they are shuffled whole, to be compared exactly.
+
+    Copies and versions both share their flight key, so one search by that key finds both.
+    """
+    with small_tasks(flights):
+        sieve = _repeat_sieve(flights, columns)
+        doubtful, _ = _doubtful_and_unique(flights, columns, sieve)
+        collapsed = materialize(doubtful.groupBy(*flights.columns).agg(row_count().alias("num_copies")))
+    return Repeats(columns, sieve, collapsed)
 
 
-def collapse_repeats(flights: DataFrame) -> DataFrame:
+def collapse_repeats(flights: DataFrame, repeats: Repeats | None = None) -> DataFrame:
     """Each distinct row once, with the number of input rows it stands for as num_copies.
 
-    Only the rows that may have a copy are shuffled whole, to be compared on all their columns.
+    The flights' `repeats` are searched for unless they are given.
     """
-    doubtful, unique = _doubtful_and_unique(flights, flights.columns)
-    collapsed = doubtful.groupBy(*flights.columns).agg(row_count().alias("num_copies"))
-    return collapsed.unionByName(unique.withColumn("num_copies", F.lit(1)))
+    repeats = repeats or find_repeats(flights, flights.columns)
+    _, unique = _doubtful_and_unique(flights, repeats.columns, repeats.sieve)
+    return repeats.collapsed.unionByName(unique.withColumn("num_copies", F.lit(1)))
 
 
-def with_version_counts(distinct_flights: DataFrame) -> DataFrame:
+def with_version_counts(distinct_flights: DataFrame, repeats: Repeats | None = None) -> DataFrame:
     """Add num_versions: how many distinct rows share the row's flight key. It is null for an incomplete key.
 
-    Only the rare keys with several versions are joined back, and only to the rows that may have one of them.
+    Only the rare keys with several versions are joined back, and only to the rows that may have one of them. Those
+    are not searched for again if the flights were collapsed with `repeats` that were found by flight key.
     """
-    doubtful, unique = _doubtful_and_unique(distinct_flights, FLIGHT_KEY)
+    if repeats and tuple(repeats.columns) == FLIGHT_KEY:
+        doubtful = repeats.collapsed.select(*distinct_flights.columns)
+        _, unique = _doubtful_and_unique(distinct_flights, FLIGHT_KEY, repeats.sieve)
+    else:
+        with small_tasks(distinct_flights):
+            sieve = _repeat_sieve(distinct_flights, FLIGHT_KEY)
+        doubtful, unique = _doubtful_and_unique(distinct_flights, FLIGHT_KEY, sieve)
     versions = doubtful.where(has_flight_key()).groupBy(*FLIGHT_KEY).agg(row_count().alias("num_versions"))
     conflicts = materialize(versions.where(F.col("num_versions") > 1))
     counted = doubtful.join(conflicts, list(FLIGHT_KEY), "left").unionByName(unique, allowMissingColumns=True)

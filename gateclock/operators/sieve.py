@@ -39,8 +39,15 @@ def sieved(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(_sieve(keys, hashed)), _passes(hashed), "left_semi")
 
 
-def sieved_and_rest(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+class Sieve:
+    """The sieve for the `columns` of `keys` as a working table, so that it is built once however often it is used."""
+
+    def __init__(self, keys: DataFrame, columns: Sequence[str]):
+        self.words = F.broadcast(materialize(_sieve(keys, F.xxhash64(*columns))))
+
+
+def sieved_and_rest(rows: DataFrame, keys: DataFrame | Sieve, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The `sieved` rows, and all others, whose `columns` surely do not occur in `keys`. Each part scans `rows`."""
     hashed = F.xxhash64(*columns)
-    sieve = F.broadcast(materialize(_sieve(keys, hashed)))
-    return rows.join(sieve, _passes(hashed), "left_semi"), rows.join(sieve, _passes(hashed), "left_anti")
+    sieve = keys if isinstance(keys, Sieve) else Sieve(keys, columns)
+    return rows.join(sieve.words, _passes(hashed), "left_semi"), rows.join(sieve.words, _passes(hashed), "left_anti")

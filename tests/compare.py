@@ -75,6 +75,14 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def scans_of(folder: str, results: Iterable[DataFrame]) -> int:
+    """How often the plans of all `results` together scan files under a folder."""
+    leaves = [result._jdf.queryExecution().sparkPlan().collectLeaves() for result in results]
+    steps = [found.apply(number) for found in leaves for number in range(found.size())]
+    scans = [step for step in steps if step.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(any(folder in path for path in scan.relation().inputFiles()) for scan in scans)
+
+
 def rows_shuffled(result: DataFrame) -> int:
     """Compute the result, and count the rows that its own shuffles write."""
 

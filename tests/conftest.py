@@ -2,6 +2,7 @@ import contextlib
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gateclock.session import build_session
 from gateclock.sources import files
@@ -65,6 +66,19 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test: the steps that a result's own plan does not show."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        frames.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """A context in which a job must fail after writing a version and before publishing it."""
