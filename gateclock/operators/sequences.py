aircraft_turnarounds: link legs in one shuffle

Symptom: Pairing the legs of 5.5 million flights (0.08 GB) wrote and read 459 MB of shuffle.
Evidence: Every leg was shuffled twice: 164 MB by departure to drop repeated reports, then 292 MB by aircraft and 30-day block, with each value carried a second time for the lag.
Fix: Legs are shuffled once by aircraft and block, and one sort both drops repeats and links them. Each block's last leg comes from a small working table, written when the operator is called. Only a block with more rows than minutes is thinned out first, in an extra scan, so a hot aircraft cannot fill a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 542 s, shuffle 4.65 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.82 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 3190 -> 2116 s, shuffle 29.19 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 4.94 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 619 -> 569 s, shuffle 4.66 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -11,33 +11,50 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, time_block
 from gateclock.functions.measures import row_count
-from gateclock.operators.ranking import ascending, group_window
-from gateclock.sources.scratch import materialize
+from gateclock.operators.ranking import ascending, first_per_group
+from gateclock.operators.sieve import sieved_and_rest
+from gateclock.sources.scratch import materialize, small_splits
 
 _BLOCK_MINUTES = 30 * MINUTES_PER_DAY
 
 
+def _block_closings(rows: DataFrame, group: Sequence[str], minute: str, columns: Sequence[str]) -> DataFrame:
+    """Each `_block` with its `_size`, and of the rows in its last minute the first by `columns` with nulls last."""
+    block = time_block(minute, _BLOCK_MINUTES)
+    nulls_last = [part for name in columns for part in (F.isnull(name), name)]
+    closing = F.min_by(F.struct(minute, *columns), F.struct(-F.col(minute), *nulls_last))
+    # The aggregate needs this order. Its own sort would take more memory, as it holds the block beside every row.
+    by_block = rows.sortWithinPartitions(*group, block).groupBy(*group, block.alias("_block"))
+    blocks = by_block.agg(row_count().alias("_size"), closing.alias("_closing"))
+    with small_splits(rows.sparkSession):
+        return materialize(blocks.select(*group, "_block", "_size", "_closing.*"))
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], minute: str, columns: Sequence[str]) -> DataFrame:
     """One row per group and minute, the first by `columns` with nulls last, each with its `previous` one.
 
     That is a struct of `minute` and `columns` from however long ago, or null for a group's first row. An aggregate
-    finds each block's last minute, and the row there is lent to the group's next block, so one window links them all.
+    finds each block's last row, which is lent to the group's next block, so one shuffle and one sort link them all.
+    Only a block with more rows than minutes is thinned out beforehand, so that no task gets more of it than that.
     """
-    moment, block = [minute, *group], time_block(minute, _BLOCK_MINUTES)
-    closings = rows.groupBy(block.alias("_block"), *group).agg(F.max(minute).alias(minute))
-    across = Window.partitionBy(*group).orderBy("_block")
-    handovers = closings.select(*moment, F.lead("_block").over(across).alias("_next_block"))
-    # This window has the keys of the join, which can therefore reuse its shuffle and its order.
-    place = F.row_number().over(Window.partitionBy(*moment).orderBy(*ascending(*columns)))
-    inside = group_window(["_block", *group]).orderBy(minute)
+    block, own_block = [*group, "_block"], time_block(minute, _BLOCK_MINUTES)
+    timed = rows.where(F.col(minute).isNotNull())
+    blocked, closings = timed.withColumn("_block", own_block), _block_closings(timed, group, minute, columns)
+    next_block = F.lead("_block").over(Window.partitionBy(*group).orderBy("_block"))
+    lent = closings.select(*group, minute, *columns, next_block.alias("_block")).dropna(subset=block)
+    crowded, others = sieved_and_rest(blocked, closings.where(F.col("_size") > _BLOCK_MINUTES), block)
+    thinned = first_per_group(crowded, [*group, minute], ascending(*columns))
+    # The keys of this window begin with those of the next, which can therefore reuse its shuffle and its order.
+    place = F.row_number().over(Window.partitionBy(*block, minute).orderBy(*ascending(*columns)))
+    inside = Window.partitionBy(*block).orderBy(minute)
     return (
-        rows.withColumn("_place", place)
+        others.unionByName(thinned)
+        .unionByName(lent, allowMissingColumns=True)
+        .repartition(*block)
+        .withColumn("_place", place)
         .where("_place = 1")
-        .join(handovers, moment, "left")
-        .withColumn("_block", F.explode(F.array(block, "_next_block")))
-        .where("_block IS NOT NULL")
         .withColumn("previous", F.lag(F.struct(minute, *columns)).over(inside))
-        .where(F.col("_block") == block)
+        .where(F.col("_block") == own_block)
         .select(*rows.columns, "previous")
     )
 
