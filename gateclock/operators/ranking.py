knock_on_delay_chains: shuffle the legs once

Symptom: Tracing delay chains over 5.5 million flights (0.08 GB) wrote and read 333 MB of shuffle.
Evidence: Every leg was shuffled twice: 171 MB by departure to drop repeated reports, then 162 MB by aircraft and day to trace the chains.
Fix: One shuffle and sort by aircraft and day now serves both steps, and only the legs that inherit delay go on, through a working table written when the operator is called. A day with 1,000 or more reports for one aircraft is read again and traced in full after its repeats are dropped, so a hot aircraft cannot fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 445 s, shuffle 3.55 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2800 -> 1329 s, shuffle 21.72 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 701 -> 435 s, shuffle 3.55 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -26,20 +26,28 @@ def top_k(rows: DataFrame, by: str, k: int = 10, tie_break: Sequence[str] = (),
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*") if rank else best
 
 
-def group_window(group: Sequence[str]) -> WindowSpec:
-    """A window per group. A leading hash lets its sort tell groups apart by one number instead of every column."""
-    return Window.partitionBy(F.hash(*group), *group)
+def group_window(group: Sequence[str], hashed: bool = True) -> WindowSpec:
+    """A window per group. A leading hash lets its sort tell groups apart by one number instead of every column.
+
+    A window that is not `hashed` can instead share its sort with other windows on the same leading columns.
+    """
+    return Window.partitionBy(F.hash(*group), *group) if hashed else Window.partitionBy(*group)
 
 
 def first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1, rank: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int = 1,
+    rank: str | None = None,
+    hashed: bool = True,
 ) -> DataFrame:
-    """The first `k` rows of every group, numbered from 1 in a last column if `rank` names one.
+    """The first `k` rows of every `group_window`, numbered from 1 in a last column if `rank` names one.
 
     Spark applies the limit on both sides of the shuffle, so a hot group sends at most `k` rows from each task.
     """
     place = rank or "_place"
-    numbered = rows.withColumn(place, F.row_number().over(group_window(group).orderBy(*order)))
+    numbered = rows.withColumn(place, F.row_number().over(group_window(group, hashed).orderBy(*order)))
     first = numbered.where(F.col(place) <= k)
     return first if rank else first.drop(place)
 

@@ -9,6 +9,13 @@ from gateclock.functions.clock import as_timestamp, scheduled_departure, time_bl
 from gateclock.functions.measures import is_cancelled, row_count
 from gateclock.operators.ranking import ascending, first_per_group
 from gateclock.operators.sequences import with_previous
+from gateclock.operators.sieve import sieved
+from gateclock.sources.scratch import materialize_measured
+
+_AIRCRAFT_DAY = ["tail_number", "day"]
+
+# Far more reports than a real aircraft has in a day, and the highest limit that Spark applies before a shuffle.
+_CROWDED_DAY = 1000
 
 
 def legs(flights: DataFrame) -> DataFrame:
@@ -17,10 +24,9 @@ def legs(flights: DataFrame) -> DataFrame:
     return flown.withColumn("minute", scheduled_departure()).dropna(subset=["minute"])
 
 
-def _one_leg_per_departure(flights: DataFrame, preference: Sequence[str]) -> DataFrame:
+def _one_leg_per_departure(reported: DataFrame, preference: Sequence[str]) -> DataFrame:
     """Of the legs that an aircraft reports for one minute, the first by `preference`: at most 1,440 a day."""
-    reported = legs(flights).select("tail_number", "minute", *preference)
-    return first_per_group(reported, ["minute", "tail_number"], ascending(*preference))
+    return first_per_group(reported, [*_AIRCRAFT_DAY, "minute"], ascending(*preference), hashed=False)
 
 
 def _with_inbound_leg(flights: DataFrame) -> DataFrame:
@@ -81,29 +87,65 @@ def rotation_breaks(flights: DataFrame) -> DataFrame:
     return judged.dropna(subset=["problem"])
 
 
+def _with_roots(distinct: DataFrame) -> DataFrame:
+    """Add whether a leg `inherits` delay from the one before it that day, and the `root` leg of its chain."""
+    rotation = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("minute")
+    inherits = (F.col("lateaircraftdelay") > 0) & (F.col("origin") == F.lag("dest").over(rotation))
+    latest_root = F.last(F.when(~F.col("inherits"), F.struct("minute", "origin", "arrdelay")), ignorenulls=True)
+    marked = distinct.withColumn("inherits", F.coalesce(inherits, F.lit(False)))
+    return marked.withColumn("root", latest_root.over(rotation.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _days_to_trace(reported: DataFrame, preference: Sequence[str]) -> DataFrame:
+    """The reports of each aircraft's days with late-aircraft delay, shuffled and sorted as all later windows need.
+
+    A day that `is_crowded` sends only enough reports to be recognised, and one row stands for it.
+    """
+    whole_day = Window.partitionBy(*_AIRCRAFT_DAY)
+    is_crowded = row_count().over(whole_day) == _CROWDED_DAY
+    return (
+        reported.withColumn("report_no", F.row_number().over(whole_day.orderBy("minute", *ascending(*preference))))
+        .where(F.col("report_no") <= _CROWDED_DAY)
+        .withColumns({"is_crowded": is_crowded, "most_inherited": F.max("lateaircraftdelay").over(whole_day)})
+        .where(F.when(F.col("is_crowded"), F.col("report_no") == 1).otherwise(F.col("most_inherited") > 0))
+    )
+
+
+def _held_up_legs(flights: DataFrame) -> DataFrame:
+    """The legs that inherit delay, each with its `root`.
+
+    Ordinary days take one scan and one shuffle. Crowded days, as under a placeholder for unknown aircraft, are read
+    again and traced from all their reports, which many tasks first reduce to one per departure.
+    """
+    preference = ["arrdelay", "lateaircraftdelay", "origin", "dest"]
+    kept = [*_AIRCRAFT_DAY, "root", "lateaircraftdelay"]
+    reported = legs(flights).select("tail_number", time_block("minute").alias("day"), "minute", *preference)
+    traced = _with_roots(_one_leg_per_departure(_days_to_trace(reported, preference), preference))
+    found = traced.where("inherits OR is_crowded").select(*kept, "is_crowded")
+    found, any_crowded = materialize_measured(found, F.bool_or("is_crowded"))
+    ordinary = found.where("NOT is_crowded").select(*kept)
+    if not any_crowded:
+        return ordinary
+    crowded = found.where("is_crowded").select(*_AIRCRAFT_DAY)
+    retraced = _with_roots(_one_leg_per_departure(sieved(reported, crowded, _AIRCRAFT_DAY), preference))
+    # Spark would move a semi join below the windows, where it would gather a whole crowded day in one task.
+    return ordinary.unionByName(retraced.where("inherits").join(crowded, _AIRCRAFT_DAY).select(*kept))
+
+
 def knock_on_delay_chains(flights: DataFrame) -> DataFrame:
     """The legs that set off late-aircraft delay, with the number of later legs they held up and the minutes lost.
 
     A chain ends with the day, so each aircraft and day is traced on its own.
     """
-    distinct = _one_leg_per_departure(flights, ["arrdelay", "lateaircraftdelay", "origin", "dest"])
-    rotation = Window.partitionBy("day", "tail_number").orderBy("minute")
-    inherits = (F.col("lateaircraftdelay") > 0) & (F.col("origin") == F.lag("dest").over(rotation))
-    latest_root = F.last(F.when(~F.col("inherits"), F.struct("minute", "origin", "arrdelay")), ignorenulls=True)
     return (
-        distinct.withColumn("day", time_block("minute"))
-        .withColumn("inherits", F.coalesce(inherits, F.lit(False)))
-        .withColumn("root", latest_root.over(rotation.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("inherits")
+        _held_up_legs(flights)
         .groupBy(
-            "day",
             "tail_number",
             as_timestamp("root.minute").alias("root_dep_time"),
             F.col("root.origin").alias("root_origin"),
             F.col("root.arrdelay").alias("root_arr_delay"),
         )
         .agg(row_count().alias("knock_on_legs"), F.sum("lateaircraftdelay").alias("knock_on_minutes"))
-        .drop("day")
     )
 
 

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gateclock.operators.rotations import aircraft_turnarounds
+from gateclock.operators.rotations import aircraft_turnarounds, knock_on_delay_chains
 from gateclock.operators.sequences import with_previous
 from gateclock.plans.catalog import all_plans
+from gateclock.sources import tables
 from tests.builders import add_file, at, flight, flights
-from tests.compare import assert_matches_sql, assert_rows, rows_shuffled
+from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows_shuffled, scans_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -63,7 +64,42 @@ def test_no_row_is_lent_without_a_minute_or_a_group(spark):
     assert_rows(linked.selectExpr("value", "previous.value AS before"), [(2, None), (3, 2), (4, None), (5, None)])
 
 
-@pytest.mark.parametrize("name", ["aircraft_turnarounds", "rotation_breaks"])
+def test_delay_chains_take_one_scan_and_one_shuffle_with_a_sort_on_each_side(spark, tmp_path, written):
+    add_file(tmp_path, "flights", shuttle("T", range(1, 101)))
+    chains = knock_on_delay_chains(tables.flights(spark, str(tmp_path)))
+    steps = [*written, chains]
+    plans = "".join(map(physical_plan, steps))
+    assert scans_of("flights.parquet", steps) == 1 and "Join" not in plans
+    assert sum(map(rows_shuffled, steps)) <= 1100 and plans.count(") Sort\n") == 2
+    assert_rows(chains, [("T", at(on), "AAA", None, 1, 7) for on in range(1, 101)])
+
+
+def test_a_crowded_day_is_thinned_out_before_its_chains_are_traced(spark, written):
+    versions = many_versions(spark, flight(tail_number="T", crsdeptime=0), 50_000)
+    chains = knock_on_delay_chains(versions.unionByName(flights(spark, shuttle("T", [1, 2]))))
+    assert sum(map(rows_shuffled, [*written, chains])) < 1100
+    assert_rows(chains, [("T", at(1), "AAA", 1, 1, 7), ("T", at(2), "AAA", None, 1, 7)])
+
+
+def test_a_chain_is_whole_however_many_legs_its_day_has(spark):
+    legs_on = {1: 999, 2: 1000, 3: 1001, 4: 1440}
+    rows = [
+        flight("AAA", "AAA", on=on, tail_number="T", crsdeptime=n // 60 * 100 + n % 60, lateaircraftdelay=2)
+        for on, count in legs_on.items()
+        for n in range(count)
+    ]
+    expected = [("T", at(on), "AAA", None, count - 1, 2 * (count - 1)) for on, count in legs_on.items()]
+    assert_rows(knock_on_delay_chains(flights(spark, rows)), expected)
+    assert_rows(knock_on_delay_chains(flights(spark, [])), [])
+
+
+def test_an_ordinary_day_that_passes_the_sieve_is_not_counted_twice(spark, monkeypatch):
+    monkeypatch.setattr("gateclock.operators.rotations.sieved", lambda rows, *_: rows)
+    chains = knock_on_delay_chains(flights(spark, shuttle("T", [1] * 150 + [2])))
+    assert_rows(chains, [("T", at(on), "AAA", None, 1, 7) for on in (1, 2)])
+
+
+@pytest.mark.parametrize("name", ["aircraft_turnarounds", "rotation_breaks", "knock_on_delay_chains"])
 def test_odd_legs_are_linked_as_the_statement_says(spark, tmp_path, name):
     for third in range(3):
         add_file(tmp_path, "flights", odd_legs()[third::3])
